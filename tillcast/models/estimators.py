@@ -1,0 +1,62 @@
+"""Forecasting and pricing with any ``pyspark.ml`` regressor in place of the boosted trees."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+
+from tillcast.models.learners import describe_failure, keyed_schema, rows_of, small_table
+from tillcast.sources.workspace import concurrently, materialize
+
+
+@dataclass(frozen=True)
+class MllibRegressor:
+    """A :class:`~tillcast.models.learners.Learner` that fits ``estimator`` once per segment.
+
+    The estimator reads ``features`` and ``label``, writes ``prediction``, and may name ``held_back`` as its
+    validation indicator. Each segment is a Spark job of its own and a branch of the scoring plan, which
+    suits tens of segments; for more, pool them.
+    """
+
+    estimator: Estimator
+
+    def fit(self, matrix: DataFrame, wave: list[dict], keys: Sequence[str], folder: str) -> DataFrame:
+        # Sorted, so that each segment's fit can skip the row groups of the others.
+        stored = materialize(matrix.sortWithinPartitions(*keys), "matrix")
+        vectors = stored.withColumn("features", array_to_vector("features"))
+
+        def fit_segment(segment: dict) -> dict:
+            location = f"pipelines/{uuid.uuid4().hex}"
+            try:
+                fitted = Pipeline(stages=[self.estimator.copy()]).fit(rows_of(vectors, segment, keys))
+            except (PySparkException, Py4JJavaError) as error:
+                return segment | {"error": describe_failure(error)}
+            fitted.save(f"{folder}/{location}")
+            return segment | {"location": location}
+
+        records = concurrently(matrix.sparkSession, *(partial(fit_segment, segment) for segment in wave))
+        return small_table(matrix.sparkSession, records, keyed_schema(matrix, keys, "error string, location string"))
+
+    def predict(self, rows: DataFrame, models: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+        passed = [column for column in rows.columns if column not in ("features", "variants")]
+        variants = (
+            materialize(rows.sortWithinPartitions(*keys), "scoring-rows")
+            .selectExpr("*", "posexplode_outer(variants) AS (step, variant)")
+            .selectExpr(*passed, "step", "array_append(features, variant) AS features")
+        )
+        unscored = variants.join(models, list(keys), "left_anti").selectExpr(*passed, "step", "double(NULL) AS prediction")
+        scored = (
+            PipelineModel.load(f"{folder}/{segment.location}")
+            .transform(rows_of(variants, segment, keys).withColumn("features", array_to_vector("features")))
+            .select(*unscored.columns)
+            for segment in models.collect()
+        )
+        return reduce(DataFrame.unionByName, scored, unscored)
