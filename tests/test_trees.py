@@ -1,0 +1,72 @@
+from dataclasses import asdict
+
+import numpy as np
+import pytest
+
+from tests.brute_force import best_tree
+from tillcast.models import trees
+from tillcast.settings import BoostingSettings
+
+
+def sample(rows: int, seed: int = 0):
+    random = np.random.default_rng(seed)
+    inputs = np.column_stack([random.integers(0, levels, rows) for levels in (2, 2, 1, 5, 200, 3)]).astype(np.float32)
+    inputs = np.column_stack([inputs, random.normal(size=rows).astype(np.float32)])
+    labels = 10 * inputs[:, 0] * inputs[:, 3] + inputs[:, 4] / 20 + 5 * inputs[:, -1] + random.normal(size=rows)
+    return inputs, labels, np.arange(rows) % 5 == 1
+
+
+def boost(inputs, labels, held_back, **settings):
+    return trees.boost(inputs, labels, held_back, asdict(BoostingSettings(**settings)))
+
+
+def predict(model, inputs):
+    return trees.predict(model, inputs[:, :-1], inputs[:, -1:])[:, 0]
+
+
+@pytest.mark.parametrize("depth, min_leaf_rows", [(1, 1), (3, 15), (6, 4)])
+def test_boosting_equals_a_sum_of_exhaustively_grown_trees(depth, min_leaf_rows):
+    inputs, labels, _ = sample(200, seed=depth)
+    expected = np.full(200, labels.mean())
+    for _ in range(3):
+        expected += 0.5 * best_tree(inputs, labels - expected, depth, min_leaf_rows)
+    shape = {"max_trees": 3, "max_depth": depth, "min_leaf_rows": min_leaf_rows, "learning_rate": 0.5}
+    np.testing.assert_allclose(predict(boost(inputs, labels, np.zeros(200, bool), **shape), inputs), expected, atol=1e-5)
+
+
+def test_unseen_rows_are_predicted_nearly_to_the_noise():
+    model = boost(*sample(4000))
+    inputs, labels, _ = sample(1000, seed=1)
+    assert np.std(labels - predict(model, inputs)) < 1.4
+    assert np.all(np.diff(model["fit_rmse"]) <= 0)
+
+
+def test_neither_row_order_nor_held_back_labels_shape_a_tree():
+    inputs, labels, held_back = sample(600)
+    order = np.random.default_rng(0).permutation(600)
+    fixed = {"max_trees": 30, "patience": 30}
+    one = boost(inputs, labels, held_back, **fixed)
+    other = boost(inputs[order], np.where(held_back, -labels, labels)[order], held_back[order], **fixed)
+    for part in ("base", "feature", "threshold", "leaf"):
+        np.testing.assert_array_equal(one[part], other[part])
+
+
+def test_boosting_on_noise_stops_when_patience_runs_out():
+    inputs, _, held_back = sample(500)
+    model = boost(inputs, np.random.default_rng(5).normal(size=500), held_back)
+    assert model["trees"] == np.argmin(model["validation_rmse"]) + BoostingSettings.patience
+
+
+@pytest.mark.parametrize("rows", [1, 2, 20])
+def test_too_few_rows_to_split_predict_their_mean(rows):
+    inputs, labels, held_back = sample(rows)
+    np.testing.assert_allclose(predict(boost(inputs, labels, held_back), inputs), labels[~held_back].mean())
+
+
+def test_variants_equal_separate_predictions():
+    inputs, labels, held_back = sample(500)
+    model = boost(inputs, labels, held_back, max_trees=20)
+    shared = np.tile(np.float32([-1, -0.999, 0.5, 0.5, -3]), (500, 1))
+    variants = np.column_stack([shared, inputs[:, -1], inputs[::-1, -1]])
+    expected = [predict(model, np.column_stack([inputs[:, :-1], variant])) for variant in variants.T]
+    np.testing.assert_allclose(trees.predict(model, inputs[:, :-1], variants).T, expected, atol=1e-9)

@@ -33,20 +33,19 @@ from tillcast.sources.workspace import concurrently, materialize, read_table, sc
 # Tasks receive the tree code with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(trees)
 
-TREE_COLUMNS = ["trees", "base", "feature", "threshold", "leaf"]
+TREE_ARRAYS = ["feature", "threshold", "leaf"]
 MODEL_SCHEMA = """error string, trees int, base double, feature array<int>, threshold array<double>,
                   leaf array<double>, validation_rows bigint, fit_rmse array<double>, validation_rmse array<double>"""
-# Rows that are scored together with one copy of their model.
-SCORING_BLOCK_ROWS = 20_000
 # Matrix cells per partition of a segment that MLlib trains.
 PARTITION_CELLS = 4_000_000
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The default :class:`~tillcast.models.learners.Learner`."""
+    """The default :class:`~tillcast.models.learners.Learner`. About ``block_rows`` rows are scored at a time."""
 
     settings: BoostingSettings = BoostingSettings()
+    block_rows: int = 20_000
 
     def fit(self, matrix: DataFrame, wave: list[dict], keys: Sequence[str], folder: str) -> DataFrame:
         spark = matrix.sparkSession
@@ -112,19 +111,21 @@ class BoostedTrees:
             "validation_rmse": validation_rmse[: count + 1],
         }
 
-    def predict(self, rows: DataFrame, models: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, sizes: DataFrame, models: DataFrame, keys: Sequence[str], folder: str
+    ) -> DataFrame:
         """Cut each segment's rows into blocks and bring every block one copy of its model.
 
-        Nothing is broadcast, so the number of models is not limited, and a hot segment just has more blocks.
-        Rows are spread by their other columns, which should therefore include their key.
+        The models need not fit a broadcast, and a hot segment just has more blocks. Rows are dealt out by a hash
+        of their other columns, which should therefore include their key.
         """
         passed = [column for column in rows.columns if column not in ("features", "variants")]
 
         def score(block: pa.Table, model: pa.Table) -> pa.Table:
             predictions = pa.nulls(len(block), pa.list_(pa.float64()))
             if len(block) and len(model):
-                cells = {name: model[name][0] for name in TREE_COLUMNS}
-                arrays = {name: np.asarray(getattr(cell, "values", None) or cell.as_py()) for name, cell in cells.items()}
+                arrays = {name: pc.list_flatten(model[name]).to_numpy() for name in TREE_ARRAYS}
+                arrays |= model.select(["trees", "base"]).to_pylist()[0]
                 inputs, variants = (
                     pc.list_flatten(block[name]).to_numpy().reshape(len(block), -1) for name in ("features", "variants")
                 )
@@ -134,16 +135,17 @@ class BoostedTrees:
 
         # Blocks are counted under a hash of the key, so that rows with a null key are split up too.
         segment_hash = f"xxhash64({', '.join(keys)}) AS segment_hash"
-        rows = materialize(rows.selectExpr("*", segment_hash), "scoring-rows")
-        blocks = rows.groupBy("segment_hash").agg(F.expr(f"ceil(count(*) / {SCORING_BLOCK_ROWS}) AS blocks"))
+        blocks = sizes.groupBy(F.expr(segment_hash)).agg(F.expr(f"ceil(sum(count) / {self.block_rows}) AS blocks"))
         blocks = materialize(blocks, "scoring-blocks")
-        row_blocks = rows.join(blocks, "segment_hash").selectExpr(
-            *passed, "features", "variants", f"pmod(xxhash64({', '.join(passed)}), blocks) AS block"
+        row_blocks = (
+            rows.selectExpr("*", segment_hash)
+            .join(blocks, "segment_hash")
+            .selectExpr(*rows.columns, f"pmod(xxhash64({', '.join(passed)}), blocks) AS block")
         )
         model_blocks = (
             models.selectExpr("*", segment_hash)
             .join(blocks, "segment_hash")
-            .selectExpr(*keys, *TREE_COLUMNS, "explode(sequence(0, blocks - 1)) AS block")
+            .selectExpr(*keys, "trees", "base", *TREE_ARRAYS, "explode(sequence(0, blocks - 1)) AS block")
         )
         scored = row_blocks.groupBy(*keys, "block").cogroup(model_blocks.groupBy(*keys, "block"))
         return scored.applyInArrow(score, keyed_schema(rows, passed, "predictions array<double>")).selectExpr(
@@ -165,6 +167,8 @@ def _tree_arrays(spark: SparkSession, model: GBTRegressionModel, count: int, dep
     nodes = {(record.treeID, record.nodeData.id): record.nodeData for record in records}
     feature, threshold, leaf = [], [], []
     for tree, weight in enumerate(model.treeWeights[:count]):
+        feature.append(0)
+        threshold.append(math.inf)
         level = [nodes[tree, 0]]
         for _ in range(depth):
             children = []

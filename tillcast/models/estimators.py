@@ -45,7 +45,9 @@ class MllibRegressor:
         records = concurrently(matrix.sparkSession, *(partial(fit_segment, segment) for segment in wave))
         return small_table(matrix.sparkSession, records, keyed_schema(matrix, keys, "error string, location string"))
 
-    def predict(self, rows: DataFrame, models: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, sizes: DataFrame, models: DataFrame, keys: Sequence[str], folder: str
+    ) -> DataFrame:
         passed = [column for column in rows.columns if column not in ("features", "variants")]
         variants = (
             materialize(rows.sortWithinPartitions(*keys), "scoring-rows")

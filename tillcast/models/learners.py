@@ -31,10 +31,13 @@ class Learner(Protocol):
         and an ``error`` that is null on success. Files that the models need may go into ``folder``.
         """
 
-    def predict(self, rows: DataFrame, models: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, sizes: DataFrame, models: DataFrame, keys: Sequence[str], folder: str
+    ) -> DataFrame:
         """Score each row's ``features`` with each of its ``variants`` appended as the last input.
 
         The two arrays are replaced by the variant's ``step`` and its ``prediction``, null without a model.
+        ``sizes`` is a cheap way to the ``count`` of rows per key.
         """
 
 

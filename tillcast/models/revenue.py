@@ -19,7 +19,7 @@ from tillcast.operators.panels import GRAIN_KEYS
 from tillcast.operators.pricing import MIN_PRICE, RevenueScorer
 from tillcast.settings import ForecastSettings
 from tillcast.sources.filesystem import create_text, exists, read_text
-from tillcast.sources.workspace import concurrently, materialize
+from tillcast.sources.workspace import concurrently
 
 
 class RevenueModel:
@@ -62,7 +62,6 @@ class RevenueModel:
         self.regressors = train_in_waves(
             self.learner, matrix, sizes, self.keys, self._regressor_folder, wave_segments, max_waves
         )
-        vars(self).pop("report", None)
         return self
 
     def _claim_folder(self) -> None:
@@ -114,7 +113,11 @@ class RevenueModel:
             raise FileNotFoundError(f"training into {self.data.folder} has not finished")
         return models
 
-    @cached_property
+    @property
+    def trained(self) -> DataFrame:
+        """The :attr:`regressors` that can predict."""
+        return self.regressors.where("error IS NULL")
+
     def report(self) -> DataFrame:
         """Per segment: rows screened out and kept, the curve's fit, any training ``error``, and a ``status``.
 
@@ -129,32 +132,37 @@ class RevenueModel:
                          WHEN NOT trained THEN 'failed'
                          WHEN curve_status = 'ok' THEN 'ok' ELSE 'no_curve' END"""
         reported = self.keyed(self._screening).join(outcomes, self.keys, "left")
-        return materialize(reported.withColumn("status", F.expr(status)).drop("pool", "trained", "curve_status"), "report")
+        return reported.withColumn("status", F.expr(status)).drop("pool", "trained", "curve_status")
 
     def _with_features(self, encoded: DataFrame) -> DataFrame:
         """Rows joined to the encoding, with every model input but the residual in ``features``."""
         features = F.concat(encoding.feature_array(), F.array(*self._identities)).cast("array<float>")
         return encoding.with_revenue_levels(encoded, self._levels, self.segment).withColumn("features", features)
 
-    def _score(self, rows: DataFrame, residuals: str, keep: Sequence[str]) -> DataFrame:
+    def _score(
+        self, rows: DataFrame, residuals: str, keep: Sequence[str], counted: DataFrame | None = None
+    ) -> DataFrame:
+        """A ``prediction`` per row and ``step`` of its ``residuals``. ``counted`` has the same rows, at less cost."""
         encoded = self._with_features(self.keyed(rows).join(self.encoding, self.keys, "left"))
         variants = f"transform({residuals}, tried -> float(coalesce({encoding.z_score(RESIDUAL, 'tried')}, 0)))"
         inputs = encoded.selectExpr(*dict.fromkeys([*self.keys, *keep]), "features", f"{variants} AS variants")
-        scored = self.learner.predict(inputs, self.regressors.where("error IS NULL"), self.keys, self._regressor_folder)
-        return scored.select(*keep, "step", "prediction")
+        sizes = self.keyed(rows if counted is None else counted).groupBy(*self.keys).count()
+        return self.learner.predict(inputs, sizes, self.trained, self.keys, self._regressor_folder)
+
+    def _predict(self, rows: DataFrame, keep: Sequence[str], counted: DataFrame) -> DataFrame:
+        status = """CASE WHEN segment_level IS NULL THEN 'no_history'
+                         WHEN prediction IS NULL THEN 'failed'
+                         WHEN amplitude IS NULL THEN 'no_curve' ELSE 'ok' END AS status"""
+        scored = self._score(rows, f"array({RESIDUAL})", [*keep, "segment_level", "amplitude"], counted)
+        return scored.selectExpr(*keep, status, "nvl2(segment_level, prediction, NULL) AS forecast")
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, ``status`` and ``forecast`` of rows whose covariates and residual are known."""
-        with_status = rows.join(self.report.select(*self.segment, "status"), self.segment, "left")
-        return self._score(with_status, f"array({RESIDUAL})", [*keep, "status"]).selectExpr(
-            *keep,
-            "coalesce(status, 'no_history') AS status",
-            "IF(status IN ('ok', 'no_curve'), prediction, NULL) AS forecast",
-        )
+        """The ``keep`` columns, segment ``status`` and ``forecast`` of rows with covariates, curve and residual."""
+        return self._predict(rows, keep, rows)
 
     def forecast(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """As :meth:`predict`, for rows whose quantity and prices have to be estimated first."""
-        return self.predict(self.data.priced(rows), keep)
+        return self._predict(self.data.priced(rows), keep, rows)
 
     def scorer(self, keep: Sequence[str], move_ratios: bool = False) -> RevenueScorer:
         """The model as price searches use it. ``keep`` names the rows' key and other columns to pass on.
@@ -164,7 +172,7 @@ class RevenueModel:
         passed = list(dict.fromkeys([*self.segment, *keep, "price", "costos", "curve_price", "offsets"]))
 
         def move_residual(rows: DataFrame) -> DataFrame:
-            return self._score(rows, "offsets", passed).withColumnRenamed("prediction", "revenue")
+            return self._score(rows, "offsets", passed).selectExpr(*passed, "step", "prediction AS revenue")
 
         def move_residual_and_ratios(rows: DataFrame) -> DataFrame:
             tried = rows.selectExpr("*", "posexplode(offsets) AS (place, offset)")

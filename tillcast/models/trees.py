@@ -1,106 +1,143 @@
 """Array arithmetic for boosted regression trees, run inside tasks on blocks of bounded size.
 
-A tree is a complete binary heap: node ``i`` has the children ``2i + 1`` and ``2i + 2``, and a row goes
-right if its input exceeds the node's threshold. A node that does not split has an infinite threshold.
+A tree is a complete binary heap: node ``i`` has the children ``2i`` and ``2i + 1``, the root is 1 and place 0 is
+unused. A row goes right if its input exceeds the node's threshold, which is infinite where a node does not split.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 # Beyond this, squared errors would overflow.
 LARGEST_LABEL = 1e100
+# The most combinations times splits of inputs that share a histogram.
+BUNDLE_CELLS = 16_000
+
+
+def _descend(columns: np.ndarray, node: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
+    """Move each row one level down. ``columns`` has a line per input, and ``node`` is changed in place."""
+    cell = (feature * len(node))[node]
+    cell += np.arange(len(node))
+    goes_right = columns.ravel()[cell] > threshold[node]
+    node += node
+    node += goes_right
 
 
-def _leaves(inputs: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-    """The leaf of one tree that each row of a C-ordered matrix reaches."""
-    cells, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-    node = np.zeros(len(inputs), np.intp)
-    for _ in range(len(feature).bit_length()):
-        node = 2 * node + 1 + (cells.take(row_start + feature.take(node)) > threshold.take(node))
+def _leaves(columns: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+    node = 2 + (columns[feature[1]] > threshold[1])
+    for _ in range(len(feature).bit_length() - 2):
+        _descend(columns, node, feature, threshold)
     return node - len(feature)
 
 
-def predict(model: dict[str, np.ndarray], inputs: np.ndarray, variants: np.ndarray) -> np.ndarray:
+def predict(model: dict, inputs: np.ndarray, variants: np.ndarray) -> np.ndarray:
     """Predictions for each row (down) with each of its ``variants`` as the last input (across).
 
     A tree is walked again only for a variant that falls on another side of one of its thresholds.
     """
-    inputs = np.ascontiguousarray(np.column_stack([inputs, variants[:, 0]]))
+    columns = np.ascontiguousarray(np.column_stack([inputs, variants[:, 0]]).T)
     extremes = np.stack([variants.min(axis=0), variants.max(axis=0)])
-    predictions = np.full(variants.shape[::-1], model["base"], float)
-    per_tree = (model[part].reshape(int(model["trees"]), -1) for part in ("feature", "threshold", "leaf"))
+    changes = np.zeros(variants.shape[::-1])
+    kinds = {"feature": np.intp, "threshold": np.float32, "leaf": float}
+    per_tree = (np.asarray(model[part], kind).reshape(model["trees"], -1) for part, kind in kinds.items())
     for feature, threshold, leaf in zip(*per_tree):
-        least, most = np.searchsorted(np.sort(threshold[feature == inputs.shape[1] - 1]), extremes)
-        for step in range(variants.shape[1]):
-            if step == 0 or not least[step - 1] == most[step - 1] == least[step] == most[step]:
-                inputs[:, -1] = variants[:, step]
-                contribution = leaf.take(_leaves(inputs, feature, threshold))
-            predictions[step] += contribution
-    return predictions.T
+        least, most = np.searchsorted(np.sort(threshold[feature == len(columns) - 1]), extremes)
+        crossings = 1 + np.flatnonzero((least[1:] != most[:-1]) | (most[1:] != least[:-1]))
+        previous = 0.0
+        for step in [0, *crossings]:
+            columns[-1] = variants[:, step]
+            current = leaf[_leaves(columns, feature, threshold)]
+            changes[step] += current - previous
+            previous = current
+    return model["base"] + changes.cumsum(axis=0).T
+
+
+def has_stalled(errors: list[float], patience: int) -> bool:
+    """Whether none of the last ``patience`` trees has set a new best error."""
+    return len(errors) > patience and min(errors[-patience:]) >= min(errors[:-patience])
 
 
-def has_stalled(validation_rmse: list[float], patience: int) -> bool:
-    """Whether none of the last ``patience`` trees has set a new best validation error."""
-    return len(validation_rmse) > patience and min(validation_rmse[-patience:]) >= min(validation_rmse[:-patience])
+def _bin_limits(column: np.ndarray, max_bins: int) -> np.ndarray:
+    """Upper limits halfway between neighbouring values, at even quantiles if the values are too many."""
+    values, copies = np.unique(column, return_counts=True)
+    last = np.arange(len(values) - 1)
+    if len(values) > max_bins:
+        even = np.searchsorted(copies.cumsum(), np.arange(1, max_bins) * len(column) / max_bins)
+        last = np.unique(np.minimum(even, len(values) - 2))
+    return np.append(values[last] / 2 + values[last + 1] / 2, np.float32("inf"))
+
+
+def _bundles(bins: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Let neighbouring inputs with few combinations of bins, such as indicators, share one histogram.
+
+    Returns each row's combination per bundle, and per bundle which combinations go left at each of its splits.
+    """
+    codes, sides = [], []
+    for column, size in zip(bins, sizes):
+        goes_left = np.triu(np.ones((size, size)))
+        if codes:
+            pairs, joint = np.unique(codes[-1].astype(np.intp) * size + column, return_inverse=True)
+            if len(pairs) <= 256 and len(pairs) * (sides[-1].shape[1] + size) <= BUNDLE_CELLS:
+                codes[-1], sides[-1] = joint, np.hstack([sides[-1][pairs // size], goes_left[pairs % size]])
+                continue
+        codes.append(column)
+        sides.append(goes_left)
+    return np.array(codes, bins.dtype), sides
 
 
 class _BinnedRows:
-    """Fitting rows with each input replaced by a bin. The bins of all inputs share one numbering."""
+    """Fitting rows with each input replaced by its bin. Every bin of every input is one possible split."""
 
     def __init__(self, inputs: np.ndarray, max_bins: int) -> None:
-        limits = [self._upper_limits(column, max_bins) for column in inputs.T]
+        limits = [_bin_limits(column, max_bins) for column in inputs.T]
         sizes = [len(limit) for limit in limits]
-        first_bin = np.cumsum([0, *sizes[:-1]])
-        self.bins = np.column_stack([np.searchsorted(*pair) for pair in zip(limits, inputs.T)]) + first_bin
-        self.bins = self.bins.astype(np.min_scalar_type(sum(sizes)))
+        self.bins = np.array([np.searchsorted(*pair).astype(np.uint8) for pair in zip(limits, inputs.T)])
+        self.codes, self.sides = _bundles(self.bins, sizes)
         self.feature = np.repeat(np.arange(len(sizes)), sizes)
+        self.bin = np.concatenate([np.arange(size, dtype=np.uint8) for size in sizes])
         self.limit = np.concatenate(limits)
 
-    @staticmethod
-    def _upper_limits(column: np.ndarray, max_bins: int) -> np.ndarray:
-        """Limits halfway between neighbouring values, at even quantiles if the values are too many."""
-        values, copies = np.unique(column.astype(float), return_counts=True)
-        last = np.arange(len(values) - 1)
-        if len(values) > max_bins:
-            even = np.searchsorted(copies.cumsum(), np.arange(1, max_bins) * len(column) / max_bins)
-            last = np.unique(np.minimum(even, len(values) - 2))
-        return np.append((values[last] + values[last + 1]) / 2, np.inf)
-
-    def left_totals(self, rows: np.ndarray, group: np.ndarray, groups: int, errors: np.ndarray) -> np.ndarray:
-        """Row count and error sum, per group, of the rows in or below each bin of its input."""
-        cells = (self.bins.take(rows, axis=0) + (group * len(self.limit))[:, None]).ravel()
-        weights = (None, np.repeat(errors.take(rows), self.bins.shape[1]))
-        totals = np.stack([np.bincount(cells, weight, groups * len(self.limit)) for weight in weights])
-        running = totals.reshape(2, groups, -1).cumsum(axis=2)
-        return running - running[:, :, -1:] / self.bins.shape[1] * self.feature
+    def _left_totals(self, codes: np.ndarray, weights: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+        """Per group and split, the weight of the rows that would go left."""
+        totals = []
+        for column, sides in zip(codes, self.sides):
+            width = len(sides)
+            histogram = np.bincount(group * width + column, weights, groups * width).reshape(groups, width)
+            totals.append(histogram @ sides if sides.size <= BUNDLE_CELLS else histogram.cumsum(axis=1))
+        return np.concatenate(totals, axis=1)
 
     def grow(self, errors: np.ndarray, depth: int, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Split level by level where squared error falls most. Returns each node's bin and each row's leaf."""
-        rows = np.arange(len(errors))
-        cells, row_start = self.bins.ravel(), rows * self.bins.shape[1]
-        split = np.full(2**depth - 1, len(self.limit) - 1)
-        node, open_nodes = np.zeros_like(rows), np.zeros(1, np.intp)
-        totals = self.left_totals(rows, node, 1, errors)
+        """Split level by level where squared error falls most. Returns each node's split and each row's leaf.
+
+        ``errors`` are whole numbers, so one histogram can sum them and, in its fraction, count the rows.
+        """
+        one_row = 2.0 ** -len(errors).bit_length()
+        weights, least = errors + one_row, min_leaf_rows * one_row
+        split = np.full(2**depth, len(self.limit) - 1)
+        node, open_nodes = np.ones(len(errors), np.intp), np.ones(1, np.intp)
+        totals = self._left_totals(self.codes, weights, node - 1, 1)
         for level in range(1, depth + 1):
-            (left_rows, left_error), (right_rows, right_error) = totals, totals[:, :, -1:] - totals
-            score = left_error**2 / np.maximum(left_rows, 1) + right_error**2 / np.maximum(right_rows, 1)
-            unsplit = score[:, -1].copy()
-            score *= np.minimum(left_rows, right_rows) >= min_leaf_rows
-            gains = score.max(axis=1, initial=0) > unsplit * (1 + 1e-12)
-            best, parents, totals = score.argmax(axis=1)[gains], open_nodes[gains], totals[:, gains]
-            split[parents] = best
-            node = 2 * node + 1 + (cells.take(row_start + self.feature[split].take(node)) > split.take(node))
+            divisible = totals[:, -1] % 1 >= 2 * least
+            totals, open_nodes = totals[divisible], open_nodes[divisible]
+            error = np.floor(totals)
+            rows = totals - error
+            balance = rows * (rows[:, -1:] - rows)
+            balance[balance < least * (rows[:, -1:] - least)] = np.inf
+            gain = np.square(error * rows[:, -1:] - rows * error[:, -1:]) / balance
+            best = gain.argmax(axis=1)
+            chosen = np.flatnonzero(gain[np.arange(len(best)), best])
+            split[open_nodes[chosen]] = best[chosen]
+            _descend(self.bins, node, self.feature[split], self.bin[split])
             if level < depth:
                 # Only the smaller child is counted; the other is its parent less that.
-                right_smaller = 2 * totals[0, np.arange(len(best)), best] > totals[0, :, -1]
-                open_nodes = np.concatenate([2 * parents + 1 + right_smaller, 2 * parents + 2 - right_smaller])
+                smaller = 2 * open_nodes[chosen] + (2 * rows[chosen, best[chosen]] > rows[chosen, -1])
                 group_of = np.full(len(split), -1)
-                group_of[open_nodes[: len(parents)]] = np.arange(len(parents))
-                group = group_of.take(node)
-                counted = np.flatnonzero(group >= 0)
-                smaller = self.left_totals(counted, group.take(counted), len(parents), errors) if len(parents) else totals
-                totals = np.concatenate([smaller, totals - smaller], axis=1)
+                group_of[smaller] = np.arange(len(smaller))
+                counted = np.flatnonzero((group_of >= 0)[node])
+                part = self._left_totals(self.codes.take(counted, 1), weights[counted], group_of[node[counted]], len(smaller))
+                totals, open_nodes = np.concatenate([part, totals[chosen] - part]), np.concatenate([smaller, smaller ^ 1])
         return split, node - len(split)
 
 
@@ -108,35 +145,35 @@ def boost(inputs: np.ndarray, labels: np.ndarray, held_back: np.ndarray, setting
     """Fit trees to the rows not ``held_back``, until the error on those that are stops improving."""
     if not (np.isfinite(inputs).all() and np.abs(labels).max() < LARGEST_LABEL):
         raise ValueError("an input or label is missing, too large or not a number")
-    fitting = _BinnedRows(inputs[~held_back], settings["max_bins"])
-    checked = np.ascontiguousarray(inputs[held_back])
-    # Errors are kept as whole multiples of a unit small enough to be harmless and large enough for every
-    # sum to be exact. Equal splits then tie exactly, and the trees do not depend on the order of the rows.
-    unit = 2.0 ** (np.frexp(np.abs(labels).max())[1] + inputs.size.bit_length() - 50)
-    errors = np.rint(labels / unit)
-    base = np.rint(errors[~held_back].mean())
-    fit_errors, check_errors = errors[~held_back] - base, errors[held_back] - base
+    fitting, checked = _BinnedRows(inputs[~held_back], settings["max_bins"]), inputs[held_back].T.copy()
+    base = math.fsum(labels[~held_back]) / fitting.bins.shape[1]
+    fit_errors, check_errors = labels[~held_back] - base, labels[held_back] - base
+    row_bits = len(fit_errors).bit_length()
     splits, leaves, fit_rmse, validation_rmse = [], [], [], []
     while True:
-        fit_rmse.append(unit * np.sqrt(np.square(fit_errors).mean()))
-        if len(checked):
-            validation_rmse.append(unit * np.sqrt(np.square(check_errors).mean()))
+        fit_rmse.append(math.sqrt(np.square(fit_errors).mean()))
+        if len(check_errors):
+            validation_rmse.append(math.sqrt(np.square(check_errors).mean()))
         if len(splits) == settings["max_trees"] or has_stalled(validation_rmse or fit_rmse, settings["patience"]):
             break
-        split, reached = fitting.grow(fit_errors, settings["max_depth"], settings["min_leaf_rows"])
-        sizes = np.bincount(reached, minlength=len(split) + 1)
-        leaf = np.trunc(settings["learning_rate"] * np.bincount(reached, fit_errors, len(sizes)) / np.maximum(sizes, 1))
-        fit_errors -= leaf.take(reached)
-        check_errors -= leaf.take(_leaves(checked, fitting.feature[split], fitting.limit[split]))
+        # Errors become whole multiples of a unit that keeps all their sums exact. Equal splits then tie exactly,
+        # and the trees do not depend on the order of the rows.
+        unit = 2.0 ** (math.frexp(np.abs(fit_errors).sum())[1] - min(52 - row_bits, 24 + row_bits))
+        whole = np.rint(fit_errors / unit)
+        split, reached = fitting.grow(whole, settings["max_depth"], settings["min_leaf_rows"])
+        means = np.bincount(reached, whole, len(split)) / np.maximum(np.bincount(reached, None, len(split)), 1)
+        leaf = unit * np.trunc(settings["learning_rate"] * means)
+        fit_errors -= leaf[reached]
+        check_errors -= leaf[_leaves(checked, fitting.feature[split], fitting.limit[split])]
         splits.append(split)
-        leaves.append(leaf * unit)
+        leaves.append(leaf)
     return {
         "trees": len(splits),
-        "base": base * unit,
+        "base": base,
         "feature": fitting.feature[np.concatenate(splits)],
         "threshold": fitting.limit[np.concatenate(splits)],
         "leaf": np.concatenate(leaves),
-        "validation_rows": len(checked),
+        "validation_rows": len(check_errors),
         "fit_rmse": fit_rmse,
         "validation_rmse": validation_rmse,
     }

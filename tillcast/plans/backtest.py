@@ -88,7 +88,7 @@ class Backtest:
     def report(self, forecasts: DataFrame) -> DataFrame:
         """The model's segment report, with each segment's ``holdout_r_squared``."""
         scores = self.scores(forecasts).withColumnRenamed("r_squared", "holdout_r_squared")
-        return self.model.report.join(scores, self.model.segment, "full").fillna({"status": "no_history"})
+        return self.model.report().join(scores, self.model.segment, "full").fillna({"status": "no_history"})
 
 
 def run_backtest(

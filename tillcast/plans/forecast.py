@@ -105,7 +105,7 @@ def run_forecast(
     answers, report = concurrently(
         spark,
         lambda: write_table(scope.mark_skipped(answer_requests(model, requests)), f"{output_dir}/forecasts.parquet"),
-        partial(write_table, model.report, f"{output_dir}/segment_report.parquet"),
+        partial(write_table, model.report(), f"{output_dir}/segment_report.parquet"),
     )
     return ForecastRun(answers, report, *submit(answers, output_dir))
 
@@ -131,6 +131,6 @@ def training_summary(model: RevenueModel) -> DataFrame:
         .groupBy(*model.segment)
         .agg(F.expr("avg(total_sales) AS mean_label"), r_squared("total_sales", "forecast").alias("train_r2"))
     )
-    sizes = model.regressors.where("error IS NULL").select(*model.keys, "trees")
-    summary = model.keyed(model.report).join(sizes, model.keys, "left").join(fit, model.segment, "left")
+    sizes = model.trained.select(*model.keys, "trees")
+    summary = model.keyed(model.report()).join(sizes, model.keys, "left").join(fit, model.segment, "left")
     return summary.select(*model.segment, "status", "training_rows", "mean_label", "trees", "train_r2")

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.plans.tables import RetailTables
+from tillcast.plans.tables import LINE_INPUTS, STORE_INPUTS, RetailTables
 from tillcast.sources.catalog import FileNaming
 from tillcast.sources.csv_files import parquet_path, read_csv, with_inferred_types
 from tillcast.sources.filesystem import create_text, exists, find_by_suffix, is_complete, literal_path, read_text
@@ -20,12 +20,11 @@ from tillcast.sources.workspace import concurrently, read_table, write_table
 logger = logging.getLogger(__name__)
 
 TASKS = ("convert", "wide", "requests")
-STORE_INPUTS = ["stores", "stores_clusters", "customer_data"]
-WIDE_INPUTS = ["transactions", "product_master", "product_groups", *STORE_INPUTS]
+WIDE_INPUTS = [*LINE_INPUTS, *STORE_INPUTS]
 REQUEST_INPUTS = ["forecast_requests", *STORE_INPUTS]
 # Written into a task's output once it is complete; holds the fingerprint of the inputs it was made from.
 INPUT_STAMP = "_INPUTS"
-SUBGROUP_BUCKETS = 16
+SUBGROUP_BUCKETS = 8
 
 
 class FeatureTables:

@@ -13,6 +13,9 @@ from tillcast.settings import DateRange, ForecastSettings
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.workspace import materialize, spread
 
+LINE_INPUTS = ["transactions", "product_master", "product_groups"]
+STORE_INPUTS = ["stores", "stores_clusters", "customer_data"]
+
 
 class RetailTables(Catalog):
     """A catalog with lazy views. Each joins only the tables it needs, as Spark cannot drop an unused join."""
@@ -20,7 +23,7 @@ class RetailTables(Catalog):
     @cached_property
     def stores(self) -> DataFrame:
         """The store dimension, stored so that joins know its size."""
-        return materialize(store_dimension(self["stores"], self["stores_clusters"], self["customer_data"]), "stores")
+        return materialize(store_dimension(*self.open(*STORE_INPUTS)), "stores")
 
     def sales(self, days: DateRange | None = None) -> DataFrame:
         """Transactions with real dates, optionally only those within ``days``."""
@@ -28,7 +31,8 @@ class RetailTables(Catalog):
 
     def lines(self, days: DateRange | None = None) -> DataFrame:
         """The rows of the wide table with their product columns, but no store or calendar features."""
-        return with_products(self.sales(days), self["product_master"], self["product_groups"])
+        transactions, master, groups = self.open(*LINE_INPUTS)
+        return with_products(features.with_sale_dates(transactions, days), master, groups)
 
     def regional_lines(self, days: DateRange | None = None) -> DataFrame:
         """:meth:`lines` with the store's region."""
@@ -36,8 +40,8 @@ class RetailTables(Catalog):
 
     def wide(self) -> DataFrame:
         """The wide history table."""
-        transactions = spread(self["transactions"])
-        return features.wide_table(transactions, self.stores, self["product_master"], self["product_groups"])
+        transactions, master, groups = self.open(*LINE_INPUTS)
+        return features.wide_table(spread(transactions), self.stores, master, groups)
 
     def requests(self) -> DataFrame:
         """Forecast requests with their store, subgroup and date."""
@@ -45,7 +49,7 @@ class RetailTables(Catalog):
 
     def expanded_requests(self) -> DataFrame:
         """Forecast requests with all their features."""
-        return features.expand_requests(self["forecast_requests"], self.stores)
+        return features.expand_requests(spread(self["forecast_requests"]), self.stores)
 
     def training_data(self, settings: ForecastSettings = ForecastSettings(), folder: str | None = None) -> TrainingData:
         """Training data straight from the input tables, without storing a wide table first."""

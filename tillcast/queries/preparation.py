@@ -30,14 +30,12 @@ def loyalty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store with its cluster, trading dates and local loyalty counts."""
-    tables = Catalog(spark, data_dir)
-    return dimensions.store_dimension(tables["stores"], tables["stores_clusters"], tables["customer_data"])
+    return dimensions.store_dimension(*Catalog(spark, data_dir).open("stores", "stores_clusters", "customer_data"))
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with their price groups, unmatched rows of both kept."""
-    tables = Catalog(spark, data_dir)
-    return dimensions.product_dimension(tables["product_master"], tables["product_groups"])
+    return dimensions.product_dimension(*Catalog(spark, data_dir).open("product_master", "product_groups"))
 
 
 def build_wide(spark: SparkSession, data_dir: str) -> DataFrame:

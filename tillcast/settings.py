@@ -78,8 +78,10 @@ class BoostingSettings:
             raise ValueError("validation_fraction must be from 0 to 0.5")
         if not 0 < self.learning_rate <= 1:
             raise ValueError("learning_rate must be above 0 and at most 1")
-        if min(self.max_trees, self.min_leaf_rows, self.patience) < 1 or self.max_bins < 2:
-            raise ValueError("max_trees, min_leaf_rows and patience must be positive, max_bins at least 2")
+        if not 2 <= self.max_bins <= 255:
+            raise ValueError("max_bins must be from 2 to 255")
+        if min(self.max_trees, self.min_leaf_rows, self.patience) < 1:
+            raise ValueError("max_trees, min_leaf_rows and patience must be positive")
 
 
 @dataclass(frozen=True)

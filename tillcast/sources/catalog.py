@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources.filesystem import exists, find_by_suffix
 from tillcast.sources.schemas import SCHEMAS
-from tillcast.sources.workspace import read_table
+from tillcast.sources.workspace import concurrently, read_table
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,11 @@ class Catalog:
             self._opened[name] = SCHEMAS[name].conform(rows) if name in SCHEMAS else rows
         return self._opened[name]
 
+    def open(self, *names: str) -> list[DataFrame]:
+        """Several tables at once. Opening one lists its files and reads a footer, which is mostly waiting."""
+        concurrently(self.spark, *(partial(self.__getitem__, name) for name in names if name not in self._opened))
+        return [self[name] for name in names]
+
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name in self.names():
