@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from tests.comparison import connect
 from tests.odd_rows import ODD_ROWS
-from tillcast.models.learners import small_table
 from tillcast.queries.definitions import sql_definition
 from tillcast.session import build_session
+from tillcast.sources.literals import small_table
 from tillcast.sources.schemas import SCHEMAS
 
 

@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillcast <job>``, or this file's ``main`` under ``spark-submit``."""
+"""The command line: ``python -m tillcast <job>``, or the package's ``__main__.py`` under ``spark-submit``."""
 
 from __future__ import annotations
 
@@ -64,6 +64,12 @@ def _model_options(parser: ArgumentParser) -> None:
     parser.add_argument("--learning-rate", type=float, default=BoostingSettings.learning_rate)
     parser.add_argument("--min-leaf-rows", type=int, default=BoostingSettings.min_leaf_rows)
     parser.add_argument("--seed", type=int, default=BoostingSettings.seed)
+    parser.add_argument(
+        "--task-cells",
+        type=int,
+        default=BoostingSettings.task_cells,
+        help="the largest matrix that one task may train on; 0 trains every segment with MLlib",
+    )
 
 
 def _resume_options(parser: ArgumentParser) -> None:
@@ -109,7 +115,14 @@ def _forecast_settings(args: Namespace) -> ForecastSettings:
         zero_subgroups=tuple(args.zero_subgroups),
         max_subgroups=args.max_subgroups,
         max_regions=args.max_regions,
-        boosting=BoostingSettings(args.max_trees, args.max_depth, args.learning_rate, args.min_leaf_rows, seed=args.seed),
+        boosting=BoostingSettings(
+            max_trees=args.max_trees,
+            max_depth=args.max_depth,
+            learning_rate=args.learning_rate,
+            min_leaf_rows=args.min_leaf_rows,
+            seed=args.seed,
+            task_cells=args.task_cells,
+        ),
     )
 
 
@@ -172,8 +185,8 @@ def _optimise(spark: SparkSession, args: Namespace) -> None:
 
 def _recommend(spark: SparkSession, args: Namespace) -> None:
     """Price the requested days with a stored model."""
-    model, requests = RevenueModel.load(spark, args.model_dir), prepare.FeatureTables(spark, args.features_dir).requests()
-    priced = optimise.recommend_prices(model, requests, _pricing_settings(args))
+    requests = prepare.FeatureTables(spark, args.features_dir).requests()
+    priced = optimise.recommend_prices(RevenueModel.load(spark, args.model_dir), requests, _pricing_settings(args))
     _preview(write_table(priced, f"{args.output_dir}/recommended_prices.parquet"), "request_no")
 
 

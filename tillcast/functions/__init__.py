@@ -1 +1 @@
-"""Column expressions. Arguments are column names or SQL expressions; everything runs in the JVM."""
+"""Column expressions. Text arguments are column names or SQL expressions; everything runs in the JVM."""

@@ -34,6 +34,6 @@ def each_day(days: DateRange) -> Column:
     return F.expr(f"explode(sequence(DATE '{days.first}', DATE '{days.last}'))")
 
 
-def month_number(day: str = "sale_date") -> Column:
+def month_number(day: Column) -> Column:
     """The month as ``YYYYMM``, and 0 for a missing date."""
-    return F.expr(f"coalesce(year({day}) * 100 + month({day}), 0)")
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))

@@ -6,21 +6,20 @@ the cells that had sales. The third follows from the effects, because each key's
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillcast.functions.aggregates import totals
 from tillcast.functions.calendar import iso_weekday
 from tillcast.functions.dates import each_day
-from tillcast.models.baseline import LinearBaseline, by_factor, require_full_week, weekday_counts
-from tillcast.models.learners import small_table
+from tillcast.models.baseline import LinearBaseline, factor_levels, require_full_week, stacked, weekday_counts
+from tillcast.operators.filters import not_null
 from tillcast.operators.grids import KeyDomain
-from tillcast.operators.ranking import not_null
 from tillcast.settings import DateRange
+from tillcast.sources.literals import small_table
 
 
 @dataclass(frozen=True)
@@ -51,26 +50,18 @@ def _trial_tables(spark: SparkSession, trials: Mapping[str, Trial]) -> tuple[Dat
                         score_start date, score_end date, score_days bigint"""
     day_schema = "trial string, sale_date date, fitted boolean, scored boolean, fit_weekdays int, score_weekdays int"
     return (
-        small_table(spark, outlines, StructType.fromDDL(outline_schema)),
-        small_table(spark, days, StructType.fromDDL(day_schema)),
+        small_table(spark, outlines, outline_schema),
+        small_table(spark, days, day_schema),
     )
 
 
-def backtest_baseline(history: DataFrame, domain: KeyDomain, trials: Mapping[str, Trial]) -> DataFrame:
-    """Fit and score any number of trials on zero-filled panels, in one pass over the history.
-
-    A prediction is its weekday's mean plus one effect per key, so ``Σap`` and ``Σp²`` split into one term per
-    factor, which needs only the fitted and scored revenue of each of its levels.
-    """
-    keys, combinations = domain.keys, domain.combination_count
-    outlines, trial_days = _trial_tables(history.sparkSession, trials)
-    dates = sorted({day for trial in trials.values() for day in trial.fit.dates() + trial.score.dates()})
-    in_trials = f"sale_date IN ({', '.join(f'DATE {str(day)!r}' for day in dates)})"
-    cells = not_null(history.where(in_trials), keys).groupBy("sale_date", *keys).agg(*totals("total_sales"))
-    per_level = (
+def _level_sums(history: DataFrame, keys: Sequence[str], trial_days: DataFrame) -> DataFrame:
+    """Per trial, factor and level: its revenue on the ``fitted`` and the ``scored`` days, and more on the latter."""
+    cells = not_null(history, keys).groupBy("sale_date", *keys).agg(*totals("total_sales"))
+    return (
         cells.join(trial_days, "sale_date")
         .withColumns({"weekday": iso_weekday(), "actual": F.expr("IF(scored, total_sales, NULL)")})
-        .selectExpr("*", by_factor(keys))
+        .selectExpr("*", stacked(factor_levels(keys), "factor, level"))
         .groupBy("trial", "factor", "level")
         .agg(
             F.expr("sum(IF(fitted, total_sales, 0D)) AS fitted"),
@@ -83,9 +74,12 @@ def backtest_baseline(history: DataFrame, domain: KeyDomain, trials: Mapping[str
             F.expr("max(score_weekdays) AS score_weekdays"),
         )
     )
-    # A weekday's fitted revenue per day, and a key level's revenue as if all levels had sold as much.
+
+
+def _trial_sums(level_sums: DataFrame, domain: KeyDomain) -> DataFrame:
+    """Per trial, the terms of its error. Those with a prediction still lack the division by the cells of a day."""
     day_total = "(fitted / fit_weekdays)"
-    level_count = "CASE factor " + " ".join(f"WHEN '{key}' THEN {size}L" for key, size in domain.sizes.items()) + " END"
+    # Every cell has exactly one weekday, so that factor also gives the totals over all cells.
     over_weekdays = {
         "fit_sales": "sum(fitted)",
         "actual_sales": "sum(scored)",
@@ -97,21 +91,36 @@ def backtest_baseline(history: DataFrame, domain: KeyDomain, trials: Mapping[str
         "least": "min(least)",
         "most": "max(most)",
     }
-    sums = per_level.groupBy("trial").agg(
+    level_count = "CASE factor " + " ".join(f"WHEN '{key}' THEN {size}L" for key, size in domain.sizes.items()) + " END"
+    return level_sums.groupBy("trial").agg(
         *(F.expr(f"{total} FILTER (WHERE factor = 'weekday') AS {name}") for name, total in over_weekdays.items()),
         F.expr(f"sum({level_count} * fitted * scored) AS key_products"),
         F.expr(f"sum({level_count} * fitted * fitted) AS key_squares"),
     )
-    products = f"weekday_products + (key_products - {len(keys)} * fit_sales * actual_sales) / fit_days"
-    squares = f"weekday_squares + (key_squares - {len(keys)} * fit_sales * fit_sales) * score_days / pow(fit_days, 2)"
+
+
+def backtest_baseline(history: DataFrame, domain: KeyDomain, trials: Mapping[str, Trial]) -> DataFrame:
+    """Fit and score any number of trials on zero-filled panels, in one pass over the history.
+
+    A prediction is its weekday's mean plus one effect per key, so ``Σap`` and ``Σp²`` split into one term per
+    factor, which needs only the fitted and scored revenue of each of its levels.
+    """
+    outlines, trial_days = _trial_tables(history.sparkSession, trials)
+    dates = {f"DATE '{day}'" for trial in trials.values() for day in trial.fit.dates() + trial.score.dates()}
+    in_trials = history.where(f"sale_date IN ({', '.join(sorted(dates))})")
+    sums = _trial_sums(_level_sums(in_trials, domain.keys, trial_days), domain)
+
+    key_count, per_day = len(domain.keys), domain.combination_count
+    products = f"weekday_products + (key_products - {key_count} * fit_sales * actual_sales) / fit_days"
+    squares = f"weekday_squares + (key_squares - {key_count} * fit_sales * fit_sales) * score_days / pow(fit_days, 2)"
     varies = "most > least OR (sold < cells AND most != 0)"
     return (
         outlines.join(sums, "trial", "left")
         .fillna(0)
         .selectExpr(
             "*",
-            f"score_days * {combinations} AS cells",
-            f"greatest(0D, actual_squares + try_divide({squares} - 2 * ({products}), {combinations})) AS error",
+            f"score_days * {per_day} AS cells",
+            f"greatest(0D, actual_squares + try_divide({squares} - 2 * ({products}), {per_day})) AS error",
         )
         .selectExpr(
             *["trial", "fit_start", "fit_end", "score_start", "score_end", "cells", "actual_sales", "predicted_sales"],
@@ -124,7 +133,8 @@ def backtest_baseline(history: DataFrame, domain: KeyDomain, trials: Mapping[str
 def expected_sales(baseline: LinearBaseline, days: DateRange) -> DataFrame:
     """Per subgroup and day: the number of ``stores``, and the sum of their predictions and of the squares."""
     stores, spread = baseline.effects_of("store_id").selectExpr("count(*)", "sum(pow(store_id_effect, 2))").first()
-    cells = baseline.effects_of("subgroup").select(F.expr("subgroup_level AS subgroup"), each_day(days).alias("sale_date"))
+    subgroups = baseline.effects_of("subgroup").selectExpr("subgroup_level AS subgroup")
+    cells = subgroups.withColumn("sale_date", each_day(days))
     return (
         LinearBaseline(["subgroup"], baseline.effects)
         .predict(cells)

@@ -26,15 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillcast.models import trees
-from tillcast.models.learners import describe_failure, keyed_schema, rows_of, small_table
+from tillcast.models.learners import describe_failure
+from tillcast.operators.filters import matching
 from tillcast.settings import BoostingSettings
+from tillcast.sources.literals import keyed_schema, small_table
 from tillcast.sources.workspace import concurrently, materialize, read_table, scratch_folder
 
 # Tasks receive the tree code with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(trees)
 
 TREE_ARRAYS = ["feature", "threshold", "leaf"]
-MODEL_SCHEMA = """error string, trees int, base double, feature array<int>, threshold array<double>,
+MODEL_SCHEMA = """error string, trees int, base double, feature array<int>, threshold array<float>,
                   leaf array<double>, validation_rows bigint, fit_rmse array<double>, validation_rmse array<double>"""
 # Matrix cells per partition of a segment that MLlib trains.
 PARTITION_CELLS = 4_000_000
@@ -86,7 +88,7 @@ class BoostedTrees:
             seed=settings.seed,
         )
         try:
-            rows = materialize(rows_of(matrix, segment, keys).drop(*keys), "segment-matrix")
+            rows = materialize(matching(matrix, segment, keys).drop(*keys), "segment-matrix")
             base, validation_rows = rows.selectExpr("avg(IF(held_back, NULL, label))", "count_if(held_back)").first()
             centred = rows.repartition(math.ceil(segment["cells"] / PARTITION_CELLS)).withColumns(
                 {"features": array_to_vector("features"), "label": F.col("label") - base}
@@ -120,6 +122,8 @@ class BoostedTrees:
         of their other columns, which should therefore include their key.
         """
         passed = [column for column in rows.columns if column not in ("features", "variants")]
+        # A recomputed sum can differ in its last bit, which must not send a retried row to another block.
+        stable = [column for column, kind in rows.dtypes if column in passed and "double" not in kind]
 
         def score(block: pa.Table, model: pa.Table) -> pa.Table:
             predictions = pa.nulls(len(block), pa.list_(pa.float64()))
@@ -140,7 +144,7 @@ class BoostedTrees:
         row_blocks = (
             rows.selectExpr("*", segment_hash)
             .join(blocks, "segment_hash")
-            .selectExpr(*rows.columns, f"pmod(xxhash64({', '.join(passed)}), blocks) AS block")
+            .selectExpr(*rows.columns, f"pmod(xxhash64({', '.join(stable)}), blocks) AS block")
         )
         model_blocks = (
             models.selectExpr("*", segment_hash)
@@ -179,14 +183,15 @@ def _tree_arrays(spark: SparkSession, model: GBTRegressionModel, count: int, dep
                 children += [nodes[tree, node.leftChild], nodes[tree, node.rightChild]] if splits else [node, node]
             level = children
         leaf += [weight * node.prediction for node in level]
-    return {"feature": np.array(feature), "threshold": np.array(threshold), "leaf": np.array(leaf)}
+    return {"feature": np.array(feature), "threshold": np.float32(threshold), "leaf": np.array(leaf)}
 
 
 def validation_curves(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per validated model and number of trees, with both errors and whether it is the best."""
-    return models.where("validation_rows > 0").selectExpr(
+    steps = models.where("validation_rows > 0").selectExpr(
         *keys,
         "validation_rows",
         "array_position(validation_rmse, array_min(validation_rmse)) - 1 AS best",
         "posexplode(arrays_zip(fit_rmse, validation_rmse)) AS (trees, errors)",
-    ).selectExpr(*keys, "trees", "validation_rows", "errors.*", "trees = best AS is_best")
+    )
+    return steps.selectExpr(*keys, "trees", "validation_rows", "errors.*", "trees = best AS is_best")

@@ -98,12 +98,13 @@ def _draw(row_key: Sequence[str], seed: int) -> str:
 
 
 def validation_cutoff(row_key: Sequence[str], fraction: float, seed: int) -> Column:
-    """An aggregate for :func:`held_back`. Chance could starve a small segment, so it gets its exact share."""
-    return F.expr(
-        f"""CASE WHEN count(*) * {fraction}D < 1 THEN -1D
-                 WHEN count(*) > {EXACT_SKETCH_ROWS} THEN {fraction}D
-                 ELSE percentile_approx({_draw(row_key, seed)}, {fraction}D) END AS validation_cutoff"""
-    )
+    """An aggregate for :func:`held_back`, over rows that know their ``segment_rows``.
+
+    Chance could starve a small segment, so it gets its exact share. A large one needs no sketch for that.
+    """
+    small_draw = f"IF(segment_rows <= {EXACT_SKETCH_ROWS}, {_draw(row_key, seed)}, NULL)"
+    share = f"coalesce(percentile_approx({small_draw}, {fraction}D), {fraction}D)"
+    return F.expr(f"IF(count(*) * {fraction}D < 1, -1D, {share}) AS validation_cutoff")
 
 
 def held_back(row_key: Sequence[str], seed: int) -> Column:

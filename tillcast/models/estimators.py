@@ -13,7 +13,9 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from tillcast.models.learners import describe_failure, keyed_schema, rows_of, small_table
+from tillcast.models.learners import describe_failure
+from tillcast.operators.filters import matching
+from tillcast.sources.literals import keyed_schema, small_table
 from tillcast.sources.workspace import concurrently, materialize
 
 
@@ -36,7 +38,7 @@ class MllibRegressor:
         def fit_segment(segment: dict) -> dict:
             location = f"pipelines/{uuid.uuid4().hex}"
             try:
-                fitted = Pipeline(stages=[self.estimator.copy()]).fit(rows_of(vectors, segment, keys))
+                fitted = Pipeline(stages=[self.estimator.copy()]).fit(matching(vectors, segment, keys))
             except (PySparkException, Py4JJavaError) as error:
                 return segment | {"error": describe_failure(error)}
             fitted.save(f"{folder}/{location}")
@@ -54,10 +56,11 @@ class MllibRegressor:
             .selectExpr("*", "posexplode_outer(variants) AS (step, variant)")
             .selectExpr(*passed, "step", "array_append(features, variant) AS features")
         )
-        unscored = variants.join(models, list(keys), "left_anti").selectExpr(*passed, "step", "double(NULL) AS prediction")
+        without_model = variants.join(models, list(keys), "left_anti")
+        unscored = without_model.selectExpr(*passed, "step", "double(NULL) AS prediction")
         scored = (
             PipelineModel.load(f"{folder}/{segment.location}")
-            .transform(rows_of(variants, segment, keys).withColumn("features", array_to_vector("features")))
+            .transform(matching(variants, segment, keys).withColumn("features", array_to_vector("features")))
             .select(*unscored.columns)
             for segment in models.collect()
         )

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate, count
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tillcast.sources.filesystem import is_complete, list_names, literal_path
 from tillcast.sources.workspace import write_table
 
 logger = logging.getLogger(__name__)
 
+# A wave is closed at this many segments or matrix cells, which bounds the work that a stop can lose.
 WAVE_SEGMENTS = 1000
+WAVE_CELLS = 40_000_000_000
 
 
 class Learner(Protocol):
@@ -41,21 +41,6 @@ class Learner(Protocol):
         """
 
 
-def rows_of(rows: DataFrame, segment: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
-    """The rows of one segment."""
-    return reduce(lambda chosen, key: chosen.where(F.col(key) == segment[key]), keys, rows)
-
-
-def small_table(spark: SparkSession, records: list[dict], schema: StructType) -> DataFrame:
-    """A few records as a table whose size the planner knows. Missing fields are null, others are ignored."""
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def keyed_schema(rows: DataFrame, keys: Sequence[str], ddl: str) -> StructType:
-    """The key columns of ``rows``, followed by the columns of ``ddl``."""
-    return StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(ddl)])
-
-
 def describe_failure(error: Exception) -> str:
     """One line about an error, for a segment's report."""
     return f"{type(error).__name__}: {error}".splitlines()[0]
@@ -85,16 +70,14 @@ def train_in_waves(
     spark = matrix.sparkSession
     earlier = stored_models(spark, folder)
     tables = [] if earlier is None else [earlier.where("error IS NULL")]
-    waves_done = 0
-    while True:
+    for wave_no in count(1):
         pending = sizes.join(reduce(DataFrame.unionByName, tables), list(keys), "left_anti") if tables else sizes
-        wave = [row.asDict() for row in pending.orderBy(F.desc("cells"), *keys).take(wave_segments)]
-        if tables and not wave:
-            break
-        logger.info("training %d segments", len(wave))
-        path = f"{folder}/wave-{len(list_names(spark, folder)):05d}"
-        tables.append(write_table(learner.fit(matrix, wave, keys, folder), path))
-        waves_done += 1
-        if len(wave) < wave_segments or waves_done == max_waves:
-            break
-    return reduce(DataFrame.unionByName, tables)
+        waiting = [row.asDict() for row in pending.orderBy(F.desc("cells"), *keys).take(wave_segments + 1)]
+        cells_before = accumulate((segment["cells"] for segment in waiting), initial=0)
+        wave = [segment for segment, cells in zip(waiting[:wave_segments], cells_before) if cells < WAVE_CELLS]
+        if wave or not tables:
+            logger.info("training %d segments", len(wave))
+            path = f"{folder}/wave-{len(list_names(spark, folder)):05d}"
+            tables.append(write_table(learner.fit(matrix, wave, keys, folder), path))
+        if len(wave) == len(waiting) or wave_no == max_waves:
+            return reduce(DataFrame.unionByName, tables)

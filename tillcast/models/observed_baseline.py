@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillcast.models.baseline import INTERCEPT, LinearBaseline
-from tillcast.models.learners import small_table
+from tillcast.models.baseline import INTERCEPT, LinearBaseline, stacked
 from tillcast.operators.grids import KeyDomain
+from tillcast.sources.literals import small_table
 from tillcast.sources.workspace import materialize
 
 # The most indicator columns that are solved for directly.
 DIRECT_LEVELS = 500
 # Indicators are always collinear. A ridge this slight picks one of the equal solutions and moves no fitted value.
-TIE_BREAK_RIDGE = 1e-9
+TIE_BREAK_RIDGE = 1e-11
 SWEEP_TOLERANCE = 1e-10
 MAX_SWEEPS = 1000
 
@@ -33,48 +31,55 @@ def fit_observed_baseline(cells: DataFrame, keys: Sequence[str], direct_levels:
     domain = KeyDomain.of(cells, ["weekday", *keys])
     absorbed, *others = sorted(domain.keys, key=domain.sizes.get, reverse=True)
     if sum(domain.sizes[factor] for factor in others) <= direct_levels:
-        effects = _solve_within(cells, domain, absorbed, others)
+        solved = LinearBaseline(others, _solve_within(cells, domain, absorbed, others))
     else:
-        effects = _sweep(cells, domain.keys)
-    rows = cells
+        solved = LinearBaseline(others, _sweep(cells, domain.keys))
+
     for factor in others:
-        lookup = LinearBaseline(keys, effects).effects_of(factor)
-        rows = rows.join(lookup, F.expr(f"string({factor}) = {factor}_level"))
+        cells = cells.join(solved.effects_of(factor), F.expr(f"string({factor}) = {factor}_level"))
     left_over = " - ".join(["total_sales", *(f"{factor}_effect" for factor in others)])
-    shares = [f"'{INTERCEPT}', 'all', 0D", f"'{absorbed}', string({absorbed}), {left_over}"]
-    shares += [f"'{factor}', {factor}_level, {factor}_effect" for factor in others]
-    stacked = rows.selectExpr(f"stack({len(shares)}, {', '.join(shares)}) AS (factor, level, share)")
-    effects = stacked.groupBy("factor", "level").agg(F.expr("count(*) AS cells"), F.expr("avg(share) AS effect"))
+    shares = [f"'{INTERCEPT}', 'all', 0D", f"'{absorbed}', string({absorbed}), {left_over}", *_own_effects(others)]
+    effects = (
+        cells.selectExpr(stacked(shares, "factor, level, share"))
+        .groupBy("factor", "level")
+        .agg(F.expr("count(*) AS cells"), F.expr("avg(share) AS effect"))
+    )
     return LinearBaseline(keys, materialize(effects, "effects"))
 
 
+def _own_effects(factors: Sequence[str]) -> list[str]:
+    return [f"'{factor}', string({factor}), {factor}_effect" for factor in factors]
+
+
+def _deviations(cells: DataFrame, levels: Sequence[Row], absorbed: str) -> DataFrame:
+    """Revenue and an indicator for each of ``levels``, less their means within the cell's absorbed level."""
+    indicators = {
+        f"is_{place}": (F.expr(f"string({factor})") == level).cast("double")
+        for place, (factor, level) in enumerate(levels)
+    }
+    rows = cells.withColumns(indicators)
+    centres = (F.expr(f"avg({name}) AS mean_{name}") for name in [*indicators, "total_sales"])
+    features = F.array(*(F.expr(f"{name} - mean_{name}") for name in indicators)).cast("array<double>")
+    return rows.join(rows.groupBy(absorbed).agg(*centres), absorbed).select(
+        array_to_vector(features).alias("features"), F.expr("total_sales - mean_total_sales AS label")
+    )
+
+
 def _solve_within(cells: DataFrame, domain: KeyDomain, absorbed: str, others: Sequence[str]) -> DataFrame:
     """The small factors' effects, by regression on deviations from each absorbed level's own means.
 
     By the Frisch-Waugh-Lovell theorem these equal their effects in the full model.
     """
-    listed = (domain.levels(factor).selectExpr(f"'{factor}' AS factor", f"string({factor}) AS level") for factor in others)
-    levels = [row.asDict() for row in reduce(DataFrame.union, listed).collect()]
-    coefficients = []
-    if levels:
-        values = {
-            f"is_{place}": (F.col(entry["factor"]).cast("string") == entry["level"]).cast("double")
-            for place, entry in enumerate(levels)
-        }
-        indicated = cells.withColumns(values)
-        centres = indicated.groupBy(absorbed).agg(*(F.expr(f"avg({name}) AS mean_{name}") for name in [*values, "total_sales"]))
-        deviations = indicated.join(centres, absorbed).select(
-            array_to_vector(F.expr(f"array({', '.join(f'{name} - mean_{name}' for name in values)})")).alias("features"),
-            F.expr("total_sales - mean_total_sales AS label"),
-        )
-        deviations = materialize(deviations, "deviations")
-        scale = deviations.selectExpr("stddev_pop(label)").first()[0]
-        coefficients = [0.0] * len(levels)
-        if scale:
-            regression = LinearRegression(solver="normal", fitIntercept=False, regParam=TIE_BREAK_RIDGE * scale)
-            coefficients = regression.fit(deviations).coefficients
-    solved = [entry | {"effect": float(effect)} for entry, effect in zip(levels, coefficients)]
-    return small_table(cells.sparkSession, solved, StructType.fromDDL("factor string, level string, effect double"))
+    listed = domain.table.selectExpr(stacked([f"'{factor}', string({factor})" for factor in others], "factor, level"))
+    levels = listed.where("level IS NOT NULL").collect()
+    deviations = materialize(_deviations(cells, levels, absorbed), "deviations")
+    scale = deviations.selectExpr("stddev_pop(label)").first()[0]
+    coefficients = [0.0] * len(levels)
+    if scale:
+        regression = LinearRegression(solver="normal", fitIntercept=False, regParam=TIE_BREAK_RIDGE * scale)
+        coefficients = regression.fit(deviations).coefficients
+    solved = [level.asDict() | {"effect": float(effect)} for level, effect in zip(levels, coefficients)]
+    return small_table(cells.sparkSession, solved, "factor string, level string, effect double")
 
 
 def _sweep(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -90,6 +95,5 @@ def _sweep(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
             rows = rows.join(shifts, factor).withColumns(changes).drop("shift")
         rows = materialize(rows, "sweep")
         if moved <= tolerance:
-            effects = (f"'{factor}', string({factor}), {factor}_effect" for factor in factors)
-            return rows.selectExpr(f"stack({len(factors)}, {', '.join(effects)}) AS (factor, level, effect)").distinct()
+            return rows.selectExpr(stacked(_own_effects(factors), "factor, level, effect")).distinct()
     raise RuntimeError(f"the baseline's effects did not settle in {MAX_SWEEPS} sweeps")

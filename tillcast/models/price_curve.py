@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillcast.functions.prices import CURVE_PARAMETERS, floored, seasonal_curve
 from tillcast.models import sinusoid
-from tillcast.models.learners import keyed_schema
+from tillcast.sources.literals import keyed_schema
 
 # Tasks receive the fitting code with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sinusoid)

@@ -9,17 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.prices import average_ratios
-from tillcast.models import encoding
 from tillcast.models.boosting import BoostedTrees
-from tillcast.models.encoding import LABEL, RESIDUAL
+from tillcast.models.encoding import (
+    LABEL,
+    RESIDUAL,
+    feature_array,
+    feature_count,
+    fit_encoding,
+    fit_revenue_levels,
+    held_back,
+    validation_cutoff,
+    with_revenue_levels,
+    z_score,
+)
 from tillcast.models.learners import WAVE_SEGMENTS, Learner, stored_models, train_in_waves
 from tillcast.models.training_data import TrainingData
 from tillcast.operators.outliers import outlier_report
 from tillcast.operators.panels import GRAIN_KEYS
 from tillcast.operators.pricing import MIN_PRICE, RevenueScorer
 from tillcast.settings import ForecastSettings
-from tillcast.sources.filesystem import create_text, exists, read_text
-from tillcast.sources.workspace import concurrently
+from tillcast.sources.filesystem import claim, read_text
 
 
 class RevenueModel:
@@ -48,29 +57,22 @@ class RevenueModel:
 
     def train(self, wave_segments: int = WAVE_SEGMENTS, max_waves: int | None = None) -> RevenueModel:
         """Build whatever the folder still lacks."""
-        self._claim_folder()
+        if not claim(self.data.spark, f"{self.data.folder}/settings.json", self.settings.to_json()):
+            raise ValueError(f"{self.data.folder} holds a model with other settings")
         self.data.build()
-        concurrently(self.data.spark, lambda: self._levels, lambda: self._screening)
         matrix = self._with_features(self._split_rows).selectExpr(
             *self.keys,
-            f"array_append(features, float({encoding.z_score(RESIDUAL)})) AS features",
+            f"array_append(features, float({z_score(RESIDUAL)})) AS features",
             f"{LABEL} AS label",
             "held_back",
         )
-        inputs = f"{encoding.feature_count()} + {len(self._identities) + 1}"
+        inputs = f"{feature_count()} + {len(self._identities) + 1}"
         sizes = self.encoding.selectExpr(*self.keys, f"training_rows * ({inputs}) AS cells")
         self.regressors = train_in_waves(
             self.learner, matrix, sizes, self.keys, self._regressor_folder, wave_segments, max_waves
         )
         return self
 
-    def _claim_folder(self) -> None:
-        spark, path = self.data.spark, f"{self.data.folder}/settings.json"
-        if not exists(spark, path):
-            create_text(spark, path, self.settings.to_json())
-        elif ForecastSettings.from_json(read_text(spark, path)) != self.settings:
-            raise ValueError(f"{self.data.folder} holds a model with other settings")
-
     def keyed(self, rows: DataFrame) -> DataFrame:
         """Rows with the columns that name their regressor."""
         return rows.selectExpr("*", "nvl2(subgroup, 'all', NULL) AS pool") if self.settings.pooled else rows
@@ -81,27 +83,28 @@ class RevenueModel:
 
         def build() -> DataFrame:
             boosting = self.settings.boosting
-            cutoff = encoding.validation_cutoff(self._row_key, boosting.validation_fraction, boosting.seed)
-            return encoding.fit_encoding(self.keyed(self.data.rows), self.keys, cutoff)
+            cutoff = validation_cutoff(self._row_key, boosting.validation_fraction, boosting.seed)
+            sizes = self.keyed(self._screening).groupBy(*self.keys).agg(F.expr("sum(training_rows) AS segment_rows"))
+            return fit_encoding(self.keyed(self.data.rows).join(sizes, self.keys), self.keys, cutoff)
 
         return self.data.stored("encoding", build)
 
     @cached_property
     def _split_rows(self) -> DataFrame:
-        held_back = encoding.held_back(self._row_key, self.settings.boosting.seed)
-        return self.keyed(self.data.rows).join(self.encoding, self.keys).withColumn("held_back", held_back)
+        encoded = self.keyed(self.data.rows).join(self.encoding, self.keys)
+        return encoded.withColumn("held_back", held_back(self._row_key, self.settings.boosting.seed))
 
     @cached_property
     def _levels(self) -> DataFrame:
         return self.data.stored(
-            "revenue_levels", lambda: encoding.fit_revenue_levels(self._split_rows.where("NOT held_back"), self.segment)
+            "revenue_levels", lambda: fit_revenue_levels(self._split_rows.where("NOT held_back"), self.segment)
         )
 
     @cached_property
     def _screening(self) -> DataFrame:
         def build() -> DataFrame:
-            curves = self.data.curves.selectExpr(*self.segment, "status AS curve_status", "r_squared AS curve_r_squared")
-            return outlier_report(self.data.screened, self.segment).join(curves, self.segment, "left")
+            fits = self.data.curves.selectExpr(*self.segment, "status AS curve_status", "r_squared AS curve_r_squared")
+            return outlier_report(self.data.screened, self.segment).join(fits, self.segment, "left")
 
         return self.data.stored("screening", build)
 
@@ -136,15 +139,15 @@ class RevenueModel:
 
     def _with_features(self, encoded: DataFrame) -> DataFrame:
         """Rows joined to the encoding, with every model input but the residual in ``features``."""
-        features = F.concat(encoding.feature_array(), F.array(*self._identities)).cast("array<float>")
-        return encoding.with_revenue_levels(encoded, self._levels, self.segment).withColumn("features", features)
+        features = F.concat(feature_array(), F.array(*self._identities)).cast("array<float>")
+        return with_revenue_levels(encoded, self._levels, self.segment).withColumn("features", features)
 
     def _score(
         self, rows: DataFrame, residuals: str, keep: Sequence[str], counted: DataFrame | None = None
     ) -> DataFrame:
         """A ``prediction`` per row and ``step`` of its ``residuals``. ``counted`` has the same rows, at less cost."""
         encoded = self._with_features(self.keyed(rows).join(self.encoding, self.keys, "left"))
-        variants = f"transform({residuals}, tried -> float(coalesce({encoding.z_score(RESIDUAL, 'tried')}, 0)))"
+        variants = f"transform({residuals}, tried -> float(coalesce({z_score(RESIDUAL, 'tried')}, 0)))"
         inputs = encoded.selectExpr(*dict.fromkeys([*self.keys, *keep]), "features", f"{variants} AS variants")
         sizes = self.keyed(rows if counted is None else counted).groupBy(*self.keys).count()
         return self.learner.predict(inputs, sizes, self.trained, self.keys, self._regressor_folder)

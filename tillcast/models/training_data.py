@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
-from operator import attrgetter
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.prices import average_ratios, floored
 from tillcast.models.price_curve import fit_price_curves, with_curve, with_residual
+from tillcast.operators.filters import not_null
 from tillcast.operators.imputation import covariate_means, daily_totals, impute_covariates, weekday_price
 from tillcast.operators.outliers import kept_rows, screen_panel
 from tillcast.operators.panels import RATIOS, aggregate_lines, with_panel_features
-from tillcast.operators.ranking import not_null
 from tillcast.settings import ForecastSettings
 from tillcast.sources.workspace import concurrently, materialize, scratch_folder, write_once
 
@@ -86,9 +85,11 @@ class TrainingData:
 
     def build(self) -> TrainingData:
         """Store all tables now, running the two passes over the history side by side."""
-        from_totals, from_panel = ["curves"], ["screened"]
-        (from_panel if self.settings.grain == "daily" else from_totals).append("means")
-        concurrently(self.spark, *(partial(attrgetter(*names), self) for names in (from_panel, from_totals)))
+        if self.settings.grain == "daily":
+            # Here the means come from the panel, and so have to wait for it.
+            concurrently(self.spark, lambda: (self.screened, self.means), lambda: self.curves)
+        else:
+            concurrently(self.spark, lambda: self.screened, lambda: (self.curves, self.means))
         return self
 
     @cached_property

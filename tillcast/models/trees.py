@@ -121,26 +121,34 @@ class _BinnedRows:
         for level in range(1, depth + 1):
             divisible = totals[:, -1] % 1 >= 2 * least
             totals, open_nodes = totals[divisible], open_nodes[divisible]
-            error = np.floor(totals)
-            rows = totals - error
-            balance = rows * (rows[:, -1:] - rows)
-            balance[balance < least * (rows[:, -1:] - least)] = np.inf
-            gain = np.square(error * rows[:, -1:] - rows * error[:, -1:]) / balance
-            best = gain.argmax(axis=1)
-            chosen = np.flatnonzero(gain[np.arange(len(best)), best])
-            split[open_nodes[chosen]] = best[chosen]
+            chosen, best, right_is_smaller = _best_splits(totals, least)
+            split[open_nodes[chosen]] = best
             _descend(self.bins, node, self.feature[split], self.bin[split])
             if level < depth:
                 # Only the smaller child is counted; the other is its parent less that.
-                smaller = 2 * open_nodes[chosen] + (2 * rows[chosen, best[chosen]] > rows[chosen, -1])
+                smaller = 2 * open_nodes[chosen] + right_is_smaller
                 group_of = np.full(len(split), -1)
                 group_of[smaller] = np.arange(len(smaller))
-                counted = np.flatnonzero((group_of >= 0)[node])
-                part = self._left_totals(self.codes.take(counted, 1), weights[counted], group_of[node[counted]], len(smaller))
-                totals, open_nodes = np.concatenate([part, totals[chosen] - part]), np.concatenate([smaller, smaller ^ 1])
+                rows = np.flatnonzero((group_of >= 0)[node])
+                counted = self._left_totals(self.codes.take(rows, 1), weights[rows], group_of[node[rows]], len(smaller))
+                totals = np.concatenate([counted, totals[chosen] - counted])
+                open_nodes = np.concatenate([smaller, smaller ^ 1])
         return split, node - len(split)
 
 
+def _best_splits(totals: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes that gain by a split with ``least`` rows a side, their best one, and whether its right is smaller."""
+    error = np.floor(totals)
+    rows = totals - error
+    all_error, all_rows = error[:, -1:], rows[:, -1:]
+    balance = rows * (all_rows - rows)
+    balance[balance < least * (all_rows - least)] = np.inf
+    gain = np.square(error * all_rows - rows * all_error) / balance
+    best = gain.argmax(axis=1)
+    chosen = np.flatnonzero(gain[np.arange(len(best)), best])
+    return chosen, best[chosen], 2 * rows[chosen, best[chosen]] > rows[chosen, -1]
+
+
 def boost(inputs: np.ndarray, labels: np.ndarray, held_back: np.ndarray, settings: dict) -> dict:
     """Fit trees to the rows not ``held_back``, until the error on those that are stops improving."""
     if not (np.isfinite(inputs).all() and np.abs(labels).max() < LARGEST_LABEL):

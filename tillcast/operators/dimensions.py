@@ -34,11 +34,13 @@ def store_dimension(stores: DataFrame, clusters: DataFrame, customers: DataFrame
 
     The chain is called ``brand_house`` to keep it apart from a product's ``brand``.
     """
+    # Joined straight onto its aggregate's partitioning, a city with many stores could not be split over tasks.
+    cities = loyalty_counts(customers).hint("rebalance")
     return (
         with_trading_dates(stores)
         .withColumnRenamed("brand", "brand_house")
         .join(clusters.select("store_id", "store_cluster"), "store_id", "left")
-        .join(loyalty_counts(customers), ["city", "state"], "left")
+        .join(cities, ["city", "state"], "left")
         .select("store_id", *STORE_COLUMNS)
     )
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import iso_weekday
 from tillcast.functions.dates import each_day
+from tillcast.operators.filters import not_null
 from tillcast.operators.panels import sales_by_keys
-from tillcast.operators.ranking import not_null
 from tillcast.settings import DateRange
 from tillcast.sources.workspace import materialize
 
@@ -51,23 +51,24 @@ class KeyDomain:
         The grid is cut into tiles and built by an equi-join on the tile, so neither side has to fit a
         broadcast and no join key yields much more than ``tile_side`` squared rows.
         """
-
-        def tile_of(columns: Sequence[str], tiles: int) -> str:
-            return f"int(pmod(xxhash64({', '.join(columns)}), {tiles}))"
-
-        def every_tile(tiles: int) -> str:
-            return f"explode(sequence(0, {tiles - 1}))"
-
         first, *others = self.keys
         grid, grid_rows = self.levels(first), self.sizes[first]
         for key in others:
-            down, across = grid_rows // tile_side + 1, self.sizes[key] // tile_side + 1
-            left = grid.selectExpr("*", f"{tile_of(grid.columns, down)} AS down", f"{every_tile(across)} AS across")
-            right = self.levels(key).selectExpr("*", f"{tile_of([key], across)} AS across", f"{every_tile(down)} AS down")
-            grid, grid_rows = left.join(right, ["down", "across"]).drop("down", "across"), grid_rows * self.sizes[key]
+            tiles = {"down": grid_rows // tile_side + 1, "across": self.sizes[key] // tile_side + 1}
+            sides = _tiled(grid, tiles, "down", "across"), _tiled(self.levels(key), tiles, "across", "down")
+            grid, grid_rows = DataFrame.join(*sides, list(tiles)).drop(*tiles), grid_rows * self.sizes[key]
         return grid
 
 
+def _tiled(side: DataFrame, tiles: Mapping[str, int], own: str, other: str) -> DataFrame:
+    """Each row in one band of tiles along its own axis, and in every tile of that band."""
+    return side.selectExpr(
+        "*",
+        f"int(pmod(xxhash64(*), {tiles[own]})) AS {own}",
+        f"explode(sequence(0, {tiles[other] - 1})) AS {other}",
+    )
+
+
 def zero_filled_panel(history: DataFrame, domain: KeyDomain, days: DateRange) -> DataFrame:
     """Revenue for every day and combination of the domain's levels, 0 where nothing sold."""
     cell = ["sale_date", *domain.keys]

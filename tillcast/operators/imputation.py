@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.aggregates import mean_parts, merged_means
 from tillcast.functions.calendar import iso_weekday
 from tillcast.functions.prices import average_ratios, floored
-from tillcast.operators.ranking import not_null
+from tillcast.operators.filters import not_null
 
 COVARIATES = ["quantity", "price", "base_price", "costos"]
 CALENDAR_CELL = ["weekday", "day"]

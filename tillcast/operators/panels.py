@@ -13,7 +13,7 @@ from tillcast.functions.identifiers import REQUEST_ID
 from tillcast.functions.prices import average_ratios
 from tillcast.operators.dimensions import LOYALTY_COUNTS
 from tillcast.operators.features import with_calendar
-from tillcast.operators.ranking import not_null
+from tillcast.operators.filters import not_null
 from tillcast.settings import DateRange
 
 TRAINING_KEY = ["subgroup", "store_id", "sale_date", "quantity"]
@@ -22,6 +22,8 @@ GRAIN_KEYS = {"quantity": TRAINING_KEY, "daily": DAILY_KEY}
 UNIT_PRICES = ["price", "base_price", "costos"]
 RATIOS = ["avg_price_ratio", "avg_profit_ratio"]
 STORE_FEATURES = ["region", "store_cluster", "store_type", "brand_house", *LOYALTY_COUNTS]
+# What panels, and so all models, need of a sale line.
+LINE_COLUMNS = [*DAILY_KEY, "quantity", "total_sales", *UNIT_PRICES]
 PANEL_COLUMNS = [
     *["region", "store_cluster", "store_type", "brand_house"],
     *["estacion", "day", "weekday", "month", "year", "days_since_start"],

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import totals
 from tillcast.functions.prices import CURVE_PARAMETERS, floored, seasonal_curve
-from tillcast.operators.ranking import not_null
+from tillcast.operators.filters import not_null
 from tillcast.settings import PricingSettings
 
 # Takes rows with an array of ``offsets``. Returns each row once per offset, with its zero-based ``step``
@@ -173,9 +173,10 @@ def with_uplift(optima: DataFrame) -> DataFrame:
 
 def top_uplift(optima: DataFrame, segment: Sequence[str], top: int = PricingSettings.top) -> DataFrame:
     """The ``top`` segments by amount of plausible gain, numbered from 1 in ``top_rank``."""
-    best = optima.where(F.col("uplift_pct").between(*PLAUSIBLE_UPLIFT_PCT)).orderBy(F.desc("uplift"), *segment).limit(top)
-    ordered = F.expr(f"sort_array(collect_list(struct(-uplift, {', '.join(segment)}, struct(*) AS row))) AS ordered")
-    return best.agg(ordered).selectExpr("posexplode(ordered)").selectExpr("col.row.*", "pos + 1 AS top_rank")
+    plausible = optima.where(F.col("uplift_pct").between(*PLAUSIBLE_UPLIFT_PCT))
+    best = plausible.orderBy(F.desc("uplift"), *segment).limit(top)
+    ordered = f"sort_array(collect_list(struct(-uplift, {', '.join(segment)}, struct(*) AS row))) AS ordered"
+    return best.selectExpr(ordered).selectExpr("posexplode(ordered)").selectExpr("col.row.*", "pos + 1 AS top_rank")
 
 
 def realised_profit(daily_panel: DataFrame, segment: Sequence[str]) -> DataFrame:

@@ -104,8 +104,10 @@ def feature_parity(wide: DataFrame, stores: DataFrame) -> DataFrame:
             return unequal
         return f"coalesce(abs({name} - history.{name}) > {PARITY_TOLERANCE}D, {unequal})"
 
-    counts = both.selectExpr(
-        "count(*) AS compared", *(f"count_if({differs(name)}) AS {name}" for name in REQUEST_FEATURES)
+    patterns = both.groupBy(F.array(*(F.expr(differs(name)) for name in REQUEST_FEATURES)).alias("differs")).count()
+    counts = patterns.selectExpr(
+        "coalesce(sum(count), 0) AS compared",
+        *(f"coalesce(sum(IF(differs[{place}], count, 0)), 0) AS {name}" for place, name in enumerate(REQUEST_FEATURES)),
     )
     by_feature = counts.unpivot("compared", REQUEST_FEATURES, "feature", "mismatches")
     return by_feature.select("feature", "compared", "mismatches")

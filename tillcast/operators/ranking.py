@@ -7,17 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.filters import not_null
 from tillcast.sources.workspace import materialize
 
 # The most values of one group that are sorted within a single task.
 TASK_VALUES = 100_000
 
 
-def not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with a value in each of the columns. Unlike ``dropna``, the filter reaches the file scan."""
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-
-
 def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str, name: str) -> DataFrame:
     """Rows with the sum of ``weight`` up to and including themselves, per key, by a unique ``order``.
 

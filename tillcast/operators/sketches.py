@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.filters import not_null
 from tillcast.operators.outliers import FENCES, QUARTILES, fence_columns, outside_fences
-from tillcast.operators.ranking import not_null
 from tillcast.settings import LINE_FENCE
 from tillcast.sources.workspace import materialize
 
@@ -16,7 +16,9 @@ PRICE_PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0
 # An estimated quantile's rank is off by at most the group's size over this.
 QUANTILE_ACCURACY = 1000
 # Theta sketches of 2^14 entries count exactly up to that size, and within about 0.8% beyond it.
-DISTINCT_SKETCH_BITS = 14
+SKETCH_BITS = 14
+# Every scan task yields a sketch per subgroup. They are merged in two steps, this many at a time in the first.
+MERGED_SKETCHES = 1000
 
 
 def approx_quantiles(
@@ -47,7 +49,9 @@ def approx_fences(
     fences = approx_quantiles(rows, keys, field, QUARTILES).withColumns(fence_columns(multiplier)).select(*summary)
     # A sketch depends on the order it is merged in, so a retried task must not compute it anew.
     fenced = rows.select(*keys, field).join(materialize(fences, "fences"), list(keys))
-    return fenced.groupBy(*summary).agg(F.count_if(outside_fences(field)).alias("outlier_count"))
+    # Grouping by a struct does not lean on the join's partitioning, which leaves Spark free to split a hot key.
+    groups = fenced.groupBy(F.struct(*summary).alias("summary"))
+    return groups.agg(F.count_if(outside_fences(field)).alias("outlier_count")).select("summary.*", "outlier_count")
 
 
 def approx_price_distribution(sales: DataFrame) -> DataFrame:
@@ -63,9 +67,15 @@ def approx_panel_size(sales: DataFrame) -> DataFrame:
         "store_days": "xxhash64(store_id, sale_date)",
         "panel_rows": "xxhash64(store_id, sale_date, quantity)",
     }
-    estimates = (
-        F.expr(f"theta_sketch_estimate(theta_sketch_agg({value}, {DISTINCT_SKETCH_BITS})) AS {name}")
-        for name, value in counted.items()
+    bundles = (
+        not_null(sales, ["subgroup", "store_id", "sale_date"])
+        .groupBy("subgroup", F.expr(f"spark_partition_id() div {MERGED_SKETCHES}"))
+        .agg(
+            F.expr("count(*) AS line_count"),
+            *(F.expr(f"theta_sketch_agg({value}, {SKETCH_BITS}) AS {name}") for name, value in counted.items()),
+        )
+    )
+    return bundles.groupBy("subgroup").agg(
+        F.expr("sum(line_count) AS line_count"),
+        *(F.expr(f"theta_sketch_estimate(theta_union_agg({name}, {SKETCH_BITS})) AS {name}") for name in counted),
     )
-    subgroups = not_null(sales, ["subgroup", "store_id", "sale_date"]).groupBy("subgroup")
-    return subgroups.agg(F.expr("count(*) AS line_count"), *estimates)

@@ -14,6 +14,7 @@ from tillcast.models.learners import Learner
 from tillcast.models.price_curve import forecast_price, with_curve, with_residual
 from tillcast.models.revenue import RevenueModel
 from tillcast.models.training_data import TrainingData
+from tillcast.operators.filters import not_null
 from tillcast.operators.grids import KeyDomain
 from tillcast.operators.imputation import impute_covariates, weekday_price
 from tillcast.operators.panels import (
@@ -26,7 +27,6 @@ from tillcast.operators.panels import (
     training_panel,
     with_split,
 )
-from tillcast.operators.ranking import not_null
 from tillcast.operators.segments import SegmentScope
 from tillcast.plans.prepare import FeatureTables
 from tillcast.settings import BASELINE_KEYS, HOLDOUT, DateRange, ForecastSettings

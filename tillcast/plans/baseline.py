@@ -12,9 +12,9 @@ from tillcast.models.baseline import LinearBaseline, fit_baseline
 from tillcast.models.baseline_errors import Trial, backtest_baseline
 from tillcast.models.observed_baseline import fit_observed_baseline
 from tillcast.operators.features import split_requests
+from tillcast.operators.filters import not_null
 from tillcast.operators.grids import KeyDomain
 from tillcast.operators.panels import sales_by_keys
-from tillcast.operators.ranking import not_null
 from tillcast.settings import BASELINE_KEYS, BASELINE_WEEK, PROXY_SUBGROUPS, DateRange
 from tillcast.sources.submission import read_requests
 from tillcast.sources.workspace import concurrently, materialize

@@ -18,6 +18,7 @@ from tillcast.operators.panels import GRAIN_KEYS
 from tillcast.operators.segments import SegmentScope
 from tillcast.plans.prepare import FeatureTables
 from tillcast.settings import ForecastSettings
+from tillcast.sources.filesystem import claim, fingerprint
 from tillcast.sources.submission import write_submission
 from tillcast.sources.workspace import concurrently, materialize, write_table
 
@@ -27,9 +28,9 @@ logger = logging.getLogger(__name__)
 def answer_requests(model: RevenueModel, requests: DataFrame) -> DataFrame:
     """Every expanded request with a ``status`` and its forecast ``total_sales``.
 
-    Zero subgroups get 0 whatever the model says. The forecast depends on nothing but the id, so repeated
-    requests agree. Requests that cannot be placed are ``bad_id`` or, in regional mode, ``no_region``; the
-    others have the status of their segment.
+    The model's forecasts are merged with the zeros of the zero subgroups, which win. Both depend on nothing but
+    the id, so an id has one value however often it is requested. Requests that cannot be placed are ``bad_id``
+    or, in regional mode, ``no_region``; the others have the status of their segment.
     """
     settings = model.settings
     is_zero = F.col("subgroup").isin(*settings.zero_subgroups)
@@ -74,6 +75,12 @@ def submit(answers: DataFrame, output_dir: str) -> tuple[str, DataFrame]:
     return path, missing
 
 
+def _require_same_inputs(spark: SparkSession, model_dir: str, *inputs: str) -> None:
+    """Resuming on other inputs would mix what was learned from the old ones with the new."""
+    if not claim(spark, f"{model_dir}/inputs.txt", fingerprint(spark, inputs)):
+        raise ValueError(f"{model_dir} holds a model of other feature tables; train into a new folder")
+
+
 @dataclass(frozen=True)
 class ForecastRun:
     """What :func:`run_forecast` stored."""
@@ -98,6 +105,8 @@ def run_forecast(
     ``skipped``. With a ``model_dir``, the model is kept there and a stopped run resumes.
     """
     features = FeatureTables(spark, features_dir)
+    if model_dir:
+        _require_same_inputs(spark, model_dir, features.wide_path, features.requests_path)
     requests = features.requests()
     scope = SegmentScope.of(requests, settings)
     history = features.wide() if settings.pooled and not scope.limited else scope.modelled(features.wide())
@@ -119,8 +128,9 @@ def train_models(
     max_waves: int | None = None,
 ) -> RevenueModel:
     """Train and store a model for every segment of the stored wide table that does not have one yet."""
-    history = FeatureTables(spark, features_dir).wide()
-    return RevenueModel(TrainingData(spark, history, settings, model_dir)).train(wave_segments, max_waves)
+    features = FeatureTables(spark, features_dir)
+    _require_same_inputs(spark, model_dir, features.wide_path)
+    return RevenueModel(TrainingData(spark, features.wide(), settings, model_dir)).train(wave_segments, max_waves)
 
 
 def training_summary(model: RevenueModel) -> DataFrame:

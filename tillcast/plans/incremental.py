@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import mean_parts, means_from_parts, totals
 from tillcast.functions.dates import month_number
-from tillcast.functions.identifiers import REQUEST_ID
+from tillcast.functions.identifiers import REQUEST_ID, id_parts
 from tillcast.operators.panels import DAILY_KEY, UNIT_PRICES
 from tillcast.sources.upsert_table import UpsertTable
 
@@ -39,7 +39,7 @@ def merge_forecasts(table: UpsertTable, forecasts: DataFrame, source: str) -> bo
             )
         )
 
-    return table.merge(source, updates, last_write_wins, month_number(f"try_cast(get(split({REQUEST_ID}, '_'), 2) AS date)"))
+    return table.merge(source, updates, last_write_wins, month_number(id_parts()["sale_date"]))
 
 
 def add_to_totals(
@@ -54,7 +54,11 @@ def add_to_totals(
         for column in partial.columns
         if column not in key
     ]
-    return table.merge(label, partial, lambda stored, new: stored.unionByName(new).groupBy(*key).agg(*folded), month_number())
+
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(*key).agg(*folded)
+
+    return table.merge(label, partial, add, month_number(F.col("sale_date")))
 
 
 def merge_delivery(panel: UpsertTable, lines: DataFrame, delivery: int) -> bool:

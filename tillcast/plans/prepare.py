@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.plans.tables import LINE_INPUTS, STORE_INPUTS, RetailTables
 from tillcast.sources.catalog import FileNaming
 from tillcast.sources.csv_files import parquet_path, read_csv, with_inferred_types
-from tillcast.sources.filesystem import create_text, exists, find_by_suffix, is_complete, literal_path, read_text
+from tillcast.sources.filesystem import create_text, exists, find_by_suffix, fingerprint, is_complete, read_text
 from tillcast.sources.schemas import REQUESTS, SCHEMAS
 from tillcast.sources.submission import read_requests
 from tillcast.sources.workspace import concurrently, read_table, write_table
@@ -55,7 +55,8 @@ class FeatureTables:
         """The stored history, or one subgroup of it."""
         rows = read_table(self.spark, self.wide_path)
         if subgroup is not None:
-            rows = rows.where((F.col("subgroup_bucket") == self._bucket(F.lit(subgroup))) & (F.col("subgroup") == subgroup))
+            in_bucket = F.col("subgroup_bucket") == self._bucket(F.lit(subgroup))
+            rows = rows.where(in_bucket & (F.col("subgroup") == subgroup))
         return rows.drop("subgroup_bucket")
 
     def requests(self) -> DataFrame:
@@ -67,7 +68,9 @@ def build_wide(spark: SparkSession, input_dir: str, output_dir: str, naming: Fil
     return FeatureTables(spark, output_dir).write_wide(RetailTables(spark, input_dir, naming).wide())
 
 
-def build_requests(spark: SparkSession, input_dir: str, output_dir: str, naming: FileNaming = FileNaming()) -> DataFrame:
+def build_requests(
+    spark: SparkSession, input_dir: str, output_dir: str, naming: FileNaming = FileNaming()
+) -> DataFrame:
     """Store the expanded requests, replacing earlier ones, and return the stored rows."""
     return FeatureTables(spark, output_dir).write_requests(RetailTables(spark, input_dir, naming).expanded_requests())
 
@@ -81,33 +84,24 @@ def build_feature_tables(spark: SparkSession, input_dir: str, output_dir: str) -
     return stored
 
 
-def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of the names, sizes and modification times of all files. No content is read."""
-    files = spark.read.format("binaryFile").load([literal_path(path) for path in paths], recursiveFileLookup=True)
-    return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
-
-
 def _run_if_stale(spark: SparkSession, inputs: Sequence[str], output: str, build: Callable[[], object]) -> bool:
     """Build ``output`` unless it is complete and was made from these very inputs. Says whether it did."""
-    fingerprint, stamp = _fingerprint(spark, inputs), f"{output}/{INPUT_STAMP}"
-    if is_complete(spark, output) and exists(spark, stamp) and read_text(spark, stamp) == fingerprint:
+    current, stamp = fingerprint(spark, inputs), f"{output}/{INPUT_STAMP}"
+    if is_complete(spark, output) and exists(spark, stamp) and read_text(spark, stamp) == current:
         logger.info("%s is up to date", output)
         return False
     build()
-    create_text(spark, stamp, fingerprint)
+    create_text(spark, stamp, current)
     logger.info("wrote %s", output)
     return True
 
 
-def _convert(spark: SparkSession, path: str, table: str) -> None:
+def _typed_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Known tables get their declared types, so that a zip code keeps its leading zeros."""
     if table == REQUESTS.name:
-        rows = read_requests(spark, path)
-    elif table in SCHEMAS:
-        rows = SCHEMAS[table].conform(read_csv(spark, path), keep_others=True)
-    else:
-        rows = with_inferred_types(read_csv(spark, path))
-    write_table(rows, parquet_path(path))
+        return read_requests(spark, path)
+    rows = read_csv(spark, path)
+    return SCHEMAS[table].conform(rows, keep_others=True) if table in SCHEMAS else with_inferred_types(rows)
 
 
 def prepare(
@@ -127,19 +121,20 @@ def prepare(
         raise ValueError(f"unknown tasks {sorted(unknown)}; choose from {TASKS}")
     tables, stored = RetailTables(spark, input_dir, naming), FeatureTables(spark, output_dir)
 
+    def convert_file(path: str) -> bool:
+        table, copy = naming.table_name(path), parquet_path(path)
+        return _run_if_stale(spark, [path], copy, lambda: write_table(_typed_rows(spark, path, table), copy))
+
     def convert() -> bool:
-        conversions = (
-            partial(_run_if_stale, spark, [path], parquet_path(path), partial(_convert, spark, path, naming.table_name(path)))
-            for path in find_by_suffix(spark, input_dir, ".csv")
-        )
-        return any(concurrently(spark, *conversions))
+        paths = find_by_suffix(spark, input_dir, ".csv")
+        return any(concurrently(spark, *(partial(convert_file, path) for path in paths)))
 
     def wide() -> bool:
-        inputs = [tables.path(name) for name in WIDE_INPUTS]
-        return _run_if_stale(spark, inputs, stored.wide_path, lambda: stored.write_wide(tables.wide()))
+        inputs, output = [tables.path(name) for name in WIDE_INPUTS], stored.wide_path
+        return _run_if_stale(spark, inputs, output, lambda: stored.write_wide(tables.wide()))
 
     def requests() -> bool:
-        inputs = [tables.path(name) for name in REQUEST_INPUTS]
-        return _run_if_stale(spark, inputs, stored.requests_path, lambda: stored.write_requests(tables.expanded_requests()))
+        inputs, output = [tables.path(name) for name in REQUEST_INPUTS], stored.requests_path
+        return _run_if_stale(spark, inputs, output, lambda: stored.write_requests(tables.expanded_requests()))
 
     return [name for name, task in zip(TASKS, (convert, wide, requests)) if name in tasks and task()]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.models.baseline import fit_baseline
 from tillcast.models.baseline_errors import Trial
 from tillcast.models.observed_baseline import fit_observed_baseline
+from tillcast.operators.grids import KeyDomain, zero_filled_panel
 from tillcast.plans import baseline
 from tillcast.plans.tables import RetailTables
 from tillcast.settings import BASELINE_KEYS, BASELINE_WEEK, HOLDOUT
@@ -25,6 +27,14 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("trial", "fit_start", "fit_end", "score_start", "score_end", "cells", "r_squared")
 
 
+def baseline_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells behind the baseline's holdout score: every day, store and subgroup with revenue and forecast."""
+    tables, trial = RetailTables(spark, data_dir), baseline.trial_at(HOLDOUT.first)
+    domain = KeyDomain.of(tables["transactions"], BASELINE_KEYS)
+    fitted = fit_baseline(tables.lines(trial.fit), domain, trial.fit)
+    return fitted.predict(zero_filled_panel(tables.lines(trial.score), domain, trial.score))
+
+
 def baseline_rolling_backtest(spark: SparkSession, data_dir: str, weeks: int = 52) -> DataFrame:
     """The baseline's scores when refitted week after week through a year."""
     return baseline.run_rolling_backtest(RetailTables(spark, data_dir).lines(), HOLDOUT.first, weeks)

@@ -13,6 +13,10 @@ from tillcast.plans.tables import RetailTables
 from tillcast.sources.workspace import materialize
 
 
+def _dated_requests(tables: RetailTables) -> DataFrame:
+    return tables.expanded_requests().where("sale_date IS NOT NULL")
+
+
 def _fitted_encoding(data: TrainingData) -> DataFrame:
     return materialize(encoding.fit_encoding(data.rows, data.segment), "encoding")
 
@@ -29,7 +33,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RetailTables(spark, data_dir)
     data = tables.training_data()
     levels = materialize(kept_rows(data.screen()).groupBy(*data.segment).agg(*encoding.category_levels()), "levels")
-    encoded = encoding.encode_categories(tables.expanded_requests().where("sale_date IS NOT NULL"), levels, data.segment)
+    encoded = encoding.encode_categories(_dated_requests(tables), levels, data.segment)
     return encoded.select("request_no", "subgroup", *(f"{name}_hot" for name in CATEGORIES), "season_code")
 
 
@@ -37,7 +41,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answerable request's numeric inputs on its subgroup's training scale."""
     tables = RetailTables(spark, data_dir)
     data = tables.training_data().build()
-    priced = data.priced(tables.expanded_requests().where("sale_date IS NOT NULL"))
+    priced = data.priced(_dated_requests(tables))
     scaled = encoding.standardize(priced, _fitted_encoding(data), data.segment)
     return scaled.select("request_no", "subgroup", *(f"z_{name}" for name in [RESIDUAL, *SCALED]))
 

@@ -53,6 +53,11 @@ def forecast_sales_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answered(spark, data_dir, ForecastSettings(pooled=True))
 
 
+def forecast_sales_curve_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue if prices follow their seasonal curve, where past calendar means would ignore season and trend."""
+    return _answered(spark, data_dir, ForecastSettings(price_source="curve"))
+
+
 def missing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the forecast cannot answer, with the reason."""
     tables = RetailTables(spark, data_dir)
@@ -62,18 +67,30 @@ def missing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subgroup's training and validation error, tree by tree."""
     model = RevenueModel(RetailTables(spark, data_dir).training_data()).train()
-    curves = validation_curves(model.regressors, model.keys).join(model.encoding, model.keys)
-    return curves.select("subgroup", "trees", "training_rows", "validation_rows", "fit_rmse", "validation_rmse", "is_best")
+    return (
+        validation_curves(model.trained, model.keys)
+        .join(model.encoding, model.keys)
+        .select("subgroup", "trees", "training_rows", "validation_rows", "fit_rmse", "validation_rmse", "is_best")
+    )
 
 
-def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each holdout store-day's real and forecast revenue, with its subgroup's R²."""
+def _backtested(spark: SparkSession, data_dir: str, settings: ForecastSettings) -> DataFrame:
     folder = scratch_folder(spark, "backtest")
     build_feature_tables(spark, data_dir, folder)
-    scored, _ = backtest.run_backtest(spark, folder, folder)
+    scored, _ = backtest.run_backtest(spark, folder, folder, settings=settings)
     return scored
 
 
+def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holdout store-day's real and forecast revenue, with its subgroup's R²."""
+    return _backtested(spark, data_dir, ForecastSettings())
+
+
+def backtest_forecast_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest in regional mode, to judge whether a model per region is worth its thinner history."""
+    return _backtested(spark, data_dir, ForecastSettings(by_region=True))
+
+
 def backtest_known_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout at the training grain, forecast with its real quantities and prices."""
     tables = RetailTables(spark, data_dir)

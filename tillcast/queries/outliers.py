@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.functions.prices import average_ratios
 from tillcast.operators import outliers, sketches
 from tillcast.operators.features import AMOUNTS, STORE_DAY
+from tillcast.operators.filters import not_null
 from tillcast.operators.panels import DAILY_KEY, RATIOS, aggregate_lines
-from tillcast.operators.ranking import not_null
 from tillcast.plans.tables import RetailTables
 from tillcast.settings import TRAINING_FENCE
 from tillcast.sources.workspace import materialize
@@ -18,7 +18,8 @@ LINE_IDENTITY = ["transaction_id", "sale_date", "store_id", "sku"]
 
 def iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale lines whose revenue is no outlier for their store."""
-    return outliers.iqr_filter(RetailTables(spark, data_dir)["transactions"].select(*LINE_IDENTITY, "subgroup", *AMOUNTS))
+    kept = outliers.iqr_filter(RetailTables(spark, data_dir)["transactions"])
+    return kept.select(*LINE_IDENTITY, "subgroup", *AMOUNTS)
 
 
 def sku_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

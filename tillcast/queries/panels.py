@@ -54,7 +54,7 @@ def segment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str, holdout: DateRange = HOLDOUT) -> DataFrame:
     """Per subgroup, what went into each stored split of the history."""
-    lines = RetailTables(spark, data_dir).lines().select(*panels.DAILY_KEY, "quantity", "total_sales", *panels.UNIT_PRICES)
+    lines = RetailTables(spark, data_dir).lines().select(*panels.LINE_COLUMNS)
     stored = write_splits(lines, holdout, f"{scratch_folder(spark, 'splits')}/history")
     return panels.coverage_summary(stored, ["subgroup", "split"])
 

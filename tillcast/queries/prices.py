@@ -17,7 +17,8 @@ REQUEST_COLUMNS = ["request_no", "subgroup", "sale_date"]
 
 def fit_price_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subgroup's seasonal wave and trend in price."""
-    return price_curve.fit_price_curves(imputation.daily_totals(RetailTables(spark, data_dir).lines(), SUBGROUP), SUBGROUP)
+    totals = imputation.daily_totals(RetailTables(spark, data_dir).lines(), SUBGROUP)
+    return price_curve.fit_price_curves(totals, SUBGROUP)
 
 
 def fit_price_curve_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

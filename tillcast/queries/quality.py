@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import quality
 from tillcast.plans import ingest
-from tillcast.plans.tables import RetailTables
+from tillcast.plans.tables import LINE_INPUTS, RetailTables
 from tillcast.sources.workspace import scratch_folder
 
 
@@ -19,7 +19,8 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subgroup, the lines that miss each lookup and the revenue that price groups count again."""
     tables = RetailTables(spark, data_dir)
-    return quality.join_coverage(tables["transactions"], tables.stores, tables["product_master"], tables["product_groups"])
+    transactions, master, groups = tables.open(*LINE_INPUTS)
+    return quality.join_coverage(transactions, tables.stores, master, groups)
 
 
 def feature_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +32,4 @@ def feature_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_store_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores with sales or requests outside their trading dates."""
     tables = RetailTables(spark, data_dir)
-    return quality.closed_store_activity(tables["transactions"], tables["forecast_requests"], tables["stores"])
+    return quality.closed_store_activity(*tables.open("transactions", "forecast_requests", "stores"))

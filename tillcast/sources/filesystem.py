@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -83,6 +83,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Record ``text`` in a control file on the first call. Later calls say whether theirs is the same."""
+    if not exists(spark, path):
+        create_text(spark, path, text)
+    return read_text(spark, path) == text
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and modification times of all files at these paths. No content is read."""
+    files = spark.read.format("binaryFile").load([literal_path(path) for path in paths], recursiveFileLookup=True)
+    return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

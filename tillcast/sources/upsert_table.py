@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.sources.filesystem import create_text, list_names, literal_path, read_text
+from tillcast.sources.literals import small_table
 from tillcast.sources.workspace import materialize
 
 
@@ -35,7 +36,7 @@ class UpsertTable:
 
     def _scan(self, schema: StructType, locations: list[str]) -> DataFrame:
         if not locations:
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         paths = (literal_path(f"{self.folder}/{location}") for location in locations)
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -59,16 +60,18 @@ class UpsertTable:
     ) -> bool:
         """Replace the touched parts by ``combine(stored rows, updates)``; False if ``label`` was applied.
 
-        ``part`` is a non-null integer computed from the row's key, with few distinct values.
+        ``updates`` have the table's columns and one row per key. ``part`` is a non-null integer computed from that
+        key, with few distinct values.
         """
         commit = self._latest_commit()
         if label in commit["applied"]:
             return False
-        updates = materialize(updates, "updates")
-        touched = {str(row[0]) for row in updates.select(part).distinct().collect()}
-        stored = self._scan(updates.schema, [at for name, at in commit["parts"].items() if name in touched])
-        untouched = {name: at for name, at in commit["parts"].items() if name not in touched}
-        self._commit([*commit["applied"], label], combine(stored, updates), part, untouched)
+        parts = commit["parts"]
+        if parts:
+            updates = materialize(updates, "updates")
+            touched = parts.keys() & {str(row[0]) for row in updates.select(part).distinct().collect()}
+            updates = combine(self._scan(updates.schema, [parts.pop(name) for name in touched]), updates)
+        self._commit([*commit["applied"], label], updates, part, parts)
         return True
 
     def publish(self, label: str, rows: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.filesystem import create_temporary_folder, is_complete, literal_path
+from tillcast.sources.filesystem import create_temporary_folder, is_complete, list_names, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,6 +41,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as Parquet, replacing an earlier table, and return the stored rows."""
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    if partition_by and not list_names(rows.sparkSession, path):
+        # No rows make no partitions, and so no file that a later reader could take the schema from.
+        rows.limit(0).write.parquet(path, mode="append")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
     return stored.select(*rows.columns) if partition_by else stored
 

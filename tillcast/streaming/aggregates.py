@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast.functions.aggregates import mean_parts, means, means_from_parts, totals
 from tillcast.operators.dimensions import with_products
 from tillcast.operators.features import STORE_DAY, with_sale_dates
+from tillcast.operators.filters import not_null
 from tillcast.operators.imputation import CALENDAR_CELL, COVARIATES, with_calendar_cell
-from tillcast.operators.ranking import not_null
 from tillcast.plans.incremental import add_to_totals
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.schemas import TRANSACTIONS
@@ -28,7 +28,8 @@ def stream_daily_sales(landing: Landing, output_dir: str) -> StreamingQuery:
         partial = sales.groupBy(*STORE_DAY).agg(
             F.expr("count(*) AS line_count"), *totals("quantity", "total_sales"), *mean_parts(["price"])
         )
-        add_to_totals(UpsertTable(sales.sparkSession, f"{output_dir}/daily_sales"), f"batch-{batch}", partial, STORE_DAY)
+        table = UpsertTable(sales.sparkSession, f"{output_dir}/daily_sales")
+        add_to_totals(table, f"batch-{batch}", partial, STORE_DAY)
 
     return landing.each_batch(not_null(with_sale_dates(landing.rows(TRANSACTIONS)), STORE_DAY), output_dir, upsert)
 
@@ -41,7 +42,7 @@ def read_daily_sales(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def stream_calendar_profile(landing: Landing, tables: Catalog, output_dir: str) -> StreamingQuery:
     """Keep the calendar means that imputation uses. At most 217 cells per subgroup make a small streaming state."""
-    lines = with_products(with_sale_dates(landing.rows(TRANSACTIONS)), tables["product_master"], tables["product_groups"])
+    lines = with_products(with_sale_dates(landing.rows(TRANSACTIONS)), *tables.open("product_master", "product_groups"))
     cells = with_calendar_cell(not_null(lines, ["subgroup", "sale_date"])).groupBy("subgroup", *CALENDAR_CELL)
 
     def publish(profile: DataFrame, batch: int) -> None:

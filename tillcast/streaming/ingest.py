@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.operators.features import wide_table
 from tillcast.plans.ingest import ingest_exports
 from tillcast.plans.tables import RetailTables
+from tillcast.sources.filesystem import exists
+from tillcast.sources.literals import small_table
 from tillcast.sources.record_order import with_file_split
 from tillcast.sources.schemas import TRANSACTIONS
 from tillcast.sources.till_exports import number_export_lines
 from tillcast.sources.workspace import write_table
-from tillcast.streaming.landing import Landing, batch_path
+from tillcast.streaming.landing import Landing, batch_path, read_batches
+
+LEDGER_SCHEMA = """file_path string, accepted bigint, malformed bigint, bad_number bigint, bad_date bigint,
+                   total_sales double, first_date date, last_date date"""
 
 
 def stream_exports(landing: Landing, output_dir: str) -> StreamingQuery:
     """Load each till export once, into the tables ``accepted``, ``quarantine`` and ``ledger`` (a row per file)."""
 
     def load(text: DataFrame, batch: int) -> None:
-        accepted, quarantine, ledger = (batch_path(output_dir, name, batch) for name in ("accepted", "quarantine", "ledger"))
+        accepted, quarantine = batch_path(output_dir, "accepted", batch), batch_path(output_dir, "quarantine", batch)
         ingested = ingest_exports(number_export_lines(text, landing.folder), accepted, quarantine)
-        write_table(ingested.ledger(), ledger)
+        write_table(ingested.ledger(), batch_path(output_dir, "ledger", batch))
 
     return landing.each_batch(with_file_split(landing.text()), output_dir, load)
 
 
+def read_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What each file loaded by :func:`stream_exports` delivered; empty before the first."""
+    if exists(spark, f"{output_dir}/ledger"):
+        return read_batches(spark, output_dir, "ledger")
+    return small_table(spark, [], LEDGER_SCHEMA)
+
+
 def stream_wide(landing: Landing, tables: RetailTables, output_dir: str) -> StreamingQuery:
     """Append arriving transactions, with the features of the batch job, to the table ``wide.parquet``."""
     wide = wide_table(landing.rows(TRANSACTIONS), tables.stores, tables["product_master"], tables["product_groups"])

@@ -12,8 +12,8 @@ from tillcast.models.baseline import LinearBaseline
 from tillcast.models.baseline_errors import daily_errors, expected_sales
 from tillcast.operators.dimensions import with_products
 from tillcast.operators.features import STORE_DAY, with_sale_dates
+from tillcast.operators.filters import not_null
 from tillcast.operators.outliers import FENCES, outside_fences, quartile_fences
-from tillcast.operators.ranking import not_null
 from tillcast.plans.incremental import add_to_totals
 from tillcast.settings import TRAINING_FENCE, DateRange
 from tillcast.sources.catalog import Catalog
@@ -63,7 +63,8 @@ def stream_forecast_error(
         errors = daily_errors(baseline, expected, actuals.read())
         UpsertTable(lines.sparkSession, f"{output_dir}/forecast_error").publish(f"batch-{batch}", errors)
 
-    return landing.each_batch(with_products(sales, tables["product_master"], tables["product_groups"]), output_dir, update)
+    master, groups = tables.open("product_master", "product_groups")
+    return landing.each_batch(with_products(sales, master, groups), output_dir, update)
 
 
 def read_forecast_error(spark: SparkSession, output_dir: str) -> DataFrame:
