@@ -9,14 +9,16 @@ from tillcast.models.sinusoid import HIGHEST_FREQUENCY, LOWEST_FREQUENCY, fit_wa
 
 
 def curve_at(curve, days):
-    return curve["amplitude"] * np.sin(curve["frequency"] * days + curve["phase"]) + curve["level"] + curve["slope"] * days
+    wave = curve["amplitude"] * np.sin(curve["frequency"] * days + curve["phase"])
+    return wave + curve["level"] + curve["slope"] * days
 
 
 def best_r_squared(days: np.ndarray, values: np.ndarray) -> float:
     """The best R² of a wave with a trend, by plain least squares on ever finer grids of frequencies."""
 
     def r_squared(frequency: float) -> float:
-        design = np.column_stack([np.sin(frequency * days), np.cos(frequency * days), np.ones(len(days)), days / days.max()])
+        angles = frequency * days
+        design = np.column_stack([np.sin(angles), np.cos(angles), np.ones(len(days)), days / days.max()])
         return 1 - np.mean((values - design @ np.linalg.lstsq(design, values)[0]) ** 2) / np.var(values)
 
     grid = np.linspace(LOWEST_FREQUENCY, HIGHEST_FREQUENCY, 300)

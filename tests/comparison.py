@@ -31,8 +31,9 @@ def _as_arrow(rows: DataFrame | duckdb.DuckDBPyRelation | pa.Table) -> pa.Table:
 
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that noise in a double cannot reorder rows that differ elsewhere."""
-    exact = [column for column in table.columns if not (pa.types.is_floating(column.type) or pa.types.is_list(column.type))]
-    rough = [pc.round(pc.add(column, 1e-8), 5) for column in table.columns if pa.types.is_floating(column.type)]
+    flat = [column for column in table.columns if not pa.types.is_list(column.type)]
+    exact = [column for column in flat if not pa.types.is_floating(column.type)]
+    rough = [pc.round(pc.add(column, 1e-8), 5) for column in flat if pa.types.is_floating(column.type)]
     keys = pa.table({str(place): column for place, column in enumerate(exact + rough)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
@@ -51,6 +52,6 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         if pa.types.is_floating(got.type):
             assert got.null_count == wanted.null_count, name
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=name)
-        else:
+        elif not got.equals(wanted):
             differing = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not differing, f"{name}: {len(differing)} values differ, such as {differing[:3]}"

@@ -29,7 +29,8 @@ def planted_history(spark: SparkSession) -> DataFrame:
     for subgroup, list_price in LIST_PRICES.items():
         for store, (_, size) in STORES.items():
             for offset in range(380):
-                day, quantity, markup = date(2022, 1, 1) + timedelta(offset), random.integers(1, 4), random.uniform(0.8, 1.2)
+                day = date(2022, 1, 1) + timedelta(offset)
+                quantity, markup = random.integers(1, 4), random.uniform(0.8, 1.2)
                 rows.append(
                     {
                         "store_subgroup_date_id": f"{store}_{subgroup}_{day}",

@@ -7,7 +7,12 @@ from tillcast.operators.panels import DAILY_KEY
 from tillcast.queries import forecasts, profit
 from tillcast.settings import HOLDOUT
 
-FORECASTS = [forecasts.forecast_sales, forecasts.forecast_sales_pooled, forecasts.forecast_sales_daily_grain]
+FORECASTS = [
+    forecasts.forecast_sales,
+    forecasts.forecast_sales_pooled,
+    forecasts.forecast_sales_daily_grain,
+    forecasts.forecast_sales_curve_price,
+]
 
 
 @pytest.fixture(scope="module")
@@ -17,10 +22,12 @@ def result(reports):
         forecasts.forecast_sales_by_region,
         forecasts.boosting_validation_curve,
         forecasts.backtest_forecast,
+        forecasts.backtest_forecast_by_region,
         forecasts.backtest_known_covariates,
         forecasts.compare_forecasters,
         profit.optimise_prices,
         profit.optimise_prices_by_region,
+        profit.optimise_prices_same_price,
         profit.what_if_sales,
         profit.recommended_prices,
     )
@@ -79,13 +86,18 @@ def test_validation_curves_show_why_boosting_ended(result, training):
         assert curve.trees.max() == min(200, curve.validation_rmse.argmin() + 10)
 
 
-def test_the_backtest_scores_every_requested_holdout_row(result, defined, requests):
-    panel = defined("daily_panel").to_pandas().dropna(subset=["subgroup", "sale_date"]).query("subgroup != 'Basketball'")
-    holdout = panel[panel.sale_date.between(HOLDOUT.first, HOLDOUT.last) & panel.subgroup.isin(requests.subgroup)]
-    scored = result(forecasts.backtest_forecast).merge(holdout, on=DAILY_KEY, how="outer")
+@pytest.mark.parametrize(
+    "report, segment",
+    [(forecasts.backtest_forecast, ["subgroup"]), (forecasts.backtest_forecast_by_region, ["subgroup", "region"])],
+)
+def test_the_backtest_scores_every_requested_holdout_row(result, defined, requests, report, segment):
+    panel = defined("daily_panel").to_pandas().dropna(subset=[*segment, "sale_date"])
+    requested = panel.subgroup.isin(set(requests.subgroup) - {"Basketball"})
+    holdout = panel[requested & panel.sale_date.between(HOLDOUT.first, HOLDOUT.last)]
+    scored = result(report).merge(holdout[[*DAILY_KEY, "total_sales"]], how="outer")
     np.testing.assert_allclose(scored.actual, scored.total_sales)
     assert (scored.forecast.isna() == (scored.status == "no_history")).all()
-    for _, rows in scored.dropna(subset="forecast").groupby("subgroup"):
+    for _, rows in scored.dropna(subset="forecast").groupby(segment):
         expected = 1 - ((rows.actual - rows.forecast) ** 2).mean() / (rows.actual.var(ddof=0) or np.nan)
         np.testing.assert_allclose(rows.r_squared, expected)
 
@@ -103,11 +115,15 @@ def test_forecasters_are_compared_on_the_same_rows(result, defined):
     typical = rows.subgroup.map(panel[panel.sale_date < HOLDOUT.first].groupby("subgroup").total_sales.mean())
     compared = result(forecasts.compare_forecasters).sort_values("subgroup")
     for name, guess in {"boosted": rows.forecast, "baseline": rows.prediction, "mean": typical}.items():
-        np.testing.assert_allclose(compared[f"{name}_rmse"], ((rows.actual - guess) ** 2).groupby(rows.subgroup).mean() ** 0.5)
-    assert list(compared.winner + "_rmse") == list(compared[["mean_rmse", "baseline_rmse", "boosted_rmse"]].idxmin(axis=1))
+        squared_errors = (rows.actual - guess) ** 2
+        np.testing.assert_allclose(compared[f"{name}_rmse"], squared_errors.groupby(rows.subgroup).mean() ** 0.5)
+    least = compared[["mean_rmse", "baseline_rmse", "boosted_rmse"]].idxmin(axis=1)
+    assert list(compared.winner + "_rmse") == list(least)
 
 
-@pytest.mark.parametrize("report", [profit.optimise_prices, profit.optimise_prices_by_region])
+@pytest.mark.parametrize(
+    "report", [profit.optimise_prices, profit.optimise_prices_by_region, profit.optimise_prices_same_price]
+)
 def test_every_requested_segment_gets_an_allowed_optimum_or_a_reason(result, requests, report):
     optima = result(report)
     regions = requests.region.nunique() if "region" in optima else 1

@@ -22,7 +22,8 @@ def test_the_last_forecast_set_wins_and_counts_once(spark, frame, tmp_path):
 def test_deliveries_in_any_order_add_up_to_the_daily_panel(spark, data_dir, defined, tmp_path):
     lines = RetailTables(spark, data_dir).lines()
     for delivery in (1, 1, 0, 1):
-        merge_delivery(UpsertTable(spark, str(tmp_path)), lines.where(f"pmod(transaction_id, 2) = {delivery}"), delivery)
+        delivered = lines.where(f"pmod(transaction_id, 2) = {delivery}")
+        merge_delivery(UpsertTable(spark, str(tmp_path)), delivered, delivery)
     panel = read_daily_panel(UpsertTable(spark, str(tmp_path)))
     assert set(panel.select("first_delivery", "last_delivery").distinct().collect()) == {(0, 0), (0, 1), (1, 1)}
     measures = panel.drop("row_count", "first_delivery", "last_delivery")

@@ -68,10 +68,11 @@ def test_a_missing_residual_names_its_segment(frame):
 
 def test_a_fifth_is_held_back_whatever_the_order(frame):
     sizes = [1, 4, 5, 11, 100, 4000, 9000]
-    rows = frame("size int", *((size,) for size in sizes)).selectExpr("size", "explode(sequence(1, size)) AS row")
+    rows = frame("size int", *((size,) for size in sizes))
+    rows = rows.selectExpr("size", "size AS segment_rows", "explode(sequence(1, size)) AS row")
 
     def held_back(rows):
-        cutoffs = rows.withColumn("segment_rows", rows["size"]).groupBy("size").agg(encoding.validation_cutoff(["row"], 0.2, 42))
+        cutoffs = rows.groupBy("size").agg(encoding.validation_cutoff(["row"], 0.2, 42))
         return sorted(rows.join(cutoffs, "size").where(encoding.held_back(["row"], 42)).select("size", "row").collect())
 
     chosen = held_back(rows)

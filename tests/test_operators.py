@@ -20,7 +20,7 @@ QUANTILES = {"least": 0.0, "q1": 0.25, "q3": 0.75, "most": 1.0}
 def test_quantiles_are_exact_however_groups_are_split(spark, frame, task_values):
     random = np.random.default_rng(1)
     groups = {f"size {size}": random.normal(size=size) for size in range(1, 10)}
-    groups |= {"hot": random.normal(size=3000), "hot with ties": random.integers(-3, 4, 2001) * 1.0, "flat": np.zeros(99)}
+    groups |= {"hot": random.normal(size=3000), "tied": random.integers(-3, 4, 2001) * 1.0, "flat": np.zeros(99)}
     rows = [(key, float(value)) for key, values in groups.items() for value in values]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         values = frame("key string, amount double", *rows, (None, 1.0), ("hot", None), ("valueless", None))
@@ -41,16 +41,16 @@ def test_screening_sets_fences_before_incomplete_rows_go(frame):
     rows = [("S", 10.0, 1.0), ("S", 11.0, None), ("S", 12.0, float("nan")), ("S", 13.0, 1.0), ("S", 99.0, None)]
     panel = frame("store_id string, total_sales double, price double", *rows, (None, 14.0, 1.0))
     screened = outliers.screen_panel(panel.selectExpr("'A' AS subgroup", "*")).orderBy("total_sales")
-    assert [row.verdict for row in screened.collect()] == ["kept", "incomplete", "incomplete", "kept", "outlier", "outlier"]
+    verdicts = [row.verdict for row in screened.collect()]
+    assert verdicts == ["kept", "incomplete", "incomplete", "kept", "outlier", "outlier"]
 
 
 def test_the_two_grains_of_one_store_day(frame):
     lines = frame("quantity double, total_sales double", (1.0, 10.0), (1.0, 12.0), (2.0, 20.0)).selectExpr(
         "*", *(f"'x' AS {key}" for key in panels.DAILY_KEY), *(f"1D AS {price}" for price in panels.UNIT_PRICES)
     )
-    by_grain = {grain: panels.aggregate_lines(lines, grain).select("quantity", "total_sales") for grain in panels.GRAIN_KEYS}
-    assert sorted(by_grain["quantity"].collect()) == [(1, 22), (2, 20)]
-    assert by_grain["daily"].collect() == [(4, 42)]
+    for grain, expected in {"quantity": [(1, 22), (2, 20)], "daily": [(4, 42)]}.items():
+        assert sorted(panels.aggregate_lines(lines, grain).select("quantity", "total_sales").collect()) == expected
 
 
 def test_imputation_falls_back_floors_and_skips_what_history_lacks(frame):
@@ -62,7 +62,8 @@ def test_imputation_falls_back_floors_and_skips_what_history_lacks(frame):
     means = imputation.covariate_means(imputation.daily_totals(history, ["subgroup"]), ["subgroup"])
     asked = [("A", date(2024, 1, 1)), ("A", date(2024, 1, 3)), ("A", None), ("B", monday), ("C", monday)]
     filled = imputation.impute_covariates(frame("subgroup string, sale_date date", *asked), means, ["subgroup"])
-    assert {(row.subgroup, row.sale_date): row.price for row in filled.collect()} == dict(zip(asked, [15, 30, 30, 0, None]))
+    prices = {(row.subgroup, row.sale_date): row.price for row in filled.collect()}
+    assert prices == dict(zip(asked, [15, 30, 30, 0, None]))
     assert "quantity" not in filled.columns
 
 
@@ -123,5 +124,6 @@ def test_estimated_panel_sizes_are_near_the_true_ones(reports, defined):
     assert dict(zip(estimates.subgroup, estimates.line_count)) == sales.size().to_dict()
     for row in estimates.itertuples():
         lines = sales.get_group(row.subgroup)
-        exact = [lines.sku.nunique(), *(len(lines.drop_duplicates(["store_id", "sale_date", "quantity"][:n])) for n in (1, 2, 3))]
-        assert [row.sku_count, row.store_count, row.store_days, row.panel_rows] == pytest.approx(exact, rel=0.05)
+        exact = [len(lines.drop_duplicates(["store_id", "sale_date", "quantity"][:n])) for n in (1, 2, 3)]
+        assert row.sku_count == pytest.approx(lines.sku.nunique(), rel=0.05)
+        assert [row.store_count, row.store_days, row.panel_rows] == pytest.approx(exact, rel=0.05)

@@ -21,8 +21,8 @@ def priced(frame):
     )
 
 
-def scorer_of(revenue):
-    return lambda rows: rows.selectExpr("*", "posexplode(offsets) AS (step, r)").selectExpr("*", f"{revenue} AS revenue")
+def always(revenue):
+    return lambda rows: rows.selectExpr("*", "posexplode(offsets) AS (step, offset)", f"{revenue}D AS revenue")
 
 
 def test_bounds_are_the_overlap_of_all_limits(priced):
@@ -43,15 +43,15 @@ def test_bounds_are_the_overlap_of_all_limits(priced):
 
 def test_profit_at_the_new_and_at_the_unmoved_price(frame, priced):
     offsets = frame("subgroup string, offsets array<double>", ("A", [20.0, -500.0]))
-    raised, free = pricing.score_offsets(priced(("A", 100.0, 60.0)), offsets, ["subgroup"], scorer_of("1200D")).collect()
+    raised, free = pricing.score_offsets(priced(("A", 100.0, 60.0)), offsets, ["subgroup"], always(1200)).collect()
     assert (raised.price, raised.units, raised.profit, raised.profit_same_price) == (120, 10, 600, 480)
     assert free.price == pricing.MIN_PRICE
 
 
 def test_the_current_price_wins_ties_but_only_if_it_is_allowed(priced):
-    rows = priced(*((name, price, cost) for name, cost in (("usual", 50.0), ("cheap", 95.0)) for price in (90.0, 110.0)))
+    rows = priced(("usual", 90.0, 50.0), ("usual", 110.0, 50.0), ("cheap", 90.0, 95.0), ("cheap", 110.0, 95.0))
     bounds, unmoved = pricing.price_bounds(rows, ["subgroup"]), PricingSettings(reprice=False)
-    best = pricing.best_prices(rows, bounds, ["subgroup"], scorer_of("1000D"), unmoved)
+    best = pricing.best_prices(rows, bounds, ["subgroup"], always(1000), unmoved)
     assert dict(best.select("subgroup", "optimal_residual").collect()) == pytest.approx({"usual": 0, "cheap": 4.5})
 
 
@@ -115,7 +115,8 @@ def test_holdout_bounds_match_a_loop_over_subgroups(reports, holdout):
         usual, price, cost = curve + residuals.mean(), rows.price.mean(), rows.costos.mean()
         lo = np.max([usual - 2 * residuals.std(), 1.1 * cost, 0.8 * price])
         hi = np.min([usual + 2 * residuals.std(), 1.3 * price])
-        np.testing.assert_allclose(list(found["mean_price":]), [price, cost, curve, residuals.mean(), lo, hi], atol=1e-7)
+        expected = [price, cost, curve, residuals.mean(), lo, hi]
+        np.testing.assert_allclose(list(found["mean_price":]), expected, atol=1e-7)
         assert found.status == ("ok" if lo <= hi else "infeasible")
 
 
@@ -124,8 +125,9 @@ def test_linear_scenarios_match_a_loop_over_rows(reports, profit_at):
     scenarios = reports[profit.scenario_profit].to_pandas().sort_values("step").groupby("subgroup")
     assert set(scenarios.groups) == set(bounds.index)
     for subgroup, steps in scenarios:
-        np.testing.assert_allclose(steps.price_level, np.linspace(bounds.price_lo[subgroup], bounds.price_hi[subgroup], 41))
-        np.testing.assert_allclose(steps.profit, profit_at(subgroup, steps.price_level - bounds.curve_price[subgroup]), 1e-6)
+        allowed = bounds.loc[subgroup]
+        np.testing.assert_allclose(steps.price_level, np.linspace(allowed.price_lo, allowed.price_hi, 41))
+        np.testing.assert_allclose(steps.profit, profit_at(subgroup, steps.price_level - allowed.curve_price), 1e-6)
         np.testing.assert_allclose(steps.profit, steps.revenue - steps.cost)
 
 
@@ -136,11 +138,13 @@ def test_no_allowed_offset_beats_the_linear_optimum(reports, profit_at):
         offsets = np.linspace(row.price_lo, row.price_hi, 100_000) - row.curve_price
         assert row.max_profit == pytest.approx(profit_at(row.subgroup, offsets).max())
     ranked = reports[profit.top_uplift].sort_by("top_rank")["subgroup"].to_pylist()
-    assert ranked == list(optima.query("-100 <= uplift_pct <= 1000").sort_values("subgroup").nlargest(12, "uplift").subgroup)
+    plausible = optima.query("-100 <= uplift_pct <= 1000").sort_values("subgroup")
+    assert ranked == list(plausible.nlargest(12, "uplift").subgroup)
 
 
 def test_price_sources_are_scored_against_daily_mean_prices(reports, defined, earlier, curves):
-    days, lines = with_residuals(in_holdout(defined("daily_series")).dropna(subset="price"), curves), earlier("sale_lines")
+    days = with_residuals(in_holdout(defined("daily_series")).dropna(subset="price"), curves)
+    lines = earlier("sale_lines")
     estimates = {
         "curve": days.curve_price.clip(lower=0),
         "weekday": [mean_like(lines, *cell, "price", False) for cell in zip(days.subgroup, days.sale_date)],

@@ -71,6 +71,9 @@ def test_a_stopped_run_resumes_to_the_same_model(spark, features_dir, requests,
     assert all(row.train_r2 > 0.95 for row in training_summary(reloaded).collect())
     with pytest.raises(ValueError, match="other settings"):
         train_models(spark, features_dir, str(tmp_path), ForecastSettings(grain="daily"))
+    FeatureTables(spark, str(tmp_path / "newer")).write_wide(planted_history(spark).limit(9))
+    with pytest.raises(ValueError, match="other feature tables"):
+        train_models(spark, str(tmp_path / "newer"), str(tmp_path))
 
 
 def test_a_failed_or_skipped_segment_is_reported_and_stops_no_other(spark, history, requests, answers, tmp_path):
@@ -78,7 +81,8 @@ def test_a_failed_or_skipped_segment_is_reported_and_stops_no_other(spark, histo
     features.write_wide(history.withColumn("total_sales", F.expr("IF(subgroup = 'Cups', 1e200, total_sales)")))
     features.write_requests(requests)
     run = run_forecast(spark, str(tmp_path), str(tmp_path), ForecastSettings(max_subgroups=2))
-    assert dict(run.answers.select("subgroup", "status").collect()) == {"Cups": "failed", "Rugs": "ok", "Vases": "skipped"}
+    statuses = dict(run.answers.select("subgroup", "status").collect())
+    assert statuses == {"Cups": "failed", "Rugs": "ok", "Vases": "skipped"}
     assert "too large" in run.segment_report.where("status = 'failed'").first().error
     assert run.missing.count() == 8
     assert_same_rows(run.answers.where("subgroup = 'Rugs'"), spark.createDataFrame(answers).where("subgroup = 'Rugs'"))
@@ -114,8 +118,8 @@ def test_a_regional_backtest_sees_neither_the_holdout_nor_other_regions(history,
         backtest = Backtest.train(rows, requests, settings=ForecastSettings(by_region=True))
         return backtest.forecasts().where("region = 'South'").drop("actual")
 
-    hidden = "sale_date >= '2023-01-01' OR region = 'North'"
-    changed = history.withColumns({name: F.expr(f"IF({hidden}, {name} * 9, {name})") for name in ("price", "total_sales")})
+    factor = F.expr("IF(sale_date >= '2023-01-01' OR region = 'North', 9, 1)")
+    changed = history.withColumns({name: F.col(name) * factor for name in ("price", "total_sales")})
     assert_same_rows(southern_forecasts(changed), southern_forecasts(history))
 
 

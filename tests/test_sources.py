@@ -14,7 +14,7 @@ from tillcast.sources.schemas import STORE_CLUSTERS, SchemaError
 from tillcast.sources.submission import read_requests, read_submission, write_submission
 from tillcast.sources.till_exports import read_export_lines
 from tillcast.sources.upsert_table import UpsertTable
-from tillcast.sources.workspace import materialize, shared_folder
+from tillcast.sources.workspace import materialize, read_table, shared_folder, write_table
 
 
 def save_csv(path: Path, *records) -> None:
@@ -71,7 +71,7 @@ def test_requests_without_numbers_are_numbered_in_file_order_across_splits(spark
 
 
 def test_submission_keeps_order_text_and_precision(spark, frame, tmp_path):
-    records = [(" S1_Pots, Pans_x ", 0.1 + 0.2), (None, None), ('say "hi"', -1e-9), ("twice", 1e20), ("twice", 1e20)] * 40
+    records = [(" S1_Pots, Pans_x ", 0.1 + 0.2), (None, None), ('say "hi"', -1e-9), ("large", 1e20)] * 50
     numbered = [(10 * place, *record) for place, record in enumerate(records)]
     answers = frame("request_no bigint, store_subgroup_date_id string, total_sales double", *numbered[::-1])
     path = tmp_path / "submission.csv"
@@ -92,8 +92,13 @@ def test_exports_are_stored_once_as_accepted_or_quarantined(spark, tmp_path):
     assert sorted(lines.collect()) == [("2021/a+b c%.csv", *line) for line in enumerate(EXPORT_LINES, start=1)]
     for _ in range(2):
         stored = ingest_exports(lines, str(tmp_path / "accepted"), str(tmp_path / "quarantine"))
-    statuses = [row.status for row in stored.lines().orderBy("line_no").collect()]
-    assert statuses == [*["ok"] * 3, *["bad_number"] * 5, "bad_date", "malformed", "bad_number", "malformed", "ok", "malformed"]
+    by_status = stored.lines().groupBy("status").agg(F.sort_array(F.collect_list("line_no")))
+    assert dict(by_status.collect()) == {
+        "ok": [2, 3, 4, 14],
+        "bad_number": [5, 6, 7, 8, 9, 12],
+        "bad_date": [10],
+        "malformed": [11, 13, 15],
+    }
     assert stored.accepted.where("line_no = 4").first()[2:] == (None, None, None, " ", 'a "b", c', -0.5, 2, 3, '"')
     assert all(row.line_text == EXPORT_LINES[row.line_no - 1] for row in stored.quarantine.collect())
 
@@ -124,6 +129,11 @@ def test_upserts_are_atomic_repeatable_and_rewrite_only_touched_parts(spark, fra
     assert [Path(folder).name for folder in table.superseded()] == ["part=0"]
 
 
+def test_an_empty_partitioned_table_can_be_read_back(spark, frame, tmp_path):
+    write_table(frame("part int, amount double"), str(tmp_path), ["part"])
+    assert read_table(spark, str(tmp_path)).columns == ["part", "amount"]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, frame):
     (file,) = materialize(frame("n int", (1,)), "probe").inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

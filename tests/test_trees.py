@@ -31,7 +31,8 @@ def test_boosting_equals_a_sum_of_exhaustively_grown_trees(depth, min_leaf_rows)
     for _ in range(3):
         expected += 0.5 * best_tree(inputs, labels - expected, depth, min_leaf_rows)
     shape = {"max_trees": 3, "max_depth": depth, "min_leaf_rows": min_leaf_rows, "learning_rate": 0.5}
-    np.testing.assert_allclose(predict(boost(inputs, labels, np.zeros(200, bool), **shape), inputs), expected, atol=1e-5)
+    model = boost(inputs, labels, np.zeros(200, bool), **shape)
+    np.testing.assert_allclose(predict(model, inputs), expected, atol=1e-5)
 
 
 def test_unseen_rows_are_predicted_nearly_to_the_noise():

@@ -22,13 +22,11 @@ def iso_weekday(day: str = "sale_date") -> Column:
     return F.expr(f"weekday({day}) + 1")
 
 
-def season(day: str = "sale_date") -> Column:
+def season(month: str = "month", day: str = "day") -> Column:
     """The season that started most recently; the year's last season runs on into January."""
     latest_first = list(SEASON_STARTS.items())[::-1]
-    branches = " ".join(
-        f"WHEN month({day}) * 100 + day({day}) >= {start} THEN '{name}'" for name, start in latest_first
-    )
-    return F.expr(f"CASE WHEN {day} IS NULL THEN '{UNDATED_SEASON}' {branches} ELSE '{latest_first[0][0]}' END")
+    branches = " ".join(f"WHEN {month} * 100 + {day} >= {start} THEN '{name}'" for name, start in latest_first)
+    return F.expr(f"CASE WHEN {month} IS NULL THEN '{UNDATED_SEASON}' {branches} ELSE '{latest_first[0][0]}' END")
 
 
 def season_code(label: str = "estacion") -> Column:
@@ -38,14 +36,13 @@ def season_code(label: str = "estacion") -> Column:
 
 
 def calendar_parts(day: str = "sale_date", origin: date = HISTORY_START) -> dict[str, Column]:
-    """Day of month, weekday, month, year, season and the days since ``origin``."""
+    """Day of month, weekday, month, year and the days since ``origin``."""
     return {
         "day": F.expr(f"day({day})"),
         "weekday": iso_weekday(day),
         "month": F.expr(f"month({day})"),
         "year": F.expr(f"year({day})"),
         "days_since_start": F.expr(f"datediff({day}, DATE '{origin}')"),
-        "estacion": season(day),
     }
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillcast.functions.calendar import CYCLIC_FEATURES, calendar_parts, cyclic_features, store_age
+from tillcast.functions.calendar import CYCLIC_FEATURES, calendar_parts, cyclic_features, season, store_age
 from tillcast.functions.dates import iso_date
 from tillcast.functions.identifiers import REQUEST_ID, id_parts
 from tillcast.functions.prices import price_margins
@@ -58,7 +58,7 @@ def split_requests(requests: DataFrame) -> DataFrame:
 
 def with_calendar(rows: DataFrame, origin: date = HISTORY_START) -> DataFrame:
     """Rows with every feature that follows from ``sale_date`` alone."""
-    return rows.withColumns(calendar_parts(origin=origin)).withColumns(cyclic_features())
+    return rows.withColumns(calendar_parts(origin=origin)).withColumns({"estacion": season(), **cyclic_features()})
 
 
 def with_shared_features(rows: DataFrame, stores: DataFrame, origin: date = HISTORY_START) -> DataFrame:

@@ -116,8 +116,11 @@ def backtest_known_covariates(
     Nothing is imputed, so the error that remains is the model's own.
     """
     earlier, held_out = time_split(history, holdout)
-    model = RevenueModel(TrainingData(history.sparkSession, earlier, stores=stores)).train()
-    panel = training_panel(held_out, stores)
+    model, panel = concurrently(
+        history.sparkSession,
+        RevenueModel(TrainingData(history.sparkSession, earlier, stores=stores)).train,
+        lambda: materialize(training_panel(held_out, stores), "holdout"),
+    )
     known = with_residual(with_curve(not_null(panel, panel.columns), model.data.curves, model.segment))
     return (
         model.predict(known, [*TRAINING_KEY, "total_sales"])
