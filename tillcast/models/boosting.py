@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillcast.models import trees
-from tillcast.models.learners import describe_failure
+from tillcast.models.learners import failure
 from tillcast.operators.filters import matching
 from tillcast.settings import BoostingSettings
 from tillcast.sources.literals import keyed_schema, small_table
@@ -38,8 +38,9 @@ cloudpickle.register_pickle_by_value(trees)
 TREE_ARRAYS = ["feature", "threshold", "leaf"]
 MODEL_SCHEMA = """error string, trees int, base double, feature array<int>, threshold array<float>,
                   leaf array<double>, validation_rows bigint, fit_rmse array<double>, validation_rmse array<double>"""
-# Matrix cells per partition of a segment that MLlib trains.
-PARTITION_CELLS = 4_000_000
+# MLlib merges one histogram per partition at every tree level, so its partitions should be large and few.
+MIN_PARTITION_CELLS = 2_000_000
+PARTITIONS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,9 @@ class BoostedTrees:
         try:
             rows = materialize(matching(matrix, segment, keys).drop(*keys), "segment-matrix")
             base, validation_rows = rows.selectExpr("avg(IF(held_back, NULL, label))", "count_if(held_back)").first()
-            centred = rows.repartition(math.ceil(segment["cells"] / PARTITION_CELLS)).withColumns(
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            partitions = min(math.ceil(segment["cells"] / MIN_PARTITION_CELLS), PARTITIONS_PER_CORE * cores)
+            centred = rows.repartition(partitions).withColumns(
                 {"features": array_to_vector("features"), "label": F.col("label") - base}
             )
             fitting, validation = centred.where("NOT held_back"), centred.where("held_back")
@@ -98,7 +101,7 @@ class BoostedTrees:
             fit_rmse = _rmse_by_tree(model, fitting)
             validation_rmse = _rmse_by_tree(model, validation) if validation_rows else []
         except (PySparkException, Py4JJavaError) as error:
-            return segment | {"error": describe_failure(error)}
+            return failure(segment, error)
         # MLlib's own early stopping has no patience, so all trees are grown and the surplus is cut off.
         watched = validation_rmse or fit_rmse
         stalls = (count for count in range(len(watched)) if trees.has_stalled(watched[: count + 1], settings.patience))

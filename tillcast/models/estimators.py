@@ -13,7 +13,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from tillcast.models.learners import describe_failure
+from tillcast.models.learners import failure
 from tillcast.operators.filters import matching
 from tillcast.sources.literals import keyed_schema, small_table
 from tillcast.sources.workspace import concurrently, materialize
@@ -40,7 +40,7 @@ class MllibRegressor:
             try:
                 fitted = Pipeline(stages=[self.estimator.copy()]).fit(matching(vectors, segment, keys))
             except (PySparkException, Py4JJavaError) as error:
-                return segment | {"error": describe_failure(error)}
+                return failure(segment, error)
             fitted.save(f"{folder}/{location}")
             return segment | {"location": location}
 

@@ -8,6 +8,7 @@ from functools import reduce
 from itertools import accumulate, count
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +42,11 @@ class Learner(Protocol):
         """
 
 
-def describe_failure(error: Exception) -> str:
-    """One line about an error, for a segment's report."""
-    return f"{type(error).__name__}: {error}".splitlines()[0]
+def failure(segment: dict, error: Exception) -> dict:
+    """Log why a segment could not be trained, and return the record that says so in its report."""
+    logger.warning("could not train %s", segment, exc_info=error)
+    cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else f"{type(error).__name__}: {error}"
+    return segment | {"error": cause.splitlines()[0]}
 
 
 def stored_models(spark: SparkSession, folder: str) -> DataFrame | None:

@@ -12,6 +12,8 @@ YEARLY = 2 * np.pi / 365
 LOWEST_FREQUENCY, HIGHEST_FREQUENCY = YEARLY / 2, YEARLY * 2
 # Neighbouring trial frequencies drift apart by at most this many radians over the whole series.
 GRID_DRIFT = 0.2
+# A series with fewer points than this can have very narrow dips, and gets a finer grid in proportion.
+SMOOTH_POINTS = 100
 # Each zoom narrows a dip fourfold.
 ZOOMS = 4
 MATRIX_CELLS = 1_000_000
@@ -43,15 +45,18 @@ def _squared_errors(frequencies: np.ndarray, days: np.ndarray, prices: np.ndarra
 
 
 def _best_frequency(days: np.ndarray, prices: np.ndarray) -> float:
-    """Scan the allowed band, zoom in on every dip, and finish each with the vertex of a parabola.
+    """Scan the allowed band, zoom in on every dip that could win, and finish each with the vertex of a parabola.
 
     Zooming on until errors tie would let rounding noise pick the winner; the vertex moves smoothly with
     the data, so reruns agree.
     """
-    points = 32 + int((HIGHEST_FREQUENCY - LOWEST_FREQUENCY) * np.ptp(days) / GRID_DRIFT)
+    drift = GRID_DRIFT * min(1, len(days) / SMOOTH_POINTS)
+    points = 32 + int((HIGHEST_FREQUENCY - LOWEST_FREQUENCY) * np.ptp(days) / drift)
     grid, step = np.linspace(LOWEST_FREQUENCY, HIGHEST_FREQUENCY, points, retstep=True)
     errors = np.pad(_squared_errors(grid, days, prices), 1, constant_values=np.inf)
-    dips = grid[(errors[1:-1] < errors[:-2]) & (errors[1:-1] <= errors[2:])]
+    below, at, above = errors[:-2], errors[1:-1], errors[2:]
+    # Between grid points, a convex dip falls no further than it rises to its higher neighbour.
+    dips = grid[(at < below) & (at <= above) & (2 * at - np.maximum(below, above) <= at.min())]
     for _ in range(ZOOMS):
         step /= 4
         nearby = np.clip(dips[:, None] + step * np.arange(-3, 4), LOWEST_FREQUENCY, HIGHEST_FREQUENCY)

@@ -13,7 +13,7 @@ from tillcast.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCES = ["lower_fence", "upper_fence"]
-# Panel revenue is judged against that of the same subgroup in the same store.
+# Panel revenue is compared with that of the same subgroup in the same store.
 FENCE_KEY = ["subgroup", "store_id"]
 # Amounts often land exactly on a fence; this keeps floating-point noise from deciding their side.
 FENCE_TOLERANCE = 1e-6

@@ -14,8 +14,8 @@ from tillcast.sources.workspace import materialize
 TASK_VALUES = 100_000
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str, name: str) -> DataFrame:
-    """Rows with the sum of ``weight`` up to and including themselves, per key, by a unique ``order``.
+def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
+    """Rows with their key's ``total`` of ``weight``, and the ``running`` one up to themselves by a unique ``order``.
 
     A window over the key would put a whole group into one task. Instead the rows are cut into ranges,
     summed within each, and shifted by the totals of the ranges before. Range limits come from a sample,
@@ -23,15 +23,18 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str,
     """
     cut = rows.repartitionByRange(*keys, order).withColumn("range_no", F.spark_partition_id())
     ranged = materialize(cut, "ranges")
-    in_range = [*keys, "range_no"]
-    through_range = F.sum("range_weight").over(Window.partitionBy(*keys).orderBy("range_no"))
+    in_range, ranges_of_key = [*keys, "range_no"], Window.partitionBy(*keys)
     shifts = (
         ranged.groupBy(*in_range)
-        .agg(F.expr(f"sum({weight}) AS range_weight"))
-        .select(*in_range, (through_range - F.col("range_weight")).alias("shift"))
+        .agg(F.expr(f"sum({weight}) AS range_total"))
+        .select(
+            *in_range,
+            (F.sum("range_total").over(ranges_of_key.orderBy("range_no")) - F.col("range_total")).alias("shift"),
+            F.sum("range_total").over(ranges_of_key).alias("total"),
+        )
     )
     within_range = F.expr(f"sum({weight})").over(Window.partitionBy(*in_range).orderBy(order))
-    return ranged.join(shifts, in_range).withColumn(name, F.col("shift") + within_range).drop("range_no", "shift")
+    return ranged.join(shifts, in_range).withColumn("running", F.col("shift") + within_range).drop("range_no", "shift")
 
 
 def _place(quantile: float) -> str:
@@ -47,12 +50,10 @@ def _quantiles_by_sorting(values: DataFrame, keys: Sequence[str], quantiles: Map
     return groups.selectExpr(*keys, "row_count", *picks)
 
 
-def _quantiles_by_ranges(
-    values: DataFrame, sizes: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    copies = values.join(sizes, list(keys)).groupBy(*keys, "row_count", "value").agg(F.expr("count(*) AS copies"))
-    ranked = running_total(copies, keys, "value", "copies", "reached")
-    picks = (F.expr(f"min(value) FILTER (WHERE reached > {_place(q)}) AS {name}") for name, q in quantiles.items())
+def _quantiles_by_ranges(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    copies = values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
+    ranked = running_total(copies, keys, "value", "copies").withColumnRenamed("total", "row_count")
+    picks = (F.expr(f"min(value) FILTER (WHERE running > {_place(q)}) AS {name}") for name, q in quantiles.items())
     return ranked.groupBy(*keys, "row_count").agg(*picks)
 
 
@@ -68,10 +69,12 @@ def nearest_quantiles(
     Null keys and values are left out. Groups are counted first. Those of at most ``task_values`` values
     are sorted where they are aggregated; larger ones are reduced to distinct values and ranked across tasks.
     """
-    values = not_null(rows, [*keys, field]).selectExpr(*keys, f"{field} AS value")
-    large = values.groupBy(*keys).agg(F.expr("count(*) AS row_count")).where(f"row_count > {task_values}")
+    # A group is known by a hash of its key. That keeps the list of large ones small, and since no aggregate
+    # leans on a join by hash, Spark is free to split its hot partitions. A collision only costs time.
+    group = f"xxhash64({', '.join(keys)}) AS group_hash"
+    values = not_null(rows, [*keys, field]).selectExpr(*keys, f"{field} AS value", group)
+    large = materialize(values.groupBy("group_hash").count().where(f"count > {task_values}"), "large-groups")
     if large.isEmpty():
         return _quantiles_by_sorting(values, keys, quantiles)
-    large = materialize(large, "large-groups")
-    small = _quantiles_by_sorting(values.join(large, list(keys), "left_anti"), keys, quantiles)
-    return small.unionByName(_quantiles_by_ranges(values, large, keys, quantiles))
+    small = _quantiles_by_sorting(values.join(large, "group_hash", "left_anti"), keys, quantiles)
+    return small.unionByName(_quantiles_by_ranges(values.join(large, "group_hash", "left_semi"), keys, quantiles))

@@ -87,7 +87,7 @@ def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_forecast_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backtest in regional mode, to judge whether a model per region is worth its thinner history."""
+    """The backtest in regional mode, to see whether a model per region is worth its thinner history."""
     return _backtested(spark, data_dir, ForecastSettings(by_region=True))
 
 

@@ -5,7 +5,7 @@ WITH split AS (
             FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^",]*)', 1)] AS f
     FROM transaction_csv
     WHERE line_no > 1
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN NOT well_formed THEN 'malformed'
                 WHEN f[1] IS NOT NULL AND (NOT regexp_full_match(f[1], '[+-]?\d+') OR try_cast(f[1] AS bigint) IS NULL)
@@ -21,4 +21,4 @@ WITH split AS (
 SELECT file_path, line_no, status, try_cast(f[1] AS bigint) AS transaction_id, try_cast(f[2] AS date) AS sale_date,
        f[3] AS store_id, f[4] AS sku, f[5] AS subgroup, try_cast(f[6] AS double) AS price,
        try_cast(f[7] AS double) AS quantity, try_cast(f[8] AS double) AS total_sales, f[9] AS store_subgroup_date_id
-FROM (SELECT * REPLACE (CASE WHEN status = 'ok' THEN f END AS f) FROM judged)
+FROM (SELECT * REPLACE (CASE WHEN status = 'ok' THEN f END AS f) FROM checked)

@@ -29,7 +29,7 @@ def stream_outlier_alerts(
     """Append to the table ``alerts`` each line dated ``since`` or later whose revenue is beyond its fences.
 
     Fences are learned per store and subgroup from the dated sales of ``history`` before that day. They are
-    stored with the output, so a restart judges by the same ones.
+    stored with the output, so a restart uses the same ones.
     """
     pair = ["store_id", "subgroup"]
     fences = write_once(
