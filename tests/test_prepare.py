@@ -56,8 +56,10 @@ def test_only_stale_or_half_written_tasks_run_again(spark, folders):
 
 def test_the_command_line_forecasts_and_prices(spark, folders, tmp_path, capsys):
     features, output, model = str(folders[1]), str(tmp_path), str(tmp_path / "model")
-    main(["forecast", features, output, "--model-dir", model])
+    main(["train", features, model])
     assert "Candles" in capsys.readouterr().out
+    main(["forecast", features, output, "--model-dir", model])
+    assert len(list(Path(model).glob("regressors/wave-*"))) == 1
     records = sorted(read_submission(spark, f"{output}/submission.csv").collect())
     assert [record.store_subgroup_date_id for record in records] == REQUEST_IDS
     assert [record.total_sales and record.total_sales > 0 for record in records] == [True, 0, None, True]

@@ -129,6 +129,13 @@ def test_upserts_are_atomic_repeatable_and_rewrite_only_touched_parts(spark, fra
     assert [Path(folder).name for folder in table.superseded()] == ["part=0"]
 
 
+def test_a_folder_with_other_content_is_never_overwritten(frame, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(frame("n int", (1,)), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_an_empty_partitioned_table_can_be_read_back(spark, frame, tmp_path):
     write_table(frame("part int, amount double"), str(tmp_path), ["part"])
     assert read_table(spark, str(tmp_path)).columns == ["part", "amount"]

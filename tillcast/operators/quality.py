@@ -91,7 +91,7 @@ def feature_parity(wide: DataFrame, stores: DataFrame) -> DataFrame:
 
     A mismatch means that a model would see that store-day one way in training and another when asked.
     """
-    history = wide.select(REQUEST_ID, F.struct(*REQUEST_FEATURES).alias("history"))
+    history = wide.selectExpr(REQUEST_ID, *(f"{name} AS history_{name}" for name in REQUEST_FEATURES))
     both = with_shared_features(split_requests(history), stores)
     history_types, request_types = dict(wide.dtypes), dict(both.dtypes)
     clashes = [name for name in REQUEST_FEATURES if history_types[name] != request_types[name]]
@@ -99,10 +99,10 @@ def feature_parity(wide: DataFrame, stores: DataFrame) -> DataFrame:
         raise SchemaError(f"history and requests differ in the type of: {', '.join(clashes)}")
 
     def differs(name: str) -> str:
-        unequal = f"NOT ({name} <=> history.{name})"
+        unequal = f"NOT ({name} <=> history_{name})"
         if request_types[name] != "double":
             return unequal
-        return f"coalesce(abs({name} - history.{name}) > {PARITY_TOLERANCE}D, {unequal})"
+        return f"coalesce(abs({name} - history_{name}) > {PARITY_TOLERANCE}D, {unequal})"
 
     counts = both.selectExpr(
         "count(*) AS compared", *(f"count_if({differs(name)}) AS {name}" for name in REQUEST_FEATURES)

@@ -101,15 +101,17 @@ def run_forecast(
 ) -> ForecastRun:
     """Train on the stored wide table, answer the stored requests and write the submission.
 
-    Only requested segments are trained. In a limited run, requests beyond the limit have the status
-    ``skipped``. With a ``model_dir``, the model is kept there and a stopped run resumes.
+    With a ``model_dir``, the model is kept there, and whatever an earlier run or :func:`train_models` finished is
+    not trained again. In a limited run, requests beyond the limit have the status ``skipped``.
     """
     features = FeatureTables(spark, features_dir)
-    if model_dir:
-        _require_same_inputs(spark, model_dir, features.wide_path, features.requests_path)
-    requests = features.requests()
+    history, requests, inputs = features.wide(), features.requests(), [features.wide_path]
     scope = SegmentScope.of(requests, settings)
-    history = features.wide() if settings.pooled and not scope.limited else scope.modelled(features.wide())
+    # A pooled model learns from all segments, and a kept one may be asked about any.
+    if scope.limited or not (settings.pooled or model_dir):
+        history, inputs = scope.modelled(history), [*inputs, features.requests_path]
+    if model_dir:
+        _require_same_inputs(spark, model_dir, *inputs)
     model = RevenueModel(TrainingData(spark, history, settings, model_dir), learner).train()
     answers, report = concurrently(
         spark,

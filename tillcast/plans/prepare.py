@@ -24,29 +24,35 @@ WIDE_INPUTS = [*LINE_INPUTS, *STORE_INPUTS]
 REQUEST_INPUTS = ["forecast_requests", *STORE_INPUTS]
 # Written into a task's output once it is complete; holds the fingerprint of the inputs it was made from.
 INPUT_STAMP = "_INPUTS"
+WIDE_TABLE = "wide.parquet"
+REQUESTS_TABLE = "expanded_requests.parquet"
+BUCKET = "subgroup_bucket"
 SUBGROUP_BUCKETS = 8
 
 
-class FeatureTables:
-    """The stored wide table and expanded requests of one folder.
+def _bucket_of(subgroup: Column) -> Column:
+    return F.pmod(F.hash(subgroup), SUBGROUP_BUCKETS)
+
+
+def with_subgroup_bucket(wide: DataFrame) -> DataFrame:
+    """Wide rows with their partition: a hash of the subgroup, so that one can be read without most others.
 
-    The wide table is partitioned by a hash of the subgroup, so one subgroup can be read without the rest.
     The name itself would not do: folders cannot tell null from empty text, nor on some systems upper case
     from lower, and every misspelling would add one.
     """
+    return wide.withColumn(BUCKET, _bucket_of(F.col("subgroup")))
+
+
+class FeatureTables:
+    """The stored wide table and expanded requests of one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.wide_path = f"{folder}/wide.parquet"
-        self.requests_path = f"{folder}/expanded_requests.parquet"
-
-    @staticmethod
-    def _bucket(subgroup: Column) -> Column:
-        return F.pmod(F.hash(subgroup), SUBGROUP_BUCKETS)
+        self.wide_path = f"{folder}/{WIDE_TABLE}"
+        self.requests_path = f"{folder}/{REQUESTS_TABLE}"
 
     def write_wide(self, wide: DataFrame) -> DataFrame:
-        bucketed = wide.withColumn("subgroup_bucket", self._bucket(F.col("subgroup")))
-        return write_table(bucketed, self.wide_path, ["subgroup_bucket"]).drop("subgroup_bucket")
+        return write_table(with_subgroup_bucket(wide), self.wide_path, [BUCKET]).drop(BUCKET)
 
     def write_requests(self, requests: DataFrame) -> DataFrame:
         return write_table(requests, self.requests_path)
@@ -55,9 +61,8 @@ class FeatureTables:
         """The stored history, or one subgroup of it."""
         rows = read_table(self.spark, self.wide_path)
         if subgroup is not None:
-            in_bucket = F.col("subgroup_bucket") == self._bucket(F.lit(subgroup))
-            rows = rows.where(in_bucket & (F.col("subgroup") == subgroup))
-        return rows.drop("subgroup_bucket")
+            rows = rows.where(F.col(BUCKET) == _bucket_of(F.lit(subgroup))).where(F.col("subgroup") == subgroup)
+        return rows.drop(BUCKET)
 
     def requests(self) -> DataFrame:
         return read_table(self.spark, self.requests_path)

@@ -47,6 +47,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or an earlier table, since Spark clears whatever it is told to overwrite."""
+    others = [name for name in list_names(spark, path) if not re.match(r"part-|\w+=", name)]
+    if others and others != [path.rsplit("/", 1)[-1]]:
+        raise FileExistsError(f"{path} holds more than a table, such as {others[0]}")
+
+
 def find_by_suffix(spark: SparkSession, folder: str, suffix: str) -> Iterator[str]:
     """Files, and folders of part files, named ``*<suffix>`` at any depth. Tables are not entered."""
     for name in list_names(spark, folder):

@@ -9,10 +9,19 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.sources.filesystem import create_temporary_folder, is_complete, list_names, literal_path
+from tillcast.sources.filesystem import (
+    create_temporary_folder,
+    is_complete,
+    list_names,
+    literal_path,
+    require_replaceable,
+)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Whatever the cluster's defaults: replace all partitions, and mark the table once it is complete.
+WHOLE_TABLE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +49,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as Parquet, replacing an earlier table, and return the stored rows."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    require_replaceable(rows.sparkSession, path)
+    rows.write.options(**WHOLE_TABLE).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     if partition_by and not list_names(rows.sparkSession, path):
         # No rows make no partitions, and so no file that a later reader could take the schema from.
         rows.limit(0).write.parquet(path, mode="append")
@@ -71,6 +81,9 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], workers: int =
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of few splits among all cores before costly per-row work. A large scan is left alone."""
+    """Share a Parquet scan of few splits among all cores before costly per-row work. A large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    # Unlike dealing rows out in turn, this needs no sort to be repeatable, and keeps the files' order by date.
+    return scan.repartition(cores, F.expr("hash(_metadata.file_name, _metadata.row_index)"))

@@ -31,7 +31,8 @@ def stream_daily_sales(landing: Landing, output_dir: str) -> StreamingQuery:
         table = UpsertTable(sales.sparkSession, f"{output_dir}/daily_sales")
         add_to_totals(table, f"batch-{batch}", partial, STORE_DAY)
 
-    return landing.each_batch(not_null(with_sale_dates(landing.rows(TRANSACTIONS)), STORE_DAY), output_dir, upsert)
+    placed = not_null(with_sale_dates(landing.rows(TRANSACTIONS)), STORE_DAY)
+    return landing.each_batch(placed, output_dir, "daily_sales", upsert)
 
 
 def read_daily_sales(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def stream_calendar_profile(landing: Landing, tables: Catalog, output_dir: str)
             profile.write.format("noop").mode("append").save()
 
     profile = cells.agg(F.expr("count(*) AS row_count"), *means(*COVARIATES))
-    return landing.each_batch(profile, output_dir, publish, mode="complete")
+    return landing.each_batch(profile, output_dir, "calendar_profile", publish, mode="complete")
 
 
 def read_calendar_profile(spark: SparkSession, output_dir: str) -> DataFrame:

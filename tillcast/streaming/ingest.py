@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.operators.features import wide_table
 from tillcast.plans.ingest import ingest_exports
+from tillcast.plans.prepare import BUCKET, WIDE_TABLE, with_subgroup_bucket
 from tillcast.plans.tables import RetailTables
-from tillcast.sources.filesystem import exists
+from tillcast.sources.filesystem import exists, is_complete
 from tillcast.sources.literals import small_table
 from tillcast.sources.record_order import with_file_split
 from tillcast.sources.schemas import TRANSACTIONS
@@ -28,7 +29,7 @@ def stream_exports(landing: Landing, output_dir: str) -> StreamingQuery:
         ingested = ingest_exports(number_export_lines(text, landing.folder), accepted, quarantine)
         write_table(ingested.ledger(), batch_path(output_dir, "ledger", batch))
 
-    return landing.each_batch(with_file_split(landing.text()), output_dir, load)
+    return landing.each_batch(with_file_split(landing.text()), output_dir, "accepted", load)
 
 
 def read_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -39,6 +40,11 @@ def read_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def stream_wide(landing: Landing, tables: RetailTables, output_dir: str) -> StreamingQuery:
-    """Append arriving transactions, with the features of the batch job, to the table ``wide.parquet``."""
-    wide = wide_table(landing.rows(TRANSACTIONS), tables.stores, tables["product_master"], tables["product_groups"])
-    return landing.append(wide, output_dir, "wide.parquet")
+    """Append arriving transactions to a wide table with the features and layout of the batch job's.
+
+    Readers see only what the stream wrote, so ``output_dir`` must not already hold a batch-built wide table.
+    """
+    wide = wide_table(landing.rows(TRANSACTIONS), tables.stores, *tables.open("product_master", "product_groups"))
+    if is_complete(landing.spark, f"{output_dir}/{WIDE_TABLE}"):
+        raise FileExistsError(f"streaming into {output_dir} would hide the wide table that a batch job stored there")
+    return landing.append(with_subgroup_bucket(wide), output_dir, WIDE_TABLE, BUCKET)

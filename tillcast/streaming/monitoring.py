@@ -64,7 +64,7 @@ def stream_forecast_error(
         UpsertTable(lines.sparkSession, f"{output_dir}/forecast_error").publish(f"batch-{batch}", errors)
 
     master, groups = tables.open("product_master", "product_groups")
-    return landing.each_batch(with_products(sales, master, groups), output_dir, update)
+    return landing.each_batch(with_products(sales, master, groups), output_dir, "forecast_error", update)
 
 
 def read_forecast_error(spark: SparkSession, output_dir: str) -> DataFrame:
