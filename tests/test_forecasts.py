@@ -20,6 +20,7 @@ def result(reports):
     reports.start(
         *FORECASTS,
         forecasts.forecast_sales_by_region,
+        forecasts.train_segment_models,
         forecasts.boosting_validation_curve,
         forecasts.backtest_forecast,
         forecasts.backtest_forecast_by_region,
@@ -74,6 +75,15 @@ def test_regional_forecasts_need_a_region_with_history(result, requests, trainin
     assert (answers.total_sales.notna() == np.isin(expected, ["zero", "ok"])).all()
 
 
+def test_stored_models_cover_every_subgroup_and_beat_its_mean(result, defined, training):
+    models = result(forecasts.train_segment_models).set_index("subgroup")
+    screening = defined("outlier_report").to_pandas().set_index("subgroup")
+    assert models.training_rows.to_dict() == screening.training_rows.to_dict()
+    assert (models.trees.between(1, 200) == (models.status != "no_history")).all()
+    np.testing.assert_allclose(models.mean_label, training.groupby("subgroup").total_sales.mean().reindex(models.index))
+    assert models.query("training_rows >= 200").train_r2.min() > 0.2
+
+
 def test_validation_curves_show_why_boosting_ended(result, training):
     sizes = training.groupby("subgroup").size()
     curves = result(forecasts.boosting_validation_curve).sort_values("trees").groupby("subgroup")

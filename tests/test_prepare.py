@@ -76,3 +76,14 @@ def test_the_command_line_runs_the_baseline_and_the_checks(spark, folders, data_
     assert spark.read.parquet(f"{output}/baseline_backtest.parquet").count() == 2
     main(["validate", data_dir, output])
     assert "repeated_id: " in capsys.readouterr().out
+
+
+def test_the_command_line_converts_and_ingests(spark, tmp_path, capsys):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "till.csv").write_text("a,b,c,d,e,f,g,h,i\n1,2021-01-02,S1,K1,Candles,1.5,2,3,id\ncut off\n")
+    main(["ingest", str(exports), str(tmp_path)])
+    assert "till.csv" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/quarantine.parquet").collect() == [("till.csv", 3, "cut off", "malformed")]
+    main(["convert", str(exports)])
+    assert spark.read.parquet(f"{exports}/till.parquet").count() == 2

@@ -21,6 +21,7 @@ DEFINITIONS = {
     "closed_store_activity": quality.closed_store_activity,
     "training_panel": panels.training_panel,
     "daily_panel": panels.daily_panel,
+    "delivered_daily_panel": panels.refresh_daily_panel,
     "daily_series": panels.daily_series,
     "calendar_profile": panels.calendar_profile,
     "segment_stats": panels.segment_stats,

@@ -10,7 +10,7 @@ from tillcast.operators.features import wide_table
 from tillcast.operators.outliers import iqr_filter
 from tillcast.plans.prepare import FeatureTables
 from tillcast.plans.tables import RetailTables
-from tillcast.queries import panels, profit
+from tillcast.queries import baselines, panels, profit
 from tillcast.sources.workspace import materialize
 
 # As on a cluster where no lookup is small enough to broadcast and a hot key fills an oversized partition.
@@ -35,6 +35,12 @@ def test_date_ranges_and_column_choices_reach_the_scan(spark, data_dir):
     assert not re.search(r"ReadSchema:.*(loaded_at|transaction_id|product_name)", plan)
 
 
+def test_each_run_of_backtest_days_reaches_the_scan(spark, data_dir):
+    plan = plan_of(baselines.baseline_backtest(spark, data_dir))
+    pushed = set(re.findall(r"ThanOrEqual\(sale_date,([\d-]+)\)", plan))
+    assert pushed == {"2022-12-25", "2023-01-08", "2023-12-25", "2024-01-01"}
+
+
 def test_one_subgroup_is_read_from_one_partition(spark, frame, tmp_path):
     stored = FeatureTables(spark, str(tmp_path))
     stored.write_wide(frame("subgroup string", *((name,) for name in [None, "", "a", "A", "A ", *"bcdefg"])))

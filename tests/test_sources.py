@@ -10,11 +10,20 @@ from tests.spark_tools import configured
 from tillcast.plans.ingest import ingest_exports
 from tillcast.sources.catalog import Catalog, FileNaming
 from tillcast.sources.csv_files import convert_folder, has_multiline_records
+from tillcast.sources.filesystem import exists
 from tillcast.sources.schemas import STORE_CLUSTERS, SchemaError
 from tillcast.sources.submission import read_requests, read_submission, write_submission
 from tillcast.sources.till_exports import read_export_lines
 from tillcast.sources.upsert_table import UpsertTable
-from tillcast.sources.workspace import materialize, read_table, shared_folder, write_table
+from tillcast.sources.workspace import (
+    concurrently,
+    materialize,
+    read_table,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+    write_table,
+)
 
 
 def save_csv(path: Path, *records) -> None:
@@ -146,6 +155,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, frame):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scratch_scope_removes_only_its_own_folders(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        (inside,) = concurrently(spark, lambda: scratch_folder(spark, "inside"))
+        assert exists(spark, inside)
+    assert [exists(spark, folder) for folder in (before, inside, scratch_folder(spark, "after"))] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(options):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

@@ -207,6 +207,7 @@ def _baseline_backtest(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """A subcommand per job, with its folders as arguments and its settings as options."""
     parser = ArgumentParser(prog="tillcast", description="Retail revenue forecasting and price optimisation.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
@@ -233,6 +234,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)

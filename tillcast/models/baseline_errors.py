@@ -16,7 +16,7 @@ from tillcast.functions.aggregates import totals
 from tillcast.functions.calendar import iso_weekday
 from tillcast.functions.dates import each_day
 from tillcast.models.baseline import LinearBaseline, factor_levels, require_full_week, stacked, weekday_counts
-from tillcast.operators.filters import not_null
+from tillcast.operators.filters import dated_within, not_null
 from tillcast.operators.grids import KeyDomain
 from tillcast.settings import DateRange
 from tillcast.sources.literals import small_table
@@ -106,8 +106,7 @@ def backtest_baseline(history: DataFrame, domain: KeyDomain, trials: Mapping[str
     factor, which needs only the fitted and scored revenue of each of its levels.
     """
     outlines, trial_days = _trial_tables(history.sparkSession, trials)
-    dates = {f"DATE '{day}'" for trial in trials.values() for day in trial.fit.dates() + trial.score.dates()}
-    in_trials = history.where(f"sale_date IN ({', '.join(sorted(dates))})")
+    in_trials = dated_within(history, *(days for trial in trials.values() for days in (trial.fit, trial.score)))
     sums = _trial_sums(_level_sums(in_trials, domain.keys, trial_days), domain)
 
     key_count, per_day = len(domain.keys), domain.combination_count

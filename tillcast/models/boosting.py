@@ -51,6 +51,7 @@ class BoostedTrees:
     block_rows: int = 20_000
 
     def fit(self, matrix: DataFrame, wave: list[dict], keys: Sequence[str], folder: str) -> DataFrame:
+        """Train each segment of the wave in the way that suits its size."""
         spark = matrix.sparkSession
         small = [segment for segment in wave if segment["cells"] <= self.settings.task_cells]
         large = [segment for segment in wave if segment["cells"] > self.settings.task_cells]

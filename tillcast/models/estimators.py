@@ -31,6 +31,7 @@ class MllibRegressor:
     estimator: Estimator
 
     def fit(self, matrix: DataFrame, wave: list[dict], keys: Sequence[str], folder: str) -> DataFrame:
+        """Save a fitted pipeline per segment in ``folder``, and return where each lies."""
         # Sorted, so that each segment's fit can skip the row groups of the others.
         stored = materialize(matrix.sortWithinPartitions(*keys), "matrix")
         vectors = stored.withColumn("features", array_to_vector("features"))

@@ -47,6 +47,7 @@ class TrainingData:
 
     @property
     def history(self) -> DataFrame:
+        """The history rows that belong to a segment."""
         if self._history is None:
             raise FileNotFoundError(f"training into {self.folder} has not finished")
         return not_null(self._history, self.segment)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import CYCLIC_FEATURES, calendar_parts, cyclic_features, season, store_age
 from tillcast.functions.dates import iso_date
 from tillcast.functions.identifiers import REQUEST_ID, id_parts
 from tillcast.functions.prices import price_margins
 from tillcast.operators.dimensions import LOYALTY_COUNTS, PRICE_GROUP_COLUMNS, with_products
-from tillcast.settings import HISTORY_START, DateRange
+from tillcast.operators.filters import DATE_TEXT
+from tillcast.settings import HISTORY_START
 
 STORE_DAY = ["store_id", "subgroup", "sale_date"]
 AMOUNTS = ["price", "quantity", "total_sales"]
@@ -35,15 +37,9 @@ REQUEST_FEATURES = [
 ]
 
 
-def with_sale_dates(transactions: DataFrame, days: DateRange | None = None) -> DataFrame:
-    """Transactions with ``sale_date`` as a date, optionally only those within ``days``.
-
-    ISO dates sort as text, so the range is applied to the raw column, where it reaches the Parquet scan.
-    """
-    if days is None:
-        return transactions.withColumn("sale_date", iso_date("sale_date"))
-    in_range = transactions.where(f"sale_date BETWEEN '{days.first}' AND '{days.last}'")
-    return with_sale_dates(in_range).where("sale_date IS NOT NULL")
+def with_sale_dates(transactions: DataFrame) -> DataFrame:
+    """Transactions with ``sale_date`` as a date. Its text is kept for ``filters.dated_within``."""
+    return transactions.withColumns({DATE_TEXT: F.col("sale_date"), "sale_date": iso_date("sale_date")})
 
 
 def normalize_sales(transactions: DataFrame) -> DataFrame:

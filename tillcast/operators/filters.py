@@ -7,12 +7,41 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.settings import DateRange
+
+# The raw text that a row's ``sale_date`` was read from.
+DATE_TEXT = "sale_date_text"
+
 
 def not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a value in each of the columns. Unlike ``dropna``, this is pushed down."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+def dated_within(rows: DataFrame, *ranges: DateRange) -> DataFrame:
+    """The rows whose ``sale_date`` lies in any of the ranges.
+
+    A filter on a parsed date cannot be pushed down. ISO dates sort as text, so where the rows still carry
+    theirs, the ranges are applied to that.
+    """
+    runs = _joined(ranges)
+    if DATE_TEXT in rows.columns:
+        in_range = rows.where(" OR ".join(f"{DATE_TEXT} BETWEEN '{run.first}' AND '{run.last}'" for run in runs))
+        return not_null(in_range, ["sale_date"])
+    return rows.where(" OR ".join(f"sale_date BETWEEN DATE '{run.first}' AND DATE '{run.last}'" for run in runs))
+
+
+def _joined(ranges: Sequence[DateRange]) -> list[DateRange]:
+    """The same days, with overlapping ranges made one."""
+    joined: list[DateRange] = []
+    for days in sorted(ranges):
+        if joined and days.first <= joined[-1].last:
+            joined[-1] = DateRange(joined[-1].first, max(joined[-1].last, days.last))
+        else:
+            joined.append(days)
+    return joined
+
+
 def matching(rows: DataFrame, record: Mapping[str, object], keys: Sequence[str]) -> DataFrame:
     """The rows that equal ``record`` in all ``keys``."""
     for key in keys:

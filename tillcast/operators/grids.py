@@ -43,6 +43,7 @@ class KeyDomain:
         return math.prod(self.sizes.values())
 
     def levels(self, key: str) -> DataFrame:
+        """The values of one key."""
         return not_null(self.table, [key]).select(key)
 
     def combinations(self, tile_side: int = TILE_SIDE) -> DataFrame:

@@ -13,7 +13,7 @@ from tillcast.functions.identifiers import REQUEST_ID
 from tillcast.functions.prices import average_ratios
 from tillcast.operators.dimensions import LOYALTY_COUNTS
 from tillcast.operators.features import with_calendar
-from tillcast.operators.filters import not_null
+from tillcast.operators.filters import dated_within, not_null
 from tillcast.settings import DateRange
 
 TRAINING_KEY = ["subgroup", "store_id", "sale_date", "quantity"]
@@ -78,7 +78,7 @@ def daily_series(history: DataFrame, segment: Sequence[str]) -> DataFrame:
 
 def sales_by_keys(history: DataFrame, keys: Sequence[str], days: DateRange) -> DataFrame:
     """Revenue per day within ``days`` and combination of ``keys`` that has sales."""
-    sales = history.where(days.contains()).groupBy("sale_date", *keys).agg(*totals("total_sales"))
+    sales = dated_within(history, days).groupBy("sale_date", *keys).agg(*totals("total_sales"))
     return sales.select("sale_date", *keys, iso_weekday().alias("weekday"), "total_sales")
 
 
@@ -93,7 +93,7 @@ def with_split(history: DataFrame, holdout: DateRange) -> DataFrame:
 
 def time_split(history: DataFrame, holdout: DateRange) -> tuple[DataFrame, DataFrame]:
     """The rows dated before the holdout, and those within it."""
-    return history.where(f"sale_date < DATE '{holdout.first}'"), history.where(holdout.contains())
+    return dated_within(history, DateRange.before(holdout.first)), dated_within(history, holdout)
 
 
 def coverage_summary(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -74,6 +74,7 @@ class Backtest:
 
     @property
     def row_key(self) -> list[str]:
+        """The columns that name a holdout row."""
         return list(dict.fromkeys([*self.model.segment, *DAILY_KEY]))
 
     def forecasts(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,15 @@ def add_to_totals(
     return table.merge(label, partial, add, month_number(F.col("sale_date")))
 
 
+def split_deliveries(lines: DataFrame, cutoffs: Sequence[date]) -> Iterator[DataFrame]:
+    """The lines loaded before the first cutoff (at midnight UTC), between each two, and from the last on."""
+    for cutoff in cutoffs:
+        midnight = f"TIMESTAMP '{cutoff} 00:00:00Z'"
+        yield lines.where(f"loaded_at < {midnight}")
+        lines = lines.where(f"loaded_at >= {midnight}")
+    yield lines
+
+
 def merge_delivery(panel: UpsertTable, lines: DataFrame, delivery: int) -> bool:
     """Add a numbered delivery of sale lines, with product prices, to a store-day panel. False if it was added before.
 

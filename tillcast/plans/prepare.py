@@ -52,9 +52,11 @@ class FeatureTables:
         self.requests_path = f"{folder}/{REQUESTS_TABLE}"
 
     def write_wide(self, wide: DataFrame) -> DataFrame:
+        """Replace the stored history, and return the stored rows."""
         return write_table(with_subgroup_bucket(wide), self.wide_path, [BUCKET]).drop(BUCKET)
 
     def write_requests(self, requests: DataFrame) -> DataFrame:
+        """Replace the stored requests, and return the stored rows."""
         return write_table(requests, self.requests_path)
 
     def wide(self, subgroup: str | None = None) -> DataFrame:
@@ -65,6 +67,7 @@ class FeatureTables:
         return rows.drop(BUCKET)
 
     def requests(self) -> DataFrame:
+        """The stored requests."""
         return read_table(self.spark, self.requests_path)
 
 

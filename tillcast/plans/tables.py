@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillcast.models.training_data import TrainingData
 from tillcast.operators import features
 from tillcast.operators.dimensions import store_dimension, with_products
-from tillcast.settings import DateRange, ForecastSettings
+from tillcast.settings import ForecastSettings
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.workspace import materialize, spread
 
@@ -25,18 +25,18 @@ class RetailTables(Catalog):
         """The store dimension, stored so that joins know its size."""
         return materialize(store_dimension(*self.open(*STORE_INPUTS)), "stores")
 
-    def sales(self, days: DateRange | None = None) -> DataFrame:
-        """Transactions with real dates, optionally only those within ``days``."""
-        return features.with_sale_dates(self["transactions"], days)
+    def sales(self) -> DataFrame:
+        """Transactions with real dates."""
+        return features.with_sale_dates(self["transactions"])
 
-    def lines(self, days: DateRange | None = None) -> DataFrame:
+    def lines(self) -> DataFrame:
         """The rows of the wide table with their product columns, but no store or calendar features."""
         transactions, master, groups = self.open(*LINE_INPUTS)
-        return with_products(features.with_sale_dates(transactions, days), master, groups)
+        return with_products(features.with_sale_dates(transactions), master, groups)
 
-    def regional_lines(self, days: DateRange | None = None) -> DataFrame:
+    def regional_lines(self) -> DataFrame:
         """:meth:`lines` with the store's region."""
-        return self.lines(days).join(self["stores"].select("store_id", "region"), "store_id", "left")
+        return self.lines().join(self["stores"].select("store_id", "region"), "store_id", "left")
 
     def wide(self) -> DataFrame:
         """The wide history table."""

@@ -31,8 +31,8 @@ def baseline_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells behind the baseline's holdout score: every day, store and subgroup with revenue and forecast."""
     tables, trial = RetailTables(spark, data_dir), baseline.trial_at(HOLDOUT.first)
     domain = KeyDomain.of(tables["transactions"], BASELINE_KEYS)
-    fitted = fit_baseline(tables.lines(trial.fit), domain, trial.fit)
-    return fitted.predict(zero_filled_panel(tables.lines(trial.score), domain, trial.score))
+    fitted = fit_baseline(tables.lines(), domain, trial.fit)
+    return fitted.predict(zero_filled_panel(tables.lines(), domain, trial.score))
 
 
 def baseline_rolling_backtest(spark: SparkSession, data_dir: str, weeks: int = 52) -> DataFrame:
@@ -42,6 +42,6 @@ def baseline_rolling_backtest(spark: SparkSession, data_dir: str, weeks: int = 5
 
 def baseline_observed_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's store-days with sales, and their fit by a baseline that sees no zeros."""
-    cells = baseline.observed_cells(RetailTables(spark, data_dir).lines(BASELINE_WEEK), BASELINE_KEYS, BASELINE_WEEK)
+    cells = baseline.observed_cells(RetailTables(spark, data_dir).lines(), BASELINE_KEYS, BASELINE_WEEK)
     fitted = fit_observed_baseline(cells, BASELINE_KEYS).predict(cells)
     return fitted.selectExpr("sale_date", *BASELINE_KEYS, "total_sales", "forecast AS fitted")

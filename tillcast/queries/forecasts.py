@@ -9,7 +9,7 @@ from tillcast.models.boosting import validation_curves
 from tillcast.models.revenue import RevenueModel
 from tillcast.operators.outliers import kept_rows
 from tillcast.plans import backtest
-from tillcast.plans.forecast import answer_requests, run_forecast, unanswerable_requests
+from tillcast.plans.forecast import answer_requests, run_forecast, training_summary, unanswerable_requests
 from tillcast.plans.prepare import build_feature_tables
 from tillcast.plans.tables import RetailTables
 from tillcast.settings import ZERO_SUBGROUPS, ForecastSettings
@@ -64,6 +64,18 @@ def missing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return unanswerable_requests(tables.requests(), kept_rows(tables.training_data().screen()), ZERO_SUBGROUPS)
 
 
+def train_segment_models(spark: SparkSession, data_dir: str, first_sitting: int = 8) -> DataFrame:
+    """Each subgroup's model as reloaded from storage, with its size and its fit to its training rows.
+
+    Training stops after ``first_sitting`` subgroups and a fresh run does the rest, which also shows that resuming
+    works on this storage.
+    """
+    tables, folder = RetailTables(spark, data_dir), scratch_folder(spark, "models")
+    RevenueModel(tables.training_data(folder=folder)).train(first_sitting, max_waves=1)
+    RevenueModel(tables.training_data(folder=folder)).train()
+    return training_summary(RevenueModel.load(spark, folder))
+
+
 def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subgroup's training and validation error, tree by tree."""
     model = RevenueModel(RetailTables(spark, data_dir).training_data()).train()

@@ -8,13 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import grids, imputation, panels, segments, sketches
+from tillcast.plans import incremental
 from tillcast.plans.backtest import write_splits
 from tillcast.plans.baseline import trial_at
 from tillcast.plans.tables import RetailTables
 from tillcast.settings import BASELINE_KEYS, HISTORY_START, HOLDOUT, DateRange
+from tillcast.sources.upsert_table import UpsertTable
 from tillcast.sources.workspace import scratch_folder
 
 THREE_YEARS = DateRange(HISTORY_START, date(2023, 12, 31))
+DELIVERY_CUTOFFS = (date(2023, 12, 1), date(2024, 1, 1))
 WEEK_UP_TO_HOLDOUT = trial_at(HOLDOUT.first).fit
 
 
@@ -30,6 +33,14 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.daily_panel(tables.lines(), tables.stores)
 
 
+def refresh_daily_panel(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = DELIVERY_CUTOFFS) -> DataFrame:
+    """The stored store-day panel after merging the sales delivery by delivery; a new one starts at each cutoff."""
+    lines, panel = RetailTables(spark, data_dir).lines(), UpsertTable(spark, scratch_folder(spark, "panel"))
+    for delivery, delivered in enumerate(incremental.split_deliveries(lines, cutoffs), start=1):
+        incremental.merge_delivery(panel, delivered, delivery)
+    return incremental.read_daily_panel(panel)
+
+
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subgroup's daily mean price, units and revenue, in date order."""
     return panels.daily_series(RetailTables(spark, data_dir).lines(), ["subgroup"])
@@ -63,13 +74,13 @@ def sales_by_keys(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = ("region", "category"), days: DateRange = THREE_YEARS
 ) -> DataFrame:
     """Daily revenue by the store's region and any columns of the sale line or its product."""
-    return panels.sales_by_keys(RetailTables(spark, data_dir).regional_lines(days), keys, days)
+    return panels.sales_by_keys(RetailTables(spark, data_dir).regional_lines(), keys, days)
 
 
 def zero_filled_panel(spark: SparkSession, data_dir: str, days: DateRange = WEEK_UP_TO_HOLDOUT) -> DataFrame:
     """Revenue for every day, store and subgroup, 0 where nothing sold."""
     tables = RetailTables(spark, data_dir)
-    return grids.zero_filled_panel(tables.lines(days), grids.KeyDomain.of(tables["transactions"], BASELINE_KEYS), days)
+    return grids.zero_filled_panel(tables.lines(), grids.KeyDomain.of(tables["transactions"], BASELINE_KEYS), days)
 
 
 def approx_panel_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,8 @@ from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from types import MappingProxyType
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class DateRange:
     """A run of days, both ends included."""
 
@@ -22,6 +19,11 @@ class DateRange:
         if self.first > self.last:
             raise ValueError(f"the range ends ({self.last}) before it starts ({self.first})")
 
+    @classmethod
+    def before(cls, day: date) -> DateRange:
+        """All days before the given one."""
+        return cls(date.min, day - timedelta(days=1))
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
@@ -29,10 +31,6 @@ class DateRange:
         """Every day of the range, in order."""
         return [self.first + timedelta(days=offset) for offset in range(len(self))]
 
-    def contains(self, column: str = "sale_date") -> Column:
-        """Whether a date column lies in the range."""
-        return F.expr(f"{column} BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
-
 
 # Day zero of ``days_since_start``, shared by history and requests.
 HISTORY_START = date(2021, 1, 1)

@@ -44,6 +44,7 @@ class Catalog:
         return dict(paths)
 
     def names(self) -> list[str]:
+        """The names of all tables below the folder."""
         return sorted(self._paths)
 
     def path(self, name: str) -> str:

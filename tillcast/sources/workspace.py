@@ -3,26 +3,24 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.sources.filesystem import (
-    create_temporary_folder,
-    is_complete,
-    list_names,
-    literal_path,
-    require_replaceable,
-)
+from tillcast.sources.filesystem import TemporaryFolder, is_complete, list_names, literal_path, require_replaceable
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Whatever the cluster's defaults: replace all partitions, and mark the table once it is complete.
 WHOLE_TABLE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -38,8 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared one, kept until the application ends."""
-    return create_temporary_folder(spark, shared_folder(spark), label)
+    """A new folder in the shared one, kept until the enclosing :func:`scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    _scoped_folders.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block as it ends, so that a long-lived application stays small.
+
+    DataFrames that rest on them cannot be used afterwards.
+    """
+    token = _scoped_folders.set([])
+    try:
+        yield
+    finally:
+        made = _scoped_folders.get()
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +92,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], workers: int = 4) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 

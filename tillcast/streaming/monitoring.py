@@ -12,7 +12,7 @@ from tillcast.models.baseline import LinearBaseline
 from tillcast.models.baseline_errors import daily_errors, expected_sales
 from tillcast.operators.dimensions import with_products
 from tillcast.operators.features import STORE_DAY, with_sale_dates
-from tillcast.operators.filters import not_null
+from tillcast.operators.filters import dated_within, not_null
 from tillcast.operators.outliers import FENCES, outside_fences, quartile_fences
 from tillcast.plans.incremental import add_to_totals
 from tillcast.settings import TRAINING_FENCE, DateRange
@@ -35,11 +35,10 @@ def stream_outlier_alerts(
     fences = write_once(
         landing.spark,
         f"{output_dir}/fences",
-        lambda: quartile_fences(history.where(f"sale_date < DATE '{since}'"), pair, "total_sales", multiplier),
+        lambda: quartile_fences(dated_within(history, DateRange.before(since)), pair, "total_sales", multiplier),
     )
     alerts = (
-        with_sale_dates(landing.rows(TRANSACTIONS))
-        .where(f"sale_date >= DATE '{since}'")
+        dated_within(with_sale_dates(landing.rows(TRANSACTIONS)), DateRange(since, date.max))
         .join(fences, pair)
         .where(outside_fences("total_sales"))
         .select("transaction_id", *STORE_DAY, "total_sales", *FENCES)
@@ -55,7 +54,7 @@ def stream_forecast_error(
     Errors are taken on whole-day totals, so those are kept per store and the error table is derived from them.
     """
     expected = materialize(expected_sales(baseline, days), "expected-sales")
-    sales = not_null(with_sale_dates(landing.rows(TRANSACTIONS), days), STORE_DAY)
+    sales = not_null(dated_within(with_sale_dates(landing.rows(TRANSACTIONS)), days), STORE_DAY)
 
     def update(lines: DataFrame, batch: int) -> None:
         actuals = UpsertTable(lines.sparkSession, f"{output_dir}/actual_sales")
