@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
@@ -113,6 +113,24 @@ def test_any_mllib_regressor_can_backtest_and_price(history, requests):
     assert optimise_prices(backtest).where("status = 'ok' AND uplift >= 0").count() == 3
 
 
+def test_an_mllib_failure_is_recorded_and_tried_again_by_the_next_run(spark, history, requests):
+    # Poisson regression refuses negative labels.
+    refunds = history.withColumn("total_sales", F.expr("IF(subgroup = 'Cups', -total_sales, total_sales)"))
+    data = TrainingData(spark, refunds.where("subgroup != 'Vases'"))
+    strict = RevenueModel(data, MllibRegressor(GeneralizedLinearRegression(family="poisson", regParam=0.1))).train()
+    statuses = dict(answer_requests(strict, requests).select("subgroup", "status").collect())
+    assert statuses == {"Cups": "failed", "Rugs": "ok", "Vases": "no_history"}
+    retried = RevenueModel(data, MllibRegressor(LinearRegression(regParam=0.1))).train()
+    assert retried.report().select("status", "error").collect() == [("ok", None)] * 2
+    assert retried.trained.count() == 2
+
+
+def test_one_pooled_model_beats_every_subgroups_mean(spark, history):
+    pooled = RevenueModel(TrainingData(spark, history, ForecastSettings(pooled=True))).train()
+    assert pooled.regressors.count() == 1
+    assert [row.train_r2 > 0.9 for row in training_summary(pooled).collect()] == [True] * len(LIST_PRICES)
+
+
 def test_a_regional_backtest_sees_neither_the_holdout_nor_other_regions(history, requests):
     def southern_forecasts(rows):
         backtest = Backtest.train(rows, requests, settings=ForecastSettings(by_region=True))
