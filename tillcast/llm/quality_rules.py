@@ -6,11 +6,13 @@ labels. Lines are split at ``\\n`` and words at ASCII white space.
 
 from __future__ import annotations
 
+import math
 import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, count
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,13 @@ FRAGMENT_WORDS = 10
 
 # The features of a line, and how much each speaks for content before anything is learned.
 PRIOR_WEIGHTS = {
-    "bias": -1.0,
+    "bias": -2.0,
     "log_words": 1.5,
-    "noise_share": -15.0,
+    "noise_per_word": -16.0,
     "capital_share": -4.0,
     "digit_share": -3.0,
-    "repeat_share": -1.0,
-    "is_fragment": -3.0,
+    "stutter_share": -8.0,
+    "is_fragment": -4.0,
     "is_duplicate": -1.0,
     "is_first": -0.5,
     "is_last": -0.5,
@@ -52,6 +54,8 @@ TRAINING_END_LINES = 16
 TEMPLATE_DOCUMENTS = 3
 TEMPLATE_END_LINES = 2
 TEMPLATE_WORDS = 25
+# Losing content is worse than keeping a header, so every line starts with these log odds in favour of content.
+CONTENT_LEANING = 1.5
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 VERDICT = f"""{", ".join(f"{name} bigint" for name in COUNTS)}, base_failed boolean, kept boolean,
@@ -67,20 +71,32 @@ class QualityLimits:
     min_content_share: float = 0.5
 
 
-def _repeated(words: list[bytes]) -> np.ndarray:
-    """Which words stand in a window that occurs twice or more."""
+def _repeated_words(words: list[bytes]) -> int:
+    """How many words stand in a window that occurs twice or more."""
     covered = np.zeros(len(words), bool)
     windows = zip(*(words[skipped:] for skipped in range(REPEAT_WINDOW)))
     first_places = np.fromiter(map({}.setdefault, windows, count()), np.int64)
     starts = np.flatnonzero(np.bincount(first_places)[first_places] > 1)
     covered[starts[:, None] + np.arange(REPEAT_WINDOW)] = True
-    return covered
+    return np.count_nonzero(covered)
 
 
 def _occurrences(text: bytes, characters: bytes) -> int:
     return len(text) - len(text.translate(None, characters))
 
 
+def _shape(line: bytes, words: list[bytes]) -> list[float]:
+    """The features that a line has on its own, from ``log_words`` to ``is_fragment``."""
+    return [
+        math.log1p(len(words)),
+        min(1, _occurrences(line, NOISE) / len(words)),
+        _occurrences(line, CAPITALS) / len(line),
+        _occurrences(line, DIGITS) / len(line),
+        sum(map(eq, words, words[1:])) / len(words),
+        len(words) < FRAGMENT_WORDS and not line.rstrip().endswith(SENTENCE_ENDS),
+    ]
+
+
 class _Lines:
     """A text's lines that have words: their ``sizes`` in words, their ``features``, and the text's ``counts``."""
 
@@ -88,23 +104,17 @@ class _Lines:
         self.lines = [line for line in text.split(b"\n") if line.strip()]
         words = [line.split() for line in self.lines]
         self.sizes = [len(line) for line in words]
-        repeated = _repeated(list(chain.from_iterable(words))).tobytes()
-        rows, seen, start = [], set(), 0
-        for line, size in zip(self.lines, self.sizes):
-            shares = [_occurrences(line, characters) / len(line) for characters in (NOISE, CAPITALS, DIGITS)]
-            shares.append(repeated.count(1, start, start + size) / size)
-            is_fragment = size < FRAGMENT_WORDS and not line.rstrip().endswith(SENTENCE_ENDS)
-            rows.append([1, size, *shares, is_fragment, line in seen, start == 0, start + size == len(repeated)])
+        rows, seen = [], set()
+        for place, line in enumerate(self.lines):
+            rows.append([1, *_shape(line, words[place]), line in seen, place == 0, place == len(words) - 1])
             seen.add(line)
-            start += size
         self.features = np.array(rows, np.float64).reshape(-1, len(PRIOR_WEIGHTS))
-        self.features[:, 1] = np.log1p(self.features[:, 1])
         self.counts = {
-            "n_words": len(repeated),
+            "n_words": sum(self.sizes),
             "word_chars": len(text.translate(None, string.whitespace.encode()).decode()),
             "n_symbols": _occurrences(text, SYMBOLS),
             "n_dup_lines": len(self.lines) - len(seen),
-            "n_repeat_words": repeated.count(1),
+            "n_repeat_words": _repeated_words(list(chain.from_iterable(words))),
         }
 
 
@@ -139,7 +149,8 @@ def fit_line_model(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     chains = [
         (row.features, [row.good and documents_with[edge] < TEMPLATE_DOCUMENTS for edge in row.edges]) for row in sample
     ]
-    return fit_chain_model(chains, PRIOR_MODEL)
+    weights, moves = fit_chain_model(chains, PRIOR_MODEL)
+    return ChainModel(weights + [CONTENT_LEANING * (name == "bias") for name in PRIOR_WEIGHTS], moves)
 
 
 def _verdict(model: ChainModel, limits: QualityLimits) -> Column:
