@@ -26,7 +26,7 @@ FEATURES = [
     *(f"coalesce(get(blocks, place + {step}).{name}, 0)" for step in (-1, 1) for name in ("words", "link_density")),
 ]
 MAX_DEPTH = 9
-MIN_LEAF_BLOCKS = 4
+MIN_LEAF_BLOCKS = 10
 
 
 def _with_blocks(pages: DataFrame, *kept: str) -> DataFrame:
