@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD_TEXTS
 from tillcast.llm import queries
-from tillcast.llm.bpe import DEFAULT_VOCABULARY, Vocabulary, decode, encode, encode_and_decode, merge_piece
+from tillcast.llm.bpe import DEFAULT_VOCABULARY, Vocabulary, decode, encode, encode_and_decode
+from tillcast.llm.merge_trees import PairMerger
 
 
 @pytest.fixture(scope="module")
@@ -22,10 +23,17 @@ def library():
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
 
 
-@settings(max_examples=500, deadline=None)
-@given(word=st.text("aaabeinstéß語", max_size=70))
-def test_merging_equals_the_library_with_ties_going_left(vocabulary, library, word):
-    assert merge_piece(word.encode(), vocabulary) == library.encode(word, add_special_tokens=False).ids
+@pytest.fixture(scope="module")
+def merger(vocabulary):
+    return PairMerger(vocabulary.byte_ids, vocabulary.merges)
+
+
+@settings(max_examples=300, deadline=None)
+@given(words=st.lists(st.text("aaabeinstéß語", max_size=40), min_size=1))
+def test_merging_equals_the_library_with_ties_going_left(merger, library, words):
+    pieces, expected = [word.encode() for word in words], [library.encode(word).ids for word in words]
+    assert list(map(merger.merge_one, pieces)) == expected
+    assert merger.merge_in_lockstep(pieces, (max(2, *map(len, pieces)) - 1).bit_length()).to_pylist() == expected
 
 
 def test_report_equals_the_library(spark, corpus_dir, corpus, library):

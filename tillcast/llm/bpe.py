@@ -1,19 +1,14 @@
-"""Byte-level BPE encoding and decoding with a given vocabulary, merging through a segment tree.
+"""Byte-level BPE encoding and decoding with a given vocabulary.
 
-A text is split into pieces by the vocabulary's pattern. Within a piece, the leaves of a minimum segment tree hold
-the rank and place of each adjacent pair of symbols, so the root is the leftmost pair of lowest rank. Merging it
-changes at most three leaves, and a piece of n bytes takes O(n log n) however long it is.
+Texts are split into pieces by the vocabulary's pattern, and each distinct piece of a slice is merged once.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.merge_trees import PairMerger
 from tillcast.llm.texts import map_texts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -30,19 +26,16 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes that stand for themselves in a vocabulary file; the others are numbered on from 256.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-# A leaf is ``rank << PLACE_BITS | place``, so that its minimum prefers low ranks and then the left.
-PLACE_BITS = 32
-NO_MERGE = 1 << 59
-CACHED_PIECES = 1 << 19
+# In larger slices more pieces repeat.
+SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``ranks[left][right]`` is a pair's shifted rank, and ``merged[rank]`` the id that it becomes."""
+    """``merges`` has a row of left, right and merged id for each rank."""
 
     byte_ids: list[int]
-    ranks: list[dict[int, int]]
-    merged: list[int]
+    merges: np.ndarray
     token_bytes: list[bytes]
     special_ids: dict[str, int]
 
@@ -59,12 +52,9 @@ class Vocabulary:
         spelled = {ids[token]: token.translate(to_bytes).encode("latin-1") for token in ids.keys() - special_ids.keys()}
         spelled |= {number: token.encode() for token, number in special_ids.items()}
         token_bytes = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
-        ranks, merged = [{} for _ in token_bytes], []
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            ranks[ids[left]][ids[right]] = rank << PLACE_BITS
-            merged.append(ids[left + right])
-        return cls([ids[letters[byte]] for byte in range(256)], ranks, merged, token_bytes, special_ids)
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        merges = np.int64([(ids[left], ids[right], ids[left + right]) for left, right in pairs]).reshape(-1, 3)
+        return cls([ids[letters[byte]] for byte in range(256)], merges, token_bytes, special_ids)
 
 
 def _require_plain_byte_level(spec: dict) -> None:
@@ -80,59 +70,26 @@ def _require_plain_byte_level(spec: dict) -> None:
         raise ValueError("only plain byte-level BPE vocabularies are supported")
 
 
-def merge_piece(piece: bytes, vocabulary: Vocabulary) -> list[int]:
-    """The ids of one piece: merge the leftmost pair of lowest rank until no pair has a rank."""
-    ranks, merged = vocabulary.ranks, vocabulary.merged
-    symbols = [vocabulary.byte_ids[byte] for byte in piece]
-    count = len(symbols)
-    tree = [NO_MERGE] * count
-    tree += [ranks[left].get(right, NO_MERGE) | place for place, (left, right) in enumerate(pairwise(symbols))]
-    tree += [NO_MERGE, NO_MERGE]
-    for node in range(count - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(place: int, least: int) -> None:
-        node = count + place
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    before, after = list(range(-1, count)), list(range(1, count + 1))
-    while tree[1] < NO_MERGE:
-        rank, place = divmod(tree[1], 1 << PLACE_BITS)
-        left, absorbed = before[place], after[place]
-        right = after[place] = after[absorbed]
-        before[right] = place
-        symbol = symbols[place] = merged[rank]
-        symbols[absorbed] = None
-        update(absorbed, NO_MERGE)
-        if left >= 0:
-            update(left, ranks[symbols[left]].get(symbol, NO_MERGE) | left)
-        update(place, ranks[symbol].get(symbols[right], NO_MERGE) | place if right < count else NO_MERGE)
-    return [symbol for symbol in symbols if symbol is not None]
-
-
 def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
-    """A task's function from texts to ids. It remembers the most recent pieces, as packed 32-bit ids."""
-    pieces = regex.compile(PIECE_PATTERN)
-    longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-    specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-
-    @lru_cache(CACHED_PIECES)
-    def pack_piece(piece: str) -> bytes:
-        return array("i", merge_piece(piece.encode(), vocabulary)).tobytes()
-
-    def pack_part(part: str) -> bytes:
-        if part in vocabulary.special_ids:
-            return array("i", [vocabulary.special_ids[part]]).tobytes()
-        return b"".join(map(pack_piece, pieces.findall(part, concurrent=False)))
+    """A task's function from texts to ids."""
+    splitter, merger = regex.compile(PIECE_PATTERN), PairMerger(vocabulary.byte_ids, vocabulary.merges)
+    specials = sorted(vocabulary.special_ids, key=len, reverse=True)
+    around_specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
+    special_ids = pa.array([[vocabulary.special_ids[token]] for token in specials], pa.list_(pa.int32()))
+
+    def split(text: str) -> list[str]:
+        pieces = []
+        for part in around_specials.split(text):
+            pieces += [part] if part in vocabulary.special_ids else splitter.findall(part, concurrent=False)
+        return pieces
 
     def encode_texts(texts: pa.Array) -> pa.ListArray:
-        packed = [b"".join(map(pack_part, specials.split(text))) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        # The special tokens go first, and so get the first numbers among the distinct pieces.
+        pieces = pa.array([specials, *map(split, texts.to_pylist())], pa.list_(pa.binary()))
+        distinct = pieces.values.dictionary_encode()
+        merged = pa.concat_arrays([special_ids, merger.merge(distinct.dictionary[len(specials) :])])
+        ids = merged.take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets[1:]), ids.values)
 
     return encode_texts
 
@@ -158,7 +115,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     No special token is added, but one spelled out in the text gets its id. Letters and digits are those of the
     installed ``regex`` package's Unicode version.
     """
-    return map_texts(lambda slices: map(_encoder(vocabulary), slices), "array<int>", text)
+    return map_texts(lambda slices: map(_encoder(vocabulary), slices), "array<int>", text, SLICE_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -184,5 +141,5 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for ids in map(_encoder(vocabulary), slices):
             yield pa.StructArray.from_arrays([ids, decode_ids(ids)], ["ids", "decoded"])
 
-    tokens = map_texts(both, "ids array<int>, decoded string", "text")
+    tokens = map_texts(both, "ids array<int>, decoded string", "text", SLICE_BYTES)
     return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")

@@ -22,10 +22,10 @@ def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The same texts in runs of about ``SLICE_BYTES``. A text is never cut."""
+def sliced(batches: Iterator[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The same texts in runs of about ``slice_bytes``. A text is never cut."""
     for texts in batches:
-        run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes
         starts = np.flatnonzero(np.diff(run, prepend=-1))
         yield from (texts[start:stop] for start, stop in pairwise([*starts, len(texts)]))
 
@@ -35,12 +35,17 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
-def map_texts(process: Callable[[Iterator[pa.Array]], Iterator], result_type: str, text: Column | str) -> Column:
+def map_texts(
+    process: Callable[[Iterator[pa.Array]], Iterator],
+    result_type: str,
+    text: Column | str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """A column of one value per text. ``process`` gets a task's slices and yields a list or Arrow array for each."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in process(sliced(batches)):
+        for values in process(sliced(batches, slice_bytes)):
             yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
     return F.arrow_udf(run, result_type)(text_or_empty(text))
