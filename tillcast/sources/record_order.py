@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.sources.workspace import materialize
 
 SPLIT = ["source_file", "split_start"]
+BLOCK_LINES = 200_000
 
 
 def with_file_split(scan: DataFrame) -> DataFrame:
@@ -37,3 +38,15 @@ def number_records(tagged: DataFrame, name: str, per_file: bool) -> DataFrame:
         .withColumn(name, F.expr("read_order + shift"))
         .drop("split_start", "read_order", "shift")
     )
+
+
+def over_earlier_lines(lines: DataFrame, name: str, fold: str, value: str) -> DataFrame:
+    """Store the ``sum`` or ``max`` of a non-negative ``value`` over all rows of lower ``line_no``; 0 without any."""
+    blocks = lines.selectExpr("*", f"line_no DIV {BLOCK_LINES} AS block", f"{value} AS term")
+    earlier, total = Window.rowsBetween(Window.unboundedPreceding, -1), F.expr(f"{fold}(term)")
+    of_blocks = blocks.groupBy("block").agg(total.alias("term"))
+    carried = of_blocks.select("block", total.over(earlier.orderBy("block")).alias("carried"))
+    within = blocks.withColumn("within", total.over(earlier.partitionBy("block").orderBy("line_no")))
+    combined = {"sum": "within + carried", "max": "greatest(within, carried)"}[fold]
+    both = within.join(carried, "block").fillna(0, ["within", "carried"])
+    return materialize(both.selectExpr(*lines.columns, f"{combined} AS {name}"), name)

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from tillcast.functions.numbers import parse_number
+
 
 class SchemaError(ValueError):
     """An input does not have the columns that a job needs."""
@@ -26,12 +28,17 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A table's columns and types. ``aliases`` are other names that export files give a column."""
+    """A table's columns and types.
+
+    ``aliases`` are other names that export files give a column. ``days`` are text columns that spell a day, and that
+    a source may hold as dates or timestamps instead.
+    """
 
     name: str
     types: Mapping[str, str]
     optional: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
+    days: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -45,6 +52,15 @@ class TableSchema:
         """The lower-case name under which a source column is known here."""
         return self.aliases.get(column.lower(), column.lower())
 
+    def _converted(self, column: str, source: str, source_kind: str) -> str:
+        """SQL that gives a source column its declared type."""
+        kind = self.types[column]
+        if column in self.days and source_kind.startswith("timestamp"):
+            return f"string(date({source}))"
+        if kind in ("bigint", "double") and source_kind == "string":
+            return parse_number(f"trim({source})", kind)
+        return f"try_cast({source} AS {kind})"
+
     def conform(self, rows: DataFrame, keep_others: bool = False) -> DataFrame:
         """The declared columns, found in any letter case. Values that do not fit their type become null."""
         found = {self.declared_name(column): column for column in rows.columns}
@@ -52,10 +68,9 @@ class TableSchema:
         missing = [column for column in self.required if column not in found]
         if missing:
             raise SchemaError(f"{self.name} lacks required columns: {', '.join(missing)}")
-        declared = [
-            f"try_cast({quoted(found[column]) if column in found else 'NULL'} AS {kind}) AS {column}"
-            for column, kind in self.types.items()
-        ]
+        kinds = dict(rows.dtypes)
+        sources = {name: (quoted(source), kinds[source]) for name, source in found.items()}
+        declared = [f"{self._converted(name, *sources.get(name, ('NULL', 'void')))} AS {name}" for name in self.types]
         others = [f"{quoted(source)} AS {quoted(name)}" for name, source in found.items() if name not in self.types]
         return rows.selectExpr(*declared, *(others if keep_others else []))
 
@@ -77,6 +92,7 @@ TRANSACTIONS = TableSchema(
     },
     optional=("loaded_at",),
     aliases={"date": "sale_date"},
+    days=("sale_date",),
 )
 TILL_EXPORT_LINES = TableSchema(
     "transaction_csv", {"file_path": "string", "line_no": "bigint", "line_text": "string"}
@@ -88,6 +104,7 @@ STORES = TableSchema(
         **_text("store_type", "region", "opendate", "closedate"),
     },
     optional=("address1", "address2"),
+    days=("opendate", "closedate"),
 )
 STORE_CLUSTERS = TableSchema(
     "stores_clusters", _text("store_id", "store_cluster"), aliases={"cluster": "store_cluster"}

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import iso_date
-from tillcast.sources.csv_files import CSV_DIALECT, parse_number
+from tillcast.functions.numbers import parse_number
+from tillcast.sources.csv_files import CSV_DIALECT
 from tillcast.sources.filesystem import literal_path, qualified
 from tillcast.sources.record_order import number_records, with_file_split
 from tillcast.sources.schemas import TRANSACTIONS
