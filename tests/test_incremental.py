@@ -19,6 +19,17 @@ def test_the_last_forecast_set_wins_and_counts_once(spark, frame, tmp_path):
     ]
 
 
+def test_a_later_set_from_the_same_source_wins_and_a_named_one_is_never_replayed(spark, frame, tmp_path):
+    table = UpsertTable(spark, str(tmp_path))
+
+    def merge(values, set_id=None):
+        forecasts = frame("store_subgroup_date_id string, total_sales double", *values.items())
+        return merge_forecasts(table, forecasts, "baseline", set_id)
+
+    assert merge({"a": 1.0}, "week 1") and merge({"a": 2.0, "b": 3.0}) and not merge({"a": 1.0}, "week 1")
+    assert sorted(table.read().collect()) == [("a", 2, "baseline", 2), ("b", 3, "baseline", 1)]
+
+
 def test_deliveries_in_any_order_add_up_to_the_daily_panel(spark, data_dir, defined, tmp_path):
     lines = RetailTables(spark, data_dir).lines()
     for delivery in (1, 1, 0, 1):

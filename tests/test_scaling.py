@@ -1,6 +1,7 @@
 """Properties of the physical plans that small data would otherwise hide."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from tests.spark_tools import configured, plan_of
 from tillcast.operators.features import wide_table
 from tillcast.operators.outliers import iqr_filter
+from tillcast.operators.panels import time_split
 from tillcast.plans.prepare import FeatureTables
 from tillcast.plans.tables import RetailTables
 from tillcast.queries import baselines, panels, profit
+from tillcast.settings import HOLDOUT
 from tillcast.sources.workspace import materialize
 
 # As on a cluster where no lookup is small enough to broadcast and a hot key fills an oversized partition.
@@ -43,11 +46,21 @@ def test_each_run_of_backtest_days_reaches_the_scan(spark, data_dir):
 
 def test_one_subgroup_is_read_from_one_partition(spark, frame, tmp_path):
     stored = FeatureTables(spark, str(tmp_path))
-    stored.write_wide(frame("subgroup string", *((name,) for name in [None, "", "a", "A", "A ", *"bcdefg"])))
+    names = [None, "", "a", "A", "A ", *"bcdefg"]
+    stored.write_wide(frame("subgroup string, sale_date date", *((name, None) for name in names)))
     assert re.search(r"PartitionFilters: .*subgroup_bucket#\d+ = \d", plan_of(stored.wide("A")))
     assert [stored.wide(name).count() for name in (None, "", "A")] == [11, 1, 1]
 
 
+def test_a_holdout_is_read_from_its_own_months(spark, frame, tmp_path):
+    stored = FeatureTables(spark, str(tmp_path))
+    days = [None, date(2022, 12, 31), date(2023, 1, 8), date(2023, 1, 9), date(2023, 2, 1)]
+    stored.write_wide(frame("subgroup string, sale_date date", *(("A", day) for day in days)))
+    earlier, held_out = time_split(stored.history(), HOLDOUT)
+    assert re.search(r"PartitionFilters: .*sale_month#\d+ >= 202301.*sale_month#\d+ <= 202301", plan_of(held_out))
+    assert [[row.sale_date for row in rows.collect()] for rows in (earlier, held_out)] == [days[1:2], days[2:3]]
+
+
 def test_the_dense_panel_is_built_by_equi_joins(spark, data_dir):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(panels.zero_filled_panel(spark, data_dir)))
 

@@ -1,5 +1,6 @@
 import csv
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.odd_rows import EXPORT_LINES
 from tests.spark_tools import configured
+from tillcast.plans.incremental import fold_totals
 from tillcast.plans.ingest import ingest_exports
 from tillcast.sources.catalog import Catalog, FileNaming
-from tillcast.sources.csv_files import convert_folder, has_multiline_records
+from tillcast.sources.csv_files import convert_folder, has_plain_lines, read_csv
 from tillcast.sources.filesystem import exists
-from tillcast.sources.schemas import STORE_CLUSTERS, SchemaError
+from tillcast.sources.schemas import STORE_CLUSTERS, TRANSACTIONS, SchemaError
 from tillcast.sources.submission import read_requests, read_submission, write_submission
 from tillcast.sources.till_exports import read_export_lines
 from tillcast.sources.upsert_table import UpsertTable
@@ -39,6 +41,18 @@ def test_schema_accepts_any_case_and_aliases_and_names_what_is_missing(frame):
         STORE_CLUSTERS.conform(rows.drop("Cluster"))
 
 
+def test_timestamps_keep_their_day_and_text_is_read_strictly(spark):
+    def conformed(day, amount):
+        others = [f"NULL AS {name}" for name in TRANSACTIONS.required if name not in ("sale_date", "total_sales")]
+        row = TRANSACTIONS.conform(spark.range(1).selectExpr(f"{day} AS DATE", f"{amount} AS total_sales", *others))
+        return row.select("sale_date", "total_sales").first()
+
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert conformed("TIMESTAMP_NTZ '2021-03-04 23:59:59.999999'", "' 2.5'") == ("2021-03-04", 2.5)
+    assert conformed("DATE '2021-03-04'", "'NaN'") == ("2021-03-04", None)
+    assert conformed("'2021-03-04 00:00:00'", "'1d'") == ("2021-03-04 00:00:00", None)
+
+
 def test_catalog_finds_tables_at_any_depth(spark, frame, tmp_path):
     for path in ("x_top.parquet", "a/b/x_deep.parquet", "ids.parquet", "a/twice.parquet", "c/x_twice.parquet"):
         frame("origin string", (path,)).write.parquet(str(tmp_path / path))
@@ -64,13 +78,38 @@ def test_conversion_keeps_text_and_takes_types_from_all_values(spark, tmp_path):
     notes, numbers = convert_folder(spark, str(tmp_path)).values()
     assert [row[1] for row in notes.orderBy("no").collect()] == texts
     assert [kind for _, kind in numbers.dtypes] == ["bigint", "double", "string", "string", "string", "string"]
-    assert not has_multiline_records(spark, str(tmp_path / "numbers.csv"))
+    assert has_plain_lines(spark, str(tmp_path / "numbers.csv"), len(header))
 
     save_csv(tmp_path / "numbers.csv", ["only"], [1])
     convert_folder(spark, str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "numbers.parquet")).collect() == [(1,)]
 
 
+def test_records_that_span_lines_and_splits_are_read_exactly(spark, tmp_path):
+    random = Random(0)
+    texts = ["".join(random.choices(["a", " ", ",", '"', "\n", "\r\n", "\r"], k=8)) for _ in range(600)]
+    records = list(zip(texts[::2], texts[1::2]))
+    with (tmp_path / "notes.csv").open("w", newline="") as file:
+        file.write('left,right\r\n5" nail,stray quote\r\n\r\n')
+        csv.writer(file).writerows(records)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        rows = read_csv(spark, str(tmp_path / "notes.csv"), number_as="no").orderBy("no").collect()
+    assert rows == [(*record, no) for no, record in enumerate([('5" nail', "stray quote"), *records], start=1)]
+
+
+@pytest.mark.parametrize("record", ["12,50,2", "12", '"never closed,2'])
+def test_a_record_whose_values_would_shift_is_an_error(spark, tmp_path, record):
+    (tmp_path / "sales.csv").write_text(f"price,quantity\n1,2\n{record}\n3,4\n")
+    with pytest.raises(Exception, match="sales.csv has a record without 2 well-formed fields"):
+        read_csv(spark, str(tmp_path / "sales.csv")).select("price").collect()
+
+
+def test_blank_ids_keep_their_place_in_a_one_column_file(spark, tmp_path):
+    (tmp_path / "ids.csv").write_text("STORE_SUBGROUP_DATE_ID\na\n\n  \nb\n")
+    requests = read_requests(spark, str(tmp_path / "ids.csv"))
+    assert sorted(requests.collect()) == [(1, "a"), (2, None), (3, "  "), (4, "b")]
+
+
 def test_requests_without_numbers_are_numbered_in_file_order_across_splits(spark, tmp_path):
     ids = [f"S{n * 7919 % 1000}_Pots, Pans_2024-01-01" for n in range(1000)]
     save_csv(tmp_path / "ids.csv", ["STORE_SUBGROUP_DATE_ID"], *([text] for text in ids))
@@ -138,6 +177,22 @@ def test_upserts_are_atomic_repeatable_and_rewrite_only_touched_parts(spark, fra
     assert [Path(folder).name for folder in table.superseded()] == ["part=0"]
 
 
+def test_appends_rewrite_nothing_until_a_part_is_crowded_and_only_own_pieces_expire(spark, frame, tmp_path):
+    def append(table, label, *keys):
+        rows = frame("key int, amount bigint", *((key, 1) for key in keys))
+        return table.append(label, rows, lambda rows: fold_totals(rows, ["key"]), F.expr("key div 10"), max_pieces=2)
+
+    append(UpsertTable(spark, str(tmp_path)), "an earlier/run", 1, 2)
+    table = UpsertTable(spark, str(tmp_path))
+    assert append(table, "late line", 1, 11) and not append(table, "an earlier/run", 1, 2)
+    assert table.superseded() == []
+    append(table, "compacting", 1)
+    assert len(table.superseded()) == 2
+    table.expire(retained_commits=1)
+    assert len(table.superseded()) == 1
+    assert sorted(table.read().collect()) == [(1, 3), (2, 1), (11, 1)]
+
+
 def test_a_folder_with_other_content_is_never_overwritten(frame, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):

@@ -11,6 +11,8 @@ from tillcast.settings import DateRange
 
 # The raw text that a row's ``sale_date`` was read from.
 DATE_TEXT = "sale_date_text"
+# The partition of a stored table that holds the month of ``sale_date``, as ``YYYYMM``.
+SALE_MONTH = "sale_month"
 
 
 def not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,9 +24,12 @@ def dated_within(rows: DataFrame, *ranges: DateRange) -> DataFrame:
     """The rows whose ``sale_date`` lies in any of the ranges.
 
     A filter on a parsed date cannot be pushed down. ISO dates sort as text, so where the rows still carry
-    theirs, the ranges are applied to that.
+    theirs, the ranges are applied to that. Rows that carry their month partition skip the other months' files.
     """
     runs = _joined(ranges)
+    if SALE_MONTH in rows.columns:
+        months = ([100 * day.year + day.month for day in (run.first, run.last)] for run in runs)
+        rows = rows.where(" OR ".join(f"{SALE_MONTH} BETWEEN {first} AND {last}" for first, last in months))
     if DATE_TEXT in rows.columns:
         in_range = rows.where(" OR ".join(f"{DATE_TEXT} BETWEEN '{run.first}' AND '{run.last}'" for run in runs))
         return not_null(in_range, ["sale_date"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,15 @@ from tillcast.functions.dates import month_number
 from tillcast.functions.identifiers import REQUEST_ID, id_parts
 from tillcast.operators.panels import DAILY_KEY, UNIT_PRICES
 from tillcast.sources.upsert_table import UpsertTable
+from tillcast.sources.workspace import materialize
 
+DELIVERY_FOLDS = {"first_delivery": "min", "last_delivery": "max"}
 
-def merge_forecasts(table: UpsertTable, forecasts: DataFrame, source: str) -> bool:
-    """Upsert a named set of forecasts: new ids are added and known ones replaced. False if it was merged before.
+
+def merge_forecasts(table: UpsertTable, forecasts: DataFrame, source: str, set_id: str | None = None) -> bool:
+    """Upsert a set of forecasts from a ``source``: new ids are added and known ones replaced. False for a replay.
+
+    A set is a replay if its ``set_id`` was merged before or, without one, if it equals the latest set merged.
 
     The table keeps each id's last ``total_sales`` and ``source``, and in ``set_count`` how many sets held
     it. Empty forecasts replace nothing. Should a set disagree with itself about an id, its largest value counts.
@@ -27,6 +33,12 @@ def merge_forecasts(table: UpsertTable, forecasts: DataFrame, source: str) -> bo
         .agg(F.expr("max(double(total_sales)) AS total_sales"))
         .withColumns({"source": F.lit(source), "set_count": F.lit(1)})
     )
+    if set_id is None:
+        updates = materialize(updates, "forecast-set")
+        # Single precision hides the last bits in which a recomputed sum can differ.
+        content = f"hex(coalesce(bit_xor(xxhash64({REQUEST_ID}, float(total_sales), source)), 0))"
+        digest, applied = updates.selectExpr(content).first()[0], table.applied()
+        set_id = applied[-1] if applied and applied[-1].endswith(f"-{digest}") else f"set-{len(applied)}-{digest}"
 
     def last_write_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
         return (
@@ -40,26 +52,23 @@ def merge_forecasts(table: UpsertTable, forecasts: DataFrame, source: str) -> bo
             )
         )
 
-    return table.merge(source, updates, last_write_wins, month_number(id_parts()["sale_date"]))
+    return table.merge(set_id, updates, last_write_wins, month_number(id_parts()["sale_date"]))
+
+
+def fold_totals(rows: DataFrame, key: Sequence[str], folds: Mapping[str, str] | None = None) -> DataFrame:
+    """Partial aggregates made one row per ``key``. Columns are summed unless ``folds`` names another aggregate."""
+    folded = (f"{(folds or {}).get(name, 'sum')}({name}) AS {name}" for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*map(F.expr, folded))
 
 
 def add_to_totals(
-    table: UpsertTable, label: str, partial: DataFrame, key: Sequence[str], folds: Mapping[str, str] | None = None
+    table: UpsertTable, label: str, sums: DataFrame, key: Sequence[str], folds: Mapping[str, str] | None = None
 ) -> bool:
-    """Add partial aggregates to the stored ones of the same ``key``, which includes ``sale_date``.
+    """Store partial aggregates by a ``key`` that includes ``sale_date``; :func:`fold_totals` reads them.
 
-    Columns are summed unless ``folds`` names another aggregate. Only the months with new rows are rewritten.
+    They are appended, so a late line costs one row. A month is rewritten only once many additions have piled up.
     """
-    folded = [
-        F.expr(f"{(folds or {}).get(column, 'sum')}({column}) AS {column}")
-        for column in partial.columns
-        if column not in key
-    ]
-
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*key).agg(*folded)
-
-    return table.merge(label, partial, add, month_number(F.col("sale_date")))
+    return table.append(label, sums, partial(fold_totals, key=key, folds=folds), month_number(F.col("sale_date")))
 
 
 def split_deliveries(lines: DataFrame, cutoffs: Sequence[date]) -> Iterator[DataFrame]:
@@ -76,21 +85,20 @@ def merge_delivery(panel: UpsertTable, lines: DataFrame, delivery: int) -> bool:
 
     A late line updates its own sale day. Means are stored as sums and counts, so they stay means over all lines.
     """
-    partial = lines.groupBy(*DAILY_KEY).agg(
+    sums = lines.groupBy(*DAILY_KEY).agg(
         F.expr("count(*) AS row_count"),
         *totals("quantity", "total_sales"),
         *mean_parts(UNIT_PRICES),
         F.lit(delivery).alias("first_delivery"),
         F.lit(delivery).alias("last_delivery"),
     )
-    folds = {"first_delivery": "min", "last_delivery": "max"}
-    return add_to_totals(panel, f"delivery-{delivery}", partial, DAILY_KEY, folds)
+    return add_to_totals(panel, f"delivery-{delivery}", sums, DAILY_KEY, DELIVERY_FOLDS)
 
 
 def read_daily_panel(panel: UpsertTable) -> DataFrame:
     """The panel that :func:`merge_delivery` keeps, with its means worked out."""
     return (
-        panel.read()
+        fold_totals(panel.read(), DAILY_KEY, DELIVERY_FOLDS)
         .withColumns(means_from_parts(UNIT_PRICES))
         .select(*DAILY_KEY, "row_count", "quantity", "total_sales", *UNIT_PRICES, "first_delivery", "last_delivery")
     )

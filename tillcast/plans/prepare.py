@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import month_number
+from tillcast.operators.filters import SALE_MONTH
 from tillcast.plans.tables import LINE_INPUTS, STORE_INPUTS, RetailTables
 from tillcast.sources.catalog import FileNaming
 from tillcast.sources.csv_files import parquet_path, read_csv, with_inferred_types
@@ -27,20 +29,21 @@ INPUT_STAMP = "_INPUTS"
 WIDE_TABLE = "wide.parquet"
 REQUESTS_TABLE = "expanded_requests.parquet"
 BUCKET = "subgroup_bucket"
-SUBGROUP_BUCKETS = 8
+SUBGROUP_BUCKETS = 4
+PARTITIONS = [SALE_MONTH, BUCKET]
 
 
 def _bucket_of(subgroup: Column) -> Column:
     return F.pmod(F.hash(subgroup), SUBGROUP_BUCKETS)
 
 
-def with_subgroup_bucket(wide: DataFrame) -> DataFrame:
-    """Wide rows with their partition: a hash of the subgroup, so that one can be read without most others.
+def with_partitions(wide: DataFrame) -> DataFrame:
+    """Wide rows with their month and a hash of their subgroup, so that either can be read without most others.
 
     The name itself would not do: folders cannot tell null from empty text, nor on some systems upper case
     from lower, and every misspelling would add one.
     """
-    return wide.withColumn(BUCKET, _bucket_of(F.col("subgroup")))
+    return wide.withColumns({SALE_MONTH: month_number(F.col("sale_date")), BUCKET: _bucket_of(F.col("subgroup"))})
 
 
 class FeatureTables:
@@ -53,18 +56,24 @@ class FeatureTables:
 
     def write_wide(self, wide: DataFrame) -> DataFrame:
         """Replace the stored history, and return the stored rows."""
-        return write_table(with_subgroup_bucket(wide), self.wide_path, [BUCKET]).drop(BUCKET)
+        # Rebalancing keeps every task from writing a file to every partition, and still splits large partitions.
+        gathered = with_partitions(wide).hint("rebalance", *PARTITIONS)
+        return write_table(gathered, self.wide_path, PARTITIONS).drop(*PARTITIONS)
 
     def write_requests(self, requests: DataFrame) -> DataFrame:
         """Replace the stored requests, and return the stored rows."""
         return write_table(requests, self.requests_path)
 
+    def history(self) -> DataFrame:
+        """The stored history with its partition columns, by which ``filters.dated_within`` prunes months."""
+        return read_table(self.spark, self.wide_path)
+
     def wide(self, subgroup: str | None = None) -> DataFrame:
         """The stored history, or one subgroup of it."""
-        rows = read_table(self.spark, self.wide_path)
+        rows = self.history()
         if subgroup is not None:
             rows = rows.where(F.col(BUCKET) == _bucket_of(F.lit(subgroup))).where(F.col("subgroup") == subgroup)
-        return rows.drop(BUCKET)
+        return rows.drop(*PARTITIONS)
 
     def requests(self) -> DataFrame:
         """The stored requests."""

@@ -103,15 +103,30 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in ``parent`` that is removed on request, or when the application ends."""
+class OwnFolder:
+    """A new, uniquely named folder in ``parent``. Only what lies in such a folder is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+
+    def remove_within(self, names: Sequence[str]) -> None:
+        for name in names:
+            self._system.delete(self._location.suffix(f"/{name}"), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent, label)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        super().remove()
         self._system.cancelDeleteOnExit(self._location)

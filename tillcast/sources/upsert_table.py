@@ -4,100 +4,140 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.sources.filesystem import create_text, list_names, literal_path, read_text
+from tillcast.sources.filesystem import OwnFolder, create_text, list_names, literal_path, read_text
 from tillcast.sources.literals import small_table
 from tillcast.sources.workspace import materialize
 
+# A part that has been added to this often is folded into one piece again.
+MAX_PIECES = 16
+# Readers may still be following this many of the newest commits.
+RETAINED_COMMITS = 10
+
+Pieces = dict[str, list[str]]
+
 
 class UpsertTable:
-    """A table that one writer changes in labelled, all-or-nothing merges.
+    """A table that one writer changes in labelled, all-or-nothing steps.
 
-    Rows are kept in numbered parts, such as months. A merge writes new copies of only the parts it
-    touches, then a small commit file that says where every part now lies. Readers follow the newest
-    commit, so a merge that stops halfway changes nothing, and a label that was committed is never
-    applied again. Nothing is deleted; :meth:`superseded` lists what may be.
+    Rows are kept in numbered parts, such as months, each made of one or more pieces. A step writes new pieces for
+    only the parts it touches, then a small commit file, named by its label, that lists every part's pieces. Readers
+    follow the newest commit, so a step that stops halfway changes nothing, and a label that was committed is never
+    applied again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._written: dict[str, OwnFolder] = {}
+
+    def _commit_names(self) -> list[str]:
+        return list_names(self.spark, f"{self.folder}/commits")
 
-    def _latest_commit(self) -> dict:
-        names = list_names(self.spark, f"{self.folder}/commits")
-        if not names:
-            return {"applied": [], "parts": {}}
-        return json.loads(read_text(self.spark, f"{self.folder}/commits/{names[-1]}"))
+    def _newest_commits(self, count: int) -> list[dict]:
+        paths = (f"{self.folder}/commits/{name}" for name in self._commit_names()[-count:])
+        return [json.loads(read_text(self.spark, path)) for path in paths]
 
-    def _scan(self, schema: StructType, locations: list[str]) -> DataFrame:
-        if not locations:
-            return small_table(self.spark, [], schema)
-        paths = (literal_path(f"{self.folder}/{location}") for location in locations)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _parts(self) -> Pieces:
+        return next((commit["parts"] for commit in self._newest_commits(1)), {})
+
+    def _scan(self, schema: StructType, pieces: Iterable[list[str]]) -> DataFrame:
+        paths = [literal_path(f"{self.folder}/data/{piece}") for piece in chain.from_iterable(pieces)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     def applied(self) -> list[str]:
-        """The labels of the merges so far, oldest first."""
-        return self._latest_commit()["applied"]
+        """The labels of the steps so far, oldest first."""
+        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._commit_names()]
 
     def read(self) -> DataFrame:
-        """The rows as of the newest commit. Later merges do not disturb the result."""
-        commit = self._latest_commit()
-        if not commit["applied"]:
-            raise FileNotFoundError(f"nothing has been merged into {self.folder}")
-        return self._scan(StructType.fromJson(commit["schema"]), list(commit["parts"].values()))
+        """The rows as of the newest commit. Later steps do not disturb the result until it expires."""
+        for commit in self._newest_commits(1):
+            return self._scan(StructType.fromJson(commit["schema"]), commit["parts"].values())
+        raise FileNotFoundError(f"nothing has been merged into {self.folder}")
 
     def merge(
-        self,
-        label: str,
-        updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        part: Column,
+        self, label: str, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], part: Column
     ) -> bool:
         """Replace the touched parts by ``combine(stored rows, updates)``; False if ``label`` was applied.
 
         ``updates`` have the table's columns and one row per key. ``part`` is a non-null integer computed from that
         key, with few distinct values.
         """
-        commit = self._latest_commit()
-        if label in commit["applied"]:
+        if label in self.applied():
             return False
-        parts = commit["parts"]
-        if parts:
+        if parts := self._parts():
             updates = materialize(updates, "updates")
             touched = parts.keys() & {str(row[0]) for row in updates.select(part).distinct().collect()}
-            updates = combine(self._scan(updates.schema, [parts.pop(name) for name in touched]), updates)
-        self._commit([*commit["applied"], label], updates, part, parts)
+            updates = combine(self._scan(updates.schema, map(parts.pop, touched)), updates)
+        self._commit(label, updates, part, parts)
+        return True
+
+    def append(
+        self,
+        label: str,
+        rows: DataFrame,
+        fold: Callable[[DataFrame], DataFrame],
+        part: Column,
+        max_pieces: int = MAX_PIECES,
+    ) -> bool:
+        """Add rows as new pieces, leaving the stored ones unread; False if ``label`` was applied.
+
+        Only a part that already has ``max_pieces`` is rewritten, as ``fold`` of its rows. Readers must apply the
+        same ``fold`` to get one row per key.
+        """
+        if label in self.applied():
+            return False
+        parts = self._parts()
+        if crowded := [name for name, pieces in parts.items() if len(pieces) >= max_pieces]:
+            rows = fold(self._scan(rows.schema, map(parts.pop, crowded)).unionByName(rows))
+        self._commit(label, rows, part, parts)
         return True
 
     def publish(self, label: str, rows: DataFrame) -> bool:
         """Replace the whole content; False if ``label`` was applied."""
-        applied = self.applied()
-        if label in applied:
+        if label in self.applied():
             return False
-        self._commit([*applied, label], rows, F.lit(0), {})
+        self._commit(label, rows, F.lit(0), {})
         return True
 
-    def _commit(self, applied: list[str], rows: DataFrame, part: Column, untouched: dict[str, str]) -> None:
-        location = f"data/{len(applied):08d}-{uuid.uuid4().hex}"
+    def _commit(self, label: str, rows: DataFrame, part: Column, parts: Pieces) -> None:
+        number = f"{len(self._commit_names()) + 1:08d}"
+        version = OwnFolder(self.spark, f"{self.folder}/data", number)
+        self._written[version.name] = version
         # Rebalancing gathers a part's rows into few files, and splits a part too large for one task.
-        gathered = rows.withColumn("part", part).hint("rebalance", "part")
-        gathered.write.parquet(f"{self.folder}/{location}", partitionBy="part")
-        written = list_names(self.spark, f"{self.folder}/{location}")
-        parts = untouched | {name.removeprefix("part="): f"{location}/{name}" for name in written}
-        commit = {"applied": applied, "parts": parts, "schema": rows.schema.jsonValue()}
-        create_text(self.spark, f"{self.folder}/commits/{len(applied):08d}.json", json.dumps(commit))
-
-    def superseded(self) -> list[str]:
-        """Part folders that the newest commit no longer uses, for a retention job to remove."""
-        live = set(self._latest_commit()["parts"].values())
+        rows.withColumn("part", part).hint("rebalance", "part").write.parquet(version.path, "append", "part")
+        for name in list_names(self.spark, version.path):
+            parts.setdefault(name.removeprefix("part="), []).append(f"{version.name}/{name}")
+        commit = json.dumps({"parts": parts, "schema": rows.schema.jsonValue()})
+        create_text(self.spark, f"{self.folder}/commits/{number}-{quote(label, safe='')}.json", commit)
+
+    def _live(self, commits: int) -> set[str]:
+        return {piece for commit in self._newest_commits(commits) for piece in chain(*commit["parts"].values())}
+
+    def superseded(self, retained_commits: int = 1) -> list[str]:
+        """The folders of all pieces that the newest commits no longer use, for a retention job to remove."""
+        live = self._live(retained_commits)
         return [
             f"{self.folder}/data/{version}/{name}"
             for version in list_names(self.spark, f"{self.folder}/data")
             for name in list_names(self.spark, f"{self.folder}/data/{version}")
-            if f"data/{version}/{name}" not in live
+            if f"{version}/{name}" not in live
         ]
+
+    def expire(self, retained_commits: int = RETAINED_COMMITS) -> None:
+        """Remove the superseded pieces that this very object wrote. Those of earlier runs are left alone."""
+        live = self._live(retained_commits)
+        for version in list(self._written.values()):
+            pieces = list_names(self.spark, version.path)
+            unused = [name for name in pieces if f"{version.name}/{name}" not in live]
+            if unused == pieces:
+                self._written.pop(version.name).remove()
+            else:
+                version.remove_within(unused)

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillcast-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "tillcast").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

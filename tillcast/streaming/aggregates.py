@@ -11,7 +11,7 @@ from tillcast.operators.dimensions import with_products
 from tillcast.operators.features import STORE_DAY, with_sale_dates
 from tillcast.operators.filters import not_null
 from tillcast.operators.imputation import CALENDAR_CELL, COVARIATES, with_calendar_cell
-from tillcast.plans.incremental import add_to_totals
+from tillcast.plans.incremental import add_to_totals, fold_totals
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.schemas import TRANSACTIONS
 from tillcast.sources.upsert_table import UpsertTable
@@ -23,13 +23,14 @@ def stream_daily_sales(landing: Landing, output_dir: str) -> StreamingQuery:
 
     Store-days never close and grow without end, so they live in the stored table and not in streaming state.
     """
+    table = UpsertTable(landing.spark, f"{output_dir}/daily_sales")
 
     def upsert(sales: DataFrame, batch: int) -> None:
         partial = sales.groupBy(*STORE_DAY).agg(
             F.expr("count(*) AS line_count"), *totals("quantity", "total_sales"), *mean_parts(["price"])
         )
-        table = UpsertTable(sales.sparkSession, f"{output_dir}/daily_sales")
         add_to_totals(table, f"batch-{batch}", partial, STORE_DAY)
+        table.expire()
 
     placed = not_null(with_sale_dates(landing.rows(TRANSACTIONS)), STORE_DAY)
     return landing.each_batch(placed, output_dir, "daily_sales", upsert)
@@ -37,20 +38,22 @@ def stream_daily_sales(landing: Landing, output_dir: str) -> StreamingQuery:
 
 def read_daily_sales(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current result of :func:`stream_daily_sales`."""
-    stored = UpsertTable(spark, f"{output_dir}/daily_sales").read().withColumns(means_from_parts(["price"]))
-    return stored.select(*STORE_DAY, "line_count", "quantity", "total_sales", "price")
+    stored = fold_totals(UpsertTable(spark, f"{output_dir}/daily_sales").read(), STORE_DAY)
+    priced = stored.withColumns(means_from_parts(["price"]))
+    return priced.select(*STORE_DAY, "line_count", "quantity", "total_sales", "price")
 
 
 def stream_calendar_profile(landing: Landing, tables: Catalog, output_dir: str) -> StreamingQuery:
     """Keep the calendar means that imputation uses. At most 217 cells per subgroup make a small streaming state."""
     lines = with_products(with_sale_dates(landing.rows(TRANSACTIONS)), *tables.open("product_master", "product_groups"))
     cells = with_calendar_cell(not_null(lines, ["subgroup", "sale_date"])).groupBy("subgroup", *CALENDAR_CELL)
+    table = UpsertTable(landing.spark, f"{output_dir}/calendar_profile")
 
     def publish(profile: DataFrame, batch: int) -> None:
-        table = UpsertTable(profile.sparkSession, f"{output_dir}/calendar_profile")
         if not table.publish(f"batch-{batch}", profile):
             # Spark saves the state of a batch only if the batch is computed, also when it is a replay.
             profile.write.format("noop").mode("append").save()
+        table.expire()
 
     profile = cells.agg(F.expr("count(*) AS row_count"), *means(*COVARIATES))
     return landing.each_batch(profile, output_dir, "calendar_profile", publish, mode="complete")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.operators.features import wide_table
 from tillcast.plans.ingest import ingest_exports
-from tillcast.plans.prepare import BUCKET, WIDE_TABLE, with_subgroup_bucket
+from tillcast.plans.prepare import PARTITIONS, WIDE_TABLE, with_partitions
 from tillcast.plans.tables import RetailTables
 from tillcast.sources.filesystem import exists, is_complete
 from tillcast.sources.literals import small_table
@@ -44,7 +44,7 @@ def stream_wide(landing: Landing, tables: RetailTables, output_dir: str) -> Stre
 
     Readers see only what the stream wrote, so ``output_dir`` must not already hold a batch-built wide table.
     """
-    wide = wide_table(landing.rows(TRANSACTIONS), tables.stores, *tables.open("product_master", "product_groups"))
     if is_complete(landing.spark, f"{output_dir}/{WIDE_TABLE}"):
         raise FileExistsError(f"streaming into {output_dir} would hide the wide table that a batch job stored there")
-    return landing.append(with_subgroup_bucket(wide), output_dir, WIDE_TABLE, BUCKET)
+    wide = wide_table(landing.rows(TRANSACTIONS), tables.stores, *tables.open("product_master", "product_groups"))
+    return landing.append(with_partitions(wide).repartition(*PARTITIONS), output_dir, WIDE_TABLE, PARTITIONS)

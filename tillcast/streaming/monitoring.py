@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.aggregates import totals
@@ -14,7 +15,7 @@ from tillcast.operators.dimensions import with_products
 from tillcast.operators.features import STORE_DAY, with_sale_dates
 from tillcast.operators.filters import dated_within, not_null
 from tillcast.operators.outliers import FENCES, outside_fences, quartile_fences
-from tillcast.plans.incremental import add_to_totals
+from tillcast.plans.incremental import add_to_totals, fold_totals
 from tillcast.settings import TRAINING_FENCE, DateRange
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.schemas import TRANSACTIONS
@@ -51,16 +52,21 @@ def stream_forecast_error(
 ) -> StreamingQuery:
     """Keep a store and subgroup baseline's error per subgroup and day while the sales of ``days`` arrive.
 
-    Errors are taken on whole-day totals, so those are kept per store and the error table is derived from them.
+    Errors are taken on whole-day totals, so those are kept per store. A batch rescores only the days it has sales of.
     """
     expected = materialize(expected_sales(baseline, days), "expected-sales")
     sales = not_null(dated_within(with_sale_dates(landing.rows(TRANSACTIONS)), days), STORE_DAY)
+    actuals, errors = (UpsertTable(landing.spark, f"{output_dir}/{name}") for name in ("actuals", "forecast_error"))
 
     def update(lines: DataFrame, batch: int) -> None:
-        actuals = UpsertTable(lines.sparkSession, f"{output_dir}/actual_sales")
-        add_to_totals(actuals, f"batch-{batch}", lines.groupBy(*STORE_DAY).agg(*totals("total_sales")), STORE_DAY)
-        errors = daily_errors(baseline, expected, actuals.read())
-        UpsertTable(lines.sparkSession, f"{output_dir}/forecast_error").publish(f"batch-{batch}", errors)
+        arrived = materialize(lines.groupBy(*STORE_DAY).agg(*totals("total_sales")), "arrived-sales")
+        add_to_totals(actuals, f"batch-{batch}", arrived, STORE_DAY)
+        changed = arrived.agg(F.collect_set("sale_date")).first()[0] if errors.applied() else days.dates()
+        due = F.col("sale_date").isin(changed)
+        rescored = daily_errors(baseline, expected.where(due), fold_totals(actuals.read().where(due), STORE_DAY))
+        errors.merge(f"batch-{batch}", rescored, lambda stored, new: new, F.unix_date("sale_date"))
+        actuals.expire()
+        errors.expire()
 
     master, groups = tables.open("product_master", "product_groups")
     return landing.each_batch(with_products(sales, master, groups), output_dir, "forecast_error", update)
