@@ -1,14 +1,16 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.brute_force import least_squares_fit
+from tests.planted import planted_history, planted_stores
 from tillcast.models.baseline import LinearBaseline, fit_baseline
 from tillcast.models.baseline_errors import Trial, backtest_baseline
 from tillcast.models.observed_baseline import fit_observed_baseline
 from tillcast.operators.grids import KeyDomain, zero_filled_panel
-from tillcast.plans.baseline import observed_cells, run_baseline_forecast
+from tillcast.plans.baseline import observed_cells, run_baseline_backtest, run_baseline_forecast
 from tillcast.queries import baselines
 from tillcast.settings import DateRange
 
@@ -46,7 +48,7 @@ def test_scores_from_sums_equal_scores_on_the_dense_panel(history, domain):
     scores = backtest_baseline(history, domain, {"real": Trial(FIT, SCORE), "idle": Trial(idle, idle)})
     idle_score, score = scores.orderBy("trial").select("cells", "rmse", "r_squared").collect()
     dense = fit_baseline(history, domain, FIT).score(zero_filled_panel(history, domain, SCORE)).first()
-    assert tuple(score) == pytest.approx(tuple(dense))
+    assert tuple(score) == pytest.approx(dense[:3])
     assert idle_score == (7 * 48, 0, None)
     with pytest.raises(ValueError, match="seven days"):
         fit_baseline(history, domain, SCORE)
@@ -60,11 +62,38 @@ def test_requests_are_scored_as_their_proxy_and_unknown_levels_stay_empty(histor
     assert [row.forecast is None for row in rows] == [False, False, True, True, True]
 
 
-@pytest.mark.parametrize("direct_levels", [500, 0], ids=["solved directly", "by sweeps"])
-def test_the_observed_fit_is_least_squares(history, direct_levels):
-    cells = observed_cells(history, KEYS[:2], FIT)
-    fitted = fit_observed_baseline(cells, KEYS[:2], direct_levels).predict(cells).toPandas()
-    np.testing.assert_allclose(fitted.forecast, least_squares_fit(fitted, ["weekday", *KEYS[:2]]), atol=1e-6)
+def test_requests_from_a_file_can_be_scored_by_region(spark, tmp_path):
+    (tmp_path / "ids.csv").write_text("STORE_SUBGROUP_DATE_ID\nS1_Rugs_2024-01-01\nS2_Rugs_2024-01-01\n")
+    arguments = planted_history(spark), str(tmp_path / "ids.csv"), FIT, ["region", "subgroup"]
+    first, second = run_baseline_forecast(*arguments, stores=planted_stores(spark)).collect()
+    assert first.forecast == second.forecast > 0
+
+
+@pytest.mark.parametrize("subgroups", [20, 600])
+def test_the_observed_fit_is_the_smallest_least_squares_solution(frame, subgroups):
+    draws = np.random.default_rng(4).integers(0, [10, subgroups + 50, subgroups, 99], (5 * subgroups, 4)).tolist()
+    sales = [(FIT.first + timedelta(day), f"S{store}", f"G{group}", 0, 1.0 * sold) for day, store, group, sold in draws]
+    cells = observed_cells(frame(SCHEMA, *sales, (FIT.first, "island", "only there", 0, 500.0)), KEYS[:2], FIT)
+    fitted = fit_observed_baseline(cells, KEYS[:2])
+    rows = fitted.predict(cells).toPandas()
+    np.testing.assert_allclose(rows.forecast, least_squares_fit(rows, ["weekday", *KEYS[:2]]), atol=1e-6)
+    design = pd.get_dummies(rows[["weekday", *KEYS[:2]]].astype(str)).astype(float)
+    smallest = np.linalg.lstsq(design - design.mean(), rows.total_sales - rows.total_sales.mean(), rcond=1e-10)[0]
+    effects = {f"{row.factor}_{row.level}": row.effect for row in fitted.effects.collect()}
+    np.testing.assert_allclose([effects[name] for name in design], smallest, atol=1e-6)
+
+
+def test_zero_filling_is_chosen_separately_for_fitting_and_scoring(frame):
+    week, day_after = DateRange(date(2023, 1, 1), date(2023, 1, 7)), DateRange(date(2023, 1, 8), date(2023, 1, 8))
+    sales = [(day, "busy", "A", 0, 10.0) for day in week.dates()] + [(day_after.first, "new", "A", 0, 4.0)]
+
+    def scores(**zeros):
+        scored = run_baseline_backtest(frame(SCHEMA, *sales), {"trial": Trial(week, day_after)}, **zeros)
+        return tuple(scored.select("fit_cells", "cells", "rmse").first())
+
+    assert scores(score_zeros=False) == pytest.approx((14, 1, 4))
+    assert scores(fit_zeros=False, score_zeros=False) == pytest.approx((7, 1, 6))
+    assert scores(fit_zeros=False) == pytest.approx((7, 2, np.sqrt((10**2 + 6**2) / 2)))
 
 
 def test_the_observed_fit_copes_with_thin_and_disconnected_levels(reports):

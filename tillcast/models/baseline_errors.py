@@ -123,6 +123,7 @@ def backtest_baseline(history: DataFrame, domain: KeyDomain, trials: Mapping[str
         )
         .selectExpr(
             *["trial", "fit_start", "fit_end", "score_start", "score_end", "cells", "actual_sales", "predicted_sales"],
+            f"fit_days * {per_day} AS fit_cells",
             "sqrt(try_divide(error, cells)) AS rmse",
             f"IF({varies}, 1 - try_divide(error, actual_squares - pow(actual_sales, 2) / cells), NULL) AS r_squared",
         )

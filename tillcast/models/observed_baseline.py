@@ -1,12 +1,16 @@
-"""The linear baseline without zero filling, where the factors are unbalanced and means no longer solve it."""
+"""The linear baseline without zero filling, where the factors are unbalanced and means no longer solve it.
+
+The factor with the most levels, as a rule the store, is absorbed: given the other effects, its own are the means of
+what those leave. Spark reduces the cells to moments of the other factors' indicators, whose size depends neither on
+the number of cells nor on that of stores, and those are solved exactly.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.models.baseline import INTERCEPT, LinearBaseline, stacked
@@ -14,86 +18,75 @@ from tillcast.operators.grids import KeyDomain
 from tillcast.sources.literals import small_table
 from tillcast.sources.workspace import materialize
 
-# The most indicator columns that are solved for directly.
-DIRECT_LEVELS = 500
-# Indicators are always collinear. A ridge this slight picks one of the equal solutions and moves no fitted value.
-TIE_BREAK_RIDGE = 1e-11
-SWEEP_TOLERANCE = 1e-10
-MAX_SWEEPS = 1000
-
-
-def fit_observed_baseline(cells: DataFrame, keys: Sequence[str], direct_levels: int = DIRECT_LEVELS) -> LinearBaseline:
-    """Least squares over exactly the given cells (``weekday``, non-null ``keys`` and ``total_sales``).
+# The moments are square in the number of levels that are not absorbed, so more than this many are refused.
+MAX_LEVELS = 5000
+# An eigenvalue this small, relative to the number of cells, is rounding noise on a redundant indicator.
+RANK_TOLERANCE = 1e-12
 
-    The factor with the most levels, as a rule the store, never becomes indicator columns: given the other
-    effects, its own are the means of what those leave. Fitted values are unique, though effects are not.
-    """
-    domain = KeyDomain.of(cells, ["weekday", *keys])
-    absorbed, *others = sorted(domain.keys, key=domain.sizes.get, reverse=True)
-    if sum(domain.sizes[factor] for factor in others) <= direct_levels:
-        solved = LinearBaseline(others, _solve_within(cells, domain, absorbed, others))
-    else:
-        solved = LinearBaseline(others, _sweep(cells, domain.keys))
 
+def _moments(cells: DataFrame, levels: DataFrame, size: int, absorbed: str, others: Sequence[str]) -> np.ndarray:
+    """Sums of outer products of (indicators, revenue, 1): within absorbed levels, and of those levels' means."""
     for factor in others:
-        cells = cells.join(solved.effects_of(factor), F.expr(f"string({factor}) = {factor}_level"))
-    left_over = " - ".join(["total_sales", *(f"{factor}_effect" for factor in others)])
-    shares = [f"'{INTERCEPT}', 'all', 0D", f"'{absorbed}', string({absorbed}), {left_over}", *_own_effects(others)]
-    effects = (
-        cells.selectExpr(stacked(shares, "factor, level, share"))
-        .groupBy("factor", "level")
-        .agg(F.expr("count(*) AS cells"), F.expr("avg(share) AS effect"))
+        numbers = levels.where(f"factor = '{factor}'").selectExpr(f"level AS {factor}_level", f"place AS {factor}_no")
+        cells = cells.join(numbers, F.expr(f"string({factor}) = {factor}_level"))
+    nonzero = [*((f"{factor}_no", "1D") for factor in others), (size, "total_sales"), (size + 1, "1D")]
+    entries = ", ".join(f"named_struct('place', {place}, 'value', {value})" for place, value in nonzero)
+    vectors = cells.selectExpr(absorbed, f"array({entries}) AS entries")
+    sums = vectors.selectExpr(absorbed, "inline(entries)").groupBy(absorbed, "place").agg(F.sum("value").alias("value"))
+    groups = sums.groupBy(absorbed).agg(
+        F.expr("collect_list(struct(place, value)) AS entries"), F.expr("max_by(value, place) AS cells")
     )
-    return LinearBaseline(keys, materialize(effects, "effects"))
-
-
-def _own_effects(factors: Sequence[str]) -> list[str]:
-    return [f"'{factor}', string({factor}), {factor}_effect" for factor in factors]
-
-
-def _deviations(cells: DataFrame, levels: Sequence[Row], absorbed: str) -> DataFrame:
-    """Revenue and an indicator for each of ``levels``, less their means within the cell's absorbed level."""
-    indicators = {
-        f"is_{place}": (F.expr(f"string({factor})") == level).cast("double")
-        for place, (factor, level) in enumerate(levels)
-    }
-    rows = cells.withColumns(indicators)
-    centres = (F.expr(f"avg({name}) AS mean_{name}") for name in [*indicators, "total_sales"])
-    features = F.array(*(F.expr(f"{name} - mean_{name}") for name in indicators)).cast("array<double>")
-    return rows.join(rows.groupBy(absorbed).agg(*centres), absorbed).select(
-        array_to_vector(features).alias("features"), F.expr("total_sales - mean_total_sales AS label")
+    products = (
+        vectors.selectExpr("entries", "1D AS within", "0D AS among")
+        .union(groups.selectExpr("entries", "-1 / cells", "1 / (cells * cells)"))
+        .selectExpr("*", "explode(entries) AS a")
+        .selectExpr("a", "within", "among", "explode(entries) AS b")
+        .groupBy(F.expr("a.place AS down"), F.expr("b.place AS across"))
+        .agg(*(F.expr(f"sum({weight} * a.value * b.value)") for weight in ("within", "among")))
     )
+    down, across, *values = (column.to_numpy() for column in products.toArrow().columns)
+    moments = np.zeros((2, size + 2, size + 2))
+    moments[:, down, across] = values
+    return moments
+
+
+def _solve(within: np.ndarray, among: np.ndarray, cells: int) -> tuple[float, np.ndarray]:
+    """The intercept and the unabsorbed effects: of all least-squares fits, that with the least squared effects."""
+    values, axes = np.linalg.eigh(within[:-2, :-2])
+    settled = values > RANK_TOLERANCE * cells
+    effects = axes[:, settled] @ (axes[:, settled].T @ within[:-2, -2] / values[settled])
+    # Moving along the other axes changes no fitted value, only how it is shared with the absorbed effects.
+    free, means = axes[:, ~settled], among[-1] / max(among[-1, -1], 1)
+    spread = among - np.outer(means, among[-1])
+    norm = spread[:-2, :-2] + np.eye(len(effects))
+    effects += free @ np.linalg.solve(free.T @ norm @ free, free.T @ (spread[:-2, -2] - norm @ effects))
+    return float(means[-2] - means[:-2] @ effects), effects
+
+
+def fit_observed_baseline(cells: DataFrame, keys: Sequence[str]) -> LinearBaseline:
+    """Least squares over exactly the given cells (``weekday``, non-null ``keys`` and ``total_sales``).
 
-
-def _solve_within(cells: DataFrame, domain: KeyDomain, absorbed: str, others: Sequence[str]) -> DataFrame:
-    """The small factors' effects, by regression on deviations from each absorbed level's own means.
-
-    By the Frisch-Waugh-Lovell theorem these equal their effects in the full model.
+    Fitted values are unique. Among the effects that give them, those with the least sum of squares are taken, the
+    intercept not counted, so 0 is the natural effect of a level that the fit never saw.
     """
-    listed = domain.table.selectExpr(stacked([f"'{factor}', string({factor})" for factor in others], "factor, level"))
-    levels = listed.where("level IS NOT NULL").collect()
-    deviations = materialize(_deviations(cells, levels, absorbed), "deviations")
-    scale = deviations.selectExpr("stddev_pop(label)").first()[0]
-    coefficients = [0.0] * len(levels)
-    if scale:
-        regression = LinearRegression(solver="normal", fitIntercept=False, regParam=TIE_BREAK_RIDGE * scale)
-        coefficients = regression.fit(deviations).coefficients
-    solved = [level.asDict() | {"effect": float(effect)} for level, effect in zip(levels, coefficients)]
-    return small_table(cells.sparkSession, solved, "factor string, level string, effect double")
-
+    spark, domain = cells.sparkSession, KeyDomain.of(cells, ["weekday", *keys])
+    absorbed, *others = sorted(domain.keys, key=domain.sizes.get, reverse=True)
+    if sum(domain.sizes[factor] for factor in others) > MAX_LEVELS:
+        raise ValueError(f"besides {absorbed}, the baseline's keys may have at most {MAX_LEVELS} levels together")
+    listed = cells.selectExpr(stacked([f"'{factor}', string({factor})" for factor in others], "factor, level"))
+    counted = sorted(listed.groupBy("factor", "level").agg(F.expr("count(*) AS cells")).collect())
+    levels = [level.asDict() | {"place": place} for place, level in enumerate(counted)]
+
+    numbered = small_table(spark, levels, "factor string, level string, place int")
+    cell_count = sum(level["cells"] for level in levels) // len(others)
+    intercept, solved = _solve(*_moments(cells, numbered, len(levels), absorbed, others), cell_count)
+    records = [level | {"effect": float(effect)} for level, effect in zip(levels, solved)]
+    records.append({"factor": INTERCEPT, "level": "all", "cells": cell_count, "effect": intercept if levels else None})
+    known = LinearBaseline(others, small_table(spark, records, "factor string, level string, cells long, effect double"))
 
-def _sweep(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """All effects by backfitting, for any number of levels: each factor in turn takes the mean of what is left."""
-    rows = cells.selectExpr(*factors, "total_sales AS left_over", *(f"0D AS {factor}_effect" for factor in factors))
-    tolerance = SWEEP_TOLERANCE * cells.selectExpr("avg(abs(total_sales))").first()[0]
-    for _ in range(MAX_SWEEPS):
-        moved = 0.0
-        for factor in factors:
-            shifts = materialize(rows.groupBy(factor).agg(F.expr("avg(left_over) AS shift")), "shifts")
-            moved = max(moved, shifts.selectExpr("max(abs(shift))").first()[0])
-            changes = {"left_over": F.expr("left_over - shift"), f"{factor}_effect": F.expr(f"{factor}_effect + shift")}
-            rows = rows.join(shifts, factor).withColumns(changes).drop("shift")
-        rows = materialize(rows, "sweep")
-        if moved <= tolerance:
-            return rows.selectExpr(stacked(_own_effects(factors), "factor, level, effect")).distinct()
-    raise RuntimeError(f"the baseline's effects did not settle in {MAX_SWEEPS} sweeps")
+    for factor in others:
+        cells = cells.join(known.effects_of(factor), F.expr(f"string({factor}) = {factor}_level"))
+    left_over = F.expr(" - ".join(["total_sales", *(f"{factor}_effect" for factor in others)])) - intercept
+    groups = cells.groupBy(F.lit(absorbed).alias("factor"), F.expr(f"string({absorbed}) AS level"))
+    own = groups.agg(F.expr("count(*) AS cells"), F.avg(left_over).alias("effect"))
+    return LinearBaseline(keys, materialize(known.effects.union(own), "effects"))

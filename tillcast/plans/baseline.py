@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.functions.identifiers import REQUEST_ID, proxy_subgroup
 from tillcast.models.baseline import LinearBaseline, fit_baseline
 from tillcast.models.baseline_errors import Trial, backtest_baseline
 from tillcast.models.observed_baseline import fit_observed_baseline
-from tillcast.operators.features import split_requests
+from tillcast.operators.features import expand_requests, split_requests
 from tillcast.operators.filters import not_null
-from tillcast.operators.grids import KeyDomain
+from tillcast.operators.grids import KeyDomain, zero_filled_panel
 from tillcast.operators.panels import sales_by_keys
 from tillcast.settings import BASELINE_KEYS, BASELINE_WEEK, PROXY_SUBGROUPS, DateRange
 from tillcast.sources.submission import read_requests
@@ -59,26 +61,55 @@ def run_baseline_forecast(
     keys: Sequence[str] = BASELINE_KEYS,
     proxies: Mapping[str, str] = PROXY_SUBGROUPS,
     zero_fill: bool = True,
+    stores: DataFrame | None = None,
 ) -> DataFrame:
-    """Fit the baseline on ``days`` and answer the requests of a CSV file."""
+    """Fit the baseline on ``days`` and answer the requests of a CSV file.
+
+    Keys that a request's id does not spell, such as the region, are looked up in the store dimension ``stores``.
+    """
     spark = history.sparkSession
     baseline, requests = concurrently(
         spark, lambda: train_baseline(history, days, keys, zero_fill), lambda: read_requests(spark, requests_csv)
     )
-    return score_requests(baseline, requests, proxies)
+    return score_requests(baseline, requests if stores is None else expand_requests(requests, stores), proxies)
 
 
 def run_baseline_backtest(
-    history: DataFrame, trials: Mapping[str, Trial], keys: Sequence[str] = BASELINE_KEYS
+    history: DataFrame,
+    trials: Mapping[str, Trial],
+    keys: Sequence[str] = BASELINE_KEYS,
+    fit_zeros: bool = True,
+    score_zeros: bool = True,
 ) -> DataFrame:
-    """One row of scores per named trial."""
-    return backtest_baseline(history, KeyDomain.of(history, keys), trials)
+    """One row of scores per named trial. Cells without sales count as 0 where the flag says so, else not at all.
+
+    With zeros on both sides the scores follow from sums, for all trials in one pass.
+    """
+    domain = KeyDomain.of(history, keys) if fit_zeros or score_zeros else None
+    if fit_zeros and score_zeros:
+        return backtest_baseline(history, domain, trials)
+
+    def run(name: str, fit: DateRange, score: DateRange) -> DataFrame:
+        fitted = fit_baseline(history, domain, fit) if fit_zeros else train_baseline(history, fit, keys, False)
+        cells = zero_filled_panel(history, domain, score) if score_zeros else observed_cells(history, keys, score)
+        outline = {"trial": name, "fit_start": fit.first, "fit_end": fit.last}
+        outline |= {"score_start": score.first, "score_end": score.last}
+        fit_cells = F.lit(fitted.fit_cells()).cast("long").alias("fit_cells")
+        return fitted.score(cells).select(*(F.lit(value).alias(key) for key, value in outline.items()), fit_cells, "*")
+
+    runs = (partial(run, name, trial.fit, trial.score) for name, trial in trials.items())
+    return reduce(DataFrame.unionByName, concurrently(history.sparkSession, *runs))
 
 
 def run_rolling_backtest(
-    history: DataFrame, first_cutoff: date, weeks: int, keys: Sequence[str] = BASELINE_KEYS
+    history: DataFrame,
+    first_cutoff: date,
+    weeks: int,
+    keys: Sequence[str] = BASELINE_KEYS,
+    fit_zeros: bool = True,
+    score_zeros: bool = True,
 ) -> DataFrame:
     """Refit and score at weekly cutoffs, to see how steady the baseline's accuracy is."""
-    cutoffs = (first_cutoff + week * WEEK for week in range(weeks))
-    scores = run_baseline_backtest(history, {str(cutoff): trial_at(cutoff) for cutoff in cutoffs}, keys)
+    trials = {str(week): trial_at(first_cutoff + week * WEEK) for week in range(weeks)}
+    scores = run_baseline_backtest(history, trials, keys, fit_zeros, score_zeros)
     return scores.selectExpr("score_start AS cutoff", "cells", "actual_sales", "predicted_sales", "rmse", "r_squared")

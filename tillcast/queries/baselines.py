@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.baseline import fit_baseline
@@ -11,7 +14,9 @@ from tillcast.operators.grids import KeyDomain, zero_filled_panel
 from tillcast.plans import baseline
 from tillcast.plans.tables import RetailTables
 from tillcast.settings import BASELINE_KEYS, BASELINE_WEEK, HOLDOUT
-from tillcast.sources.workspace import scratch_folder
+from tillcast.sources.workspace import concurrently, scratch_folder
+
+TRIALS = {"next_week": baseline.trial_at(HOLDOUT.first), "in_sample": Trial(BASELINE_WEEK, BASELINE_WEEK)}
 
 
 def baseline_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +27,23 @@ def baseline_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's R² on the week after its fit, and in sample on the last week."""
-    trials = {"next_week": baseline.trial_at(HOLDOUT.first), "in_sample": Trial(BASELINE_WEEK, BASELINE_WEEK)}
-    scores = baseline.run_baseline_backtest(RetailTables(spark, data_dir).lines(), trials)
+    scores = baseline.run_baseline_backtest(RetailTables(spark, data_dir).lines(), TRIALS)
     return scores.select("trial", "fit_start", "fit_end", "score_start", "score_end", "cells", "r_squared")
 
 
+def baseline_backtest_without_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same trials with and without zero filling, chosen separately for fitting and for scoring."""
+    lines = RetailTables(spark, data_dir).lines()
+
+    def run(fit_zeros: bool, score_zeros: bool) -> DataFrame:
+        scores = baseline.run_baseline_backtest(lines, TRIALS, fit_zeros=fit_zeros, score_zeros=score_zeros)
+        flags = [f"{fit_zeros} AS fit_zeros", f"{score_zeros} AS score_zeros"]
+        return scores.selectExpr("trial", *flags, "fit_cells", "cells", "rmse", "r_squared")
+
+    runs = (partial(run, *flags) for flags in product([True, False], repeat=2))
+    return reduce(DataFrame.union, concurrently(spark, *runs))
+
+
 def baseline_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells behind the baseline's holdout score: every day, store and subgroup with revenue and forecast."""
     tables, trial = RetailTables(spark, data_dir), baseline.trial_at(HOLDOUT.first)
