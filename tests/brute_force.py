@@ -58,15 +58,3 @@ def least_squares_fit(cells: pd.DataFrame, factors: list[str]) -> np.ndarray:
     """Fitted revenue from one indicator per level of every factor."""
     design = pd.get_dummies(cells[factors].astype(str)).to_numpy(float)
     return design @ np.linalg.lstsq(design, cells.total_sales)[0]
-
-
-def best_tree(inputs: np.ndarray, labels: np.ndarray, depth: int, min_leaf_rows: int) -> np.ndarray:
-    """Each row's leaf mean in the greedy regression tree, by trying every split."""
-    splits = [column <= value for column in inputs.T for value in np.unique(column)] if depth else []
-    splits = [left for left in splits if min(left.sum(), (~left).sum()) >= min_leaf_rows]
-    fitted = np.full(len(labels), labels.mean())
-    if splits:
-        left = min(splits, key=lambda left: sum(labels[side].var() * side.sum() for side in (left, ~left)))
-        for side in (left, ~left):
-            fitted[side] = best_tree(inputs[side], labels[side], depth - 1, min_leaf_rows)
-    return fitted

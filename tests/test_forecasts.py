@@ -1,9 +1,14 @@
 """The boosted reports on the test tables: their statuses, their accuracy, and their agreement with each other."""
 
+import os
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tillcast.operators.panels import DAILY_KEY
+from tillcast.plans.backtest import Backtest
+from tillcast.plans.tables import RetailTables
 from tillcast.queries import forecasts, profit
 from tillcast.settings import HOLDOUT
 
@@ -24,6 +29,7 @@ def result(reports):
         forecasts.boosting_validation_curve,
         forecasts.backtest_forecast,
         forecasts.backtest_forecast_by_region,
+        forecasts.backtest_forecast_daily_grain,
         forecasts.backtest_known_covariates,
         forecasts.compare_forecasters,
         profit.optimise_prices,
@@ -45,9 +51,9 @@ def training(defined):
     return defined("screened_panel").to_pandas().query("verdict == 'kept'")
 
 
-def assert_plausible_level(revenue, subgroups, training):
+def assert_plausible_level(revenue, subgroups, training, enough=200):
     """Subgroups with enough history are forecast within a factor of three of their usual revenue."""
-    usual = training.groupby("subgroup").total_sales.agg(["mean", "size"]).query("size >= 200")["mean"]
+    usual = training.groupby("subgroup").total_sales.agg(["mean", "size"]).query(f"size >= {enough}")["mean"]
     ratios = (revenue.groupby(subgroups).mean() / usual).dropna()
     assert len(ratios) > 3 and ratios.between(1 / 3, 3).all()
 
@@ -65,6 +71,21 @@ def test_every_request_is_answered_or_explained(result, defined, requests, train
     assert_plausible_level(answers.total_sales[answers.status == "ok"], requests.subgroup, training)
 
 
+@pytest.mark.parametrize("variant", FORECASTS[1:])
+def test_each_variant_changes_the_forecasts(result, variant):
+    both = result(variant).merge(result(forecasts.forecast_sales), on=["request_no", "status"]).query("status == 'ok'")
+    assert (both.total_sales_x != both.total_sales_y).mean() > 0.1
+
+
+def test_a_limited_run_skips_later_subgroups_and_changes_no_forecast(spark, data_dir, result, requests):
+    runs = forecasts.forecast_sales_limited(spark, data_dir, 6).toPandas(), result(forecasts.forecast_sales)
+    limited, whole = (answers.set_index("request_no").loc[requests.index] for answers in runs)
+    np.testing.assert_array_equal(limited.subgroup_no, requests.subgroup.rank(method="dense"))
+    skipped = (limited.subgroup_no > 6) & ~whole.status.isin(["zero", "bad_id"])
+    assert list(limited.status) == list(whole.status.mask(skipped, "skipped")) and "ok" in set(limited.status)
+    np.testing.assert_allclose(limited.total_sales, whole.total_sales.mask(skipped))
+
+
 def test_regional_forecasts_need_a_region_with_history(result, requests, training):
     answers = result(forecasts.forecast_sales_by_region).set_index("request_no").loc[requests.index]
     trained = set(zip(training.subgroup, training.region))
@@ -73,6 +94,8 @@ def test_regional_forecasts_need_a_region_with_history(result, requests, trainin
     expected = np.select(reasons, ["zero", "bad_id", "no_region", "no_history"], "ok")
     assert list(answers.status.replace("no_curve", "ok")) == list(expected)
     assert (answers.total_sales.notna() == np.isin(expected, ["zero", "ok"])).all()
+    pairs = training.assign(subgroup=training.subgroup + training.region)
+    assert_plausible_level(answers.total_sales[answers.status == "ok"], requests.subgroup + requests.region, pairs, 100)
 
 
 def test_stored_models_cover_every_subgroup_and_beat_its_mean(result, defined, training):
@@ -93,7 +116,9 @@ def test_validation_curves_show_why_boosting_ended(result, training):
         assert set(curve.validation_rows) == {np.ceil(sizes[subgroup] / 5)}
         assert curve.fit_rmse.is_monotonic_decreasing
         assert list(curve.trees[curve.is_best]) == [curve.validation_rmse.argmin()]
-        assert curve.trees.max() == min(200, curve.validation_rmse.argmin() + 10)
+        *_, before_last, last = curve.validation_rmse
+        assert curve.trees.max() == 200 or last >= before_last
+        assert curve.validation_rmse.iloc[1:-1].is_monotonic_decreasing
 
 
 @pytest.mark.parametrize(
@@ -101,17 +126,36 @@ def test_validation_curves_show_why_boosting_ended(result, training):
     [(forecasts.backtest_forecast, ["subgroup"]), (forecasts.backtest_forecast_by_region, ["subgroup", "region"])],
 )
 def test_the_backtest_scores_every_requested_holdout_row(result, defined, requests, report, segment):
-    panel = defined("daily_panel").to_pandas().dropna(subset=[*segment, "sale_date"])
+    panel = defined("daily_panel").to_pandas().dropna(subset=["subgroup", "sale_date"])
     requested = panel.subgroup.isin(set(requests.subgroup) - {"Basketball"})
     holdout = panel[requested & panel.sale_date.between(HOLDOUT.first, HOLDOUT.last)]
     scored = result(report).merge(holdout[[*DAILY_KEY, "total_sales"]], how="outer")
     np.testing.assert_allclose(scored.actual, scored.total_sales)
-    assert (scored.forecast.isna() == (scored.status == "no_history")).all()
+    assert (scored.forecast.isna() == scored.status.isin(["no_history", "no_region"])).all()
+    assert ((scored.status == "no_region") == scored[segment].isna().any(axis=1)).all()
     for _, rows in scored.dropna(subset="forecast").groupby(segment):
         expected = 1 - ((rows.actual - rows.forecast) ** 2).mean() / (rows.actual.var(ddof=0) or np.nan)
         np.testing.assert_allclose(rows.r_squared, expected)
 
 
+def test_the_backtest_keeps_its_error_bound_on_the_larger_tables(spark):
+    data_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    tables = RetailTables(spark, data_dir)
+    rows = Backtest.train(tables.lines(), tables.requests(), stores=tables.stores).forecasts().toPandas().dropna()
+    assert len(rows) >= 200
+    assert ((rows.actual - rows.forecast) ** 2).sum() <= 1.25 * ((rows.actual - rows.train_mean) ** 2).sum()
+
+
+def test_the_daily_grain_backtest_forecasts_the_same_rows_at_their_true_level(result):
+    daily, default = result(forecasts.backtest_forecast_daily_grain), result(forecasts.backtest_forecast)
+    assert len(daily.merge(default, on=DAILY_KEY)) == len(daily) == len(default)
+    assert daily.query("status == 'no_history'").loc[:, "imputed_quantity":].isna().all(axis=None)
+    rows = daily.dropna(subset="forecast")
+    assert rows.forecast.sum() != pytest.approx(default.forecast.sum())
+    assert 1 / 1.4 < rows.forecast.sum() / rows.actual.sum() < 1.4
+    assert ((rows.actual - rows.forecast) ** 2).sum() <= 2 * ((rows.actual - rows.train_mean) ** 2).sum()
+
+
 def test_with_known_covariates_the_model_clearly_beats_the_mean(result):
     rows = result(forecasts.backtest_known_covariates)
     assert (rows.actual - rows.forecast).abs().sum() < 0.9 * (rows.actual - rows.train_mean).abs().sum()
@@ -146,6 +190,10 @@ def test_every_requested_segment_gets_an_allowed_optimum_or_a_reason(result, req
     assert list(plausible.top_rank) == list(range(1, optima.top_rank.count() + 1))
 
 
+def test_without_repricing_a_higher_price_gains_less(result):
+    assert result(profit.optimise_prices_same_price).uplift.sum() < result(profit.optimise_prices).uplift.sum()
+
+
 def test_scenarios_agree_with_a_separately_trained_search(result):
     optima = result(profit.optimise_prices).query("status == 'ok'").set_index("subgroup").sort_index()
     scenarios = result(profit.what_if_sales)

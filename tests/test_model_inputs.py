@@ -9,7 +9,7 @@ from tests.comparison import assert_same_rows
 from tillcast.functions.calendar import CYCLIC_FEATURES, SEASON_STARTS
 from tillcast.models import encoding
 from tillcast.models.encoding import CATEGORIES, RESIDUAL, SCALED
-from tillcast.models.training_data import require_residuals
+from tillcast.models.training_data import sound_rows
 from tillcast.queries import features
 
 
@@ -60,22 +60,21 @@ def test_the_matrix_lays_out_indicators_season_scores_and_cycles(reports, traini
     assert_matches(reports[features.assemble_features], rows.assign(label=rows.total_sales))
 
 
-def test_a_missing_residual_names_its_segment(frame):
-    rows = frame("subgroup string, residuos_precio double", ("Fine", 0.0), ("Broken", float("nan")))
-    with pytest.raises(Exception, match="residual is missing in Broken"):
-        require_residuals(rows, ["subgroup"]).collect()
+def test_a_missing_residual_is_reported_and_stops_no_other_segment(frame, caplog):
+    rows = frame("subgroup string, residuos_precio double", ("Fine", 0.0), ("Broken", 0.0), ("Broken", float("nan")))
+    assert sound_rows(rows.selectExpr("*", "1D AS total_sales"), ["subgroup"]).collect() == [("Fine", 0, 1)]
+    assert "Broken" in caplog.text and "residual is missing" in caplog.text
 
 
-def test_a_fifth_is_held_back_whatever_the_order(frame):
+def test_a_fifth_is_held_back_at_every_size_whatever_the_order(frame):
     sizes = [1, 4, 5, 11, 100, 4000, 9000]
-    rows = frame("size int", *((size,) for size in sizes))
-    rows = rows.selectExpr("size", "size AS segment_rows", "explode(sequence(1, size)) AS row")
+    rows = frame("size int", *((size,) for size in sizes)).selectExpr("size", "explode(sequence(1, size)) AS row")
 
     def held_back(rows):
-        cutoffs = rows.groupBy("size").agg(encoding.validation_cutoff(["row"], 0.2, 42))
-        return sorted(rows.join(cutoffs, "size").where(encoding.held_back(["row"], 42)).select("size", "row").collect())
+        drawn = rows.withColumn("draw", encoding.row_draw(["row"], 42))
+        cutoffs = encoding.validation_cutoffs(drawn, ["size"], 0.2)
+        return sorted(drawn.join(cutoffs, "size").where(encoding.held_back()).select("size", "row").collect())
 
     chosen = held_back(rows)
-    counts = [np.sum([row.size == size for row in chosen]) for size in sizes]
-    assert counts == [0, 0, 1, 3, 20, 800, pytest.approx(1800, rel=0.1)]
+    assert [sum(row[0] == size for row in chosen) for size in sizes] == [0, 0, 1, 3, 20, 800, 1800]
     assert chosen == held_back(rows.repartition(7))

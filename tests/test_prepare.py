@@ -66,6 +66,8 @@ def test_the_command_line_forecasts_and_prices(spark, folders, tmp_path, capsys)
 
     main(["recommend", features, model, output, "--steps", "5"])
     assert spark.read.parquet(f"{output}/recommended_prices.parquet").count() == 2
+    main(["score", str(folders[0]), f"{output}/submission.csv", output, "--prefix", NAMING.prefix])
+    assert spark.read.parquet(f"{output}/submission_scores.parquet").where("scope = 'all'").first()[2:4] == (4, 3)
 
 
 def test_the_command_line_runs_the_baseline_and_the_checks(spark, folders, data_dir, tmp_path, capsys):
@@ -85,5 +87,8 @@ def test_the_command_line_converts_and_ingests(spark, tmp_path, capsys):
     main(["ingest", str(exports), str(tmp_path)])
     assert "till.csv" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/quarantine.parquet").collect() == [("till.csv", 3, "cut off", "malformed")]
+    with pytest.raises(Exception, match="without 9 well-formed fields: cut off"):
+        main(["convert", str(exports)])
+    (exports / "till.csv").write_text("a,b\n1,x\n2,y\n")
     main(["convert", str(exports)])
     assert spark.read.parquet(f"{exports}/till.parquet").count() == 2

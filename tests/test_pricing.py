@@ -22,7 +22,7 @@ def priced(frame):
 
 
 def always(revenue):
-    return lambda rows: rows.selectExpr("*", "posexplode(offsets) AS (step, offset)", f"{revenue}D AS revenue")
+    return lambda rows, tried, finish: finish(rows.join(tried, "subgroup").selectExpr("*", f"{revenue}D AS revenue"))
 
 
 def test_bounds_are_the_overlap_of_all_limits(priced):
@@ -42,8 +42,8 @@ def test_bounds_are_the_overlap_of_all_limits(priced):
 
 
 def test_profit_at_the_new_and_at_the_unmoved_price(frame, priced):
-    offsets = frame("subgroup string, offsets array<double>", ("A", [20.0, -500.0]))
-    raised, free = pricing.score_offsets(priced(("A", 100.0, 60.0)), offsets, ["subgroup"], always(1200)).collect()
+    offsets = frame("subgroup string, offset double", ("A", 20.0), ("A", -500.0))
+    free, raised = always(1200)(priced(("A", 100.0, 60.0)), offsets, pricing.with_profit).orderBy("offset").collect()
     assert (raised.price, raised.units, raised.profit, raised.profit_same_price) == (120, 10, 600, 480)
     assert free.price == pricing.MIN_PRICE
 

@@ -2,20 +2,21 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.planted import LIST_PRICES, planted_history, planted_requests
-from tillcast.models.boosting import BoostedTrees
-from tillcast.models.estimators import MllibRegressor
+from tillcast.models.importance import permutation_importance
+from tillcast.models.learners import TrainingMatrix
 from tillcast.models.revenue import RevenueModel
 from tillcast.models.training_data import TrainingData
 from tillcast.operators import pricing
 from tillcast.plans.backtest import Backtest
 from tillcast.plans.forecast import answer_requests, run_forecast, train_models, training_summary
-from tillcast.plans.optimise import optimise_prices
+from tillcast.plans.optimise import optimise_prices, recommend_prices
 from tillcast.plans.prepare import FeatureTables
 from tillcast.settings import BoostingSettings, ForecastSettings
 
@@ -65,8 +66,8 @@ def test_a_stopped_run_resumes_to_the_same_model(spark, features_dir, requests,
 
     train_models(spark, features_dir, str(tmp_path))
     assert written == {path: path.stat().st_mtime_ns for path in written}
-    reloaded = RevenueModel.load(spark, str(tmp_path), BoostedTrees(block_rows=2))
-    assert reloaded.regressors.count() == len(LIST_PRICES)
+    reloaded = RevenueModel.load(spark, str(tmp_path))
+    assert reloaded.regressors.table.count() == len(LIST_PRICES)
     assert_same_rows(answer_requests(reloaded, requests), answers, tolerance=1e-12)
     assert all(row.train_r2 > 0.95 for row in training_summary(reloaded).collect())
     with pytest.raises(ValueError, match="other settings"):
@@ -88,24 +89,65 @@ def test_a_failed_or_skipped_segment_is_reported_and_stops_no_other(spark, histo
     assert_same_rows(run.answers.where("subgroup = 'Rugs'"), spark.createDataFrame(answers).where("subgroup = 'Rugs'"))
 
 
-def test_a_segment_too_large_for_a_task_is_trained_by_mllib(spark, history):
-    # Few trees, as MLlib runs a Spark job for every level of each. Only Rugs exceeds the limit.
-    settings = ForecastSettings(boosting=BoostingSettings(max_trees=4, task_cells=15_000))
-    uneven = history.where("subgroup = 'Rugs' OR store_id = 'S1'")
-    model = RevenueModel(TrainingData(spark, uneven, settings)).train()
-    stored = {row.subgroup: row for row in model.trained.join(model.encoding, "subgroup").collect()}
-    scored = model.predict(model.data.rows, ["subgroup", "store_id", "sale_date", "total_sales"])
+def test_validation_curves_end_at_the_errors_of_the_stored_models(spark, history):
+    settings = ForecastSettings(boosting=BoostingSettings(max_trees=3))
+    model = RevenueModel(TrainingData(spark, history, settings)).train()
+    scored = model.predict(model.data.rows, ["subgroup", "total_sales"])
     errors = dict(scored.groupBy("subgroup").agg(F.expr("sum(pow(total_sales - forecast, 2))")).collect())
-    for subgroup, row in stored.items():
+    stored = model.validation_curves().join(model.trained, ["subgroup", "trees"]).collect()
+    assert len(stored) == len(LIST_PRICES)
+    for row in stored:
         fitting_rows = row.training_rows - row.validation_rows
-        reported = row.fit_rmse[-1] ** 2 * fitting_rows + row.validation_rmse[-1] ** 2 * row.validation_rows
-        assert errors[subgroup] == pytest.approx(reported)
-    # MLlib does not shrink its first tree, which tells the two ways apart.
-    assert [subgroup for subgroup, row in stored.items() if row.fit_rmse[1] < row.fit_rmse[0] / 2] == ["Rugs"]
+        reported = row.fit_rmse**2 * fitting_rows + row.validation_rmse**2 * row.validation_rows
+        assert errors[row.subgroup] == pytest.approx(reported)
+
+
+def test_a_large_segment_is_trained_by_several_tasks(spark):
+    rows = spark.range(90_000).selectExpr("'all' AS pool", "array(1D) AS features", "1D AS label", "false AS held_back")
+    matrix = TrainingMatrix(rows.withColumn("draw", F.monotonically_increasing_id()), ["pool"])
+
+    def task_sizes(segment, part):
+        return [row["count"] for row in part.groupBy(F.spark_partition_id()).count().collect()]
+
+    (sizes,) = matrix.for_each([{"pool": "all", "training_rows": 90_000}], task_sizes)
+    assert sizes == pytest.approx([30_000] * 3, rel=0.05)
+
+
+def test_searches_equal_trying_each_offset_as_a_plain_forecast(frame, model, history, requests):
+    def assert_best(model, priced, found):
+        bounds = pricing.price_bounds(priced, ["subgroup"]).where("status = 'ok'").collect()
+        grids = {row.subgroup: np.linspace(row.price_lo, row.price_hi, 41) - row.curve_price for row in bounds}
+        offsets = [(name, float(offset)) for name, grid in grids.items() for offset in [*grid, found[name]]]
+        candidates = frame("subgroup string, residuos_precio double", *set(offsets))
+        tried = priced.drop("residuos_precio").join(candidates, "subgroup")
+        rows = model.predict(tried, ["subgroup", "residuos_precio", "curve_price", "costos"]).toPandas()
+        rows["profit"] = rows.forecast * (1 - rows.costos / (rows.curve_price + rows.residuos_precio))
+        profits = rows.groupby(["subgroup", "residuos_precio"]).profit.sum()
+        assert set(found) == set(grids) == set(LIST_PRICES)
+        for name, offset in found.items():
+            assert profits[name][offset] == pytest.approx(profits[name].max())
+
+    backtest = Backtest.train(history, requests)
+    optima = optimise_prices(backtest).select("subgroup", "optimal_residual")
+    assert_best(backtest.model, backtest.priced, dict(optima.collect()))
+    week = requests.withColumn("sale_date", F.expr("explode(sequence(sale_date, sale_date + 6))"))
+    recommended = recommend_prices(model, week).select("subgroup", "optimal_residual")
+    assert_best(model, model.data.priced(week), dict(recommended.collect()))
+
+
+def test_only_the_planted_inputs_are_important(model):
+    importance = permutation_importance(model).toPandas()
+    for _, rows in importance.sort_values("importance_rank").groupby("subgroup"):
+        assert list(rows.importance_rank) == list(range(1, 20))
+        assert {"store_id", "quantity"} <= set(rows.feature[:3]) and "residuos_precio" in set(rows.feature[:4])
+        assert set(rows.query("feature in ('store_type', 'brand_house', 'loyalty_count')").importance) == {0}
+    errors = model.predict(model.data.rows, ["subgroup", "total_sales"]).groupBy("subgroup")
+    expected = dict(errors.agg(F.expr("sqrt(avg(pow(total_sales - forecast, 2)))")).collect())
+    assert dict(zip(importance.subgroup, importance.base_rmse)) == pytest.approx(expected)
 
 
 def test_any_mllib_regressor_can_backtest_and_price(history, requests):
-    backtest = Backtest.train(history, requests, learner=MllibRegressor(LinearRegression(regParam=0.01)))
+    backtest = Backtest.train(history, requests, learner=LinearRegression(regParam=0.01))
     assert backtest.forecasts().where("status = 'ok' AND forecast IS NOT NULL").count() == 3 * 3 * 8
     fitted = backtest.model.predict(backtest.model.data.rows, ["subgroup", "total_sales"])
     scores = backtest.scores(fitted.withColumnRenamed("total_sales", "actual")).collect()
@@ -117,17 +159,17 @@ def test_an_mllib_failure_is_recorded_and_tried_again_by_the_next_run(spark, his
     # Poisson regression refuses negative labels.
     refunds = history.withColumn("total_sales", F.expr("IF(subgroup = 'Cups', -total_sales, total_sales)"))
     data = TrainingData(spark, refunds.where("subgroup != 'Vases'"))
-    strict = RevenueModel(data, MllibRegressor(GeneralizedLinearRegression(family="poisson", regParam=0.1))).train()
+    strict = RevenueModel(data, GeneralizedLinearRegression(family="poisson", regParam=0.1)).train()
     statuses = dict(answer_requests(strict, requests).select("subgroup", "status").collect())
     assert statuses == {"Cups": "failed", "Rugs": "ok", "Vases": "no_history"}
-    retried = RevenueModel(data, MllibRegressor(LinearRegression(regParam=0.1))).train()
+    retried = RevenueModel(data, LinearRegression(regParam=0.1)).train()
     assert retried.report().select("status", "error").collect() == [("ok", None)] * 2
     assert retried.trained.count() == 2
 
 
 def test_one_pooled_model_beats_every_subgroups_mean(spark, history):
     pooled = RevenueModel(TrainingData(spark, history, ForecastSettings(pooled=True))).train()
-    assert pooled.regressors.count() == 1
+    assert pooled.regressors.table.count() == 1
     assert [row.train_r2 > 0.9 for row in training_summary(pooled).collect()] == [True] * len(LIST_PRICES)
 
 

@@ -10,8 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import settings as defaults
+from tillcast.models.importance import permutation_importance
 from tillcast.models.revenue import RevenueModel
 from tillcast.plans import backtest, baseline, forecast, ingest, optimise, prepare
+from tillcast.plans.tables import RetailTables
 from tillcast.session import build_session
 from tillcast.settings import BoostingSettings, DateRange, ForecastSettings, PricingSettings
 from tillcast.sources.catalog import FileNaming
@@ -64,12 +66,6 @@ def _model_options(parser: ArgumentParser) -> None:
     parser.add_argument("--learning-rate", type=float, default=BoostingSettings.learning_rate)
     parser.add_argument("--min-leaf-rows", type=int, default=BoostingSettings.min_leaf_rows)
     parser.add_argument("--seed", type=int, default=BoostingSettings.seed)
-    parser.add_argument(
-        "--task-cells",
-        type=int,
-        default=BoostingSettings.task_cells,
-        help="the largest matrix that one task may train on; 0 trains every segment with MLlib",
-    )
 
 
 def _resume_options(parser: ArgumentParser) -> None:
@@ -100,6 +96,8 @@ def _key_options(parser: ArgumentParser) -> None:
 def _rolling_options(parser: ArgumentParser) -> None:
     parser.add_argument("--cutoff", type=date.fromisoformat, default=defaults.HOLDOUT.first, help="the first cutoff")
     parser.add_argument("--weeks", type=int, default=1, help="the number of weekly cutoffs")
+    parser.add_argument("--fit-observed-only", action="store_true", help="fit only the store-days with sales")
+    parser.add_argument("--score-observed-only", action="store_true", help="score only the store-days with sales")
 
 
 def _naming(args: Namespace) -> FileNaming:
@@ -121,7 +119,6 @@ def _forecast_settings(args: Namespace) -> ForecastSettings:
             learning_rate=args.learning_rate,
             min_leaf_rows=args.min_leaf_rows,
             seed=args.seed,
-            task_cells=args.task_cells,
         ),
     )
 
@@ -190,10 +187,23 @@ def _recommend(spark: SparkSession, args: Namespace) -> None:
     _preview(write_table(priced, f"{args.output_dir}/recommended_prices.parquet"), "request_no")
 
 
+def _importance(spark: SparkSession, args: Namespace) -> None:
+    """Measure how much a stored model relies on each of its inputs."""
+    model = RevenueModel.load(spark, args.model_dir)
+    importance = write_table(permutation_importance(model), f"{args.output_dir}/feature_importance.parquet")
+    _preview(importance, "importance_rank", *model.keys)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score a submission file against the sales that its days really had."""
+    scores = backtest.score_submission(RetailTables(spark, args.input_dir, _naming(args)).sales(), args.submission_dir)
+    _preview(write_table(scores, f"{args.output_dir}/submission_scores.parquet"), "scope", "subgroup")
+
+
 def _baseline(spark: SparkSession, args: Namespace) -> None:
     """Fit the linear baseline, store its effects and score every request."""
     features = prepare.FeatureTables(spark, args.features_dir)
-    fitted = baseline.train_baseline(features.wide(), DateRange(*args.days), args.keys, not args.observed_only)
+    fitted = baseline.train_baseline(features.history(), DateRange(*args.days), args.keys, not args.observed_only)
     stored = fitted.save(f"{args.output_dir}/baseline_effects.parquet")
     scored = baseline.score_requests(stored, features.requests(), dict(args.proxies))
     _preview(write_table(scored, f"{args.output_dir}/baseline_forecasts.parquet"), "request_no")
@@ -201,8 +211,9 @@ def _baseline(spark: SparkSession, args: Namespace) -> None:
 
 def _baseline_backtest(spark: SparkSession, args: Namespace) -> None:
     """Score the linear baseline on the week after each of some weekly fits."""
-    history = prepare.FeatureTables(spark, args.features_dir).wide()
-    scores = baseline.run_rolling_backtest(history, args.cutoff, args.weeks, args.keys)
+    history = prepare.FeatureTables(spark, args.features_dir).history()
+    zeros = not args.fit_observed_only, not args.score_observed_only
+    scores = baseline.run_rolling_backtest(history, args.cutoff, args.weeks, args.keys, *zeros)
     _preview(write_table(scores, f"{args.output_dir}/baseline_backtest.parquet"), "cutoff")
 
 
@@ -228,6 +239,8 @@ def build_parser() -> ArgumentParser:
     add("backtest", _backtest, ["features", "output"], _model_options, _holdout_options)
     add("optimise", _optimise, ["features", "output"], _model_options, _holdout_options, _pricing_options)
     add("recommend", _recommend, ["features", "model", "output"], _pricing_options)
+    add("importance", _importance, ["model", "output"])
+    add("score", _score, ["input", "submission", "output"], _naming_options)
     add("baseline", _baseline, ["features", "output"], _baseline_options, _key_options)
     add("baseline-backtest", _baseline_backtest, ["features", "output"], _rolling_options, _key_options)
     return parser

@@ -1,201 +1,66 @@
-"""Gradient-boosted trees for many segments of very different sizes.
-
-MLlib spreads one model over the cluster at the price of a Spark job per tree level, 1,200 for a model. That
-is right for a large segment and ruinous for a hundred small ones. So segments are counted first: those within
-``BoostingSettings.task_cells`` are trained side by side in one stage, a task each, and the others by MLlib.
-Either way a model is one table row of tree arrays, and is scored by the same join.
-"""
+"""The default regressor, MLlib's gradient-boosted trees, and the trace of its early stopping."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from py4j.protocol import Py4JJavaError
-from pyspark import cloudpickle
-from pyspark.errors import PySparkException
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
 
-from tillcast.models import trees
-from tillcast.models.learners import failure
-from tillcast.operators.filters import matching
 from tillcast.settings import BoostingSettings
-from tillcast.sources.literals import keyed_schema, small_table
-from tillcast.sources.workspace import concurrently, materialize, read_table, scratch_folder
-
-# Tasks receive the tree code with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(trees)
-
-TREE_ARRAYS = ["feature", "threshold", "leaf"]
-MODEL_SCHEMA = """error string, trees int, base double, feature array<int>, threshold array<float>,
-                  leaf array<double>, validation_rows bigint, fit_rmse array<double>, validation_rmse array<double>"""
-# MLlib merges one histogram per partition at every tree level, so its partitions should be large and few.
-MIN_PARTITION_CELLS = 2_000_000
-PARTITIONS_PER_CORE = 2
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """The default :class:`~tillcast.models.learners.Learner`. About ``block_rows`` rows are scored at a time."""
-
-    settings: BoostingSettings = BoostingSettings()
-    block_rows: int = 20_000
-
-    def fit(self, matrix: DataFrame, wave: list[dict], keys: Sequence[str], folder: str) -> DataFrame:
-        """Train each segment of the wave in the way that suits its size."""
-        spark = matrix.sparkSession
-        small = [segment for segment in wave if segment["cells"] <= self.settings.task_cells]
-        large = [segment for segment in wave if segment["cells"] > self.settings.task_cells]
-        fitted = concurrently(spark, *(partial(self._fit_across_cluster, matrix, one, keys) for one in large))
-        models = small_table(spark, fitted, keyed_schema(matrix, keys, MODEL_SCHEMA))
-        return self._fit_side_by_side(matrix, small, keys).unionByName(models) if small else models
-
-    def _fit_side_by_side(self, matrix: DataFrame, segments: list[dict], keys: Sequence[str]) -> DataFrame:
-        schema = keyed_schema(matrix, keys, MODEL_SCHEMA)
-        arrow_schema, settings = to_arrow_schema(schema), asdict(self.settings)
-
-        def fit(rows: pa.Table) -> pa.Table:
-            model = {key: rows[key][0].as_py() for key in keys}
-            try:
-                inputs = pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1)
-                model |= trees.boost(inputs, rows["label"].to_numpy(), rows["held_back"].to_numpy(), settings)
-            except (ArithmeticError, MemoryError, ValueError) as error:
-                model["error"] = f"{type(error).__name__}: {error}"
-            return pa.Table.from_pylist([model], arrow_schema)
-
-        numbered = [segment | {"slot": slot} for slot, segment in enumerate(segments)]
-        slots = small_table(matrix.sparkSession, numbered, keyed_schema(matrix, keys, "slot int"))
-        # Hashing would put several segments into one task and leave other tasks idle.
-        placed = matrix.join(slots, list(keys)).repartitionById(len(segments), "slot")
-        return placed.groupBy("slot").applyInArrow(fit, schema)
 
-    def _fit_across_cluster(self, matrix: DataFrame, segment: dict, keys: Sequence[str]) -> dict:
-        settings = self.settings
-        estimator = GBTRegressor(
-            maxIter=settings.max_trees,
-            maxDepth=settings.max_depth,
-            # MLlib fits each tree to twice the error, so half the rate takes the same step.
-            stepSize=settings.learning_rate / 2,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-        )
-        try:
-            rows = materialize(matching(matrix, segment, keys).drop(*keys), "segment-matrix")
-            base, validation_rows = rows.selectExpr("avg(IF(held_back, NULL, label))", "count_if(held_back)").first()
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            partitions = min(math.ceil(segment["cells"] / MIN_PARTITION_CELLS), PARTITIONS_PER_CORE * cores)
-            centred = rows.repartition(partitions).withColumns(
-                {"features": array_to_vector("features"), "label": F.col("label") - base}
-            )
-            fitting, validation = centred.where("NOT held_back"), centred.where("held_back")
-            model = estimator.fit(fitting)
-            fit_rmse = _rmse_by_tree(model, fitting)
-            validation_rmse = _rmse_by_tree(model, validation) if validation_rows else []
-        except (PySparkException, Py4JJavaError) as error:
-            return failure(segment, error)
-        # MLlib's own early stopping has no patience, so all trees are grown and the surplus is cut off.
-        watched = validation_rmse or fit_rmse
-        stalls = (count for count in range(len(watched)) if trees.has_stalled(watched[: count + 1], settings.patience))
-        count = next(stalls, settings.max_trees)
-        return {
-            **segment,
-            **_tree_arrays(matrix.sparkSession, model, count, settings.max_depth),
-            "trees": count,
-            "base": base,
-            "validation_rows": validation_rows,
-            "fit_rmse": fit_rmse[: count + 1],
-            "validation_rmse": validation_rmse[: count + 1],
-        }
-
-    def predict(
-        self, rows: DataFrame, sizes: DataFrame, models: DataFrame, keys: Sequence[str], folder: str
-    ) -> DataFrame:
-        """Cut each segment's rows into blocks and bring every block one copy of its model.
-
-        The models need not fit a broadcast, and a hot segment just has more blocks. Rows are dealt out by a hash
-        of their other columns, which should therefore include their key.
-        """
-        passed = [column for column in rows.columns if column not in ("features", "variants")]
-        # A recomputed sum can differ in its last bit, which must not send a retried row to another block.
-        stable = [column for column, kind in rows.dtypes if column in passed and "double" not in kind]
-
-        def score(block: pa.Table, model: pa.Table) -> pa.Table:
-            predictions = pa.nulls(len(block), pa.list_(pa.float64()))
-            if len(block) and len(model):
-                arrays = {name: pc.list_flatten(model[name]).to_numpy() for name in TREE_ARRAYS}
-                arrays |= model.select(["trees", "base"]).to_pylist()[0]
-                inputs, variants = (
-                    pc.list_flatten(block[name]).to_numpy().reshape(len(block), -1) for name in ("features", "variants")
-                )
-                values = trees.predict(arrays, inputs, variants).ravel()
-                predictions = pa.FixedSizeListArray.from_arrays(values, variants.shape[1]).cast(predictions.type)
-            return block.select(passed).append_column("predictions", predictions)
-
-        # Blocks are counted under a hash of the key, so that rows with a null key are split up too.
-        segment_hash = f"xxhash64({', '.join(keys)}) AS segment_hash"
-        blocks = sizes.groupBy(F.expr(segment_hash)).agg(F.expr(f"ceil(sum(count) / {self.block_rows}) AS blocks"))
-        blocks = materialize(blocks, "scoring-blocks")
-        row_blocks = (
-            rows.selectExpr("*", segment_hash)
-            .join(blocks, "segment_hash")
-            .selectExpr(*rows.columns, f"pmod(xxhash64({', '.join(stable)}), blocks) AS block")
-        )
-        model_blocks = (
-            models.selectExpr("*", segment_hash)
-            .join(blocks, "segment_hash")
-            .selectExpr(*keys, "trees", "base", *TREE_ARRAYS, "explode(sequence(0, blocks - 1)) AS block")
-        )
-        scored = row_blocks.groupBy(*keys, "block").cogroup(model_blocks.groupBy(*keys, "block"))
-        return scored.applyInArrow(score, keyed_schema(rows, passed, "predictions array<double>")).selectExpr(
-            *passed, "posexplode_outer(predictions) AS (step, prediction)"
-        )
-
-
-def _rmse_by_tree(model: GBTRegressionModel, centred: DataFrame) -> list[float]:
-    """The error with no tree, one tree, and so on."""
-    untrained = centred.selectExpr("avg(label * label)").first()[0]
-    return [math.sqrt(error) for error in [untrained, *model.evaluateEachIteration(centred, "squared")]]
-
-
-def _tree_arrays(spark: SparkSession, model: GBTRegressionModel, count: int, depth: int) -> dict[str, np.ndarray]:
-    """The first ``count`` trees of an MLlib model, read from its saved nodes, in the layout of ``trees``."""
-    saved = f"{scratch_folder(spark, 'mllib-trees')}/model"
-    model.save(saved)
-    records = read_table(spark, f"{saved}/data").where(f"treeID < {count}").collect()
-    nodes = {(record.treeID, record.nodeData.id): record.nodeData for record in records}
-    feature, threshold, leaf = [], [], []
-    for tree, weight in enumerate(model.treeWeights[:count]):
-        feature.append(0)
-        threshold.append(math.inf)
-        level = [nodes[tree, 0]]
-        for _ in range(depth):
-            children = []
-            for node in level:
-                splits = node.leftChild >= 0
-                feature.append(node.split.featureIndex if splits else 0)
-                threshold.append(node.split.leftCategoriesOrThreshold[0] if splits else math.inf)
-                children += [nodes[tree, node.leftChild], nodes[tree, node.rightChild]] if splits else [node, node]
-            level = children
-        leaf += [weight * node.prediction for node in level]
-    return {"feature": np.array(feature), "threshold": np.float32(threshold), "leaf": np.array(leaf)}
+# Boosting ends with the first tree that lowers the validation error by no more than rounding noise.
+STALL_TOLERANCE = 1e-12
+CURVE_SCHEMA = "trees int, validation_rows bigint, fit_rmse double, validation_rmse double, is_best boolean"
+
+
+def _tree_shape(settings: BoostingSettings) -> dict:
+    return {
+        "maxDepth": settings.max_depth,
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "maxBins": settings.max_bins,
+        "seed": settings.seed,
+    }
+
+
+def boosted_trees(settings: BoostingSettings = BoostingSettings()) -> GBTRegressor:
+    """Trees that stop early on the ``held_back`` rows. MLlib shrinks every tree but the first."""
+    return GBTRegressor(
+        **_tree_shape(settings),
+        maxIter=settings.max_trees,
+        # MLlib fits each tree to twice the error, so half the rate takes the same step.
+        stepSize=settings.learning_rate / 2,
+        validationIndicatorCol="held_back",
+        validationTol=STALL_TOLERANCE,
+    )
 
 
-def validation_curves(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per validated model and number of trees, with both errors and whether it is the best."""
-    steps = models.where("validation_rows > 0").selectExpr(
-        *keys,
-        "validation_rows",
-        "array_position(validation_rmse, array_min(validation_rmse)) - 1 AS best",
-        "posexplode(arrays_zip(fit_rmse, validation_rmse)) AS (trees, errors)",
-    )
-    return steps.selectExpr(*keys, "trees", "validation_rows", "errors.*", "trees = best AS is_best")
+def validation_curve(model: GBTRegressionModel, rows: DataFrame, settings: BoostingSettings) -> list[dict]:
+    """The errors on a model's own training ``rows`` from no tree to the last one grown; none without validation rows.
+
+    MLlib discards the tree that ended the boosting, so that one is grown again on what the model leaves.
+    """
+    mean, validation_rows = rows.selectExpr("avg(IF(held_back, NULL, label))", "count_if(held_back)").first()
+    if not validation_rows:
+        return []
+    left_over = model.transform(rows).selectExpr("features", "held_back", "label - prediction AS label")
+    rejected = None
+    if model.getNumTrees < settings.max_trees:
+        rejected = DecisionTreeRegressor(**_tree_shape(settings)).fit(left_over.where("NOT held_back"))
+
+    def errors(part: str) -> list[float]:
+        squared = [rows.where(part).selectExpr(f"avg(pow(label - {mean}D, 2))").first()[0]]
+        squared += model.evaluateEachIteration(rows.where(part), "squared")
+        if rejected:
+            extended = rejected.transform(left_over.where(part))
+            squared += extended.selectExpr(f"avg(pow(label - {settings.learning_rate}D * prediction, 2))").first()
+        # Errors that differ only by the order of their sums must tie.
+        return [float(f"{math.sqrt(error):.11g}") for error in squared]
+
+    fit, validation = accumulate(errors("NOT held_back"), min), errors("held_back")
+    best = validation.index(min(validation))
+    return [
+        dict(trees=trees, validation_rows=validation_rows, fit_rmse=own, validation_rmse=held, is_best=trees == best)
+        for trees, (own, held) in enumerate(zip(fit, validation))
+    ]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.calendar import CYCLIC_FEATURES, season_code
+from tillcast.operators.ranking import running_total
 
 LABEL = "total_sales"
 RESIDUAL = "residuos_precio"
@@ -24,8 +25,8 @@ SCALED = [
 CONSTANT_TOLERANCE = 1e-9
 # A store's mean revenue is pulled toward its segment's as if by this many rows, so thin stores say little.
 STORE_PRIOR_ROWS = 20
-# Up to this many rows, ``percentile_approx`` keeps every value and so is exact.
-EXACT_SKETCH_ROWS = 4000
+# A fitting row sees its store's revenue in the other folds only, or trees would read its own label from it.
+STORE_FOLDS = 5
 
 
 def category_levels() -> list[Column]:
@@ -65,9 +66,10 @@ def feature_array() -> Column:
     )
 
 
-def feature_count() -> str:
-    """SQL for the length of :func:`feature_array`, on a row of the encoding."""
-    return " + ".join([*(f"size({name}_levels)" for name in CATEGORIES), str(1 + len(SCALED + CYCLIC_FEATURES))])
+def feature_names() -> str:
+    """SQL for the input behind each place of :func:`feature_array`, on a row of the encoding."""
+    indicators = (f"array_repeat('{name}', size({name}_levels))" for name in CATEGORIES)
+    return f"concat({', '.join(indicators)}, array{('estacion', *SCALED, *CYCLIC_FEATURES)})"
 
 
 def encode_categories(rows: DataFrame, encoding: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,30 +94,38 @@ def assemble_features(training: DataFrame, encoding: DataFrame, keys: Sequence[s
     )
 
 
-def _draw(row_key: Sequence[str], seed: int) -> str:
-    """SQL for a number in [0, 1) that depends only on the row's key, not on its place in the input."""
-    return f"pmod(xxhash64({', '.join(row_key)}, {seed}), {2**52}) / {2**52}D"
+def row_draw(row_key: Sequence[str], seed: int) -> Column:
+    """A random number that depends only on the row's key, not on its place in the input."""
+    return F.pmod(F.xxhash64(*row_key, F.lit(seed)), 2**52)
 
 
-def validation_cutoff(row_key: Sequence[str], fraction: float, seed: int) -> Column:
-    """An aggregate for :func:`held_back`, over rows that know their ``segment_rows``.
+def validation_cutoffs(rows: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
+    """Per key, the ``validation_cutoff``: the highest ``draw`` of that ``fraction`` of its rows, rounded up.
 
-    Chance could starve a small segment, so it gets its exact share. A large one needs no sketch for that.
+    Rows are ranked exactly, so chance cannot starve a small segment. It is null if the fraction is under one row.
     """
-    small_draw = f"IF(segment_rows <= {EXACT_SKETCH_ROWS}, {_draw(row_key, seed)}, NULL)"
-    share = f"coalesce(percentile_approx({small_draw}, {fraction}D), {fraction}D)"
-    return F.expr(f"IF(count(*) * {fraction}D < 1, -1D, {share}) AS validation_cutoff")
+    share = f"total * {fraction}BD"
+    cutoff = F.expr(f"max(draw) FILTER (WHERE {share} >= 1 AND running <= ceil({share})) AS validation_cutoff")
+    return running_total(rows.select(*keys, "draw"), keys, "draw", "1").groupBy(*keys).agg(cutoff)
 
 
-def held_back(row_key: Sequence[str], seed: int) -> Column:
+def held_back() -> Column:
     """Whether a row, joined to its ``validation_cutoff``, is used for early stopping instead of fitting."""
-    return F.expr(f"{_draw(row_key, seed)} <= validation_cutoff")
+    return F.expr("coalesce(draw <= validation_cutoff, false)")
 
 
 def fit_revenue_levels(fitting: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """Revenue and rows per segment and store, and per segment under a null store."""
+    """Revenue and rows, in all and by fold of ``draw``: per segment and store, and per segment under a null store."""
+
+    def by_fold(value: str) -> Column:
+        folds = (f"sum(IF(pmod(draw, {STORE_FOLDS}) = {fold}, {value}, 0))" for fold in range(STORE_FOLDS))
+        return F.array(*map(F.expr, folds))
+
     return fitting.groupingSets([[*segment, "store_id"], list(segment)], *segment, "store_id").agg(
-        F.expr(f"sum({LABEL}) AS revenue"), F.expr("count(*) AS rows")
+        F.expr(f"sum({LABEL}) AS revenue"),
+        F.expr("count(*) AS rows"),
+        by_fold(LABEL).alias("fold_revenue"),
+        by_fold("1").alias("fold_rows"),
     )
 
 
@@ -123,13 +133,17 @@ def with_revenue_levels(rows: DataFrame, levels: DataFrame, segment: Sequence[st
     """Rows with ``segment_level`` and ``store_level``: typical revenue, standing in for the two identities.
 
     One number serves any number of stores, where indicators would not. An unseen store gets its segment's.
+    Rows that are not ``held_back`` are the ones that ``levels`` came from, and have their own fold left out.
     """
     segments = levels.where("store_id IS NULL").selectExpr(*segment, "revenue / rows AS segment_level")
-    stores = levels.selectExpr(*segment, "store_id", "revenue AS store_revenue", "rows AS store_rows")
-    shrunk = f"(store_revenue + {STORE_PRIOR_ROWS} * segment_level) / (store_rows + {STORE_PRIOR_ROWS})"
+    sums = ["revenue AS store_revenue", "rows AS store_rows", "fold_revenue", "fold_rows"]
+    stores = levels.selectExpr(*segment, "store_id", *sums)
+    own_fold = f"IF(held_back, NULL, pmod(draw, {STORE_FOLDS}))" if "held_back" in rows.columns else "NULL"
+    revenue, count = (f"store_{name} - coalesce(get(fold_{name}, int({own_fold})), 0)" for name in ("revenue", "rows"))
+    shrunk = f"({revenue} + {STORE_PRIOR_ROWS} * segment_level) / ({count} + {STORE_PRIOR_ROWS})"
     return (
         rows.join(segments, list(segment), "left")
         .join(stores, [*segment, "store_id"], "left")
         .withColumn("store_level", F.expr(f"coalesce({shrunk}, segment_level)"))
-        .drop("store_revenue", "store_rows")
+        .drop("store_revenue", "store_rows", "fold_revenue", "fold_rows")
     )

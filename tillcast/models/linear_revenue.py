@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.models.encoding import CONSTANT_TOLERANCE, LABEL, RESIDUAL
-from tillcast.operators.pricing import RevenueScorer
+from tillcast.operators.pricing import RevenueScorer, Step
 
 
 def fit_revenue_lines(training: DataFrame, segment: Sequence[str]) -> DataFrame:
@@ -32,10 +32,8 @@ def distinct_prices(priced: DataFrame, segment: Sequence[str]) -> DataFrame:
 def linear_scorer(lines: DataFrame, segment: Sequence[str]) -> RevenueScorer:
     """Scores :func:`distinct_prices` rows; revenue covers all copies. Segments without a line drop out."""
 
-    def score(rows: DataFrame) -> DataFrame:
-        tried = rows.join(lines, list(segment)).selectExpr("*", "posexplode(offsets) AS (step, offset)")
-        return tried.selectExpr(
-            *rows.columns, "step", "copies * (revenue_at_curve + revenue_per_offset * offset) AS revenue"
-        )
+    def score(rows: DataFrame, candidates: DataFrame, finish: Step) -> DataFrame:
+        tried = rows.join(lines, list(segment)).join(candidates, list(segment))
+        return finish(tried.withColumn("revenue", F.expr("copies * (revenue_at_curve + revenue_per_offset * offset)")))
 
     return score

@@ -5,94 +5,109 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.prices import average_ratios
-from tillcast.models.boosting import BoostedTrees
+from tillcast.models.boosting import CURVE_SCHEMA, boosted_trees, validation_curve
 from tillcast.models.encoding import (
     LABEL,
     RESIDUAL,
     feature_array,
-    feature_count,
+    feature_names,
     fit_encoding,
     fit_revenue_levels,
     held_back,
-    validation_cutoff,
+    row_draw,
+    validation_cutoffs,
     with_revenue_levels,
     z_score,
 )
-from tillcast.models.learners import WAVE_SEGMENTS, Learner, stored_models, train_in_waves
-from tillcast.models.training_data import TrainingData
-from tillcast.operators.outliers import outlier_report
+from tillcast.models.learners import WAVE_SEGMENTS, SegmentRegressors, TrainingMatrix
+from tillcast.models.training_data import TrainingData, training_fault
+from tillcast.operators.outliers import kept_rows, outlier_report
 from tillcast.operators.panels import GRAIN_KEYS
-from tillcast.operators.pricing import MIN_PRICE, RevenueScorer
+from tillcast.operators.pricing import MIN_PRICE, RevenueScorer, Step
 from tillcast.settings import ForecastSettings
 from tillcast.sources.filesystem import claim, read_text
+from tillcast.sources.literals import keyed_schema, small_table
+
+RESIDUAL_SCALE = [f"{RESIDUAL}_mean", f"{RESIDUAL}_scale"]
+
+
+def _with_residual_input(rows: DataFrame, residual: str = RESIDUAL) -> DataFrame:
+    """Complete ``features`` with the scaled residual. It comes last, as price searches vary it."""
+    return rows.withColumn("features", F.expr(f"features || array(float(coalesce({z_score(RESIDUAL, residual)}, 0)))"))
 
 
 class RevenueModel:
     """Price curves, imputation means, encodings and a regressor for every segment.
 
     A folder belongs to one history and one set of settings: training into it again resumes, and does not
-    start over.
+    start over. Any ``pyspark.ml`` regressor can be the ``learner`` in place of the boosted trees.
     """
 
-    def __init__(self, data: TrainingData, learner: Learner | None = None) -> None:
+    def __init__(self, data: TrainingData, learner: Estimator | None = None) -> None:
         self.data = data
         self.settings = data.settings
         self.segment = data.segment
-        self.learner = learner or BoostedTrees(self.settings.boosting)
+        self.learner = learner or boosted_trees(self.settings.boosting)
         # A pooled model is that of a single stand-in segment that holds all rows.
         self.keys = ["pool"] if self.settings.pooled else self.segment
-        self._identities = ["store_level", "segment_level"] if self.settings.pooled else ["store_level"]
-        self._row_key = GRAIN_KEYS[self.settings.grain]
-        self._regressor_folder = f"{data.folder}/regressors"
+        self._identities = {"store_id": "store_level"} | ({"subgroup": "segment_level"} if self.settings.pooled else {})
+        self._draw = row_draw(GRAIN_KEYS[self.settings.grain], self.settings.boosting.seed)
+        self.regressors = SegmentRegressors(data.spark, f"{data.folder}/regressors", self.keys)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, learner: Learner | None = None) -> RevenueModel:
+    def load(cls, spark: SparkSession, folder: str) -> RevenueModel:
         """Open a stored model. Nothing is computed from history."""
         settings = ForecastSettings.from_json(read_text(spark, f"{folder}/settings.json"))
-        return cls(TrainingData(spark, None, settings, folder), learner)
+        return cls(TrainingData(spark, None, settings, folder))
 
     def train(self, wave_segments: int = WAVE_SEGMENTS, max_waves: int | None = None) -> RevenueModel:
         """Build whatever the folder still lacks."""
         if not claim(self.data.spark, f"{self.data.folder}/settings.json", self.settings.to_json()):
             raise ValueError(f"{self.data.folder} holds a model with other settings")
         self.data.build()
-        matrix = self._with_features(self._split_rows).selectExpr(
-            *self.keys,
-            f"array_append(features, float({z_score(RESIDUAL)})) AS features",
-            f"{LABEL} AS label",
-            "held_back",
-        )
-        inputs = f"{feature_count()} + {len(self._identities) + 1}"
-        sizes = self.encoding.selectExpr(*self.keys, f"training_rows * ({inputs}) AS cells")
-        self.regressors = train_in_waves(
-            self.learner, matrix, sizes, self.keys, self._regressor_folder, wave_segments, max_waves
-        )
+        segments = self.encoding.selectExpr(*self.keys, "training_rows", "fault AS error")
+        self.regressors.train(self.learner, self._matrix, segments, wave_segments, max_waves)
         return self
 
+    def training_rows(self) -> DataFrame:
+        """Each training row's regressor keys, ``features``, revenue, ``draw``, and whether it is ``held_back``."""
+        complete = _with_residual_input(self._with_features(self._split_rows))
+        return complete.select(*self.keys, "features", LABEL, "draw", "held_back")
+
+    @cached_property
+    def _matrix(self) -> TrainingMatrix:
+        # Single precision hides the last bits of a sum, which depend on its order and could tip a tie between splits.
+        return TrainingMatrix(self.training_rows().withColumn("label", F.expr(f"double(float({LABEL}))")), self.keys)
+
+    @property
+    def input_names(self) -> str:
+        """SQL for the input behind each place of ``features``, on a row of the encoding."""
+        return f"concat({feature_names()}, array{(*self._identities, RESIDUAL)})"
+
     def keyed(self, rows: DataFrame) -> DataFrame:
         """Rows with the columns that name their regressor."""
         return rows.selectExpr("*", "nvl2(subgroup, 'all', NULL) AS pool") if self.settings.pooled else rows
 
     @cached_property
     def encoding(self) -> DataFrame:
-        """Per regressor: its training size, category levels, scales and validation cutoff."""
+        """Per regressor: its training size, category levels, scales, validation cutoff and any ``fault``."""
 
         def build() -> DataFrame:
-            boosting = self.settings.boosting
-            cutoff = validation_cutoff(self._row_key, boosting.validation_fraction, boosting.seed)
-            sizes = self.keyed(self._screening).groupBy(*self.keys).agg(F.expr("sum(training_rows) AS segment_rows"))
-            return fit_encoding(self.keyed(self.data.rows).join(sizes, self.keys), self.keys, cutoff)
+            drawn = self.keyed(kept_rows(self.data.screened)).withColumn("draw", self._draw)
+            cutoffs = validation_cutoffs(drawn, self.keys, self.settings.boosting.validation_fraction)
+            return fit_encoding(self.keyed(self.data.rows), self.keys, training_fault()).join(cutoffs, self.keys)
 
         return self.data.stored("encoding", build)
 
     @cached_property
     def _split_rows(self) -> DataFrame:
         encoded = self.keyed(self.data.rows).join(self.encoding, self.keys)
-        return encoded.withColumn("held_back", held_back(self._row_key, self.settings.boosting.seed))
+        return encoded.withColumn("draw", self._draw).withColumn("held_back", held_back())
 
     @cached_property
     def _levels(self) -> DataFrame:
@@ -108,18 +123,21 @@ class RevenueModel:
 
         return self.data.stored("screening", build)
 
-    @cached_property
-    def regressors(self) -> DataFrame:
-        """The learner's table: a row per trained segment, and per failed attempt one with an ``error``."""
-        models = stored_models(self.data.spark, self._regressor_folder)
-        if models is None:
-            raise FileNotFoundError(f"training into {self.data.folder} has not finished")
-        return models
-
     @property
     def trained(self) -> DataFrame:
-        """The :attr:`regressors` that can predict."""
-        return self.regressors.where("error IS NULL")
+        """The keys of the regressors that can predict, with their number of ``trees`` if they have any."""
+        return self.regressors.trained
+
+    def validation_curves(self) -> DataFrame:
+        """Per boosted regressor and number of trees, its errors on the fitting and on the validation rows."""
+
+        def trace(segment: Row, rows: DataFrame) -> list[dict]:
+            steps = validation_curve(self.regressors.load(segment.model), rows, self.settings.boosting)
+            return [segment.asDict() | step for step in steps]
+
+        segments = self.trained.join(self.encoding.select(*self.keys, "training_rows"), self.keys)
+        steps = [step for curve in self._matrix.for_each(segments.collect(), trace) for step in curve]
+        return small_table(self.data.spark, steps, keyed_schema(segments, [*self.keys, "training_rows"], CURVE_SCHEMA))
 
     def report(self) -> DataFrame:
         """Per segment: rows screened out and kept, the curve's fit, any training ``error``, and a ``status``.
@@ -127,7 +145,7 @@ class RevenueModel:
         The status is ``no_history`` (no training rows), ``failed``, ``untrained`` (the run was stopped first),
         ``no_curve`` (forecast with residual 0) or ``ok``.
         """
-        outcomes = self.regressors.groupBy(*self.keys).agg(
+        outcomes = self.regressors.table.groupBy(*self.keys).agg(
             F.expr("bool_or(error IS NULL) AS trained"), F.expr("IF(bool_or(error IS NULL), NULL, max(error)) AS error")
         )
         status = """CASE WHEN training_rows = 0 THEN 'no_history'
@@ -139,48 +157,49 @@ class RevenueModel:
 
     def _with_features(self, encoded: DataFrame) -> DataFrame:
         """Rows joined to the encoding, with every model input but the residual in ``features``."""
-        features = F.concat(feature_array(), F.array(*self._identities)).cast("array<float>")
+        features = F.concat(feature_array(), F.array(*self._identities.values())).cast("array<float>")
         return with_revenue_levels(encoded, self._levels, self.segment).withColumn("features", features)
 
-    def _score(
-        self, rows: DataFrame, residuals: str, keep: Sequence[str], counted: DataFrame | None = None
-    ) -> DataFrame:
-        """A ``prediction`` per row and ``step`` of its ``residuals``. ``counted`` has the same rows, at less cost."""
+    def _encoded(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns of rows to score, with all that :func:`_with_residual_input` needs but the residual."""
         encoded = self._with_features(self.keyed(rows).join(self.encoding, self.keys, "left"))
-        variants = f"transform({residuals}, tried -> float(coalesce({z_score(RESIDUAL, 'tried')}, 0)))"
-        inputs = encoded.selectExpr(*dict.fromkeys([*self.keys, *keep]), "features", f"{variants} AS variants")
-        sizes = self.keyed(rows if counted is None else counted).groupBy(*self.keys).count()
-        return self.learner.predict(inputs, sizes, self.trained, self.keys, self._regressor_folder)
+        return encoded.select(*dict.fromkeys([*self.keys, *keep]), "features", *RESIDUAL_SCALE)
 
-    def _predict(self, rows: DataFrame, keep: Sequence[str], counted: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, segment ``status`` and ``forecast`` of rows with covariates, curve and residual."""
         status = """CASE WHEN segment_level IS NULL THEN 'no_history'
                          WHEN prediction IS NULL THEN 'failed'
                          WHEN amplitude IS NULL THEN 'no_curve' ELSE 'ok' END AS status"""
-        scored = self._score(rows, f"array({RESIDUAL})", [*keep, "segment_level", "amplitude"], counted)
-        return scored.selectExpr(*keep, status, "nvl2(segment_level, prediction, NULL) AS forecast")
-
-    def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, segment ``status`` and ``forecast`` of rows with covariates, curve and residual."""
-        return self._predict(rows, keep, rows)
+        return self.regressors.predict(
+            self._encoded(rows, [*keep, "segment_level", "amplitude", RESIDUAL]),
+            _with_residual_input,
+            lambda scored: scored.selectExpr(*keep, status, "nvl2(segment_level, prediction, NULL) AS forecast"),
+        )
 
     def forecast(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """As :meth:`predict`, for rows whose quantity and prices have to be estimated first."""
-        return self._predict(self.data.priced(rows), keep, rows)
+        return self.predict(self.data.priced(rows), keep)
 
     def scorer(self, keep: Sequence[str], move_ratios: bool = False) -> RevenueScorer:
-        """The model as price searches use it. ``keep`` names the rows' key and other columns to pass on.
+        """The model as price searches use it. ``keep`` names the columns to pass on.
 
-        Only the residual moves with the offset, unless ``move_ratios`` has the two price ratios follow it.
+        Only the residual moves with the offset, so a row is encoded once and meets its candidates as it is scored.
+        With ``move_ratios`` the two price ratios follow the offset, and each row is encoded once per candidate.
         """
-        passed = list(dict.fromkeys([*self.segment, *keep, "price", "costos", "curve_price", "offsets"]))
+        passed = [*self.segment, *keep, "price", "costos", "curve_price"]
+
+        def score(rows: DataFrame, candidates: DataFrame, finish: Step) -> DataFrame:
+            if move_ratios:
+                moved = average_ratios(f"greatest(curve_price + offset, {MIN_PRICE}D)")
+                rows = rows.join(candidates, self.segment).withColumns(moved)
 
-        def move_residual(rows: DataFrame) -> DataFrame:
-            return self._score(rows, "offsets", passed).selectExpr(*passed, "step", "prediction AS revenue")
+            def try_offsets(encoded: DataFrame) -> DataFrame:
+                return _with_residual_input(encoded if move_ratios else encoded.join(candidates, self.segment), "offset")
 
-        def move_residual_and_ratios(rows: DataFrame) -> DataFrame:
-            tried = rows.selectExpr("*", "posexplode(offsets) AS (place, offset)")
-            moved = tried.withColumns(average_ratios(f"greatest(curve_price + offset, {MIN_PRICE}D)"))
-            scored = self._score(moved, "array(offset)", [*passed, "place"])
-            return scored.selectExpr(*passed, "place AS step", "prediction AS revenue")
+            return self.regressors.predict(
+                self._encoded(rows, passed + (candidates.columns if move_ratios else [])),
+                try_offsets,
+                lambda scored: finish(scored.withColumnRenamed("prediction", "revenue")),
+            )
 
-        return move_residual_and_ratios if move_ratios else move_residual
+        return score

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.prices import average_ratios, floored
@@ -17,6 +18,8 @@ from tillcast.operators.panels import RATIOS, aggregate_lines, with_panel_featur
 from tillcast.settings import ForecastSettings
 from tillcast.sources.workspace import concurrently, materialize, scratch_folder, write_once
 
+logger = logging.getLogger(__name__)
+
 
 class TrainingData:
     """Tables derived from wide history rows, for all segments at once.
@@ -113,8 +116,15 @@ class TrainingData:
         return with_residual(filled)
 
 
-def require_residuals(training: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """The same rows, but reading one without a usable residual fails with the name of its segment."""
-    complaint = f"concat_ws(' ', 'a training residual is missing in', {', '.join(segment)})"
-    checked = f"coalesce(nanvl(residuos_precio, NULL), raise_error({complaint}))"
-    return training.withColumn("residuos_precio", F.expr(checked))
+def training_fault() -> Column:
+    """An aggregate over a segment's training rows: the ``fault`` that makes them unfit to learn from, or null."""
+    return F.expr("""CASE WHEN bool_or(nanvl(residuos_precio, NULL) IS NULL) THEN 'a training residual is missing'
+                          WHEN max(abs(total_sales)) > 1e38 THEN 'revenue is too large or not a number' END AS fault""")
+
+
+def sound_rows(training: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """The training rows of the segments without a :func:`training_fault`. The others are logged and stop nothing."""
+    faults = materialize(training.groupBy(*segment).agg(training_fault()).where("fault IS NOT NULL"), "faults")
+    for faulty in faults.toLocalIterator():
+        logger.warning("left out %s", faulty.asDict())
+    return training.join(faults, list(segment), "left_anti")

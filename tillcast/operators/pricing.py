@@ -19,10 +19,12 @@ from tillcast.functions.aggregates import totals
 from tillcast.functions.prices import CURVE_PARAMETERS, floored, seasonal_curve
 from tillcast.operators.filters import not_null
 from tillcast.settings import PricingSettings
+from tillcast.sources.workspace import materialize
 
-# Takes rows with an array of ``offsets``. Returns each row once per offset, with its zero-based ``step``
-# in that array and the expected ``revenue``.
-RevenueScorer = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
+# Takes rows, their segments' candidates (``step`` and ``offset``) and a last step. It applies that step to the rows
+# joined to their candidates, each with its expected ``revenue``, and may do so for a few whole segments at a time.
+RevenueScorer = Callable[[DataFrame, DataFrame, Step], DataFrame]
 
 MIN_PRICE = 0.01
 # Gains outside this range of percentages point to a broken model, not to an opportunity.
@@ -74,42 +76,47 @@ def _grid_offsets(steps: int) -> str:
     return f"transform(sequence(0, {steps - 1}), step -> {_price_level('step', steps)} - curve_price)"
 
 
-def _feasible(bounds: DataFrame) -> DataFrame:
-    return bounds.where("status = 'ok'")
+def _candidates(bounds: DataFrame, segment: Sequence[str], offsets: str) -> DataFrame:
+    """A row per feasible segment and ``step`` of its ``offsets``, stored so that joins know how small it is."""
+    feasible = bounds.where("status = 'ok'")
+    return materialize(feasible.selectExpr(*segment, f"posexplode({offsets}) AS (step, offset)"), "candidates")
 
 
-def score_offsets(priced: DataFrame, offsets: DataFrame, segment: Sequence[str], scorer: RevenueScorer) -> DataFrame:
-    """Each priced row under each of its segment's ``offsets``: price, revenue, units and profit.
+def with_profit(scored: DataFrame) -> DataFrame:
+    """Priced rows that have an ``offset`` and its ``revenue``, with the new price, units and profit.
 
     The model predicts revenue, so units are revenue over the new price. ``profit_same_price`` works them
     out at the row's unmoved price instead.
     """
-    scored = scorer(priced.join(offsets.select(*segment, "offsets"), list(segment)))
-    return (
-        scored.withColumns(
-            {"same_price": floored("price", MIN_PRICE), "price": floored("curve_price + offsets[step]", MIN_PRICE)}
-        )
-        .selectExpr(
-            "*",
-            "revenue / price AS units",
-            "revenue - costos * (revenue / price) AS profit",
-            "revenue - costos * (revenue / same_price) AS profit_same_price",
-        )
-        .drop("offsets", "same_price")
+    prices = {"same_price": floored("price", MIN_PRICE), "price": floored("curve_price + offset", MIN_PRICE)}
+    return scored.withColumns(prices).selectExpr(
+        "* EXCEPT (same_price)",
+        "revenue / price AS units",
+        "revenue - costos * (revenue / price) AS profit",
+        "revenue - costos * (revenue / same_price) AS profit_same_price",
     )
 
 
-def what_if(priced: DataFrame, bounds: DataFrame, segment: Sequence[str], scorer: RevenueScorer) -> DataFrame:
-    """Each row of a feasible segment under the ``low``, ``current`` and ``high`` ``scenario``."""
-    offsets = _feasible(bounds).withColumn("offsets", F.expr(f"array({', '.join(SCENARIO_OFFSETS.values())})"))
-    scored = score_offsets(priced, offsets, segment, scorer)
-    return scored.withColumn("scenario", F.get(F.lit(list(SCENARIO_OFFSETS)), "step"))
+def what_if(
+    priced: DataFrame, bounds: DataFrame, segment: Sequence[str], scorer: RevenueScorer, keep: Sequence[str]
+) -> DataFrame:
+    """The ``keep`` columns of each row of a feasible segment under the ``low``, ``current`` and ``high`` scenario."""
+    scenario = F.get(F.lit(list(SCENARIO_OFFSETS)), "step").alias("scenario")
+    columns = [*keep, scenario, "price", "costos", "revenue", "units", "profit"]
+    candidates = _candidates(bounds, segment, f"array({', '.join(SCENARIO_OFFSETS.values())})")
+    return scorer(priced, candidates, lambda scored: with_profit(scored).select(*columns))
 
 
-def _step_totals(scored: DataFrame, segment: Sequence[str]) -> DataFrame:
-    return scored.groupBy(*segment, "step").agg(
-        *totals("revenue"), F.expr("sum(costos * units) AS cost"), *totals("profit", "profit_same_price")
-    )
+def _step_totals(
+    priced: DataFrame, bounds: DataFrame, segment: Sequence[str], scorer: RevenueScorer, offsets: str
+) -> DataFrame:
+    """Each feasible segment's bounds, with its total revenue, cost and profit at each ``step`` and ``offset``."""
+    sums = [*totals("revenue", "profit", "profit_same_price"), F.expr("sum(costos * units) AS cost")]
+
+    def add_up(scored: DataFrame) -> DataFrame:
+        return with_profit(scored).groupBy(*segment, "step", "offset").agg(*sums)
+
+    return scorer(priced, _candidates(bounds, segment, offsets), add_up).join(bounds, list(segment))
 
 
 def scenario_profit(
@@ -120,10 +127,8 @@ def scenario_profit(
     settings: PricingSettings = PricingSettings(),
 ) -> DataFrame:
     """Per feasible segment, total revenue, cost and profit at every step from its lowest to its highest price."""
-    offsets = _feasible(bounds).withColumn("offsets", F.expr(_grid_offsets(settings.steps)))
     return (
-        _step_totals(score_offsets(priced, offsets, segment, scorer), segment)
-        .join(bounds, list(segment))
+        _step_totals(priced, bounds, segment, scorer, _grid_offsets(settings.steps))
         .withColumn("price_level", F.expr(_price_level("step", settings.steps)))
         .select(*segment, "step", "price_level", "revenue", "cost", "profit", "profit_same_price")
     )
@@ -141,17 +146,13 @@ def best_prices(
     The current offset is scored as one more step, but may win only if it is within the bounds. Ties go to
     the smallest change in price.
     """
-    candidates = F.expr(f"array_append({_grid_offsets(settings.steps)}, residual_mean)")
-    offsets = _feasible(bounds).withColumn("offsets", candidates)
+    offsets = f"array_append({_grid_offsets(settings.steps)}, residual_mean)"
     profit = "profit" if settings.reprice else "profit_same_price"
     is_current = f"step = {settings.steps}"
-    offset = f"IF({is_current}, residual_mean, {_price_level('step', settings.steps)} - curve_price)"
     allowed = f"NOT {is_current} OR curve_price + residual_mean BETWEEN price_lo AND price_hi"
     preference = f"struct({profit}, -abs(offset - residual_mean), -offset)"
     optima = (
-        _step_totals(score_offsets(priced, offsets, segment, scorer), segment)
-        .join(bounds, list(segment))
-        .withColumn("offset", F.expr(offset))
+        _step_totals(priced, bounds, segment, scorer, offsets)
         .groupBy(*segment, *BOUNDS)
         .agg(
             F.expr(f"max_by(offset, {preference}) FILTER (WHERE {allowed}) AS optimal_residual"),

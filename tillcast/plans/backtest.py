@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import r_squared, rmse
 from tillcast.models.baseline import fit_baseline
-from tillcast.models.learners import Learner
 from tillcast.models.price_curve import forecast_price, with_curve, with_residual
 from tillcast.models.revenue import RevenueModel
 from tillcast.models.training_data import TrainingData
+from tillcast.operators.features import STORE_DAY, split_requests
 from tillcast.operators.filters import not_null
 from tillcast.operators.grids import KeyDomain
 from tillcast.operators.imputation import impute_covariates, weekday_price
@@ -23,6 +24,7 @@ from tillcast.operators.panels import (
     aggregate_lines,
     daily_panel,
     daily_series,
+    sales_by_keys,
     time_split,
     training_panel,
     with_split,
@@ -30,6 +32,7 @@ from tillcast.operators.panels import (
 from tillcast.operators.segments import SegmentScope
 from tillcast.plans.prepare import FeatureTables
 from tillcast.settings import BASELINE_KEYS, HOLDOUT, DateRange, ForecastSettings
+from tillcast.sources.submission import read_submission
 from tillcast.sources.workspace import concurrently, materialize, write_table
 
 
@@ -58,13 +61,14 @@ class Backtest:
         requests: DataFrame,
         holdout: DateRange = HOLDOUT,
         settings: ForecastSettings = ForecastSettings(),
-        learner: Learner | None = None,
+        learner: Estimator | None = None,
         stores: DataFrame | None = None,
     ) -> Backtest:
         """Backtest the segments that ``requests`` ask for, on wide rows or on sale lines and ``stores``."""
         spark, scope = history.sparkSession, SegmentScope.of(requests, settings)
-        earlier, held_out = time_split(scope.modelled(history), holdout)
-        data = TrainingData(spark, earlier, settings, stores=stores).build()
+        earlier, held_out = time_split(history, holdout)
+        held_out = scope.modelled(held_out, ["subgroup"])
+        data = TrainingData(spark, scope.modelled(earlier), settings, stores=stores).build()
         model, priced = concurrently(
             spark,
             RevenueModel(data, learner).train,
@@ -78,13 +82,26 @@ class Backtest:
         return list(dict.fromkeys([*self.model.segment, *DAILY_KEY]))
 
     def forecasts(self) -> DataFrame:
-        """Each holdout store-day, outliers too, with ``status``, ``actual`` and ``forecast`` revenue."""
-        forecasts = self.model.predict(self.priced, [*self.row_key, "total_sales"])
-        return forecasts.selectExpr(*self.row_key, "status", "total_sales AS actual", "forecast")
+        """Each holdout store-day, outliers too, with ``status``, ``actual`` and ``forecast`` revenue.
+
+        Beside a forecast stand the quantity that it assumed and its segment's mean training revenue. In regional
+        mode, a store without a region keeps its rows as ``no_region``.
+        """
+        forecasts = self.model.predict(self.priced, [*self.row_key, "total_sales", "quantity", "mean_label"])
+        status = "nvl2(region, status, 'no_region')" if self.model.settings.by_region else "status"
+        return self.scope.mark_skipped(forecasts).selectExpr(
+            *self.row_key,
+            f"{status} AS status",
+            "total_sales AS actual",
+            "nvl2(forecast, quantity, NULL) AS imputed_quantity",
+            "nvl2(forecast, mean_label, NULL) AS train_mean",
+            "forecast",
+        )
 
     def scores(self, forecasts: DataFrame) -> DataFrame:
         """Each segment's ``r_squared`` over its :meth:`forecasts`."""
-        return forecasts.groupBy(*self.model.segment).agg(r_squared("actual", "forecast").alias("r_squared"))
+        segments = not_null(forecasts, self.model.segment).groupBy(*self.model.segment)
+        return segments.agg(r_squared("actual", "forecast").alias("r_squared"))
 
     def report(self, forecasts: DataFrame) -> DataFrame:
         """The model's segment report, with each segment's ``holdout_r_squared``."""
@@ -98,15 +115,37 @@ def run_backtest(
     output_dir: str,
     holdout: DateRange = HOLDOUT,
     settings: ForecastSettings = ForecastSettings(),
-    learner: Learner | None = None,
+    learner: Estimator | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Backtest on the stored feature tables. Returns the scored store-days and the stored segment report."""
     features = FeatureTables(spark, features_dir)
-    backtest = Backtest.train(features.wide(), features.requests(), holdout, settings, learner)
+    backtest = Backtest.train(features.history(), features.requests(), holdout, settings, learner)
     forecasts = write_table(backtest.forecasts(), f"{output_dir}/backtest.parquet")
     report = write_table(backtest.report(forecasts), f"{output_dir}/segment_report.parquet")
     scores = report.selectExpr(*settings.segment, "holdout_r_squared AS r_squared")
-    return forecasts.join(scores, settings.segment), report
+    return forecasts.join(scores, settings.segment, "left"), report
+
+
+def score_submission(sales: DataFrame, submission_csv: str) -> DataFrame:
+    """A submission file against real ``sales``: a row per subgroup of its ids, and one whose ``scope`` is ``all``.
+
+    A record is scored if it has a real date and a forecast, each time it occurs. A store-day without sales counts
+    as 0. The model that made the file is not needed.
+    """
+    submitted = read_submission(sales.sparkSession, submission_csv).withColumnRenamed("total_sales", "forecast")
+    records = split_requests(submitted).selectExpr(*STORE_DAY, "nvl2(sale_date, forecast, NULL) AS forecast")
+    first, last = records.selectExpr("min(sale_date)", "max(sale_date)").first()
+    sold = sales_by_keys(sales, BASELINE_KEYS, DateRange(first or date.max, last or date.max))
+    actual = F.expr("nvl2(forecast, coalesce(total_sales, 0D), NULL)")
+    scored = materialize(records.join(sold, STORE_DAY, "left").withColumn("actual", actual), "scored-records")
+    scores = [
+        *map(F.expr, ["count(*) AS record_count", "count(forecast) AS scored_count"]),
+        *map(F.expr, ["sum(actual) AS actual_sales", "sum(forecast) AS predicted_sales"]),
+        rmse("actual", "forecast").alias("rmse"),
+        r_squared("actual", "forecast").alias("r_squared"),
+    ]
+    by_subgroup = scored.groupBy(F.lit("subgroup").alias("scope"), "subgroup").agg(*scores)
+    return by_subgroup.unionByName(scored.select(F.lit("all").alias("scope"), *scores), allowMissingColumns=True)
 
 
 def backtest_known_covariates(

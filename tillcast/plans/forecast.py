@@ -6,15 +6,15 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import r_squared
 from tillcast.functions.identifiers import REQUEST_ID
-from tillcast.models.learners import WAVE_SEGMENTS, Learner
+from tillcast.models.learners import WAVE_SEGMENTS
 from tillcast.models.revenue import RevenueModel
 from tillcast.models.training_data import TrainingData
-from tillcast.operators.panels import GRAIN_KEYS
 from tillcast.operators.segments import SegmentScope
 from tillcast.plans.prepare import FeatureTables
 from tillcast.settings import ForecastSettings
@@ -34,16 +34,15 @@ def answer_requests(model: RevenueModel, requests: DataFrame) -> DataFrame:
     """
     settings = model.settings
     is_zero = F.col("subgroup").isin(*settings.zero_subgroups)
-    status = (
+    without_model = (
         F.when(is_zero, "zero")
         .when(F.expr("sale_date IS NULL"), "bad_id")
         .when(F.expr(f"{settings.by_region} AND region IS NULL"), "no_region")
-        .otherwise(F.col("status"))
     )
-    total_sales = F.when(is_zero, 0.0).when(F.expr("sale_date IS NOT NULL"), F.col("forecast"))
     identity = ["request_no", REQUEST_ID, "subgroup", "region"]
-    forecasts = model.forecast(requests, [*identity, "sale_date"])
-    return forecasts.select(*identity, status.alias("status"), total_sales.alias("total_sales"))
+    settled = requests.select(*identity, without_model.alias("status"), F.when(is_zero, 0.0).alias("forecast"))
+    forecasts = model.forecast(requests.where(without_model.isNull()), identity)
+    return forecasts.unionByName(settled.where("status IS NOT NULL")).withColumnRenamed("forecast", "total_sales")
 
 
 def unanswerable_requests(requests: DataFrame, training: DataFrame, zero_subgroups: tuple[str, ...]) -> DataFrame:
@@ -97,7 +96,7 @@ def run_forecast(
     output_dir: str,
     settings: ForecastSettings = ForecastSettings(),
     model_dir: str | None = None,
-    learner: Learner | None = None,
+    learner: Estimator | None = None,
 ) -> ForecastRun:
     """Train on the stored wide table, answer the stored requests and write the submission.
 
@@ -137,9 +136,8 @@ def train_models(
 
 def training_summary(model: RevenueModel) -> DataFrame:
     """Per segment of a boosted model: its status, size and trees, and how well it fits its own training rows."""
-    keep = list(dict.fromkeys([*model.segment, *GRAIN_KEYS[model.settings.grain], "total_sales"]))
     fit = (
-        model.predict(model.data.rows, keep)
+        model.predict(model.data.rows, [*model.segment, "total_sales"])
         .groupBy(*model.segment)
         .agg(F.expr("avg(total_sales) AS mean_label"), r_squared("total_sales", "forecast").alias("train_r2"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models import encoding
 from tillcast.models.encoding import CATEGORIES, RESIDUAL, SCALED
-from tillcast.models.training_data import TrainingData, require_residuals
+from tillcast.models.training_data import TrainingData, sound_rows
 from tillcast.operators.outliers import kept_rows
 from tillcast.operators.panels import PANEL_COLUMNS, RATIOS, TRAINING_KEY
 from tillcast.plans.tables import RetailTables
@@ -24,7 +24,7 @@ def _fitted_encoding(data: TrainingData) -> DataFrame:
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows each subgroup's model learns from, with their price residuals."""
     data = RetailTables(spark, data_dir).training_data()
-    checked = require_residuals(data.rows, data.segment)
+    checked = sound_rows(data.rows, data.segment)
     return checked.selectExpr(*TRAINING_KEY, *PANEL_COLUMNS, *RATIOS, "curve_price", RESIDUAL)
 
 

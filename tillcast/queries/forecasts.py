@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.identifiers import REQUEST_ID
-from tillcast.models.boosting import validation_curves
+from tillcast.models.importance import permutation_importance
 from tillcast.models.revenue import RevenueModel
 from tillcast.operators.outliers import kept_rows
+from tillcast.operators.segments import with_level_number
 from tillcast.plans import backtest
 from tillcast.plans.forecast import answer_requests, run_forecast, training_summary, unanswerable_requests
 from tillcast.plans.prepare import build_feature_tables
@@ -16,6 +17,7 @@ from tillcast.settings import ZERO_SUBGROUPS, ForecastSettings
 from tillcast.sources.workspace import scratch_folder
 
 ANSWER_COLUMNS = ["request_no", REQUEST_ID, "status", "total_sales"]
+BACKTEST_DETAILS = ["imputed_quantity", "train_mean"]
 
 
 def _submitted(spark: SparkSession, data_dir: str, settings: ForecastSettings) -> DataFrame:
@@ -43,6 +45,12 @@ def forecast_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_no", REQUEST_ID, "region", "status", "total_sales")
 
 
+def forecast_sales_limited(spark: SparkSession, data_dir: str, max_subgroups: int | None = None) -> DataFrame:
+    """The forecast of a trial run over the first subgroups, or of all; ``subgroup_no`` is the limit a request needs."""
+    answers = with_level_number(_submitted(spark, data_dir, ForecastSettings(max_subgroups=max_subgroups)), "subgroup")
+    return answers.select("request_no", REQUEST_ID, "subgroup_no", "status", "total_sales")
+
+
 def forecast_sales_daily_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue from models trained on whole store-days, the grain that requests have."""
     return _answered(spark, data_dir, ForecastSettings(grain="daily"))
@@ -79,11 +87,13 @@ def train_segment_models(spark: SparkSession, data_dir: str, first_sitting: int
 def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subgroup's training and validation error, tree by tree."""
     model = RevenueModel(RetailTables(spark, data_dir).training_data()).train()
-    return (
-        validation_curves(model.trained, model.keys)
-        .join(model.encoding, model.keys)
-        .select("subgroup", "trees", "training_rows", "validation_rows", "fit_rmse", "validation_rmse", "is_best")
-    )
+    columns = ["subgroup", "trees", "training_rows", "validation_rows", "fit_rmse", "validation_rmse", "is_best"]
+    return model.validation_curves().select(*columns)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each subgroup's model relies on each input, including the residual that the price search moves."""
+    return permutation_importance(RevenueModel(RetailTables(spark, data_dir).training_data()).train())
 
 
 def _backtested(spark: SparkSession, data_dir: str, settings: ForecastSettings) -> DataFrame:
@@ -95,12 +105,17 @@ def _backtested(spark: SparkSession, data_dir: str, settings: ForecastSettings)
 
 def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout store-day's real and forecast revenue, with its subgroup's R²."""
-    return _backtested(spark, data_dir, ForecastSettings())
+    return _backtested(spark, data_dir, ForecastSettings()).drop(*BACKTEST_DETAILS)
 
 
 def backtest_forecast_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest in regional mode, to see whether a model per region is worth its thinner history."""
-    return _backtested(spark, data_dir, ForecastSettings(by_region=True))
+    return _backtested(spark, data_dir, ForecastSettings(by_region=True)).drop(*BACKTEST_DETAILS)
+
+
+def backtest_forecast_daily_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest of models trained on whole store-days, with the quantity assumed and the plain mean to beat."""
+    return _backtested(spark, data_dir, ForecastSettings(grain="daily"))
 
 
 def backtest_known_covariates(spark: SparkSession, data_dir: str) -> DataFrame:

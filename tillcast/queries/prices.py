@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.models import price_curve
+from tillcast.models import elasticity, price_curve
 from tillcast.operators import imputation
-from tillcast.operators.panels import RATIOS
+from tillcast.operators.panels import RATIOS, aggregate_lines
 from tillcast.plans.backtest import compare_price_sources
 from tillcast.plans.tables import RetailTables
 from tillcast.sources.workspace import materialize
@@ -35,6 +35,13 @@ def forecast_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select(*REQUEST_COLUMNS, "days_from_origin", "price")
 
 
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many percent each subgroup's units change when its price is one percent above the seasonal curve."""
+    curves = materialize(fit_price_curve(spark, data_dir), "curves")
+    store_days = aggregate_lines(RetailTables(spark, data_dir).lines(), "daily")
+    return elasticity.price_elasticity(store_days, curves, SUBGROUP)
+
+
 def _subgroup_means(tables: RetailTables) -> DataFrame:
     return materialize(imputation.covariate_means(imputation.daily_totals(tables.lines(), SUBGROUP), SUBGROUP), "means")
 

@@ -52,22 +52,15 @@ PRICE_SOURCES = ("calendar", "weekday", "curve")
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Shape of the boosted trees.
-
-    ``patience`` is the number of trees without a better validation error that ends the boosting.
-    ``task_cells`` is the largest training matrix (rows times inputs) that one task may hold: smaller
-    segments are trained side by side, one per task, and larger ones across the cluster by MLlib.
-    """
+    """Shape of the boosted trees. Boosting ends early when the error on the validation rows stops falling."""
 
     max_trees: int = 200
     max_depth: int = 6
     learning_rate: float = 0.05
     min_leaf_rows: int = 15
     validation_fraction: float = 0.2
-    patience: int = 10
     max_bins: int = 255
     seed: int = 42
-    task_cells: int = 40_000_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= 12:
@@ -78,8 +71,8 @@ class BoostingSettings:
             raise ValueError("learning_rate must be above 0 and at most 1")
         if not 2 <= self.max_bins <= 255:
             raise ValueError("max_bins must be from 2 to 255")
-        if min(self.max_trees, self.min_leaf_rows, self.patience) < 1:
-            raise ValueError("max_trees, min_leaf_rows and patience must be positive")
+        if min(self.max_trees, self.min_leaf_rows) < 1:
+            raise ValueError("max_trees and min_leaf_rows must be positive")
 
 
 @dataclass(frozen=True)
