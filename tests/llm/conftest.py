@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "Two WORDS",
     "two\twords\n",
     "12 345 !!! ²",
-    "ÉCOLE İstanbul ΣΊΣΥΦΟΣ K no break line \x1c\x85 \x00",
+    "ÉCOLE İstanbul ΣΊΣΥΦΟΣ \u212a no\u00a0break\u2028line \x1c\x85 \x00",
     "日本語のテキスト 🙂👍🏽 𝒳𝒴𝒵",
     "it's <|endoftext|>they'll  \n\n  go<|endoftext|><|endoftext|> 'S",
     "same line\n \nsame line\n \nsame line\r\nother",

@@ -8,7 +8,10 @@ import pytest
 from tillcast.llm import queries
 from tillcast.llm.language import ABSENCE_PENALTY, MIN_SHARE, fit_language_model, identify_languages
 
-TRAINING = {"en": "The cat and the other cats thought nothing.", "de": "Die Katze und die Hunde schlafen nicht, größer"}
+TRAINING = {
+    "en": "The cat and the other cats thought nothing.",
+    "de": "Die Katze und die Hunde schlafen nicht, größer",
+}
 
 
 def ngrams(word: str, length: int) -> list[str]:
@@ -46,7 +49,7 @@ def test_scores_equal_a_brute_force_backoff(model, docs):
 
 
 def test_letterless_texts_are_undetermined_and_repeats_stay(model, docs):
-    given = docs(None, "", "12 ²?! ́")
+    given = docs(None, "", "12 ²?! \u0301")
     assert [row[1:] for row in identify_languages(given.union(given), model).collect()] == [("und", 0.0)] * 6
     assert identify_languages(docs(), model).isEmpty()
 

@@ -29,6 +29,8 @@ LAYOUTS = [
     f"<form><div class='with-sidebar'><nav>{LINKS}</nav><div>{STORY}</div></div></form>",
     f"<article>{STORY}<div class='ad'>Buy</div><form>Your name</form><section class=comments>{REMARK}</section>",
     f"<nav>{LINKS}</nav>{STORY}<footer>Bye</footer>",
+    f"<header><h1>Night Sky</h1>{LINKS}</header><div>{STORY}<div>Lenses on sale, <a href=/>order one</a></div></div>",
+    f"{LINKS}<div>{STORY.replace('</h1>', '</h1><div>').replace('<h2>', '</div><div><h2>')}</div></div><div>Bye</div>",
     STORY,
 ]
 
@@ -66,7 +68,7 @@ def test_odd_pages(extract):
     assert extract(None, "", f"<nav>{LINKS}</nav>", STORY, STORY) == ["", "", "", STORY_TEXT, STORY_TEXT]
     assert extract() == []
     long_pages = [f"<article>{f'<p>{FIRST}' * 20_000}", "<div>" * 50_000 + FIRST, f"<article>&#{'9' * 5000};"]
-    assert extract(*long_pages) == ["\n\n".join([FIRST] * 20_000), FIRST, "�"]
+    assert extract(*long_pages) == ["\n\n".join([FIRST] * 20_000), FIRST, "\ufffd"]
 
 
 def test_the_sql_tree_equals_the_model_and_is_accurate_on_other_pages(spark, tree):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.llm.html_blocks import read_blocks
 from tillcast.sources.literals import small_table
 
-PAGES = 400
+PAGES = 450
 LAYOUTS = [
     "{top}<article>{article}</article>{bottom}",
     "{top}<main><article>{article}</article>{bottom}</main>",
@@ -24,6 +24,8 @@ LAYOUTS = [
     "<div>{top}<div>{article}</div>{bottom}</div>",
     "<table><tr><td>{top}</td><td>{article}</td><td>{bottom}</td></tr></table>",
     "{top}<div>{title}<div>{body}</div></div>{bottom}",
+    "{top}{title}<article>{body}</article>{bottom}",
+    "{top}<div>{title}</div><div>{body}</div>{bottom}",
     "{top}{article}{bottom}",
     "<div>{top}{article}{bottom}</div>",
     "{article}",
@@ -59,6 +61,7 @@ def example_pages(spark: SparkSession, count: int = PAGES, seed: int = 0) -> Dat
         random.shuffle(top)
         bottom, body = draw("after", 0, 2, unmarked) + draw("footer", 1, 1, unmarked), "".join(parts)
         slots = dict(top="".join(top), title=title, body=body, article=title + body, bottom="".join(bottom))
-        return {"html": random.choice(LAYOUTS).format(**slots), "content": content}
+        markup = random.choice(LAYOUTS).format(**slots)
+        return {"html": re.sub(r"(</?)p\b", r"\1div", markup) if random.random() < 0.1 else markup, "content": content}
 
     return small_table(spark, [page() for _ in range(count)], "html string, content array<string>").coalesce(1)

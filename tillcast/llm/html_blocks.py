@@ -9,6 +9,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # Comments and elements whose content is not markup, then tags, then declarations. Nothing backtracks.
 MARKUP = re.compile(
@@ -42,7 +43,7 @@ FURNITURE_NAMES = frozenset(
 BODY_BONUS = 4
 LINK_LIST_DENSITY = 0.7
 
-BLOCK_MEASURES = ["words", "link_density", "ends_sentence", "heading", "furniture", "in_body", "unmarked_links"]
+BLOCK_MEASURES = "words link_density ends_sentence heading furniture in_body boxed unmarked_links".split()
 
 
 @dataclass(eq=False)
@@ -62,8 +63,7 @@ class _Element:
     plain_words: float = 0.0
 
 
-@dataclass
-class _Block:
+class _Block(NamedTuple):
     text: str
     words: int
     link_density: float
@@ -141,55 +141,61 @@ def _mark_furniture(blocks: list[_Block], elements: list[_Element]) -> None:
         element.parent.has_title |= element.has_title
     for element in inner:
         wraps_article = element.has_title and element.tag != "header" and 2 * element.plain_words > page.plain_words
-        heads_article = element.parent.main and (element.has_title or element.tag == "header")
+        is_nested = element.parent.main or element.parent.blocks < page.blocks
+        heads_article = (element.has_title and is_nested) or (element.tag == "header" and element.parent.main)
         element.furniture = element.parent.furniture or (element.furniture and not (wraps_article or heads_article))
         element.main |= element.parent.main
 
 
-def _mark_body(blocks: list[_Block], elements: list[_Element]) -> bool:
-    """Mark the container with the most running text, or the article around it. False if that is the whole page."""
+def _mark_body(blocks: list[_Block], elements: list[_Element]) -> _Element:
+    """Mark and return the container with the most running text, or the article around it."""
     page, *inner = elements
     containers, articles, credit = {page: page}, {page: None}, Counter()
     for element in inner:
         holds_blocks = element.tag in CONTAINERS and (element.blocks > 1 or element.tag in ("article", "main"))
         containers[element] = element if holds_blocks else containers[element.parent]
         articles[element] = articles[element.parent] or (element if element.tag == "article" else None)
-    for block in blocks:
-        if not block.element.furniture:
-            holder = containers[block.element]
-            bonus = BODY_BONUS ** (holder.main + (holder.has_title and holder.blocks < page.blocks))
-            credit[holder] += bonus * block.words * (1 - block.link_density)
+    running = [(containers[block.element], block) for block in blocks if not block.element.furniture]
+    titled = {holder for holder, block in running if block.element.tag == "h1" and holder.blocks < page.blocks}
+    for holder, block in running:
+        credit[holder] += BODY_BONUS ** (holder.main + (holder in titled)) * block.words * (1 - block.link_density)
     best = max(credit, key=credit.get, default=page)
-    body = articles[best] or best
-    # An article cut into sections continues in the siblings of the same kind.
+    # Text under a title, or cut into sections, continues in what shares that title or is a sibling of its kind.
+    around = containers[best.parent or page]
+    body = articles[best] or (around if around in titled and not best.has_title else best)
     continues = not body.has_title and bool(body.css_class or body.tag == "section")
     for element in inner:
         alike = (element.parent, element.tag, element.css_class) == (body.parent, body.tag, body.css_class)
         element.in_body = element is body or element.parent.in_body or (continues and alike)
-    return body.main or body.blocks < page.blocks
+    return body
 
 
 def read_blocks(page: str) -> list[tuple]:
     """Each block's text, followed by its ``BLOCK_MEASURES``.
 
-    ``link_density`` is the share of characters inside links. ``heading`` is 2 for a title and 1 for a lesser one.
-    ``in_body`` is 1 inside the page's body of text, -1 outside it, and 0 if the page has no container for it.
+    ``link_density`` is the share of characters inside links. ``heading`` is 2 for what may be the article's title and
+    1 for any other. ``in_body`` is 1 inside the page's body of text, -1 outside it, and 0 if the page has no container
+    for it. ``boxed`` text stands bare in a container of its own on a page that otherwise uses paragraphs.
     ``unmarked_links`` says that the page has link lists which its markup does not call furniture.
     """
-    blocks, elements = _segment(page.removeprefix("﻿"))
+    blocks, elements = _segment(page.removeprefix("\ufeff"))
     _mark_furniture(blocks, elements)
-    has_body = _mark_body(blocks, elements)
+    body = _mark_body(blocks, elements)
+    has_body = body.main or body.blocks < len(blocks)
     unmarked_links = any(block.link_density > LINK_LIST_DENSITY and not block.element.furniture for block in blocks)
+    uses_paragraphs = any(element.tag == "p" and (element.in_body or not has_body) for *_, element in blocks)
+    lacks_title = not (has_body and body.has_title)
     return [
         (
-            block.text,
-            block.words,
-            block.link_density,
-            int(block.text.endswith((".", "?", "!", "。"))),
-            (block.element.tag in HEADINGS) + (block.element.tag == "h1"),
-            int(block.element.furniture),
-            has_body * (1 if block.element.in_body else -1),
+            text,
+            words,
+            link_density,
+            int(text.endswith((".", "?", "!", "。"))),
+            (element.tag in HEADINGS) + (element.tag == "h1" and (element.in_body or lacks_title)),
+            int(element.furniture),
+            has_body * (1 if element.in_body else -1),
+            int(uses_paragraphs and element.tag == "div" and element is not body),
             int(unmarked_links),
         )
-        for block in blocks
+        for text, words, link_density, element in blocks
     ]
