@@ -1,4 +1,4 @@
-"""From raw documents to a tokenised training mixture.
+"""From raw documents to a tokenised training mixture: ``spark-submit corpus_pipeline.py <tables> <output>``.
 
 Each stage takes ``(spark, docs, sf_dir)``: what its predecessor kept, and the folder whose labelled documents train
 the filters. All but the last return the columns of ``docs``.
@@ -6,6 +6,8 @@ the filters. All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.llm.bpe import Vocabulary, encode_and_decode
@@ -14,8 +16,9 @@ from tillcast.llm.mixing import mix_sources
 from tillcast.llm.quality_rules import keep_documents
 from tillcast.llm.queries import line_model, target_examples
 from tillcast.llm.simhash import drop_near_duplicates
+from tillcast.session import build_session
 from tillcast.sources.catalog import Catalog
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, write_table
 
 
 def resample_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    tables_dir, output_dir = sys.argv[1:]
+    write_table(run(build_session(), tables_dir), output_dir)
