@@ -132,7 +132,8 @@ class SegmentRegressors:
 
         def record(outcomes: list[dict]) -> DataFrame:
             number = sum(name.startswith("wave-") for name in list_names(self.spark, self.folder))
-            return write_table(small_table(self.spark, outcomes, schema).coalesce(1), f"{self.folder}/wave-{number:05d}")
+            one_file = small_table(self.spark, outcomes, schema).coalesce(1)
+            return write_table(one_file, f"{self.folder}/wave-{number:05d}")
 
         for wave in islice(waves, max_waves):
             logger.info("training %d segments", len(wave))
@@ -146,7 +147,7 @@ class SegmentRegressors:
             fitted = estimator.copy().fit(_with_validation_rows(estimator, rows))
         except (PySparkException, Py4JJavaError) as error:
             logger.warning("could not train %s", segment, exc_info=error)
-            cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else f"{error!r}: {error}"
+            cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
             return segment | {"error": cause.splitlines()[0]}
         name = uuid.uuid4().hex
         PipelineModel([fitted]).save(f"{self.folder}/models/{name}")

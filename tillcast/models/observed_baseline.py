@@ -82,11 +82,12 @@ def fit_observed_baseline(cells: DataFrame, keys: Sequence[str]) -> LinearBaseli
     intercept, solved = _solve(*_moments(cells, numbered, len(levels), absorbed, others), cell_count)
     records = [level | {"effect": float(effect)} for level, effect in zip(levels, solved)]
     records.append({"factor": INTERCEPT, "level": "all", "cells": cell_count, "effect": intercept if levels else None})
-    known = LinearBaseline(others, small_table(spark, records, "factor string, level string, cells long, effect double"))
+    effects = small_table(spark, records, "factor string, level string, cells bigint, effect double")
+    known = LinearBaseline(others, effects)
 
     for factor in others:
         cells = cells.join(known.effects_of(factor), F.expr(f"string({factor}) = {factor}_level"))
     left_over = F.expr(" - ".join(["total_sales", *(f"{factor}_effect" for factor in others)])) - intercept
     groups = cells.groupBy(F.lit(absorbed).alias("factor"), F.expr(f"string({absorbed}) AS level"))
     own = groups.agg(F.expr("count(*) AS cells"), F.avg(left_over).alias("effect"))
-    return LinearBaseline(keys, materialize(known.effects.union(own), "effects"))
+    return LinearBaseline(keys, materialize(effects.union(own), "effects"))

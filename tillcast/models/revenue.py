@@ -194,7 +194,8 @@ class RevenueModel:
                 rows = rows.join(candidates, self.segment).withColumns(moved)
 
             def try_offsets(encoded: DataFrame) -> DataFrame:
-                return _with_residual_input(encoded if move_ratios else encoded.join(candidates, self.segment), "offset")
+                tried = encoded if move_ratios else encoded.join(candidates, self.segment)
+                return _with_residual_input(tried, "offset")
 
             return self.regressors.predict(
                 self._encoded(rows, passed + (candidates.columns if move_ratios else [])),
