@@ -20,6 +20,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 50_000
+# The copies of one text learn their component in up to this many tasks.
+SALTS = 4096
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -53,14 +55,16 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     signed = docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), simhash("text", shingle_words).alias("fingerprint")
     )
-    rows = materialize(signed, "fingerprints")
+    rows = materialize(signed, "fingerprints").withColumn("salt", F.pmod(F.hash("doc_id"), SALTS))
     # Any number of copies enter the trie as one leaf.
-    leaves = rows.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    leaves = materialize(leaves, "leaves")
+    copies = rows.where("doc_id IS NOT NULL").groupBy("fingerprint")
+    leaves = materialize(copies.agg(F.min("doc_id").alias("id"), F.collect_set("salt").alias("salts")), "leaves")
     roots = connected_components(hamming_links(leaves, max_distance))
-    components = leaves.join(roots, F.expr("id = node"), "left").selectExpr("fingerprint", "coalesce(root, id) AS root")
-    return rows.join(components, "fingerprint", "left").selectExpr(
-        *rows.columns, "nvl2(doc_id, root, NULL) AS component_id"
+    components = leaves.join(roots, F.expr("id = node"), "left").selectExpr(
+        "fingerprint", "explode(salts) AS salt", "coalesce(root, id) AS root"
+    )
+    return rows.join(components, ["fingerprint", "salt"], "left").selectExpr(
+        *signed.columns, "nvl2(doc_id, root, NULL) AS component_id"
     )
 
 
