@@ -25,8 +25,9 @@ SCALED = [
 CONSTANT_TOLERANCE = 1e-9
 # A store's mean revenue is pulled toward its segment's as if by this many rows, so thin stores say little.
 STORE_PRIOR_ROWS = 20
-# A fitting row sees its store's revenue in the other folds only, or trees would read its own label from it.
+# A row sees its store's revenue only on the days of other folds, or trees would read its own label from it.
 STORE_FOLDS = 5
+DAY_FOLD = f"pmod(unix_date(sale_date), {STORE_FOLDS})"
 
 
 def category_levels() -> list[Column]:
@@ -115,10 +116,10 @@ def held_back() -> Column:
 
 
 def fit_revenue_levels(fitting: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """Revenue and rows, in all and by fold of ``draw``: per segment and store, and per segment under a null store."""
+    """Revenue and rows, in all and by fold of days: per segment and store, and per segment under a null store."""
 
     def by_fold(value: str) -> Column:
-        folds = (f"sum(IF(pmod(draw, {STORE_FOLDS}) = {fold}, {value}, 0))" for fold in range(STORE_FOLDS))
+        folds = (f"sum(IF({DAY_FOLD} = {fold}, {value}, 0))" for fold in range(STORE_FOLDS))
         return F.array(*map(F.expr, folds))
 
     return fitting.groupingSets([[*segment, "store_id"], list(segment)], *segment, "store_id").agg(
@@ -133,13 +134,12 @@ def with_revenue_levels(rows: DataFrame, levels: DataFrame, segment: Sequence[st
     """Rows with ``segment_level`` and ``store_level``: typical revenue, standing in for the two identities.
 
     One number serves any number of stores, where indicators would not. An unseen store gets its segment's.
-    Rows that are not ``held_back`` are the ones that ``levels`` came from, and have their own fold left out.
+    The fold of the row's own day is left out, in training and in scoring alike.
     """
     segments = levels.where("store_id IS NULL").selectExpr(*segment, "revenue / rows AS segment_level")
     sums = ["revenue AS store_revenue", "rows AS store_rows", "fold_revenue", "fold_rows"]
     stores = levels.selectExpr(*segment, "store_id", *sums)
-    own_fold = f"IF(held_back, NULL, pmod(draw, {STORE_FOLDS}))" if "held_back" in rows.columns else "NULL"
-    revenue, count = (f"store_{name} - coalesce(get(fold_{name}, int({own_fold})), 0)" for name in ("revenue", "rows"))
+    revenue, count = (f"store_{name} - coalesce(get(fold_{name}, {DAY_FOLD}), 0)" for name in ("revenue", "rows"))
     shrunk = f"({revenue} + {STORE_PRIOR_ROWS} * segment_level) / ({count} + {STORE_PRIOR_ROWS})"
     return (
         rows.join(segments, list(segment), "left")
