@@ -77,19 +77,19 @@ def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
     around_specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
     special_ids = pa.array([[vocabulary.special_ids[token]] for token in specials], pa.list_(pa.int32()))
 
-    def split(text: str) -> list[str]:
+    def split(text: str) -> pa.BinaryArray:
         pieces = []
         for part in around_specials.split(text):
             pieces += [part] if part in vocabulary.special_ids else splitter.findall(part, concurrent=False)
-        return pieces
+        return pa.array(pieces, pa.binary())
 
     def encode_texts(texts: pa.Array) -> pa.ListArray:
         # The special tokens go first, and so get the first numbers among the distinct pieces.
-        pieces = pa.array([specials, *map(split, texts.to_pylist())], pa.list_(pa.binary()))
-        distinct = pieces.values.dictionary_encode()
+        pieces = [pa.array(specials, pa.binary()), *map(split, texts.to_pylist())]
+        distinct = pa.concat_arrays(pieces).dictionary_encode()
         merged = pa.concat_arrays([special_ids, merger.merge(distinct.dictionary[len(specials) :])])
         ids = merged.take(distinct.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets[1:]), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([len(part) for part in pieces])), ids.values)
 
     return encode_texts
 
