@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.texts import as_bytes, map_texts, sliced, text_or_empty
+from tillcast.llm.texts import as_bytes, limit_arrow_batches, map_texts, sliced, text_or_empty
 from tillcast.operators.ranking import running_total
 from tillcast.sources.workspace import materialize
 
@@ -80,6 +80,7 @@ def count_ngrams(docs: DataFrame, bucket_bits: int) -> np.ndarray:
             seen += np.bincount(hashed_ngrams(texts, bucket_bits)[1], minlength=len(seen))
         yield pa.record_batch({"bucket": np.flatnonzero(seen), "seen": seen[seen > 0]})
 
+    limit_arrow_batches(docs.sparkSession)
     by_task = docs.select(text_or_empty().alias("text")).mapInArrow(count, "bucket bigint, seen bigint")
     totals = by_task.groupBy("bucket").agg(F.sum("seen").alias("seen")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["seen"].to_numpy(), 1 << bucket_bits)

@@ -8,13 +8,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Work arrays are many times the size of their text, so a task takes about this much of it at a time.
 SLICE_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send Python small batches: their buffers lie outside the JVM's heap."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def text_or_empty(column: Column | str = "text") -> Column:
@@ -42,6 +50,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column of one value per text. ``process`` gets a task's slices and yields a list or Arrow array for each."""
+    limit_arrow_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
