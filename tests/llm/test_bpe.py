@@ -1,15 +1,17 @@
 import os
 from hashlib import sha256
+from itertools import batched
 from pathlib import Path
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD_TEXTS
 from tillcast.llm import queries
-from tillcast.llm.bpe import DEFAULT_VOCABULARY, Vocabulary, decode, encode, encode_and_decode
+from tillcast.llm.bpe import DEFAULT_VOCABULARY, PIECE_PATTERN, Vocabulary, decode, encode, encode_and_decode
 from tillcast.llm.merge_trees import PairMerger
 
 
@@ -45,6 +47,16 @@ def test_report_equals_the_library(spark, corpus_dir, corpus, library):
     assert sorted(map(tuple, queries.token_digests(spark, corpus_dir).collect())) == sorted(expected)
 
 
+def test_every_character_is_split_as_the_library_splits_it(library):
+    splitter = regex.compile(PIECE_PATTERN)
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    # A letter, digit or symbol joins the character before it only if they are of one kind.
+    for run in batched(regex.sub(r"[\p{Cn}\p{Co}]", "", characters), 1000):
+        text = "".join(f"{character}a{character}1{character}!" for character in run)
+        expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert [piece.span() for piece in splitter.finditer(text)] == expected
+
+
 def test_decoding_restores_every_text(docs, vocabulary):
     texts = ODD_TEXTS * 2
     decoded = docs(*texts).select(decode(encode("text", vocabulary), vocabulary))

@@ -22,8 +22,18 @@ from tillcast.llm.merge_trees import PairMerger
 from tillcast.llm.texts import map_texts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+# Letters and numbers added after Unicode 16. The ``regex`` package knows them; ``tokenizers`` reads them as symbols.
+NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+NEWER = regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
+# Naming the ASCII members first spares most characters the other tests.
+LETTER, NUMBER = rf"[a-zA-Z[\p{{L}}--[{NEWER}]]]", rf"[0-9[\p{{N}}--[{NEWER}]]]"
 # The split that byte-level vocabularies are trained with: contractions, letters, digits, symbols, white space.
-PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PIECE_PATTERN = rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?{NUMBER}+| ?[^\s{LETTER}{NUMBER}]+|\s+(?!\S)|\s+"
 # Bytes that stand for themselves in a vocabulary file; the others are numbered on from 256.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # In larger slices more pieces repeat.
@@ -112,8 +122,8 @@ def _decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of the whole text; none for null or empty text.
 
-    No special token is added, but one spelled out in the text gets its id. Letters and digits are those of the
-    installed ``regex`` package's Unicode version.
+    No special token is added, but one spelled out in the text gets its id. Letters and digits are those of
+    Unicode 16, as in the ``tokenizers`` library.
     """
     return map_texts(lambda slices: map(_encoder(vocabulary), slices), "array<int>", text, SLICE_BYTES)
 
