@@ -5,6 +5,7 @@ import pytest
 
 from tests.brute_force import curve_at, fitted_curves, mean_like, with_residuals
 from tests.comparison import assert_same_rows, connect
+from tillcast.models.elasticity import elastic_scorer
 from tillcast.operators import pricing
 from tillcast.queries import prices, profit
 from tillcast.queries.definitions import sql_definition
@@ -86,7 +87,7 @@ def in_holdout(table):
 @pytest.fixture(scope="module")
 def holdout(defined, earlier, curves):
     rows, lines = in_holdout(defined("daily_panel")), earlier("sale_lines")
-    for column in ("price", "costos"):
+    for column in ("price", "costos", "quantity"):
         rows[column] = [mean_like(lines, *cell, column) for cell in zip(rows.subgroup, rows.sale_date)]
     return with_residuals(rows, curves).groupby("subgroup")
 
@@ -142,6 +143,32 @@ def test_no_allowed_offset_beats_the_linear_optimum(reports, profit_at):
     assert ranked == list(plausible.nlargest(12, "uplift").subgroup)
 
 
+def test_elastic_demand_is_priced_at_the_textbook_markup(priced, frame):
+    slopes = {"elastic": -3.0, "inelastic": -0.5, "unknown": None}
+    sold = [(name, price, 60.0) for name in slopes for price in (85.0, 100.0, 100.0, 115.0)]
+    rows, settings = priced(*sold).selectExpr("*", "2D AS quantity"), PricingSettings(steps=51, deviations=9)
+    scorer = elastic_scorer(frame("subgroup string, elasticity double", *slopes.items()), ["subgroup"])
+    bounds = pricing.price_bounds(rows, ["subgroup"], settings)
+    found = {row.subgroup: row for row in pricing.best_prices(rows, bounds, ["subgroup"], scorer, settings).collect()}
+    # The best price is cost * e / (1 + e); without such a peak it is the upper bound.
+    prices_found = {name: 100 + row.optimal_residual for name, row in found.items()}
+    assert prices_found == pytest.approx({"elastic": 90, "inelastic": 130})
+    assert found["elastic"].max_profit == pytest.approx(sum(30 * 2 * (90 / old) ** -3 for old in (85, 100, 100, 115)))
+
+
+def test_no_allowed_offset_beats_the_elastic_optimum(reports, holdout):
+    optima = reports[profit.optimise_prices_elastic].to_pandas()
+    assert sorted(optima.subgroup) == sorted(holdout.groups)
+    assert (optima.status == "ok").any() and ((optima.status == "ok") == optima.max_profit.notna()).all()
+    for found in optima.query("status == 'ok'").itertuples():
+        offsets = np.linspace(found.price_lo, found.price_hi, 100_000) - found.curve_price
+        profits = 0
+        for row in holdout.get_group(found.subgroup).itertuples():
+            tried = np.maximum(row.curve_price + offsets, 0.01)
+            profits += (tried - row.costos) * row.quantity * (tried / row.price) ** found.elasticity
+        assert found.max_profit == pytest.approx(profits.max())
+
+
 def test_price_sources_are_scored_against_daily_mean_prices(reports, defined, earlier, curves):
     days = with_residuals(in_holdout(defined("daily_series")).dropna(subset="price"), curves)
     lines = earlier("sale_lines")

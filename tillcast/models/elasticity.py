@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.prices import floored
 from tillcast.models.price_curve import with_curve
 from tillcast.operators.filters import not_null
+from tillcast.operators.pricing import MIN_PRICE, RevenueScorer, Step
 
 # With less variation in log price within stores, there is no slope to speak of.
 MIN_PRICE_VARIATION = 1e-6
@@ -38,3 +40,20 @@ def price_elasticity(store_days: DataFrame, curves: DataFrame, segment: Sequence
         f"IF({defined}, sxy / sxx, NULL) AS elasticity",
         f"IF({defined}, sqrt(greatest(0D, syy - sxy * sxy / sxx) / ({freedom} * sxx)), NULL) AS std_error",
     )
+
+
+def elastic_scorer(elasticities: DataFrame, segment: Sequence[str]) -> RevenueScorer:
+    """Scores priced rows whose ``quantity`` moves with price to the power of their segment's ``elasticity``.
+
+    Rows at one price and cost are added up before they meet the candidates, so a search costs the same for any
+    number of stores. Segments without an elasticity drop out.
+    """
+    known = not_null(elasticities, ["elasticity"]).select(*segment, "elasticity")
+    tried, usual = floored("curve_price + offset", MIN_PRICE), floored("price", MIN_PRICE)
+    revenue = tried * F.col("quantity") * F.pow(tried / usual, F.col("elasticity"))
+
+    def score(rows: DataFrame, candidates: DataFrame, finish: Step) -> DataFrame:
+        demand = rows.groupBy(*segment, "curve_price", "price", "costos").agg(F.expr("sum(quantity) AS quantity"))
+        return finish(demand.join(known, list(segment)).join(candidates, list(segment)).withColumn("revenue", revenue))
+
+    return score
