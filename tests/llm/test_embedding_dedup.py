@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.graphs import brute_force_roots
+from tests.spark_tools import configured
 from tillcast.llm import queries
 from tillcast.llm.embedding_dedup import embedding_groups
 
@@ -48,6 +50,15 @@ def test_a_hot_group_across_many_tiles_equals_brute_force(frame):
     assert list(map(tuple, rows)) == expected
 
 
+def test_copies_and_unusable_vectors_are_shared_among_tasks(spark):
+    vectors = spark.range(8000).selectExpr("id AS vec_id", "IF(id < 4000, array(1D, 2D), NULL) AS embedding")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shares = embedding_groups(vectors).groupBy("n_links", F.spark_partition_id()).count().collect()
+    assert {share.n_links for share in shares} == {0, 3999}
+    assert sum(share["count"] for share in shares) == 8000
+    assert max(share["count"] for share in shares) < 1000
+
+
 def test_odd_vectors(frame):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [math.inf, 0.0]]
     chain = [(20, [1e300, 0.0]), (21, [1.0, 0.4]), (22, [1e-300, 0.9e-300])]

@@ -19,6 +19,8 @@ from tillcast.sources.workspace import materialize
 
 MIN_COSINE = 0.9
 BLOCK_ROWS = 1024
+# The copies of one vector, and the unusable vectors, learn their verdict in up to this many tasks.
+SALTS = 4096
 USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
             AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 DIGEST = "named_struct('high', xxhash64(embedding), 'low', xxhash64(1, embedding))"
@@ -93,8 +95,11 @@ def embedding_groups(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding", f"IF({USABLE}, {DIGEST}, NULL) AS digest")
+    rows = rows.withColumn("salt", F.pmod(F.hash("vec_id"), SALTS))
     equal = rows.where("digest IS NOT NULL").groupBy("digest", "embedding")
-    vectors = materialize(equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
+    summary = map(F.expr, ["min(vec_id) AS id", "count(*) AS copies", "collect_set(salt) AS salts"])
+    distinct = materialize(equal.agg(*summary), "vectors")
+    vectors = distinct.drop("salts")
 
     findings = vectors.selectExpr("digest", "id", "copies - 1 AS links", "id AS partner")
     for length, count in vectors.groupBy(F.size("embedding")).count().collect():
@@ -106,13 +111,14 @@ def embedding_groups(
 
     roots = connected_components(findings.where("id != partner").select("id", "partner"))
     groups = (
-        findings.groupBy("digest", "id")
+        findings.groupBy("digest")
         .agg(F.sum("links").alias("links"))
+        .join(distinct.select("digest", "id", "salts"), "digest")
         .join(roots, F.expr("id = node"), "left")
-        .selectExpr("digest", "links", "coalesce(root, id) AS root")
+        .selectExpr("digest", "explode(salts) AS salt", "links", "coalesce(root, id) AS root")
     )
     return (
-        rows.join(groups, "digest", "left")
+        rows.join(groups, ["digest", "salt"], "left")
         .selectExpr("vec_id", "coalesce(links, 0) AS n_links", "coalesce(root, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
