@@ -2,12 +2,14 @@ from collections import Counter
 from fractions import Fraction
 from math import ceil, floor
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tillcast.llm import queries
-from tillcast.llm.mixing import MixSettings, earliest_deadline_first, mix_sources, schedule_mixture, turns_per_period
+from tillcast.llm.mixing import WEIGHT_UNITS, MixSettings, mix_sources, schedule_mixture, source_shares
+from tillcast.llm.pfair import earliest_deadline_first, pfair_timetable
 
 
 def brute_force_order(weights: list[Fraction], slots: int) -> list[int]:
@@ -19,19 +21,51 @@ def brute_force_order(weights: list[Fraction], slots: int) -> list[int]:
     return order
 
 
-@given(st.lists(st.integers(1, 30), min_size=1, max_size=8))
-def test_every_prefix_is_within_one_block_of_its_share(turns):
-    done = Counter()
-    for slots, (source, _) in enumerate(earliest_deadline_first(turns), 1):
+def assert_fair(order: list[int], shares: list) -> None:
+    done, whole = Counter(), sum(map(Fraction, shares))
+    for slots, source in enumerate(order, 1):
         done[source] += 1
-        assert all(abs(done[number] - Fraction(slots * share, sum(turns))) < 1 for number, share in enumerate(turns))
+        assert all(abs(done[number] - slots * Fraction(share) / whole) < 1 for number, share in enumerate(shares))
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=8))
+def test_every_prefix_is_within_one_block_of_its_share(shares):
+    slots = sum(shares)
+    blocks = [
+        dict(source_no=source, release=block * slots // share, deadline=ceil((block + 1) * slots / share), span=0)
+        for source, share in enumerate(shares)
+        for block in range(share)
+    ]
+    ordered = earliest_deadline_first(pa.Table.from_pylist(blocks), pa.table({"slot": range(slots)}))
+    assert_fair(ordered["source_no"].to_pylist(), shares)
+
+
+@pytest.mark.parametrize(
+    ("shares", "slots", "span_slots"),
+    [([7919, 3001, 997, 89, 13, 5], 1500, 100), ([3, 500, 41, 41, 7, 230, 1, 97], 250, 37), ([5], 20, 10)],
+)
+def test_spans_give_the_order_of_a_single_pass(spark, shares, slots, span_slots):
+    rows = pfair_timetable(spark, shares, slots, span_slots).orderBy("slot").collect()
+    assert [row.slot for row in rows] == list(range(slots))
+    assert [row.source_no for row in rows] == brute_force_order([Fraction(n, sum(shares)) for n in shares], slots)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+def test_a_long_mixture_keeps_to_irrational_and_tiny_weights(spark):
+    weights = {"0": 2**0.5, "1": 0.3183098861, "2": 3e-5}
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "string(id % 3) AS source")
+    mixture = mix_sources(docs, MixSettings(weights)).toArrow()
+    order = list(map(int, mixture["source"].to_pylist()))
+    assert len(order) == 60_000 and 2 in order
+    assert_fair(order, list(weights.values()))
 
 
-def test_schedule_equals_a_slot_by_slot_one_over_many_periods(spark):
+def test_schedule_equals_a_slot_by_slot_one(spark):
     source = "CASE WHEN id < 700 THEN 'hot' WHEN id < 730 THEN 'small' WHEN id >= 1000 THEN 'unwanted' END AS source"
     docs = spark.range(1100).selectExpr("id AS doc_id", source)
-    settings = MixSettings({None: 2, "hot": 7, "small": 3, "absent": 5}, block_docs=3, period=24)
-    rows = schedule_mixture(docs, settings).orderBy("position").collect()
+    mixing = MixSettings({None: 2, "hot": 7, "small": 3, "absent": 5}, block_docs=3)
+    rows = schedule_mixture(docs, mixing).orderBy("position").collect()
 
     order = brute_force_order([Fraction(2, 12), Fraction(7, 12), Fraction(3, 12)], 334)
     assert [row.source for row in rows] == [[None, "hot", "small"][number] for number in order for _ in range(3)]
@@ -40,12 +74,12 @@ def test_schedule_equals_a_slot_by_slot_one_over_many_periods(spark):
     readings = Counter(row.document.doc_id for row in rows)
     assert {readings[number] for number in range(700)} == {0, 1}
     assert {readings[number] for number in range(700, 730)} == {8, 9}
-    assert schedule_mixture(docs.repartition(7), settings).orderBy("position").collect() == rows
+    assert schedule_mixture(docs.repartition(7), mixing).orderBy("position").collect() == rows
 
 
 def test_default_weights_lift_small_sources_within_a_limit():
-    assert turns_per_period({"a": 900, "b": 100}, MixSettings(period=100)) == {"a": 75, "b": 25}
-    assert turns_per_period({"a": 9999, "b": 1}, MixSettings(period=10_000))["b"] == 4
+    assert source_shares({"a": 900, "b": 100}, MixSettings()) == {"a": 0.75 * WEIGHT_UNITS, "b": 0.25 * WEIGHT_UNITS}
+    assert round(source_shares({"a": 9999, "b": 1}, MixSettings())["b"] / WEIGHT_UNITS * 10_000) == 4
 
 
 def test_odd_rows_and_columns_pass_through(frame):
@@ -54,7 +88,7 @@ def test_odd_rows_and_columns_pass_through(frame):
     assert Counter(map(tuple, mix_sources(frame(ddl, *rows)).collect())) == Counter(rows)
     assert mix_sources(frame(ddl)).isEmpty()
     with pytest.raises(ValueError, match="sources"):
-        mix_sources(frame(ddl, *rows), MixSettings(period=1))
+        mix_sources(frame(ddl, *rows), MixSettings(max_sources=1))
 
 
 def test_report_meets_its_weights(spark, corpus_dir, corpus):

@@ -1,31 +1,29 @@
-"""Interleaving sources at target weights by proportionate-fair scheduling (Baruah et al., 1996).
+"""Interleaving sources at target weights.
 
-The mixture is a row of slots, each holding one block of documents from one source. Block ``j`` of a source with
-weight ``w`` is released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Giving each slot to
-the released block with the earliest deadline keeps every source within less than one block of its share, in every
-prefix of the mixture.
-
-Weights are whole numbers of turns in a period, after which the schedule repeats. So one period is worked out from
-the weights alone, and every document finds its slot by a lookup and a multiplication.
+The mixture is a row of slots, each holding one block of documents from one source, in the proportionate-fair order
+of :mod:`tillcast.llm.pfair`. Documents are numbered within their source and matched to blocks by two hashes, so
+whole rows are moved only once their positions are known.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.pfair import pfair_timetable
 from tillcast.sources.literals import small_table
 from tillcast.sources.workspace import materialize
 
 # About this many documents of a source are numbered together, in at least 2 ** MIN_RANGE_BITS ranges.
 RANGE_ROWS = 20_000
 MIN_RANGE_BITS = 10
+# Weights are counted in this many units: nearly a double's precision, and exact for decimals and halves to tenths.
+WEIGHT_UNITS = 25_200 * 10**10
+IDENTITY = ["draw", "digest"]
 
 
 @dataclass(frozen=True)
@@ -34,8 +32,7 @@ class MixSettings:
 
     By default a source weighs its size to the power ``1 / temperature``, which lifts small sources, but to no more
     than about ``max_boost`` times their natural share. The mixture has ``scale`` times as many documents as its
-    sources, in whole blocks of ``block_docs``. Weights are rounded to multiples of ``1 / period``, and the default
-    period is exact for whole percentages and for halves to tenths.
+    sources, in whole blocks of ``block_docs``. More than ``max_sources`` sources are an error.
     """
 
     weights: Mapping[str | None, float] | None = None
@@ -43,18 +40,18 @@ class MixSettings:
     max_boost: float = 4.0
     scale: float = 1.0
     block_docs: int = 1
-    period: int = 25_200
+    max_sources: int = 100_000
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.temperature, self.max_boost, self.scale, self.block_docs, self.period) <= 0:
-            raise ValueError("temperature, max_boost, scale, block_docs and period must be positive")
+        if min(self.temperature, self.max_boost, self.scale, self.block_docs, self.max_sources) <= 0:
+            raise ValueError("temperature, max_boost, scale, block_docs and max_sources must be positive")
         if not all(0 <= weight < math.inf for weight in (self.weights or {}).values()):
             raise ValueError("weights must be finite and not negative")
 
 
-def turns_per_period(sizes: Mapping[str | None, int], settings: MixSettings) -> dict[str | None, int]:
-    """The period shared out by largest remainder among the sources that have documents, null first, then by name."""
+def source_shares(sizes: Mapping[str | None, int], settings: MixSettings) -> dict[str | None, int]:
+    """The ``WEIGHT_UNITS`` of each source that has documents and a positive weight, null first, then by name."""
     sources = sorted(sizes, key=lambda source: (source is not None, source))
     if settings.weights is None:
         tempered = {source: sizes[source] ** (1 / settings.temperature) for source in sources}
@@ -63,41 +60,23 @@ def turns_per_period(sizes: Mapping[str | None, int], settings: MixSettings) ->
     else:
         weights = {source: settings.weights[source] for source in sources if settings.weights.get(source)}
     total = sum(weights.values())
-    exact = {source: settings.period * weight / total for source, weight in weights.items()}
-    turns = {source: math.floor(share) for source, share in exact.items()}
-    by_remainder = sorted(exact, key=lambda source: turns[source] - exact[source])
-    for source in by_remainder[: settings.period - sum(turns.values())]:
-        turns[source] += 1
-    return {source: count for source, count in turns.items() if count}
-
-
-def earliest_deadline_first(turns: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """For each slot of one period, the source's number and which of its turns it is. Ties go to the lower number."""
-    period = sum(turns)
-    released_at = defaultdict(list, {0: [(source, 0) for source in range(len(turns))]})
-    ready: list[tuple[int, int, int]] = []
-    for slot in range(period):
-        for source, turn in released_at.pop(slot, []):
-            heapq.heappush(ready, (math.ceil((turn + 1) * period / turns[source]), source, turn))
-        _, source, turn = heapq.heappop(ready)
-        yield source, turn
-        released_at[max(slot + 1, (turn + 1) * period // turns[source])].append((source, turn + 1))
-
-
-def _numbered(rows: DataFrame, largest_source: int) -> DataFrame:
-    """Rows with their ``number`` in their source, from 0 by ``draw``.
+    return {source: max(1, round(weight / total * WEIGHT_UNITS)) for source, weight in weights.items()}
+
+
+def _numbered(keys: DataFrame, largest_source: int) -> DataFrame:
+    """Each row's ``IDENTITY`` and ``source_no``, and its ``number`` in that source, from 0 by ``draw``.
 
     A source is cut into ranges of the draw. Each is numbered on its own and shifted by the counts of those before
     it, so a hot source is shared among all tasks. The numbers do not depend on how many ranges there are.
     """
     bits = max(MIN_RANGE_BITS, (largest_source // RANGE_ROWS).bit_length())
-    ranged = rows.withColumn("range_no", F.shiftright("draw", 64 - bits))
+    ranged = keys.withColumn("range_no", F.shiftright("draw", 64 - bits))
     in_range = ["source_no", "range_no"]
     before = F.sum("count").over(Window.partitionBy("source_no").orderBy("range_no")) - F.col("count")
     shifts = materialize(ranged.groupBy(*in_range).count().select(*in_range, before.alias("shift")), "shifts")
-    order = Window.partitionBy(*in_range).orderBy("draw", F.xxhash64(F.col("document").cast("string")))
-    placed = ranged.withColumn("place", F.row_number().over(order)).join(shifts, in_range)
-    return placed.withColumn("number", F.expr("shift + place - 1"))
+    place = F.row_number().over(Window.partitionBy(*in_range).orderBy(*IDENTITY))
+    placed = ranged.withColumn("place", place).join(shifts, in_range)
+    return placed.selectExpr(*IDENTITY, "source_no", "shift + place - 1 AS number")
 
 
 def schedule_mixture(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
@@ -107,55 +86,40 @@ def schedule_mixture(docs: DataFrame, settings: MixSettings = MixSettings()) ->
     with its ``release``, ``deadline`` and ``slot``. Each source is read in an order shuffled by a hash of
     ``doc_id``. One with more than its share is not read to the end; one with less starts over in a further epoch.
 
-    A null source is a source of its own, repeated rows count as separate documents, and texts do not matter.
-    Weights of absent sources go to the others. Without documents or positive weights the mixture is empty.
-    Sources may not outnumber the period, which bounds all that is collected and broadcast.
+    A null source is a source of its own, a row without an id is shuffled by its content, and repeated rows count as
+    separate documents. Null, empty and long texts count alike. Weights of absent sources go to the others, and
+    without documents or positive weights the mixture is empty. Only a row per source is collected and broadcast,
+    after a check against ``max_sources``.
     """
-    spark, period, block_docs = docs.sparkSession, settings.period, settings.block_docs
-    sizes = dict(docs.groupBy(F.col("source").cast("string")).count().take(period + 1))
-    if len(sizes) > period:
-        raise ValueError(f"more than {period} sources: group them, or lengthen the period")
-    turns = turns_per_period(sizes, settings)
-    slots = math.ceil(settings.scale * sum(sizes[source] for source in turns) / block_docs)
-    sources = small_table(
-        spark,
-        [dict(name=name, source_no=no, size=sizes[name], turns=turns[name]) for no, name in enumerate(turns)],
-        "name string, source_no int, size bigint, turns bigint",
+    spark, block_docs = docs.sparkSession, settings.block_docs
+    rows = (
+        docs.select(F.struct("*").alias("document"), F.col("source").cast("string").alias("name"))
+        .withColumn("digest", F.xxhash64(F.to_json("document")))
+        .withColumn("draw", F.expr(f"xxhash64(document.doc_id, nvl2(document.doc_id, NULL, digest), {settings.seed})"))
     )
-    one_period = enumerate(earliest_deadline_first(list(turns.values())))
-    timetable = small_table(
-        spark,
-        [dict(source_no=no, turn=turn, slot_in_period=slot) for slot, (no, turn) in one_period],
-        "source_no int, turn bigint, slot_in_period bigint",
-    )
-
-    rows = docs.select(
-        F.struct("*").alias("document"),
-        F.col("source").cast("string").alias("source"),
-        F.xxhash64("doc_id", F.lit(settings.seed)).alias("draw"),
-    ).join(F.broadcast(sources), F.expr("source <=> name"))
-    return (
-        _numbered(rows, max(sizes.values(), default=0))
-        .withColumn("released_docs", F.expr(f"({slots} * turns + {period - 1}) DIV {period} * {block_docs}"))
-        .where("number < released_docs")
-        .selectExpr("*", "posexplode(sequence(number, released_docs - 1, size)) AS (epoch, reading)")
-        .withColumn("block", F.expr(f"reading DIV {block_docs}"))
-        .withColumn("turn", F.expr("block % turns"))
-        .join(F.broadcast(timetable), ["source_no", "turn"])
-        .withColumn("slot", F.expr(f"block DIV turns * {period} + slot_in_period"))
-        .where(f"slot < {slots}")
-        .selectExpr(
-            f"slot * {block_docs} + reading % {block_docs} AS position",
-            "document",
-            "source",
-            f"turns / {period} AS weight",
-            "epoch",
-            "block",
-            f"block * {period} DIV turns AS release",
-            f"((block + 1) * {period} + turns - 1) DIV turns AS deadline",
-            "slot",
-        )
+    keys = materialize(rows.drop("document"), "mixing-keys")
+    sizes = dict(keys.groupBy("name").count().take(settings.max_sources + 1))
+    if len(sizes) > settings.max_sources:
+        raise ValueError(f"more than {settings.max_sources} sources: group them, or raise max_sources")
+    shares = source_shares(sizes, settings)
+    whole = sum(shares.values())
+    listed = [dict(source=s, source_no=no, size=sizes[s], weight=shares[s] / whole) for no, s in enumerate(shares)]
+    sources = F.broadcast(small_table(spark, listed, "source string, source_no int, size bigint, weight double"))
+
+    slots = math.ceil(settings.scale * sum(sizes[source] for source in shares) / block_docs)
+    readings = (
+        pfair_timetable(spark, list(shares.values()), slots)
+        .join(sources, "source_no")
+        .withColumn("position", F.expr(f"explode(sequence(slot * {block_docs}, (slot + 1) * {block_docs} - 1))"))
+        .withColumn("reading", F.expr(f"block * {block_docs} + position % {block_docs}"))
+        .withColumns({"epoch": F.expr("reading DIV size"), "number": F.expr("reading % size")})
     )
+    numbered = _numbered(keys.join(sources, F.expr("source <=> name")), max(sizes.values(), default=0))
+    # Equal rows have a number each, and one of them stands for all. Spark applies this limit before the shuffle too.
+    copy = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy("draw"))
+    distinct = rows.withColumn("copy", copy).where("copy = 1")
+    placed = readings.join(numbered, ["source_no", "number"]).join(distinct, IDENTITY)
+    return placed.select("position", "document", "source", "weight", "epoch", "block", "release", "deadline", "slot")
 
 
 def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
