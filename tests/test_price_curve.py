@@ -23,6 +23,14 @@ def test_a_planted_curve_is_recovered():
     assert fit_wave(days, curve_at(planted, days)) == pytest.approx(planted | {"r_squared": 1}, rel=1e-6)
 
 
+def test_a_sale_dated_millennia_later_leaves_the_wave_intact():
+    planted = {"amplitude": 5, "frequency": YEARLY, "phase": 0.5, "level": 100, "slope": 0}
+    days = np.r_[np.arange(1095.0), 2_900_000]
+    curve = fit_wave(days, curve_at(planted, days))
+    assert curve["r_squared"] == pytest.approx(1, abs=1e-8)
+    assert curve_at(curve, days) == pytest.approx(curve_at(planted, days), abs=1e-3)
+
+
 def test_constant_prices_give_a_flat_curve_without_r_squared():
     curve = fit_wave(np.arange(6.0), np.full(6, 0.1))
     assert curve["r_squared"] is None

@@ -17,6 +17,8 @@ SMOOTH_POINTS = 100
 # Each zoom narrows a dip fourfold.
 ZOOMS = 4
 MATRIX_CELLS = 1_000_000
+# Normal equations are trusted where their determinant is at least this share of its greatest possible value.
+WELL_POSED = 1e-3
 
 
 def _squared_errors(frequencies: np.ndarray, days: np.ndarray, prices: np.ndarray) -> np.ndarray:
@@ -44,6 +46,31 @@ def _squared_errors(frequencies: np.ndarray, days: np.ndarray, prices: np.ndarra
     return np.concatenate(errors).reshape(frequencies.shape)
 
 
+def _grid_errors(grid: np.ndarray, step: float, days: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """:func:`_squared_errors` on an even grid, which one mistyped year can make a thousand times longer.
+
+    Each frequency is a coarse one plus a fine one, so the sums of all normal equations are matrix products of two
+    small tables of waves. The few ill-posed frequencies are left to the projection.
+    """
+    level_and_trend = np.linalg.qr(np.column_stack([np.ones(len(days)), days]))[0]
+    left_over = prices - level_and_trend @ (prices @ level_and_trend)
+    weights = np.vstack([level_and_trend.T, left_over])
+    side = int(np.sqrt(len(grid)))
+    sums = 0
+    for part in np.array_split(np.arange(len(days)), 1 + side * len(days) // MATRIX_CELLS):
+        coarse, fine = (np.exp(1j * np.outer(steps, days[part])) for steps in (grid[::side], step * np.arange(side)))
+        sums += np.stack([*((coarse * weight) @ fine.T for weight in weights[:, part]), coarse**2 @ fine.T**2])
+    on_level, on_trend, on_prices, doubled = sums.reshape(4, -1)[:, : len(grid)]
+
+    # Sums of the squared size and of the square of the detrended wave ``cosine + i * sine``.
+    size, square = len(days) - abs(on_level) ** 2 - abs(on_trend) ** 2, doubled - on_level**2 - on_trend**2
+    determinant, least = size**2 - abs(square) ** 2, WELL_POSED * len(days) ** 2
+    explained = 2 * (size * abs(on_prices) ** 2 - (square.conj() * on_prices**2).real) / determinant.clip(least)
+    errors = left_over @ left_over - explained
+    errors[determinant < least] = _squared_errors(grid[determinant < least], days, prices)
+    return errors
+
+
 def _best_frequency(days: np.ndarray, prices: np.ndarray) -> float:
     """Scan the allowed band, zoom in on every dip that could win, and finish each with the vertex of a parabola.
 
@@ -53,7 +80,7 @@ def _best_frequency(days: np.ndarray, prices: np.ndarray) -> float:
     drift = GRID_DRIFT * min(1, len(days) / SMOOTH_POINTS)
     points = 32 + int((HIGHEST_FREQUENCY - LOWEST_FREQUENCY) * np.ptp(days) / drift)
     grid, step = np.linspace(LOWEST_FREQUENCY, HIGHEST_FREQUENCY, points, retstep=True)
-    errors = np.pad(_squared_errors(grid, days, prices), 1, constant_values=np.inf)
+    errors = np.pad(_grid_errors(grid, step, days, prices), 1, constant_values=np.inf)
     below, at, above = errors[:-2], errors[1:-1], errors[2:]
     # Between grid points, a convex dip falls no further than it rises to its higher neighbour.
     dips = grid[(at < below) & (at <= above) & (2 * at - np.maximum(below, above) <= at.min())]
