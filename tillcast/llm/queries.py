@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.bpe import Vocabulary, encode_and_decode
+from tillcast.llm.clustering import Clustering
 from tillcast.llm.crf import ChainModel
 from tillcast.llm.embedding_dedup import embedding_groups
 from tillcast.llm.example_pages import example_pages
 from tillcast.llm.importance import ImportanceSample
+from tillcast.llm.infilling import fill_in_middle
 from tillcast.llm.language import fit_language_model, identify_languages
 from tillcast.llm.licenses import Signature, default_signatures, scan_licenses
 from tillcast.llm.main_text import extract_main_text, fit_block_tree
 from tillcast.llm.mixing import schedule_mixture
+from tillcast.llm.packing import cut_pieces, pack_pieces
 from tillcast.llm.quality_rules import TRAINING_DOCUMENTS, fit_line_model, judge_documents
 from tillcast.llm.sharding import assign_shards, write_shards
 from tillcast.llm.simhash import near_duplicate_groups
 from tillcast.llm.texts import labelled_sample
+from tillcast.llm.token_ids import tokenise_documents
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.workspace import scratch_folder
 
@@ -122,3 +126,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near copies, its group, and whether it represents that group."""
     return embedding_groups(Catalog(spark, data_dir)["embeddings"])
+
+
+def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with a checksum of its token ids, and its place in a sequence of 2,048 tokens."""
+    docs = Catalog(spark, data_dir)["documents"]
+    pieces = cut_pieces(tokenise_documents(docs)).selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
+    return pack_pieces(pieces, docs.count())
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cuts and form for infilling, with digests of its output and of the text restored from that."""
+    return fill_in_middle(Catalog(spark, data_dir)["documents"]).drop("output")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's cluster and distance, with that cluster's inertia and a digest of its centroid."""
+    fitted = Clustering.fit(Catalog(spark, data_dir)["embeddings"])
+    clusters = fitted.clusters().withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256))
+    # One row per centroid.
+    described = fitted.assign().join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
