@@ -35,25 +35,34 @@ def viterbi(features: np.ndarray, model: ChainModel) -> list[bool]:
     return labels[::-1]
 
 
-def likelihood_gradient(model: ChainModel, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Products of 2 by 2 matrices given as logarithms, each up to a factor."""
+    product = np.logaddexp(first[:, :, :1] + second[:, :1], first[:, :, 1:] + second[:, 1:])
+    return product - product[:, :1, :1]
+
+
+def _running_products(steps: np.ndarray) -> np.ndarray:
+    """The product of the steps up to each. Halving the row again and again takes linear work in few array operations."""
+    products = steps.copy()
+    if len(steps) > 1:
+        products[1::2] = _running_products(_chained(steps[:-1:2], steps[1::2]))
+        products[2::2] = _chained(products[1:-1:2], steps[2::2])
+    return products
+
+
+def likelihood_gradient(model: ChainModel, features: np.ndarray, labels: np.ndarray, follows: np.ndarray) -> np.ndarray:
     """Observed minus expected counts for the weights, then the moves, by the forward-backward algorithm.
 
-    Arrays are indexed by place and chain. Short chains are padded with label -1.
+    The chains stand end to end, so any mix of lengths costs only its places. ``follows`` is false where one starts.
     """
-    present = labels >= 0
-    emissions = (features @ model.weights)[..., None] * [0, 1]
-    steps = (model.moves + emissions[1:, :, None, :]) * present[1:, :, None, None]
-    forward, backward = emissions.copy(), np.zeros_like(emissions)
-    for place, step in enumerate(steps):
-        forward[place + 1] = np.logaddexp(*(forward[place, :, :, None] + step).transpose(1, 0, 2))
-    for place in reversed(range(len(steps))):
-        backward[place] = np.logaddexp(*(steps[place] + backward[place + 1, :, None, :]).transpose(2, 0, 1))
-    backward -= np.logaddexp(*forward[-1].T)[:, None]
-
-    surprise = (labels - np.exp(forward[..., 1] + backward[..., 1])) * present
-    expected_moves = np.exp((forward[:-1, :, :, None] + steps + backward[1:, :, None, :])[present[1:]]).sum(axis=0)
-    seen_moves = np.bincount((2 * labels[:-1] + labels[1:])[present[1:]], minlength=4)
-    return np.r_[np.einsum("pc,pcf->f", surprise, features), seen_moves - expected_moves.ravel()]
+    steps = model.moves * follows[:, None, None] + (features @ model.weights)[:, None, None] * [0, 1]
+    forward = np.vstack([[0, 0], _running_products(steps)[:-1, 0]])
+    backward = np.vstack([_running_products(steps[::-1].transpose(0, 2, 1))[::-1][1:, 0], [0, 0]])
+    scores = forward[:, :, None] + steps + backward[:, None, :]
+    moves = np.exp(scores - scores.max(axis=(1, 2), keepdims=True))
+    moves /= moves.sum(axis=(1, 2), keepdims=True)
+    seen_moves = np.bincount((2 * np.roll(labels, 1) + labels)[follows], minlength=4)
+    return np.r_[(labels - moves[:, :, 1].sum(axis=1)) @ features, seen_moves - moves[follows].sum(axis=0).ravel()]
 
 
 def fit_chain_model(chains: Sequence[tuple[Sequence, Sequence[bool]]], prior: ChainModel) -> ChainModel:
@@ -63,15 +72,13 @@ def fit_chain_model(chains: Sequence[tuple[Sequence, Sequence[bool]]], prior: Ch
     """
     if not chains:
         return prior
-    labels = np.full((max(len(marks) for _, marks in chains), len(chains)), -1)
-    features = np.zeros((*labels.shape, len(prior.weights)))
-    for number, (rows, marks) in enumerate(chains):
-        features[: len(marks), number], labels[: len(marks), number] = rows, marks
+    features, labels = np.vstack([rows for rows, _ in chains]), np.hstack([marks for _, marks in chains]).astype(int)
+    follows = np.hstack([np.arange(len(marks)) > 0 for _, marks in chains])
     start = np.r_[prior.weights, prior.moves.ravel()]
     values, strides, last_signs = start.copy(), np.full(len(start), 0.1), np.zeros(len(start))
     model = ChainModel(values[:-4], values[-4:].reshape(2, 2))
     for _ in range(FIT_STEPS):
-        signs = np.sign(likelihood_gradient(model, features, labels) - (values - start))
+        signs = np.sign(likelihood_gradient(model, features, labels, follows) - (values - start))
         agreement = signs * last_signs
         strides *= np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0)
         last_signs = np.where(agreement < 0, 0, signs)

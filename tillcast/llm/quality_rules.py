@@ -47,9 +47,8 @@ PRIOR_WEIGHTS = {
 }
 PRIOR_MODEL = ChainModel(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
-# The model learns from at most this many labelled documents, and from this many lines at either end of each.
+# The model learns from every line of at most this many labelled documents.
 TRAINING_DOCUMENTS = 2_000
-TRAINING_END_LINES = 16
 # A short line among the first or last few of this many training documents is a header or footer.
 TEMPLATE_DOCUMENTS = 3
 TEMPLATE_END_LINES = 2
@@ -119,17 +118,14 @@ class _Lines:
 
 
 def _training_chains(slices: Iterator[pa.Array]) -> Iterator[list[tuple]]:
-    """Per text: the features of the lines at its ends, and a hash of each that may be a header or footer, else 0."""
+    """Per text: the features of all its lines, and a hash of each that may be a header or footer, else 0."""
 
     def describe(text: _Lines) -> tuple[list, list[int]]:
-        features, edges = [], []
+        edges = []
         for place, (line, size) in enumerate(zip(text.lines, text.sizes)):
-            from_end = min(place, len(text.lines) - 1 - place)
-            if from_end < TRAINING_END_LINES:
-                features.append(text.features[place].tolist())
-                at_edge = from_end < TEMPLATE_END_LINES and size <= TEMPLATE_WORDS
-                edges.append(xxhash.xxh64_intdigest(line) >> 1 if at_edge else 0)
-        return features, edges
+            at_edge = min(place, len(text.lines) - 1 - place) < TEMPLATE_END_LINES and size <= TEMPLATE_WORDS
+            edges.append(xxhash.xxh64_intdigest(line) >> 1 if at_edge else 0)
+        return text.features.tolist(), edges
 
     for texts in slices:
         yield [describe(_Lines(text)) for text in as_bytes(texts)]
@@ -176,7 +172,8 @@ def judge_documents(docs: DataFrame, model: ChainModel, limits: QualityLimits =
     in 3-word windows that occur twice or more. A document fails the base rules if it is too short or too repetitive.
     Otherwise it is kept if enough of its words are in content lines.
 
-    Null and empty texts count 0 throughout and fail. Each row is judged whole and on its own, without a shuffle.
+    Null and empty texts count 0 throughout and fail. Each row, a repeated one too, is judged whole and on its own,
+    without a shuffle. Other columns are ignored, and an empty table gives no rows.
     """
     lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(r"\S"))
     content = F.array_join(F.filter(lines, lambda _, place: F.col("verdict.is_content")[place]), "\n")
