@@ -1,12 +1,13 @@
 import math
 import re
+import zlib
 from collections import Counter
 from statistics import mean
 
 import pytest
 
 from tillcast.llm import queries
-from tillcast.llm.language import ABSENCE_PENALTY, MIN_SHARE, fit_language_model, identify_languages
+from tillcast.llm.language import ABSENCE_PENALTY, fit_language_model, identify_languages
 
 TRAINING = {
     "en": "The cat and the other cats thought nothing.",
@@ -28,8 +29,9 @@ def brute_force_posterior(text: str) -> dict[str, float]:
         for length in (0, 4, 3, 2, 1):
             counts = {lang: Counter(gram for seen in words[lang] for gram in ngrams(seen, length)) for lang in words}
             if known := [gram for gram in ngrams(word, length) if any(gram in seen for seen in counts.values())]:
+                absent = 1 / ABSENCE_PENALTY / max(seen.total() for seen in counts.values())
                 for lang, seen in counts.items():
-                    shares = (seen[gram] / seen.total() or MIN_SHARE / ABSENCE_PENALTY for gram in known)
+                    shares = (seen[gram] / seen.total() or absent for gram in known)
                     totals[lang] += mean(map(math.log, shares))
                 break
     return {lang: math.exp(total) / sum(map(math.exp, totals.values())) for lang, total in sorted(totals.items())}
@@ -57,14 +59,28 @@ def test_letterless_texts_are_undetermined_and_repeats_stay(model, docs):
 def test_an_empty_model_knows_nothing_and_a_huge_one_is_refused(model, docs, frame):
     empty = fit_language_model(frame("lang string, text string"))
     assert identify_languages(docs("the"), empty).first().lang_pred == "und"
-    with pytest.raises(ValueError, match="min_share"):
+    with pytest.raises(ValueError, match="language_documents"):
         identify_languages(docs("the"), model, max_model_rows=10)
 
 
+def test_a_word_seen_once_among_a_million_is_known_and_only_rows_are_bounded(frame):
+    long = fit_language_model(frame("lang string, text string", ("en", "the " * 1_000_000 + "once")))
+    assert {row.feature for row in long.where("length = 0").collect()} == {"the", "once"}
+    rows = frame("lang string, text string", ("de", "selten"), *(("en", "a" * length) for length in range(1, 401)))
+    known = Counter(row.lang for row in fit_language_model(rows, language_documents=100).where("length = 0").collect())
+    assert known["de"] == 1 and 70 < known["en"] < 130
+
+
+def test_held_out_labels_have_no_effect(spark, frame, tmp_path):
+    rows = [(no, TRAINING["en"], "leak" if zlib.crc32(b"%d" % no) % 4 == 2 else "zz") for no in range(20)]
+    frame("doc_id bigint, text string, lang string", *rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert {row.lang_pred for row in queries.document_languages(spark, str(tmp_path)).collect()} == {"zz"}
+
+
 def test_held_out_accuracy(spark, corpus_dir, corpus):
     rows = queries.document_languages(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(corpus)
-    assert all(0 <= row.score <= 1 for row in rows)
+    assert all(0 <= row.score <= 1 and row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     held_out = [row for row in rows if row.held_out and corpus[row.doc_id]["lang"]]
     assert 200 < len(held_out) < 300
     assert mean(row.lang_pred == corpus[row.doc_id]["lang"] for row in held_out) >= 0.98

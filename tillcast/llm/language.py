@@ -21,9 +21,9 @@ from tillcast.sources.workspace import materialize
 UNDETERMINED = "und"
 WHOLE_WORD = 0
 MAX_NGRAM = 4
-# Rarer words are left to the backoff, which bounds the model at 1 / MIN_SHARE rows per language and length.
-MIN_SHARE = 2e-6
-# A language that lacks a feature is scored as if it had it this many times more rarely than the cut-off.
+# A language is learned from about this many of its labelled documents at most.
+LANGUAGE_DOCUMENTS = 5_000
+# A language that lacks a feature is scored as if it had it this many times more rarely than any language can.
 ABSENCE_PENALTY = 10
 MAX_MODEL_ROWS = 3_000_000
 
@@ -43,13 +43,20 @@ def _ngram_counts(words: DataFrame, max_ngram: int) -> DataFrame:
     return ngrams.agg(F.sum("seen").alias("seen")).where("feature != ' '")
 
 
-def fit_language_model(labelled: DataFrame, max_ngram: int = MAX_NGRAM, min_share: float = MIN_SHARE) -> DataFrame:
+def fit_language_model(
+    labelled: DataFrame, max_ngram: int = MAX_NGRAM, language_documents: int = LANGUAGE_DOCUMENTS
+) -> DataFrame:
     """A model table of ``lang``, ``length`` (0 for a word), ``feature`` and ``evidence``, from ``text`` and ``lang``.
 
-    Evidence is the log frequency above that of an absent feature. All rows with a language are counted.
+    Of a language with more than ``language_documents`` rows, about that many are drawn by a hash of their text. They
+    are read whole, and every word and n-gram in them is kept, however rare. Evidence is the log frequency above that
+    of an absent feature. Repeated rows count each time, and those without a language not at all.
     """
+    sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("documents")), "language-sizes")
     words = (
-        labelled.where("lang IS NOT NULL")
+        labelled.select("lang", "text")
+        .join(sizes, "lang")
+        .where(f"pmod(xxhash64(text), documents) < {language_documents}")
         .select("lang", F.explode(F.split(_spaced_words(), " ")).alias("feature"))
         .where("feature != ''")
         .groupBy("lang", "feature")
@@ -58,17 +65,17 @@ def fit_language_model(labelled: DataFrame, max_ngram: int = MAX_NGRAM, min_shar
     words = materialize(words, "word-counts")
     ngrams = materialize(_ngram_counts(words, max_ngram), "ngram-counts")
     counts = ngrams.unionByName(words.withColumn("length", F.lit(WHOLE_WORD)))
-    totals = materialize(counts.groupBy("lang", "length").agg(F.sum("seen").alias("total")), "language-totals")
-    share = F.col("seen") / F.col("total")
-    frequent = counts.join(totals, ["lang", "length"]).where(share >= min_share)
-    evidence = F.log(share * (ABSENCE_PENALTY / min_share)).alias("evidence")
-    return materialize(frequent.select("lang", "length", "feature", evidence), "language-model")
+    totals = counts.groupBy("lang", "length").agg(F.sum("seen").alias("total"))
+    totals = materialize(totals.selectExpr("*", "max(total) OVER (PARTITION BY length) AS largest"), "language-totals")
+    evidence = f"ln(seen / total * {ABSENCE_PENALTY} * largest) AS evidence"
+    model = counts.join(totals, ["lang", "length"]).selectExpr("lang", "length", "feature", evidence)
+    return materialize(model, "language-model")
 
 
 def _as_lookup(model: DataFrame, max_rows: int) -> dict:
     """The model as a sparse matrix of evidence by feature and language, with a feature index for each length."""
     if model.count() > max_rows:
-        raise ValueError(f"the model has over {max_rows} rows: fit it with a larger min_share")
+        raise ValueError(f"the model has over {max_rows} rows: fit it with fewer language_documents")
     table = model.toArrow().sort_by([("length", "ascending"), ("feature", "ascending")])
     languages = pc.unique(table["lang"]).sort()
     numbers: list[dict[str, int]] = [{} for _ in range((pc.max(table["length"]).as_py() or 0) + 1)]
@@ -117,7 +124,8 @@ def identify_languages(docs: DataFrame, model: DataFrame, max_model_rows: int =
 
     The model is broadcast after a check against ``max_model_rows``, and nothing is shuffled. A null or letterless
     text, or any text if the model is empty, is ``und`` with score 0. Ties, as for an unknown script, go to the
-    first language in name order.
+    first language in name order. Texts of any length are read whole, repeated rows each get their row, other columns
+    are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_as_lookup(model, max_model_rows))
 
