@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.graphs import brute_force_roots
 from tests.spark_tools import configured
 from tillcast.llm import queries
+from tillcast.llm.cells import CellSettings
 from tillcast.llm.embedding_dedup import embedding_groups
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -39,6 +40,18 @@ def test_recall_of_pairs_at_the_threshold_without_false_links(frame):
     assert links.sum() / linked.sum() >= 0.98
 
 
+def test_exact_mode_finds_every_link_where_one_probe_would_not(frame):
+    vectors = np.random.default_rng(2).normal(size=(1500, 8))
+    rows, linked = found_and_true(frame, vectors, settings=CellSettings(probes=1, exact=True))
+    roots = brute_force_roots(np.argwhere(linked).tolist())
+    assert [row[1:3] for row in rows] == [(links, roots.get(n, n)) for n, links in enumerate(linked.sum(axis=1))]
+
+
+def test_a_cosine_right_at_the_threshold_links(frame):
+    rows = frame(VECTORS, (0, [1.0, 0.0, 0.0, 0.0]), (1, [1.0, 1.0, 1.0, 1.0]), (2, [1.0, -1.0, -1.0, -1.000001]))
+    assert [row.n_links for row in sorted(embedding_groups(rows, threshold=0.5).collect())] == [1, 1, 0]
+
+
 def test_a_hot_group_across_many_tiles_equals_brute_force(frame):
     random = np.random.default_rng(1)
     others = unit(random.normal(size=(600, 64)))

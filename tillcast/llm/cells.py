@@ -27,7 +27,8 @@ class CellSettings:
 
     Centroids hold at most ``max_centroid_values`` numbers, which bounds their broadcast. They are fitted on about
     ``sample_per_cell`` vectors each, drawn by hash. Every vector then joins up to ``probes`` cells, so that a pair
-    astride a border still meets.
+    astride a border still meets. With ``exact`` it joins every cell whose border is near enough for a link to cross,
+    however many those are, and no link is missed. That costs little on clustered data and much on even noise.
     """
 
     cells_per_root: float = 4.0
@@ -35,6 +36,7 @@ class CellSettings:
     sample_per_cell: int = 32
     iterations: int = 4
     probes: int = 8
+    exact: bool = False
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -93,24 +95,31 @@ def fit_centroids(vectors: DataFrame, count: int, length: int, threshold: float,
     return centroids
 
 
-def place_in_cells(vectors: DataFrame, centroids: np.ndarray, threshold: float, probes: int) -> DataFrame:
-    """Every row with its ``cells``, padded with -1, and its ``core``.
+def _within_reach(cosines: np.ndarray, centroids: np.ndarray, reach: float) -> np.ndarray:
+    """By vector and cell, whether the plane between that cell and the vector's own is at most ``reach`` away."""
+    apart = np.sqrt((2 - 2 * centroids[cosines.argmax(axis=1)] @ centroids.T).clip(0))
+    return cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + CORE_MARGIN
+
+
+def place_in_cells(vectors: DataFrame, centroids: np.ndarray, threshold: float, settings: CellSettings) -> DataFrame:
+    """Every row with its ``cells``, and its ``core``.
 
     The core of a cell is within half the linking angle of its centroid, so that all its members link with each
-    other; ``core`` is that cell, or -1. A vector skips cells too far away to be the nearest of any of its links.
+    other; ``core`` is that cell, or -1. Of two linked vectors in different cells, one is at most half a link's length
+    from the plane between those cells; so in exact mode it joins the other's cell.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-    angle, probes = math.acos(threshold), min(probes, len(centroids))
+    angle, probes, exact = math.acos(threshold), min(settings.probes, len(centroids)), settings.exact
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, len(shared.value)):
             cosines = unit_vectors(block["embedding"]) @ shared.value.T
-            cells = np.argpartition(cosines, -probes, axis=1)[:, -probes:].astype(np.int32)
-            angles = np.arccos(np.take_along_axis(cosines, cells, axis=1).clip(-1, 1))
-            cells[angles > angles.min(axis=1, keepdims=True) + 2 * angle] = -1
+            joins = _within_reach(cosines, shared.value, math.sin(angle / 2))
+            if not exact:
+                np.put_along_axis(joins, np.argpartition(cosines, -probes, axis=1)[:, :-probes], False, axis=1)
             in_core = cosines.max(axis=1) >= math.cos(angle / 2) + CORE_MARGIN
             core = pa.array(np.where(in_core, cosines.argmax(axis=1), -1), pa.int32())
-            listed = pa.FixedSizeListArray.from_arrays(cells.ravel(), probes).cast(pa.list_(pa.int32()))
-            yield block.append_column("cells", listed).append_column("core", core)
+            cells = pa.ListArray.from_arrays(np.r_[0, joins.sum(axis=1).cumsum()], joins.nonzero()[1].astype(np.int32))
+            yield block.append_column("cells", cells).append_column("core", core)
 
     return vectors.mapInArrow(place, keyed_schema(vectors, vectors.columns, "cells array<int>, core int"))

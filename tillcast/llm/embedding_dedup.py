@@ -37,7 +37,9 @@ def _compare_tile(tile: pa.Table, cell: int, first: int, second: int, threshold:
     left, right = rows[row], columns[column]
 
     # A pair is counted once: by the core that it shares, or else in the lowest cell that it shares.
-    core, cells = tile["core"].to_numpy(), pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
+    core, joined = tile["core"].to_numpy(), pc.list_value_length(tile["cells"]).to_numpy()
+    cells = np.full((len(tile), joined.max()), -1, np.int32)
+    cells[np.arange(joined.max()) < joined[:, None]] = pc.list_flatten(tile["cells"]).to_numpy()
     here = (core[left] < 0) | (core[left] != core[right])
     left, right = left[here], right[here]
     for lower_cell in np.where((cells >= 0) & (cells < cell), cells, -2).T:
@@ -86,11 +88,12 @@ def embedding_groups(
     """Per row: ``vec_id``, ``n_links`` to other rows, ``component_id``, and whether it is the one ``kept``.
 
     Vectors that share a cell link at a cosine of ``threshold`` or more, in double precision, and a component is
-    named by its lowest id. No link is false; one is missed only if its vectors share none of their nearest cells.
+    named by its lowest id. No link is false; one is missed only if its vectors share none of their nearest cells,
+    which ``settings.exact`` rules out.
 
     Null and zero vectors, and those with a null or non-finite component, link with nothing. Vectors of different
     lengths are never compared. Repeated rows link with each other and share their verdict. A row without an id
-    links with nothing, has a null component, and is kept.
+    links with nothing, has a null component, and is kept. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -105,7 +108,7 @@ def embedding_groups(
     for length, count in vectors.groupBy(F.size("embedding")).count().collect():
         alike = vectors.where(F.size("embedding") == length)
         centroids = fit_centroids(alike, count, length, threshold, settings)
-        placed = materialize(place_in_cells(alike, centroids, threshold, settings.probes), "placed-vectors")
+        placed = materialize(place_in_cells(alike, centroids, threshold, settings), "placed-vectors")
         findings = findings.union(_compare_within_cells(placed, threshold, block_rows))
     findings = materialize(findings, "findings")
 
