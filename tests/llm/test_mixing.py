@@ -97,3 +97,7 @@ def test_report_meets_its_weights(spark, corpus_dir, corpus):
     assert all(corpus[row.doc_id]["source"] == row.source for row in rows)
     drawn = Counter((row.source, row.weight) for row in rows)
     assert all(abs(count - weight * len(rows)) < 1 for (_, weight), count in drawn.items())
+    weights = {source: weight for source, weight in drawn}
+    assert max(weights.values()) > 3 * sorted(weights.values())[2]
+    order = [list(weights).index(row.source) for row in sorted(rows, key=lambda row: row.position)]
+    assert_fair(order, list(weights.values()))

@@ -30,13 +30,15 @@ IDENTITY = ["draw", "digest"]
 class MixSettings:
     """``weights`` are the sources' shares of the documents, on any scale; a source without one is left out.
 
-    By default a source weighs its size to the power ``1 / temperature``, which lifts small sources, but to no more
-    than about ``max_boost`` times their natural share. The mixture has ``scale`` times as many documents as its
+    By default a source weighs its size to the power ``1 / temperature``, which lifts small sources. That is divided by
+    its rank to the power ``rank_decay``, the largest source being first and ties going by name. No source gets more than
+    about ``max_boost`` times its natural share this way. The mixture has ``scale`` times as many documents as its
     sources, in whole blocks of ``block_docs``. More than ``max_sources`` sources are an error.
     """
 
     weights: Mapping[str | None, float] | None = None
     temperature: float = 2.0
+    rank_decay: float = 0.0
     max_boost: float = 4.0
     scale: float = 1.0
     block_docs: int = 1
@@ -54,7 +56,8 @@ def source_shares(sizes: Mapping[str | None, int], settings: MixSettings) -> dic
     """The ``WEIGHT_UNITS`` of each source that has documents and a positive weight, null first, then by name."""
     sources = sorted(sizes, key=lambda source: (source is not None, source))
     if settings.weights is None:
-        tempered = {source: sizes[source] ** (1 / settings.temperature) for source in sources}
+        ranked = enumerate(sorted(sources, key=sizes.get, reverse=True), start=1)
+        tempered = {name: sizes[name] ** (1 / settings.temperature) / rank**settings.rank_decay for rank, name in ranked}
         most_per_document = settings.max_boost * sum(tempered.values()) / max(sum(sizes.values()), 1)
         weights = {source: min(tempered[source], most_per_document * sizes[source]) for source in sources}
     else:
@@ -125,3 +128,12 @@ def schedule_mixture(docs: DataFrame, settings: MixSettings = MixSettings()) ->
 def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The documents of :func:`schedule_mixture` in their order, with the input's columns."""
     return schedule_mixture(docs, settings).orderBy("position").select("document.*")
+
+
+def with_positions(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+    """The documents of :func:`schedule_mixture` with their ``position``, which replaces a column of that name.
+
+    Files do not keep the order of their rows, so this is the form to store. It also spares the texts a sort.
+    """
+    placed = F.col("document").withField("position", F.col("position"))
+    return schedule_mixture(docs, settings).select(placed.alias("document")).select("document.*")

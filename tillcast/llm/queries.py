@@ -20,7 +20,7 @@ from tillcast.llm.infilling import fill_in_middle
 from tillcast.llm.language import fit_language_model, identify_languages
 from tillcast.llm.licenses import Signature, default_signatures, scan_licenses
 from tillcast.llm.main_text import extract_main_text, fit_block_tree
-from tillcast.llm.mixing import schedule_mixture
+from tillcast.llm.mixing import MixSettings, schedule_mixture
 from tillcast.llm.packing import cut_pieces, pack_pieces
 from tillcast.llm.quality_rules import TRAINING_DOCUMENTS, fit_line_model, judge_documents
 from tillcast.llm.sharding import assign_shards, write_shards
@@ -33,6 +33,8 @@ from tillcast.sources.workspace import scratch_folder
 # The most labelled documents that define the target of importance resampling.
 TARGET_DOCUMENTS = 20_000
 SHARDS = range(64)
+# The k-th largest source weighs the square root of its size over k, so the targets differ even if sizes do not.
+TARGET_MIXTURE = MixSettings(rank_decay=0.5)
 # A quarter of the documents is kept from the language model, to measure it on.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 # Phrases whose every occurrence is counted and labelled, even where a more specific signature outranks it.
@@ -81,8 +83,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading order of a mixture as long as the corpus, in which a source weighs the square root of its size."""
-    schedule = schedule_mixture(Catalog(spark, data_dir)["documents"].select("doc_id", "source"))
+    """The reading order of a mixture as long as the corpus, at the weights of ``TARGET_MIXTURE``."""
+    schedule = schedule_mixture(Catalog(spark, data_dir)["documents"].select("doc_id", "source"), TARGET_MIXTURE)
     return schedule.select("document.doc_id", "*").drop("document")
 
 
