@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -140,8 +140,8 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(run, "string")(ids)
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row, repeated ones too: ``doc_id``, its ``ids``, and the text ``decoded`` from those ids alone.
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row, repeated ones too: the ``keep`` columns, its ``ids``, and the text ``decoded`` from those ids alone.
 
     This is :func:`encode` followed by :func:`decode`, in one visit to Python and without a shuffle.
     """
@@ -152,4 +152,4 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.StructArray.from_arrays([ids, decode_ids(ids)], ["ids", "decoded"])
 
     tokens = map_texts(both, "ids array<int>, decoded string", "text", SLICE_BYTES)
-    return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
+    return docs.select(*keep, tokens.alias("tokens")).select(*keep, "tokens.*")

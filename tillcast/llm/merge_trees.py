@@ -7,8 +7,9 @@ A piece of n bytes therefore takes O(n log n), however long it is.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
-from itertools import batched, pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ class PairMerger:
 
     def __init__(self, byte_ids: Sequence[int], merges: np.ndarray) -> None:
         pairs = merges[:, 0] << ID_BITS | merges[:, 1]
-        self._byte_ids, self._merged = np.array(byte_ids), merges[:, 2]
+        self._byte_ids, self._merged = np.array(byte_ids, np.intc), merges[:, 2]
         self._ranks = {pair: rank << PLACE_BITS for rank, pair in enumerate(pairs.tolist())}
         self._sorted_pairs, self._sorted_ranks = np.array([*sorted(self._ranks.items()), (NO_MERGE, NO_MERGE)]).T.copy()
 
@@ -47,8 +48,12 @@ class PairMerger:
         return pa.concat_arrays(merged).take(np.argsort(np.argsort(heights, stable=True)))
 
     def merge_one(self, piece: bytes) -> list[int]:
-        """The ids of one piece: merge the pair at the root until no pair has a rank."""
-        count, symbols = len(piece), [*self._byte_ids[np.frombuffer(piece, np.uint8)].tolist(), GAP]
+        """The ids of one piece: merge the pair at the root until no pair has a rank.
+
+        Packed arrays keep this at 28 bytes for each of the piece's, which matters for megabytes without a space.
+        """
+        count, symbols = len(piece), array("i", self._byte_ids[np.frombuffer(piece, np.uint8)].tobytes())
+        symbols.append(GAP)
 
         def leaf(place: int, right: int) -> int:
             return self._ranks.get(symbols[place] << ID_BITS | symbols[right], NO_MERGE) | place
@@ -58,10 +63,11 @@ class PairMerger:
             while node and tree[node] != least:
                 tree[node], least, node = least, min(least, tree[node ^ 1]), node >> 1
 
-        tree = [NO_MERGE] * count + [leaf(*pair) for pair in pairwise(range(count + 1))]
+        tree = array("q", [NO_MERGE]) * count
+        tree.extend(map(leaf, range(count), range(1, count + 1)))
         for node in range(count - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
-        before, after = list(range(-1, count)), list(range(1, count + 1))
+        before, after = array("i", range(-1, count)), array("i", range(1, count + 1))
         while count and tree[1] < NO_MERGE:
             rank, place = divmod(tree[1], 1 << PLACE_BITS)
             left, absorbed = before[place], after[place]
