@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mixture: ``spark-submit corpus_pipeline.py <tables> <output>``.
 
 Each stage takes ``(spark, docs, sf_dir)``: what its predecessor kept, and the folder whose labelled documents train
-the filters. All but the last return the columns of ``docs``.
+the filters. All but the last return the columns of ``docs``, whatever their names, and mixing adds the ``position``
+to read each row at. Every stage takes texts of any length whole, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.llm.bpe import Vocabulary, encode_and_decode
 from tillcast.llm.importance import ImportanceSample
-from tillcast.llm.mixing import mix_sources
+from tillcast.llm.mixing import with_positions
 from tillcast.llm.quality_rules import keep_documents
 from tillcast.llm.queries import line_model, target_examples
 from tillcast.llm.simhash import drop_near_duplicates
@@ -22,29 +23,45 @@ from tillcast.sources.workspace import materialize, write_table
 
 
 def resample_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws towards the clean labelled ones."""
+    """Keep the documents that importance resampling draws towards the clean labelled ones.
+
+    A null or empty text speaks for neither side, and repeated rows are drawn or dropped together.
+    """
     return ImportanceSample(docs, target_examples(Catalog(spark, sf_dir))).documents()
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or mostly boilerplate."""
+    """Drop documents that are short, repetitive or mostly boilerplate.
+
+    Null and empty texts are short. Only the text counts, so other nulls and repeated rows pass like any row.
+    """
     return keep_documents(docs, line_model(Catalog(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near copies."""
+    """Keep the lowest id of each group of near copies.
+
+    Null and empty texts form one group, and of repeated rows one stays. A row without an id is in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at the square roots of their sizes: large ones are thinned and small ones repeated."""
-    return mix_sources(docs)
+    """Interleave the sources at the square roots of their sizes: large ones are thinned and small ones repeated.
+
+    A null source is a source of its own. Rows without an id or a text, and repeated ones, each count as a document.
+    """
+    return with_positions(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and a digest of the text that they decode to."""
-    return encode_and_decode(docs, Vocabulary.load()).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
+    """Each row's ``position`` and ``source``, its token ids, and a digest of the text that they decode to.
+
+    A null or empty text has no tokens, and repeated rows are each encoded.
+    """
+    kept = [name for name in ("position", "doc_id", "source") if name in docs.columns]
+    return encode_and_decode(docs, Vocabulary.load(), kept).selectExpr(
+        *kept, "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

@@ -3,6 +3,7 @@ from hashlib import sha256
 from itertools import pairwise
 
 import corpus_pipeline
+from tests.llm.test_mixing import assert_fair
 from tillcast.sources.catalog import Catalog
 from tillcast.sources.workspace import materialize
 
@@ -11,7 +12,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir,
     tables = [Catalog(spark, corpus_dir)["documents"]]
     for name, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], corpus_dir), name))
-    assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
+    assert all(table.drop("position").dtypes == tables[0].dtypes for table in tables[:-1])
     given, resampled, ruled, distinct, mixed, encoded = (
         Counter(row.doc_id for row in table.select("doc_id").collect()) for table in tables
     )
@@ -22,11 +23,28 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir,
     assert not any(corpus[number].get("quality") == 0 for number in ruled)
     assert len({corpus[number]["text"] for number in distinct}) == distinct.total() == mixed.total()
     assert mixed != distinct and mixed.keys() <= distinct.keys() and encoded == mixed
-    for row in tables[-1].collect():
+    stored = tables[-1].orderBy("position").collect()
+    assert [row.position for row in stored] == list(range(len(stored)))
+    sizes = Counter(corpus[number]["source"] for number in distinct)
+    assert_fair([list(sizes).index(row.source) for row in stored], [size**0.5 for size in sizes.values()])
+    for row in stored:
         assert row.n_tokens == len(row.ids)
         assert row.decoded_sha256 == sha256(corpus[row.doc_id]["text"].encode()).hexdigest()
 
 
+def test_each_stage_takes_odd_rows_on_its_own(spark, frame, corpus_dir, corpus):
+    clean = (doc["text"] for doc in corpus.values() if doc.get("quality") and not doc["toxic"])
+    twice, unnamed, *_ = (text for text in clean if text.count(" ") > 300 and len(set(text.split())) > 200)
+    rows = [(1, None, "a"), (2, "", None), (3, twice, "a"), (3, twice, "a"), (None, unnamed, None), (4, " ", None)]
+    docs = frame("doc_id bigint, text string, source string, position string", *((*row, "clash") for row in rows))
+    resampled, ruled, distinct, mixed, encoded = (
+        Counter(row.doc_id for row in stage(spark, docs, corpus_dir).collect()) for _, stage in corpus_pipeline.STAGES
+    )
+    assert resampled >= ruled == Counter([3, 3, None])
+    assert distinct == Counter([1, 3, None])
+    assert mixed == encoded == Counter(row[0] for row in rows)
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         Catalog(spark, corpus_dir)[name].limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
