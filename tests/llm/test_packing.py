@@ -55,7 +55,7 @@ def test_the_bitset_equals_scanning_every_open_bin(lengths, limit):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_library_on_whole_texts(docs, name):
-    texts = [*ODD_TEXTS, " ́e ́ é ΟΔΟΣ ΟΔΟΣ\n<|END OF|> <|startoftext|> 's ' s"]
+    texts = [*ODD_TEXTS, " ́e ́ é ΟΔΟΣ ΟΔΟΣ\n<|END OF|> <|startoftext|> 's ' s", "ÉCOLE, Straße?! (ÿ) a.b d'É."]
     rows = tokenise_documents(docs(*texts), Path(os.environ["TOKENIZER_DIR"], name)).orderBy("doc_id").collect()
     assert [row.ids for row in rows] == list(map(packed, library_ids(texts, name)))
 

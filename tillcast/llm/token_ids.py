@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
+import string
+import struct
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,16 +21,21 @@ from tillcast.llm.texts import map_texts
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # An id is an unsigned little-endian number of 32 bits.
-ID_TYPE = np.dtype("<u4")
-ID_BYTES = ID_TYPE.itemsize
-# A task remembers the ids of this many words of at most this length. Others are encoded whenever they come up.
-CACHED_WORDS = 400_000
-CACHED_WORD_CHARS = 64
+ID_BYTES = 4
 ENCODER_BATCH = 2_000
+# In larger slices more words repeat.
+SLICE_BYTES = 4 << 20
+# A worker remembers the ids of this many stems of at most this length. Others are encoded whenever they come up.
+CACHED_STEMS = 1_000_000
+CACHED_STEM_CHARS = 40
+# A *plain* word is some of these letters, its stem, and perhaps some of these marks after them.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = '!"#$%&()*+,-./:;?'
+PLAIN_WORD = f"^[{LETTERS}]+[{re.escape(MARKS)}]*$"
 
 
 def _packed(ids: Sequence[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
@@ -36,30 +43,51 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
     return [_packed(encoding.ids) for batch in batches for encoding in batch]
 
 
+def _once_each(values: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+    numbered = values.dictionary_encode()
+    return pa.array(encode(numbered.dictionary.to_pylist()), pa.binary()).take(numbered.indices)
+
+
+def _encode_stems(tokenizer: Tokenizer, cache: dict[str, bytes], stems: list[str]) -> list[bytes]:
+    """Stems need neither normalising nor splitting, which is most of the library's work, so they go to its model."""
+    ids, merge = list(map(cache.get, stems)), tokenizer.model.tokenize
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): "".join(part for part, _ in split(letter)) for letter in LETTERS}
+    for number in [number for number, known in enumerate(ids) if known is None]:
+        stem = stems[number]
+        ids[number] = _packed([token.id for token in merge(stem if stem.isascii() else stem.translate(spelling))])
+        if len(cache) < CACHED_STEMS and len(stem) <= CACHED_STEM_CHARS:
+            cache[stem] = ids[number]
+    return ids
+
+
 def _encode_by_word(tokenizer: Tokenizer, cache: dict[str, bytes], texts: pa.Array) -> pa.Array:
-    """Encode each distinct word once, and string the results together."""
+    """Encode each distinct stem, run of marks and other word once, and string the results together."""
     split = pc.ascii_split_whitespace(texts)
     numbered = split.flatten().dictionary_encode()
-    words = numbered.dictionary.to_pylist()
-    ids = list(map(cache.get, words))
-    unknown = [number for number, known in enumerate(ids) if known is None]
-    for number, encoded in zip(unknown, _encode(tokenizer, [words[number] for number in unknown])):
-        ids[number] = encoded
-        if len(cache) < CACHED_WORDS and len(words[number]) <= CACHED_WORD_CHARS:
-            cache[words[number]] = encoded
-    spelled = pa.array(ids, pa.binary()).take(numbered.indices)
+    words, is_plain = numbered.dictionary, pc.match_substring_regex(numbered.dictionary, PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, MARKS)), "")
+    rests = pc.if_else(is_plain, pc.utf8_ltrim(words, LETTERS), words)
+    parts = _once_each(stems, partial(_encode_stems, tokenizer, cache)), _once_each(rests, partial(_encode, tokenizer))
+    spelled = pc.binary_join_element_wise(*parts, b"").take(numbered.indices)
     return pc.binary_join(pa.ListArray.from_arrays(split.offsets, spelled), b"")
 
 
-def _encoder(spec: str) -> Callable[[pa.Array], pa.Array | list[bytes]]:
-    """A task's function from texts to packed ids. Where word ends stand for white space, words do not interact."""
+def _encoder(spec: str, cache: dict[str, bytes]) -> Callable[[pa.Array], pa.Array | list[bytes]]:
+    """A task's function from texts to packed ids.
+
+    A vocabulary with word ends is used word by word if that gives the library's ids for every letter beside every
+    mark and kind of white space. Any other gets whole texts.
+    """
     # Spark already gives every core a task.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if getattr(tokenizer.model, "end_of_word_suffix", None) and _encode(tokenizer, [" \t\n\v\f\r"]) == [b""]:
-        return partial(_encode_by_word, tokenizer, {})
+    if getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.pre_tokenizer:
+        probes = [LETTERS, *(f"{mark} ".join(LETTERS) for mark in MARKS), "ab".join(string.whitespace)]
+        if _encode_by_word(tokenizer, {}, pa.array(probes)).to_pylist() == _encode(tokenizer, probes):
+            return partial(_encode_by_word, tokenizer, cache)
     return lambda texts: _encode(tokenizer, texts.to_pylist())
 
 
@@ -70,6 +98,7 @@ def tokenise_documents(docs: DataFrame, path: str | Path | None = None, end_ids:
     text has only the ``end_ids``. Repeated rows stay, other columns are ignored, and nothing is shuffled.
     """
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    spec = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
-    ids = map_texts(lambda slices: map(_encoder(spec.value), slices), "binary", "text")
+    # Each worker unpacks a broadcast once, so its copy of the empty cache serves all its tasks.
+    shared = docs.sparkSession.sparkContext.broadcast((file.read_text(encoding="utf-8"), {}))
+    ids = map_texts(lambda slices: map(_encoder(*shared.value), slices), "binary", "text", SLICE_BYTES)
     return docs.select("doc_id", F.concat(ids, F.lit(_packed(end_ids))).alias("ids"))
