@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import mean_parts, means_from_parts, totals
@@ -19,6 +19,23 @@ from tillcast.sources.workspace import materialize
 DELIVERY_FOLDS = {"first_delivery": "min", "last_delivery": "max"}
 
 
+def forecast_set(forecasts: DataFrame, source: str) -> DataFrame:
+    """One value per id, with its ``source``. Empty forecasts are left out, and of several the largest counts."""
+    known = forecasts.where(f"{REQUEST_ID} IS NOT NULL AND total_sales IS NOT NULL").groupBy(REQUEST_ID)
+    return known.agg(F.expr("max(double(total_sales)) AS total_sales")).withColumn("source", F.lit(source))
+
+
+def set_digest(rows: DataFrame) -> str:
+    """A hash of the content of a :func:`forecast_set`."""
+    # Single precision hides the last bits in which a recomputed sum can differ.
+    return rows.selectExpr(f"hex(coalesce(bit_xor(xxhash64({REQUEST_ID}, float(total_sales), source)), 0))").first()[0]
+
+
+def forecast_month() -> Column:
+    """The part of a stored table that a forecast belongs to."""
+    return month_number(id_parts()["sale_date"])
+
+
 def merge_forecasts(table: UpsertTable, forecasts: DataFrame, source: str, set_id: str | None = None) -> bool:
     """Upsert a set of forecasts from a ``source``: new ids are added and known ones replaced. False for a replay.
 
@@ -27,18 +44,11 @@ def merge_forecasts(table: UpsertTable, forecasts: DataFrame, source: str, set_i
     The table keeps each id's last ``total_sales`` and ``source``, and in ``set_count`` how many sets held
     it. Empty forecasts replace nothing. Should a set disagree with itself about an id, its largest value counts.
     """
-    updates = (
-        forecasts.where(f"{REQUEST_ID} IS NOT NULL AND total_sales IS NOT NULL")
-        .groupBy(REQUEST_ID)
-        .agg(F.expr("max(double(total_sales)) AS total_sales"))
-        .withColumns({"source": F.lit(source), "set_count": F.lit(1)})
-    )
+    updates = forecast_set(forecasts, source).withColumn("set_count", F.lit(1))
     if set_id is None:
         updates = materialize(updates, "forecast-set")
-        # Single precision hides the last bits in which a recomputed sum can differ.
-        content = f"hex(coalesce(bit_xor(xxhash64({REQUEST_ID}, float(total_sales), source)), 0))"
-        digest, applied = updates.selectExpr(content).first()[0], table.applied()
-        set_id = applied[-1] if applied and applied[-1].endswith(f"-{digest}") else f"set-{len(applied)}-{digest}"
+        digest, latest = set_digest(updates), table.log.newest()
+        set_id = latest.label if (latest.label or "").endswith(f"-{digest}") else f"set-{latest.number}-{digest}"
 
     def last_write_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
         return (
@@ -52,7 +62,7 @@ def merge_forecasts(table: UpsertTable, forecasts: DataFrame, source: str, set_i
             )
         )
 
-    return table.merge(set_id, updates, last_write_wins, month_number(id_parts()["sale_date"]))
+    return table.merge(set_id, updates, last_write_wins, forecast_month())
 
 
 def fold_totals(rows: DataFrame, key: Sequence[str], folds: Mapping[str, str] | None = None) -> DataFrame:

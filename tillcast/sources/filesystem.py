@@ -9,6 +9,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# A file counts as unchanged while these stay the same.
+FILE_STAMP = ["path", "length", "modificationTime"]
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -33,6 +35,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below a path."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """Whether Spark finished writing the table, as opposed to never starting or stopping halfway."""
     return exists(spark, f"{table_path}/{SUCCESS_MARKER}")
@@ -97,10 +110,16 @@ def claim(spark: SparkSession, path: str, text: str) -> bool:
     return read_text(spark, path) == text
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of the names, sizes and modification times of all files at these paths. No content is read."""
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``FILE_STAMP`` of all files at these paths, and the ``uri`` by which scans name each. No content is read."""
     files = spark.read.format("binaryFile").load([literal_path(path) for path in paths], recursiveFileLookup=True)
-    return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+    return files.selectExpr(*FILE_STAMP, "_metadata.file_path AS uri")
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and modification times of all files at these paths."""
+    digest = f"concat_ws('-', count(*), bit_xor(xxhash64({', '.join(FILE_STAMP)})))"
+    return list_files(spark, paths).selectExpr(digest).first()[0]
 
 
 class OwnFolder:
@@ -111,10 +130,26 @@ class OwnFolder:
         self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
+        self._jvm = spark._jvm
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
 
+    def try_move(self, path: str) -> bool:
+        """Give this folder, which must not be empty, that path. If another one has it, remove this and say False.
+
+        A file moved onto a file may replace it, but a folder moved onto a folder lands inside. So of several that race
+        for a path exactly one gets it, and each can tell whether it did.
+        """
+        target = self._jvm.org.apache.hadoop.fs.Path(path)
+        moved, inside = self._system.rename(self._location, target), target.suffix(f"/{self.name}")
+        if moved and not self._system.exists(inside):
+            return True
+        self._system.delete(inside if moved else self._location, True)
+        if not self._system.exists(target):
+            raise OSError(f"could not create {path}")
+        return False
+
     def remove_within(self, names: Sequence[str]) -> None:
         for name in names:
             self._system.delete(self._location.suffix(f"/{name}"), True)

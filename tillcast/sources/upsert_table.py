@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from itertools import chain
-from urllib.parse import quote, unquote
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.sources.filesystem import OwnFolder, create_text, list_names, literal_path, read_text
+from tillcast.sources.commit_log import Commit, CommitLog
+from tillcast.sources.filesystem import OwnFolder, list_names, literal_path
 from tillcast.sources.literals import small_table
 from tillcast.sources.workspace import materialize
 
@@ -20,64 +19,81 @@ from tillcast.sources.workspace import materialize
 MAX_PIECES = 16
 # Readers may still be following this many of the newest commits.
 RETAINED_COMMITS = 10
+# Ends the name of a piece that holds just the rows that a merge changed. Such pieces are the table's history.
+CHANGED = "_changed"
 
-Pieces = dict[str, list[str]]
+
+class Change(NamedTuple):
+    """New ``rows``, and the parts whose stored rows they were computed from and replace; ``None`` for all, unread."""
+
+    rows: DataFrame
+    replaces: set[str] | None
 
 
 class UpsertTable:
-    """A table that one writer changes in labelled, all-or-nothing steps.
+    """A table that writers change in labelled, all-or-nothing steps.
 
     Rows are kept in numbered parts, such as months, each made of one or more pieces. A step writes new pieces for
-    only the parts it touches, then a small commit file, named by its label, that lists every part's pieces. Readers
-    follow the newest commit, so a step that stops halfway changes nothing, and a label that was committed is never
-    applied again.
+    only the parts it touches, then a commit that lists every part's pieces. Readers follow a commit, so a step that
+    stops halfway changes nothing and blocks no one, and a label that was committed is never applied again.
+
+    Writers take no locks. One that is overtaken commits on top of the newer table: with the pieces it has written if
+    the parts that it read are still the same, and else after computing them again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.log = CommitLog(spark, f"{folder}/_commits")
         self._written: dict[str, OwnFolder] = {}
 
-    def _commit_names(self) -> list[str]:
-        return list_names(self.spark, f"{self.folder}/commits")
-
-    def _newest_commits(self, count: int) -> list[dict]:
-        paths = (f"{self.folder}/commits/{name}" for name in self._commit_names()[-count:])
-        return [json.loads(read_text(self.spark, path)) for path in paths]
-
-    def _parts(self) -> Pieces:
-        return next((commit["parts"] for commit in self._newest_commits(1)), {})
-
-    def _scan(self, schema: StructType, pieces: Iterable[list[str]]) -> DataFrame:
-        paths = [literal_path(f"{self.folder}/data/{piece}") for piece in chain.from_iterable(pieces)]
+    def _scan(self, schema: StructType, pieces: Iterable[str]) -> DataFrame:
+        paths = [literal_path(f"{self.folder}/data/{piece}") for piece in pieces]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     def applied(self) -> list[str]:
         """The labels of the steps so far, oldest first."""
-        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._commit_names()]
+        return [commit.label for commit in self.log.all()]
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows as of a commit, by default the newest. Later steps do not disturb the result until it expires."""
+        commit = self.log.newest() if as_of is None else self.log.at(as_of)
+        if not commit.number:
+            raise FileNotFoundError(f"nothing has been merged into {self.folder}")
+        return self._scan(StructType.fromJson(commit.schema), _pieces(commit))
 
-    def read(self) -> DataFrame:
-        """The rows as of the newest commit. Later steps do not disturb the result until it expires."""
-        for commit in self._newest_commits(1):
-            return self._scan(StructType.fromJson(commit["schema"]), commit["parts"].values())
-        raise FileNotFoundError(f"nothing has been merged into {self.folder}")
+    def changes(self, commits: list[Commit]) -> DataFrame:
+        """Every row that a merge up to the last of these ``commits`` marked as ``changed``, as it was then."""
+        pieces = {piece for commit in commits for piece in _pieces(commit) if piece.endswith(CHANGED)}
+        return self._scan(StructType.fromJson(commits[-1].schema), sorted(pieces))
 
     def merge(
-        self, label: str, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], part: Column
+        self,
+        label: str,
+        updates: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        part: Column,
+        changed: Column | None = None,
+        seen: Commit | None = None,
     ) -> bool:
         """Replace the touched parts by ``combine(stored rows, updates)``; False if ``label`` was applied.
 
         ``updates`` have the table's columns and one row per key. ``part`` is a non-null integer computed from that
-        key, with few distinct values.
+        key, with few distinct values. The combined rows that are ``changed`` are kept for good. ``seen`` is the commit
+        at which the writer read the table, if it has.
         """
-        if label in self.applied():
+        seen = seen or self.log.newest()
+        if self.log.has(label, seen):
             return False
-        if parts := self._parts():
-            updates = materialize(updates, "updates")
-            touched = parts.keys() & {str(row[0]) for row in updates.select(part).distinct().collect()}
-            updates = combine(self._scan(updates.schema, map(parts.pop, touched)), updates)
-        self._commit(label, updates, part, parts)
-        return True
+        updates = materialize(updates, "updates")
+        touched = {str(row[0]) for row in updates.select(part).distinct().collect()}
+
+        def combined(commit: Commit) -> Change:
+            stored = _pieces(commit, touched)
+            return Change(combine(self._scan(updates.schema, stored), updates) if stored else updates, touched)
+
+        piece = part if changed is None else F.concat(part, F.when(changed, CHANGED).otherwise(""))
+        return self._commit(label, combined, piece, seen)
 
     def append(
         self,
@@ -92,52 +108,81 @@ class UpsertTable:
         Only a part that already has ``max_pieces`` is rewritten, as ``fold`` of its rows. Readers must apply the
         same ``fold`` to get one row per key.
         """
-        if label in self.applied():
-            return False
-        parts = self._parts()
-        if crowded := [name for name, pieces in parts.items() if len(pieces) >= max_pieces]:
-            rows = fold(self._scan(rows.schema, map(parts.pop, crowded)).unionByName(rows))
-        self._commit(label, rows, part, parts)
-        return True
+
+        def added(commit: Commit) -> Change:
+            crowded = {name for name, pieces in commit.parts.items() if len(pieces) >= max_pieces}
+            stored = _pieces(commit, crowded)
+            return Change(fold(self._scan(rows.schema, stored).unionByName(rows)) if stored else rows, crowded)
+
+        return self._commit(label, added, part)
+
+    def replace(self, label: str, rows: DataFrame, part: Column, parts: Iterable[int], notes: Mapping) -> bool:
+        """Make ``rows`` the whole content of these ``parts``, so that one without rows is gone; False if applied."""
+        return self._commit(label, lambda _: Change(rows, set(map(str, parts))), part, notes=notes)
 
     def publish(self, label: str, rows: DataFrame) -> bool:
         """Replace the whole content; False if ``label`` was applied."""
-        if label in self.applied():
-            return False
-        self._commit(label, rows, F.lit(0), {})
-        return True
-
-    def _commit(self, label: str, rows: DataFrame, part: Column, parts: Pieces) -> None:
-        number = f"{len(self._commit_names()) + 1:08d}"
-        version = OwnFolder(self.spark, f"{self.folder}/data", number)
-        self._written[version.name] = version
-        # Rebalancing gathers a part's rows into few files, and splits a part too large for one task.
-        rows.withColumn("part", part).hint("rebalance", "part").write.parquet(version.path, "append", "part")
-        for name in list_names(self.spark, version.path):
-            parts.setdefault(name.removeprefix("part="), []).append(f"{version.name}/{name}")
-        commit = json.dumps({"parts": parts, "schema": rows.schema.jsonValue()})
-        create_text(self.spark, f"{self.folder}/commits/{number}-{quote(label, safe='')}.json", commit)
-
-    def _live(self, commits: int) -> set[str]:
-        return {piece for commit in self._newest_commits(commits) for piece in chain(*commit["parts"].values())}
+        return self._commit(label, lambda _: Change(rows, None), F.lit(0))
+
+    def _commit(
+        self,
+        label: str,
+        change_at: Callable[[Commit], Change],
+        piece: Column,
+        seen: Commit | None = None,
+        notes: Mapping | None = None,
+    ) -> bool:
+        """Try until the label is committed. Each attempt that fails means that another writer's has succeeded."""
+        seen, version = seen or self.log.newest(), None
+        while not self.log.has(label, seen):
+            if version is None:
+                rows, replaces = change_at(seen)
+                version = OwnFolder(self.spark, f"{self.folder}/data", f"{seen.number + 1:08d}")
+                # Rebalancing gathers a part's rows into few files, and splits a part too large for one task.
+                rows.withColumn("part", piece).hint("rebalance", "part").write.parquet(version.path, "append", "part")
+            kept = () if replaces is None else sorted(seen.parts.keys() - replaces)
+            parts = {name: seen.parts[name] for name in kept}
+            for folder in list_names(self.spark, version.path):
+                name = folder.removeprefix("part=").removesuffix(CHANGED)
+                parts[name] = [*parts.get(name, []), f"{version.name}/{folder}"]
+            commit = Commit(seen.number + 1, label, rows.schema.jsonValue(), parts, dict(notes or {}))
+            if self.log.try_append(commit, after=seen):
+                self._written[version.name] = version
+                return True
+            earlier, seen = seen, self.log.newest()
+            if _pieces(seen, replaces or ()) != _pieces(earlier, replaces or ()):
+                version.remove()
+                version = None
+        if version:
+            version.remove()
+        return False
+
+    def _unused(self, version: str, retained: set[str]) -> list[str]:
+        pieces = list_names(self.spark, f"{self.folder}/data/{version}")
+        return [name for name in pieces if f"{version}/{name}" not in retained and not name.endswith(CHANGED)]
+
+    def _retained(self, commits: int) -> set[str]:
+        numbers = range(self.log.newest().number, 0, -1)[:commits]
+        return {piece for number in numbers for piece in _pieces(self.log.at(number))}
 
     def superseded(self, retained_commits: int = 1) -> list[str]:
-        """The folders of all pieces that the newest commits no longer use, for a retention job to remove."""
-        live = self._live(retained_commits)
-        return [
-            f"{self.folder}/data/{version}/{name}"
-            for version in list_names(self.spark, f"{self.folder}/data")
-            for name in list_names(self.spark, f"{self.folder}/data/{version}")
-            if f"{version}/{name}" not in live
-        ]
+        """The folders of all pieces that the newest commits do not use, for a retention job to remove.
+
+        They include those of a step still under way, so that job must not run beside a writer.
+        """
+        retained, data = self._retained(retained_commits), f"{self.folder}/data"
+        versions = list_names(self.spark, data)
+        return [f"{data}/{version}/{name}" for version in versions for name in self._unused(version, retained)]
 
     def expire(self, retained_commits: int = RETAINED_COMMITS) -> None:
         """Remove the superseded pieces that this very object wrote. Those of earlier runs are left alone."""
-        live = self._live(retained_commits)
+        retained = self._retained(retained_commits)
         for version in list(self._written.values()):
-            pieces = list_names(self.spark, version.path)
-            unused = [name for name in pieces if f"{version.name}/{name}" not in live]
-            if unused == pieces:
+            version.remove_within(self._unused(version.name, retained))
+            if not list_names(self.spark, version.path):
                 self._written.pop(version.name).remove()
-            else:
-                version.remove_within(unused)
+
+
+def _pieces(commit: Commit, parts: Iterable[str] | None = None) -> list[str]:
+    """The pieces of the named parts, or of all."""
+    return list(chain.from_iterable(commit.parts.get(name, []) for name in (commit.parts if parts is None else parts)))

@@ -61,7 +61,7 @@ def stream_forecast_error(
     def update(lines: DataFrame, batch: int) -> None:
         arrived = materialize(lines.groupBy(*STORE_DAY).agg(*totals("total_sales")), "arrived-sales")
         add_to_totals(actuals, f"batch-{batch}", arrived, STORE_DAY)
-        changed = arrived.agg(F.collect_set("sale_date")).first()[0] if errors.applied() else days.dates()
+        changed = arrived.agg(F.collect_set("sale_date")).first()[0] if errors.log.newest().number else days.dates()
         due = F.col("sale_date").isin(changed)
         rescored = daily_errors(baseline, expected.where(due), fold_totals(actuals.read().where(due), STORE_DAY))
         errors.merge(f"batch-{batch}", rescored, lambda stored, new: new, F.unix_date("sale_date"))
