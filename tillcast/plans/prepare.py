@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import month_number
 from tillcast.operators.filters import SALE_MONTH
 from tillcast.plans.tables import LINE_INPUTS, STORE_INPUTS, RetailTables
+from tillcast.sources.bucketed import is_bucketed, read_bucketed, write_bucketed
 from tillcast.sources.catalog import FileNaming
 from tillcast.sources.csv_files import parquet_path, read_csv, with_inferred_types
 from tillcast.sources.filesystem import create_text, exists, find_by_suffix, fingerprint, is_complete, read_text
 from tillcast.sources.schemas import REQUESTS, SCHEMAS
 from tillcast.sources.submission import read_requests
+from tillcast.sources.upsert_table import UpsertTable
 from tillcast.sources.workspace import concurrently, read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -31,6 +33,10 @@ REQUESTS_TABLE = "expanded_requests.parquet"
 BUCKET = "subgroup_bucket"
 SUBGROUP_BUCKETS = 4
 PARTITIONS = [SALE_MONTH, BUCKET]
+# Both panels group by these. The day spreads even the largest store over all buckets, and orders each for pruning.
+BUCKET_KEY = ["sale_date", "store_id"]
+# A table that is refreshed instead of built whole notes which run wrote each row.
+LAST_RUN = "last_run"
 
 
 def _bucket_of(subgroup: Column) -> Column:
@@ -54,8 +60,14 @@ class FeatureTables:
         self.wide_path = f"{folder}/{WIDE_TABLE}"
         self.requests_path = f"{folder}/{REQUESTS_TABLE}"
 
-    def write_wide(self, wide: DataFrame) -> DataFrame:
-        """Replace the stored history, and return the stored rows."""
+    def write_wide(self, wide: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Replace the stored history, and return the stored rows.
+
+        With ``buckets`` it is stored by store-day instead of by month, so that every later panel is aggregated without
+        a shuffle. A task then reads one bucket, so choose about one for each 200 MB.
+        """
+        if buckets:
+            return write_bucketed(with_partitions(wide), self.wide_path, BUCKET_KEY, buckets).drop(*PARTITIONS)
         # Rebalancing keeps every task from writing a file to every partition, and still splits large partitions.
         gathered = with_partitions(wide).hint("rebalance", *PARTITIONS)
         return write_table(gathered, self.wide_path, PARTITIONS).drop(*PARTITIONS)
@@ -66,6 +78,10 @@ class FeatureTables:
 
     def history(self) -> DataFrame:
         """The stored history with its partition columns, by which ``filters.dated_within`` prunes months."""
+        if is_bucketed(self.spark, self.wide_path):
+            return read_bucketed(self.spark, self.wide_path)
+        if (refreshed := UpsertTable(self.spark, self.wide_path)).log.newest().number:
+            return refreshed.read().drop(LAST_RUN)
         return read_table(self.spark, self.wide_path)
 
     def wide(self, subgroup: str | None = None) -> DataFrame:
@@ -101,9 +117,12 @@ def build_feature_tables(spark: SparkSession, input_dir: str, output_dir: str) -
     return stored
 
 
-def _run_if_stale(spark: SparkSession, inputs: Sequence[str], output: str, build: Callable[[], object]) -> bool:
-    """Build ``output`` unless it is complete and was made from these very inputs. Says whether it did."""
-    current, stamp = fingerprint(spark, inputs), f"{output}/{INPUT_STAMP}"
+def _run_if_stale(
+    spark: SparkSession, inputs: Sequence[str], output: str, build: Callable[[], object], buckets: int | None = None
+) -> bool:
+    """Build ``output`` unless it is complete and was made from these very inputs, in this layout. Says if it did."""
+    current = fingerprint(spark, inputs) + (f" in {buckets} buckets" if buckets else "")
+    stamp = f"{output}/{INPUT_STAMP}"
     if is_complete(spark, output) and exists(spark, stamp) and read_text(spark, stamp) == current:
         logger.info("%s is up to date", output)
         return False
@@ -127,11 +146,13 @@ def prepare(
     output_dir: str,
     tasks: Sequence[str] = TASKS,
     naming: FileNaming = FileNaming(),
+    buckets: int | None = None,
 ) -> list[str]:
     """Run the named :data:`TASKS` in order, skipping what is up to date. Returns those that did any work.
 
     ``convert`` puts a Parquet copy beside every CSV table in ``input_dir``; ``wide`` and ``requests`` store
-    the feature tables in ``output_dir``. After a stop, just start it again.
+    the feature tables in ``output_dir``. After a stop, just start it again. For ``buckets``, see
+    :meth:`FeatureTables.write_wide`.
     """
     unknown = set(tasks) - set(TASKS)
     if unknown:
@@ -148,7 +169,7 @@ def prepare(
 
     def wide() -> bool:
         inputs, output = [tables.path(name) for name in WIDE_INPUTS], stored.wide_path
-        return _run_if_stale(spark, inputs, output, lambda: stored.write_wide(tables.wide()))
+        return _run_if_stale(spark, inputs, output, lambda: stored.write_wide(tables.wide(), buckets), buckets)
 
     def requests() -> bool:
         inputs, output = [tables.path(name) for name in REQUEST_INPUTS], stored.requests_path

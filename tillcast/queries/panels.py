@@ -11,6 +11,7 @@ from tillcast.operators import grids, imputation, panels, segments, sketches
 from tillcast.plans import incremental
 from tillcast.plans.backtest import write_splits
 from tillcast.plans.baseline import trial_at
+from tillcast.plans.prepare import FeatureTables
 from tillcast.plans.tables import RetailTables
 from tillcast.settings import BASELINE_KEYS, HISTORY_START, HOLDOUT, DateRange
 from tillcast.sources.upsert_table import UpsertTable
@@ -33,6 +34,13 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.daily_panel(tables.lines(), tables.stores)
 
 
+def bucketed_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily panel, aggregated without a shuffle from a wide table that is stored in buckets of store-days."""
+    stored = FeatureTables(spark, scratch_folder(spark, "features"))
+    stored.write_wide(RetailTables(spark, data_dir).wide(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return panels.daily_panel(stored.wide())
+
+
 def refresh_daily_panel(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = DELIVERY_CUTOFFS) -> DataFrame:
     """The stored store-day panel after merging the sales delivery by delivery; a new one starts at each cutoff."""
     lines, panel = RetailTables(spark, data_dir).lines(), UpsertTable(spark, scratch_folder(spark, "panel"))
