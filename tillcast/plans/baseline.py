@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tillcast.functions.identifiers import REQUEST_ID, proxy_subgroup
 from tillcast.models.baseline import LinearBaseline, fit_baseline
 from tillcast.models.baseline_errors import Trial, backtest_baseline
+from tillcast.models.joint_effects import MAX_STEPS, TOLERANCE, fit_joint_effects
 from tillcast.models.observed_baseline import fit_observed_baseline
 from tillcast.operators.features import expand_requests, split_requests
 from tillcast.operators.filters import not_null
 from tillcast.operators.grids import KeyDomain, zero_filled_panel
 from tillcast.operators.panels import sales_by_keys
-from tillcast.settings import BASELINE_KEYS, BASELINE_WEEK, PROXY_SUBGROUPS, DateRange
+from tillcast.settings import ALL_DAYS, BASELINE_KEYS, BASELINE_WEEK, EFFECT_KEYS, PROXY_SUBGROUPS, DateRange
 from tillcast.sources.submission import read_requests
 from tillcast.sources.workspace import concurrently, materialize
 
@@ -43,6 +44,21 @@ def train_baseline(
     return fit_observed_baseline(observed_cells(history, keys, days), keys)
 
 
+def run_joint_effects(
+    history: DataFrame,
+    path: str,
+    keys: Sequence[str] = EFFECT_KEYS,
+    days: DateRange = ALL_DAYS,
+    tolerance: float = TOLERANCE,
+    max_steps: int = MAX_STEPS,
+) -> LinearBaseline:
+    """Fit the weekday and all ``keys`` jointly on the cells of ``days`` that had sales, and store their effects.
+
+    Unlike :func:`train_baseline` without zeros, this takes any number of levels in every key.
+    """
+    return fit_joint_effects(observed_cells(history, keys, days), keys, tolerance, max_steps).save(path)
+
+
 def score_requests(
     baseline: LinearBaseline, requests: DataFrame, proxies: Mapping[str, str] = PROXY_SUBGROUPS
 ) -> DataFrame:

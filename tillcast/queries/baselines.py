@@ -62,3 +62,9 @@ def baseline_observed_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = baseline.observed_cells(RetailTables(spark, data_dir).lines(), BASELINE_KEYS, BASELINE_WEEK)
     fitted = fit_observed_baseline(cells, BASELINE_KEYS).predict(cells)
     return fitted.selectExpr("sale_date", *BASELINE_KEYS, "total_sales", "forecast AS fitted")
+
+
+def store_product_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the weekday, the store and the product each add to a day's revenue, fitted jointly on the whole history."""
+    path = f"{scratch_folder(spark, 'baseline')}/effects"
+    return baseline.run_joint_effects(RetailTables(spark, data_dir).sales(), path).effects

@@ -39,6 +39,8 @@ HOLDOUT = DateRange(date(2023, 1, 1), date(2023, 1, 8))
 # The days the linear baseline is fitted on before it forecasts.
 BASELINE_WEEK = DateRange(date(2023, 12, 25), date(2024, 1, 1))
 BASELINE_KEYS = ("store_id", "subgroup")
+EFFECT_KEYS = ("store_id", "sku")
+ALL_DAYS = DateRange(date.min, date.max)
 # Discontinued subgroups: the boosted forecast gives them 0, the baseline scores them as their proxy.
 ZERO_SUBGROUPS = ("Basketball",)
 PROXY_SUBGROUPS = MappingProxyType({"Basketball": "Baseball"})
@@ -52,7 +54,11 @@ PRICE_SOURCES = ("calendar", "weekday", "curve")
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Shape of the boosted trees. Boosting ends early when the error on the validation rows stops falling."""
+    """Shape of the boosted trees. Boosting ends early when the error on the validation rows stops falling.
+
+    By default the first tree has full weight and the first setback ends the boosting, which needs few trees. With a
+    ``patience``, every tree is shrunk, and boosting goes on until that many in a row have brought no new least error.
+    """
 
     max_trees: int = 200
     max_depth: int = 6
@@ -61,6 +67,7 @@ class BoostingSettings:
     validation_fraction: float = 0.2
     max_bins: int = 255
     seed: int = 42
+    patience: int | None = None
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= 12:
@@ -71,8 +78,15 @@ class BoostingSettings:
             raise ValueError("learning_rate must be above 0 and at most 1")
         if not 2 <= self.max_bins <= 255:
             raise ValueError("max_bins must be from 2 to 255")
-        if min(self.max_trees, self.min_leaf_rows) < 1:
-            raise ValueError("max_trees and min_leaf_rows must be positive")
+        if min(self.max_trees, self.min_leaf_rows, 1 if self.patience is None else self.patience) < 1:
+            raise ValueError("max_trees, min_leaf_rows and patience must be positive")
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> BoostingSettings:
+        return cls(**json.loads(text))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources.filesystem import TemporaryFolder, is_complete, list_names, literal_path, require_replaceable
@@ -89,6 +89,45 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+def write_measured(rows: DataFrame, path: str, *measures: Column) -> tuple[DataFrame, dict]:
+    """As :func:`write_table`, and the named aggregates over all rows, which the writing tasks work out on the way."""
+    observation = Observation()
+    return write_table(rows.observe(observation, *measures), path), observation.get
+
+
+class Iteration:
+    """Scratch space for a table that each step of a loop replaces, so that neither lineage nor disk grows.
+
+    Only the newest table can be read, and none after the ``with`` block.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = TemporaryFolder(spark, shared_folder(spark), label)
+        self._steps = 0
+
+    def __enter__(self) -> Iteration:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    @contextmanager
+    def _next_path(self) -> Iterator[str]:
+        self._steps += 1
+        yield f"{self._folder.path}/{self._steps}"
+        self._folder.remove_within([str(self._steps - 1)])
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next table, which may be computed from the one before."""
+        with self._next_path() as path:
+            return write_table(rows, path)
+
+    def store_measured(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
+        """As :meth:`store`, with the aggregates of :func:`write_measured`."""
+        with self._next_path() as path:
+            return write_measured(rows, path, *measures)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], workers: int = 4) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(workers) as pool:
