@@ -24,6 +24,12 @@ CURVE_SCHEMA = "origin date, day_count bigint, status string, " + ", ".join(
 )
 
 
+def daily_prices(totals: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """Each segment's mean ``price`` on every day that has one, from ``imputation.daily_totals``."""
+    prices = totals.selectExpr(*segment, "sale_date", "try_divide(price_sum, price_count) AS price")
+    return prices.where("sale_date IS NOT NULL AND price IS NOT NULL")
+
+
 def fit_price_curves(totals: DataFrame, segment: Sequence[str]) -> DataFrame:
     """Fit every segment's daily mean price, days weighing equally, from ``imputation.daily_totals``.
 
@@ -31,12 +37,8 @@ def fit_price_curves(totals: DataFrame, segment: Sequence[str]) -> DataFrame:
     the segment sold. ``origin`` is its first priced day. With fewer days than parameters, ``status`` is
     ``failed`` and the parameters are null.
     """
-    points = (
-        totals.selectExpr(*segment, "sale_date", "try_divide(price_sum, price_count) AS price")
-        .where("sale_date IS NOT NULL AND price IS NOT NULL")
-        # The points are tiny next to the work on them, so they must not be coalesced by size.
-        .repartition(totals.sparkSession.sparkContext.defaultParallelism, *segment)
-    )
+    # The points are tiny next to the work on them, so they must not be coalesced by size.
+    points = daily_prices(totals, segment).repartition(totals.sparkSession.sparkContext.defaultParallelism, *segment)
     schema = keyed_schema(points, segment, CURVE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 

@@ -32,7 +32,7 @@ def _squared_errors(frequencies: np.ndarray, days: np.ndarray, prices: np.ndarra
 
     def normalised(vectors: np.ndarray) -> np.ndarray:
         length = np.linalg.norm(vectors, axis=-1, keepdims=True)
-        return vectors / np.where(length > 1e-7, length, np.inf)
+        return vectors / np.where(length > 4e-8 * np.sqrt(len(days)), length, np.inf)
 
     def detrended(vectors: np.ndarray) -> np.ndarray:
         return without(vectors - vectors.mean(axis=-1, keepdims=True), normalised(days))
@@ -71,38 +71,40 @@ def _grid_errors(grid: np.ndarray, step: float, days: np.ndarray, prices: np.nda
     return errors
 
 
-def _best_frequency(days: np.ndarray, prices: np.ndarray) -> float:
+def _best_frequency(days: np.ndarray, prices: np.ndarray, lowest: float, highest: float) -> float:
     """Scan the allowed band, zoom in on every dip that could win, and finish each with the vertex of a parabola.
 
     Zooming on until errors tie would let rounding noise pick the winner; the vertex moves smoothly with
     the data, so reruns agree.
     """
     drift = GRID_DRIFT * min(1, len(days) / SMOOTH_POINTS)
-    points = 32 + int((HIGHEST_FREQUENCY - LOWEST_FREQUENCY) * np.ptp(days) / drift)
-    grid, step = np.linspace(LOWEST_FREQUENCY, HIGHEST_FREQUENCY, points, retstep=True)
+    points = 32 + int((highest - lowest) * np.ptp(days) / drift)
+    grid, step = np.linspace(lowest, highest, points, retstep=True)
     errors = np.pad(_grid_errors(grid, step, days, prices), 1, constant_values=np.inf)
     below, at, above = errors[:-2], errors[1:-1], errors[2:]
     # Between grid points, a convex dip falls no further than it rises to its higher neighbour.
     dips = grid[(at < below) & (at <= above) & (2 * at - np.maximum(below, above) <= at.min())]
     for _ in range(ZOOMS):
         step /= 4
-        nearby = np.clip(dips[:, None] + step * np.arange(-3, 4), LOWEST_FREQUENCY, HIGHEST_FREQUENCY)
+        nearby = np.clip(dips[:, None] + step * np.arange(-3, 4), lowest, highest)
         dips = nearby[np.arange(len(dips)), _squared_errors(nearby, days, prices).argmin(axis=1)]
     below, at, above = _squared_errors(dips + step * np.arange(-1, 2)[:, None], days, prices)
     bend = below - 2 * at + above
     shift = np.clip((below - above) / (2 * np.where(bend > 0, bend, np.inf)), -1, 1)
-    vertices = np.clip(dips + step * shift, LOWEST_FREQUENCY, HIGHEST_FREQUENCY)
+    vertices = np.clip(dips + step * shift, lowest, highest)
     return float(vertices[_squared_errors(vertices, days, prices).argmin()])
 
 
-def fit_wave(days: np.ndarray, prices: np.ndarray) -> dict[str, float | None]:
-    """Parameters and R² of the best ``amplitude * sin(frequency * day + phase) + level + slope * day``."""
+def fit_wave(
+    days: np.ndarray, prices: np.ndarray, lowest: float = LOWEST_FREQUENCY, highest: float = HIGHEST_FREQUENCY
+) -> dict[str, float | None]:
+    """Parameters and R² of the best ``amplitude * sin(frequency * day + phase) + level + slope * day`` in a band."""
     scale, mean = np.ptp(prices), prices.mean()
     if scale <= 1e-12 * abs(mean):
         return {"amplitude": 0.0, "frequency": YEARLY, "phase": 0.0, "level": mean, "slope": 0.0, "r_squared": None}
     middle = days.mean()
     centred, deviations = days - middle, (prices - mean) / scale
-    frequency = _best_frequency(centred, deviations)
+    frequency = _best_frequency(centred, deviations, lowest, highest)
     angles, span = frequency * centred, np.ptp(days)
     design = np.column_stack([np.sin(angles), np.cos(angles), np.ones(len(days)), centred / span])
     solution = np.linalg.lstsq(design, deviations, rcond=1e-8)[0]

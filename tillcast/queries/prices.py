@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models import elasticity, price_curve
+from tillcast.models.price_cycles import find_price_cycles
 from tillcast.operators import imputation
 from tillcast.operators.panels import RATIOS, aggregate_lines
 from tillcast.plans.backtest import compare_price_sources
@@ -28,6 +29,11 @@ def fit_price_curve_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_curve.fit_price_curves(totals, segment)
 
 
+def price_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subgroup's strongest price cycle in five bands from days to years, and which of them fits best."""
+    return find_price_cycles(imputation.daily_totals(RetailTables(spark, data_dir).lines(), SUBGROUP), SUBGROUP)
+
+
 def forecast_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's price by its subgroup's curve."""
     curves = materialize(fit_price_curve(spark, data_dir), "curves")
