@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tillcast.cli import main
+from tillcast.plans.forecast_log import ForecastLog
 from tillcast.plans.prepare import INPUT_STAMP, TASKS, WIDE_INPUTS, FeatureTables, prepare
 from tillcast.sources.catalog import FileNaming
 from tillcast.sources.submission import read_submission
@@ -58,8 +59,9 @@ def test_the_command_line_forecasts_and_prices(spark, folders, tmp_path, capsys)
     features, output, model = str(folders[1]), str(tmp_path), str(tmp_path / "model")
     main(["train", features, model])
     assert "Candles" in capsys.readouterr().out
+    trained = {path: path.stat().st_mtime_ns for path in Path(model).glob("regressors/segments/*.json")}
     main(["forecast", features, output, "--model-dir", model])
-    assert len(list(Path(model).glob("regressors/wave-*"))) == 1
+    assert {path: path.stat().st_mtime_ns for path in Path(model).glob("regressors/segments/*.json")} == trained != {}
     records = sorted(read_submission(spark, f"{output}/submission.csv").collect())
     assert [record.store_subgroup_date_id for record in records] == REQUEST_IDS
     assert [record.total_sales and record.total_sales > 0 for record in records] == [True, 0, None, True]
@@ -68,6 +70,10 @@ def test_the_command_line_forecasts_and_prices(spark, folders, tmp_path, capsys)
     assert spark.read.parquet(f"{output}/recommended_prices.parquet").count() == 2
     main(["score", str(folders[0]), f"{output}/submission.csv", output, "--prefix", NAMING.prefix])
     assert spark.read.parquet(f"{output}/submission_scores.parquet").where("scope = 'all'").first()[2:4] == (4, 3)
+    main(["publish", f"{output}/submission.csv", f"{output}/log", "--source", "boosted"])
+    assert ForecastLog(spark, f"{output}/log").read().count() == 3
+    main(["drift", features, model, output])
+    assert spark.read.parquet(f"{output}/input_drift.parquet").count() == 19
 
 
 def test_the_command_line_runs_the_baseline_and_the_checks(spark, folders, data_dir, tmp_path, capsys):

@@ -5,21 +5,29 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import settings as defaults
 from tillcast.models.importance import permutation_importance
+from tillcast.models.joint_effects import MAX_STEPS
+from tillcast.models.node_table import NodeTable
+from tillcast.models.price_cycles import find_price_cycles
 from tillcast.models.revenue import RevenueModel
-from tillcast.plans import backtest, baseline, forecast, ingest, optimise, prepare
+from tillcast.operators.imputation import daily_totals
+from tillcast.plans import backtest, baseline, export, forecast, ingest, optimise, prepare, refresh, tuning
+from tillcast.plans.forecast_log import ForecastLog
 from tillcast.plans.tables import RetailTables
 from tillcast.session import build_session
 from tillcast.settings import BoostingSettings, DateRange, ForecastSettings, PricingSettings
 from tillcast.sources.catalog import FileNaming
 from tillcast.sources.csv_files import convert_folder
+from tillcast.sources.submission import read_submission
 from tillcast.sources.till_exports import read_export_lines
-from tillcast.sources.workspace import write_table
+from tillcast.sources.workspace import read_table, write_table
 
 PREVIEW_ROWS = 40
 
@@ -51,10 +59,19 @@ def _naming_options(parser: ArgumentParser) -> None:
 
 def _prepare_options(parser: ArgumentParser) -> None:
     parser.add_argument("--tasks", nargs="+", choices=prepare.TASKS, default=prepare.TASKS)
+    parser.add_argument("--buckets", type=int, help="store the history in buckets of store-days, to spare shuffles")
+
+
+def _refresh_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--sales-dir", help="where sales files are delivered, if not into the table transactions")
+
+
+def _region_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--by-region", action="store_true", help="a segment for every subgroup and region")
 
 
 def _model_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--by-region", action="store_true", help="a model for every subgroup and region")
+    _region_options(parser)
     parser.add_argument("--pooled", action="store_true", help="one model that all segments share")
     parser.add_argument("--grain", choices=defaults.GRAINS, default=ForecastSettings.grain)
     parser.add_argument("--price-source", choices=defaults.PRICE_SOURCES, default=ForecastSettings.price_source)
@@ -66,6 +83,30 @@ def _model_options(parser: ArgumentParser) -> None:
     parser.add_argument("--learning-rate", type=float, default=BoostingSettings.learning_rate)
     parser.add_argument("--min-leaf-rows", type=int, default=BoostingSettings.min_leaf_rows)
     parser.add_argument("--seed", type=int, default=BoostingSettings.seed)
+    parser.add_argument("--patience", type=int, help="shrink every tree, and stop after this many that do not help")
+
+
+def _tuning_options(parser: ArgumentParser) -> None:
+    usual = tuning.TuningSettings()
+    parser.add_argument("--depths", nargs="+", type=int, default=[own.max_depth for own in usual.candidates])
+    parser.add_argument("--leaf-rows", nargs="+", type=int, help="least rows per leaf to try with each depth")
+    parser.add_argument("--cutoffs", nargs="+", type=date.fromisoformat, default=usual.cutoffs)
+    parser.add_argument("--months", type=int, default=usual.months, help="calendar months to score from each cutoff")
+
+
+def _tuned_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--tuning-dir", help="give each segment the settings that the job tune chose there")
+
+
+def _publish_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="the name of the run that made the forecasts")
+    parser.add_argument("--set-id", help="what tells this set from others (default: its source and content)")
+
+
+def _effect_options(parser: ArgumentParser) -> None:
+    _add_days(parser, "--days", defaults.ALL_DAYS, "the days to fit on")
+    parser.add_argument("--keys", nargs="+", default=defaults.EFFECT_KEYS, help="columns that get an effect")
+    parser.add_argument("--max-steps", type=int, default=MAX_STEPS, help="fail if the fit needs more steps")
 
 
 def _resume_options(parser: ArgumentParser) -> None:
@@ -119,6 +160,7 @@ def _forecast_settings(args: Namespace) -> ForecastSettings:
             learning_rate=args.learning_rate,
             min_leaf_rows=args.min_leaf_rows,
             seed=args.seed,
+            patience=args.patience,
         ),
     )
 
@@ -138,6 +180,12 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     print(f"ran: {', '.join(ran)}" if ran else "everything is up to date")
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Keep the wide history current as sales files come, change and go, rewriting only the months they touch."""
+    run = refresh.refresh_wide(spark, args.input_dir, args.features_dir, _naming(args), args.sales_dir)
+    print(f"run {run.number} rewrote {run.rewritten} and removed {run.removed}")
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load till exports as typed sale lines, and quarantine the unreadable ones."""
     lines, output = read_export_lines(spark, args.exports_dir), args.output_dir
@@ -154,17 +202,77 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every request's revenue with boosted trees and write the submission."""
     settings = _forecast_settings(args)
-    run = forecast.run_forecast(spark, args.features_dir, args.output_dir, settings, args.model_dir)
+    folders = {"model_dir": args.model_dir, "tuning_dir": args.tuning_dir}
+    run = forecast.run_forecast(spark, args.features_dir, args.output_dir, settings, **folders)
+    print(", ".join(f"{name}: {count}" for name, count in run.screening_totals.items()))
     _preview(run.segment_report, *settings.segment)
     _preview(run.answers.groupBy("status").count(), "status")
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and store a model for every segment that does not have one yet."""
-    model = forecast.train_models(spark, args.features_dir, args.model_dir, _forecast_settings(args))
+    settings = _forecast_settings(args)
+    model = forecast.train_models(spark, args.features_dir, args.model_dir, settings, tuning_dir=args.tuning_dir)
     _preview(model.report(), *model.segment)
 
 
+def _curves(spark: SparkSession, args: Namespace) -> None:
+    """Measure a stored model's errors on its fitting and held-back rows after every tree."""
+    model = RevenueModel.load(spark, args.model_dir)
+    _, curves = forecast.write_training_reports(model, args.output_dir)
+    _preview(curves.where("is_best"), *model.keys)
+
+
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Choose each segment's tree depth and leaf size by cross-validation in time order."""
+    settings, shapes = _forecast_settings(args), product(args.depths, args.leaf_rows or [args.min_leaf_rows])
+    candidates = [replace(settings.boosting, max_depth=depth, min_leaf_rows=rows) for depth, rows in shapes]
+    trials = tuning.TuningSettings(candidates, args.cutoffs, args.months)
+    outcome = tuning.run_tuning(spark, args.features_dir, args.tuning_dir, trials, settings)
+    _preview(outcome.chosen, *settings.segment)
+    _preview(outcome.failures, *settings.segment)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a stored model's trees as one readable table of nodes, and check that it predicts the same."""
+    table = export.export_trees(RevenueModel.load(spark, args.model_dir), args.nodes_dir)
+    _preview(table.nodes.drop("left_values"), *table.keys, "tree", "node")
+
+
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    """Score a table of rows that have the model's inputs, from an exported table of nodes alone."""
+    scored = NodeTable.load(spark, args.nodes_dir).predict(read_table(spark, args.rows_dir))
+    write_table(scored, f"{args.output_dir}/predictions.parquet").show(PREVIEW_ROWS)
+
+
+def _drift(spark: SparkSession, args: Namespace) -> None:
+    """Show how far the requests lie from the rows that a stored model learned from."""
+    data = RevenueModel.load(spark, args.model_dir).data
+    drift = forecast.request_drift(data, prepare.FeatureTables(spark, args.features_dir).requests())
+    _preview(write_table(drift, f"{args.output_dir}/input_drift.parquet"), *data.segment, "feature")
+
+
+def _cycles(spark: SparkSession, args: Namespace) -> None:
+    """Find each segment's strongest price cycle, from days to years."""
+    segment, history = ForecastSettings(args.by_region).segment, prepare.FeatureTables(spark, args.features_dir).wide()
+    cycles = find_price_cycles(daily_totals(history, segment), segment)
+    _preview(write_table(cycles, f"{args.output_dir}/price_cycles.parquet").where("is_best"), *segment)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Merge a submission file into a forecast log that other runs may be writing to."""
+    forecasts = read_submission(spark, args.submission_dir)
+    committed = ForecastLog(spark, args.log_dir).publish(forecasts, args.source, args.set_id)
+    print("published" if committed else "nothing new to publish")
+
+
+def _effects(spark: SparkSession, args: Namespace) -> None:
+    """Fit and store what the weekday and any other keys each add to daily revenue, at any number of levels."""
+    sales, path = RetailTables(spark, args.input_dir, _naming(args)).sales(), f"{args.output_dir}/effects.parquet"
+    fitted = baseline.run_joint_effects(sales, path, args.keys, DateRange(*args.days), max_steps=args.max_steps)
+    _preview(fitted.effects, "factor", "level")
+
+
 def _backtest(spark: SparkSession, args: Namespace) -> None:
     """Train on the days before a holdout and score each segment on it."""
     settings, holdout = _forecast_settings(args), DateRange(*args.holdout)
@@ -232,10 +340,19 @@ def build_parser() -> ArgumentParser:
 
     add("convert", _convert, ["input"])
     add("prepare", _prepare, ["input", "features"], _prepare_options, _naming_options)
+    add("refresh", _refresh, ["input", "features"], _refresh_options, _naming_options)
     add("ingest", _ingest, ["exports", "output"])
     add("validate", _validate, ["input", "output"], _naming_options)
-    add("forecast", _forecast, ["features", "output"], _model_options, _resume_options)
-    add("train", _train, ["features", "model"], _model_options)
+    add("forecast", _forecast, ["features", "output"], _model_options, _resume_options, _tuned_options)
+    add("train", _train, ["features", "model"], _model_options, _tuned_options)
+    add("tune", _tune, ["features", "tuning"], _model_options, _tuning_options)
+    add("curves", _curves, ["model", "output"])
+    add("export", _export, ["model", "nodes"])
+    add("predict", _predict, ["nodes", "rows", "output"])
+    add("drift", _drift, ["features", "model", "output"])
+    add("cycles", _cycles, ["features", "output"], _region_options)
+    add("publish", _publish, ["submission", "log"], _publish_options)
+    add("effects", _effects, ["input", "output"], _effect_options, _naming_options)
     add("backtest", _backtest, ["features", "output"], _model_options, _holdout_options)
     add("optimise", _optimise, ["features", "output"], _model_options, _holdout_options, _pricing_options)
     add("recommend", _recommend, ["features", "model", "output"], _pricing_options)
