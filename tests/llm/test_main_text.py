@@ -33,6 +33,25 @@ LAYOUTS = [
     f"{LINKS}<div>{STORY.replace('</h1>', '</h1><div>').replace('<h2>', '</div><div><h2>')}</div></div><div>Bye</div>",
     STORY,
 ]
+UNDER_H2 = STORY.replace("h2>", "h3>").replace("h1>", "h2>")
+MISLEADING_LAYOUTS = [
+    f"<nav>{LINKS}</nav><article class='post tag-social'>{UNDER_H2}</article><footer>Bye</footer>",
+    f"<div class='page has-sidebar'><nav>{LINKS}</nav><article>{UNDER_H2}</article><aside>{LINKS}</aside></div>",
+    f"<form><nav>{LINKS}</nav><article>{UNDER_H2}</article><footer>Bye</footer></form>",
+    f"<div class=has-sidebar><div>{LINKS}</div><div>{UNDER_H2}</div></div>",
+    f"<nav>{LINKS}</nav>{STORY.replace('</h1>', '</h1><div class="article-body no-ads">')}</div><footer>Bye</footer>",
+    f"<nav>{LINKS}</nav>{STORY.replace('</h1>', '</h1><div class=no-ads>')}</div><footer>Bye</footer>",
+    f"<div>{LINKS}</div><div>{STORY}</div><div id=kommentare>{REMARK * 6}</div>",
+    f"<nav>{LINKS}</nav><div>{UNDER_H2}</div><div id=kommentare>{f'<div>{REMARK}</div>' * 6}</div>",
+    f"<article>{STORY}<div class=cookieBanner>{REMARK}</div><div id=userComments>{REMARK * 2}</div></article>",
+]
+UNUSUAL_CONTENT = {
+    "<h2><a href='#tail'>About the tail</a></h2>": "About the tail",
+    "<p>See <a href=/a>the observatory's bulletin</a> and <a href=/b>its chart of the sky</a>.</p>": (
+        "See the observatory's bulletin and its chart of the sky."
+    ),
+    "<div>T = 2 pi sqrt(a^3 / GM)</div>": "T = 2 pi sqrt(a^3 / GM)",
+}
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +83,33 @@ def test_the_story_is_found_in_any_layout(extract):
     assert extract(*LAYOUTS) == [STORY_TEXT] * len(LAYOUTS)
 
 
+def test_misleading_and_unknown_names_lose_no_story(extract):
+    assert extract(*MISLEADING_LAYOUTS) == [STORY_TEXT] * len(MISLEADING_LAYOUTS)
+
+
+def test_links_and_formulas_between_paragraphs_are_content(extract):
+    pages = (f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{FIRST}</p>{part}<p>{LAST}" for part in UNUSUAL_CONTENT)
+    assert extract(*pages) == ["\n\n".join([TITLE, FIRST, text, LAST]) for text in UNUSUAL_CONTENT.values()]
+
+
+def test_neighbour_features_equal_a_count_by_hand(frame):
+    page = "<p>one two</p><div><p><a href=/>abc</a> d</p><p>x y z</p><p><a href=/>w</a></p></div>"
+    neighbours = [feature for feature in FEATURES if "get(" in feature or "sibling" in feature]
+    rows = labelled_blocks(frame("html string, content array<string>", (page, ["x y z"])), neighbours).collect()
+    assert [row.label for row in rows] == [0, 0, 1, 0]
+    assert list(rows[0].features) == pytest.approx([2.5 / 6, 0, 0, 2, 0.75], abs=1e-6)
+    assert list(rows[2].features) == pytest.approx([2.5 / 3, 2, 0.75, 1, 1], abs=1e-6)
+
+
+def test_without_its_neighbours_a_block_is_misjudged_more_often(spark, tree):
+    def error_rate(model, features):
+        scored = model.transform(labelled_blocks(example_pages(spark, seed=1), features))
+        return scored.selectExpr("avg(int(prediction != label))").first()[0]
+
+    own = [feature for feature in FEATURES if not re.search(r"get\(|sibling|since", feature)]
+    assert error_rate(fit_block_tree(example_pages(spark), own), own) > 1.25 * error_rate(tree, FEATURES)
+
+
 def test_odd_pages(extract):
     assert extract(None, "", f"<nav>{LINKS}</nav>", STORY, STORY) == ["", "", "", STORY_TEXT, STORY_TEXT]
     assert extract() == []

@@ -42,7 +42,7 @@ def _chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _running_products(steps: np.ndarray) -> np.ndarray:
-    """The product of the steps up to each. Halving the row again and again takes linear work in few array operations."""
+    """The product of the steps up to each. Halving the row repeatedly takes linear work in few array operations."""
     products = steps.copy()
     if len(steps) > 1:
         products[1::2] = _running_products(_chained(steps[:-1:2], steps[1::2]))

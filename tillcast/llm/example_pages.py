@@ -1,7 +1,8 @@
 """The small labelled table that the main-text tree learns from unless it is given another.
 
-Hand-labelled fragments are assembled into pages in several layouts, with and without the markup that gives them
-away, so that the tree meets each among many neighbours and cannot rely on tag names alone.
+Hand-labelled fragments are filled with made-up words and assembled into pages in several layouts. Their markup is
+often stripped of what gives them away, and articles are often wrapped in names that speak of furniture, so that the
+tree has to go by each block's words and links and by those of its neighbours.
 """
 
 from __future__ import annotations
@@ -9,59 +10,97 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from importlib.resources import files
+from itertools import count as numbers
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.llm.html_blocks import read_blocks
 from tillcast.sources.literals import small_table
 
-PAGES = 450
-LAYOUTS = [
-    "{top}<article>{article}</article>{bottom}",
-    "{top}<main><article>{article}</article>{bottom}</main>",
-    "{top}<main>{article}</main>{bottom}",
-    "<div>{top}<div>{article}</div>{bottom}</div>",
-    "<table><tr><td>{top}</td><td>{article}</td><td>{bottom}</td></tr></table>",
-    "{top}<div>{title}<div>{body}</div></div>{bottom}",
-    "{top}{title}<article>{body}</article>{bottom}",
+PAGES = 1_500
+# In these, the article has a container of its own. ``name`` is the place for a misleading class.
+BOXED_LAYOUTS = [
+    "{top}<article{name}>{title}{body}</article>{bottom}",
+    "{top}<article{name}>{title}{body}</article>{bottom}",
+    "{top}<main><article><header>{title}</header><div{name}>{body}</div></article>{bottom}</main>",
+    "{top}<main>{title}{body}</main>{bottom}",
+    "{top}<div{name}>{title}{body}</div>{bottom}",
+    "<table><tr><td>{top}</td><td>{title}{body}</td><td>{bottom}</td></tr></table>",
+    "{top}<div>{title}<div{name}>{body}</div></div>{bottom}",
+    "{top}<div>{title}{sections}</div>{bottom}",
     "{top}<div>{title}</div><div>{body}</div>{bottom}",
-    "{top}{article}{bottom}",
-    "<div>{top}{article}{bottom}</div>",
-    "{article}",
 ]
+FLAT_LAYOUTS = ["{top}{title}{body}{bottom}", "{title}{body}", "<article>{title}{body}</article>"]
+PAGE_WRAPPERS = ["{}", "<div>{}</div>", "<form>{}</form>", '<div class="with-sidebar">{}</div>']
+MISLEADING_NAMES = [' class="ad-free"', ' class="post category-social"', ' id="left-of-sidebar"']
+UNMARKED_SHARES = [0, 0.5, 1, 1]
 
 
 def _unmarked(fragment: str) -> str:
     """The fragment as a site without semantic tags or telling class names would write it."""
-    return re.sub(r"(</?)(nav|aside|header|footer)\b", r"\1div", re.sub(r' (class|id|role)="[^"]*"', "", fragment))
+    nameless = re.sub(r' (class|id|role)="[^"]*"', "", fragment)
+    return re.sub(r"(</?)(nav|aside|header|footer|article)\b", r"\1div", nameless)
 
 
-def example_pages(spark: SparkSession, count: int = PAGES, seed: int = 0) -> DataFrame:
-    """``html`` and the block texts of its ``content``, for pages made from ``data/labelled_fragments.txt``."""
-    table = files(__package__).joinpath("data/labelled_fragments.txt").read_text(encoding="utf-8")
-    fragments = defaultdict(list)
-    for kind, fragment in re.findall(r"^(\w+) +(.+)$", table, re.MULTILINE):
-        fragments[kind].append(fragment)
-    random = Random(seed)
-
-    def draw(kind: str, least: int, most: int, unmarked_share: float = 0) -> list[str]:
-        drawn = random.sample(fragments[kind], random.randint(least, most))
-        return [_unmarked(fragment) if random.random() < unmarked_share else fragment for fragment in drawn]
-
-    def page() -> dict:
-        unmarked = random.choice([0, 0, 0.5, 1, 1])
-        title = "".join(draw("title", 1, 1)) if random.random() < 0.8 else ""
-        parts = draw("prose", 0, 5) + draw("brief", 1, 2)
-        random.shuffle(parts)
-        content = [text for text, *_ in read_blocks(title + "".join(parts))]
-        for inset in draw("inset", 0, 1) + draw("links", 0, 1, unmarked):
-            parts.insert(random.randint(0, len(parts)), inset)
+def _texts(content: str) -> list[str]:
+    """The block texts of content fragments, whose markup is simple enough to need no parser."""
+    parts = re.split("<[^>]*>", re.sub(r"</?[ab]\b[^>]*>", "", content).replace("<br>", " "))
+    return [text for part in parts if (text := " ".join(part.split()))]
+
+
+class _PageMaker:
+    def __init__(self, seed: int) -> None:
+        table = files(__package__).joinpath("data/labelled_fragments.txt").read_text(encoding="utf-8")
+        self._random, self._serials, self._fragments = Random(seed), numbers(), defaultdict(list)
+        for kind, fragment in re.findall(r"^(\w+) +(.+)$", table, re.MULTILINE):
+            self._fragments[kind].append(fragment)
+
+    def _filled(self, fragment: str) -> str:
+        """The fragment with its repeats and words. Each run of words starts with a number of its own."""
+
+        def some(bounds: re.Match) -> int:
+            return self._random.randint(int(bounds["least"]), int(bounds["most"]))
+
+        bounds = r"(?P<least>\d+)-(?P<most>\d+)"
+        repeated = re.sub(rf"\[(.*?)\]{bounds}", lambda found: found[1] * some(found), fragment)
+        return re.sub(rf"{{{bounds}}}", lambda run: f"{next(self._serials):x}" + " word" * (some(run) - 1), repeated)
+
+    def _draw(self, kind: str, least: int, most: int, unmarked_share: float = 0) -> list[str]:
+        drawn = map(self._filled, self._random.choices(self._fragments[kind], k=self._random.randint(least, most)))
+        return [_unmarked(fragment) if self._random.random() < unmarked_share else fragment for fragment in drawn]
+
+    def page(self) -> dict:
+        """One page's ``html`` and ``content``."""
+        random, draw = self._random, self._draw
+        unmarked, layout = random.choice(UNMARKED_SHARES), random.choice(BOXED_LAYOUTS + FLAT_LAYOUTS)
         top = draw("menu", 1, 1, unmarked) + draw("top", 0, 2, unmarked)
         random.shuffle(top)
-        bottom, body = draw("after", 0, 2, unmarked) + draw("footer", 1, 1, unmarked), "".join(parts)
-        slots = dict(top="".join(top), title=title, body=body, article=title + body, bottom="".join(bottom))
-        markup = random.choice(LAYOUTS).format(**slots)
-        return {"html": re.sub(r"(</?)p\b", r"\1div", markup) if random.random() < 0.1 else markup, "content": content}
+        if random.random() < 0.03:
+            return {"html": "".join(draw("menu", 1, 1) + draw("links", 0, 1)), "content": []}
+
+        level = random.choice(["h1"] * 20 + ["h2"] * 9 + [None])
+        title = self._filled(f"<{level}>{{1-14}}{random.choice(['', '.'])}</{level}>") if level else ""
+        is_stub = level == "h1" and "<article{name}>" in layout and random.random() < 0.5
+        parts = draw("brief", 1, 1) if is_stub else draw("prose", 1, 4) + draw("brief", 0, 2)
+        random.shuffle(parts)
+        for lead_in in draw("lead_in", 0, 2 if level and not is_stub else 0):
+            parts.insert(random.randint(1, len(parts)), lead_in + draw("prose", 1, 1)[0])
+        content = _texts(title + "".join(parts))
 
-    return small_table(spark, [page() for _ in range(count)], "html string, content array<string>").coalesce(1)
+        for inset in draw("inset", 0, 1) + draw("links", 0, 1, unmarked) if random.random() < 0.6 else []:
+            parts.insert(random.choice([len(parts), random.randint(0, len(parts))]), inset)
+        parts += draw("comments", 1, 1) if random.random() < 0.1 and level else []
+        sections = "".join(f"<div>{''.join(parts[start : start + 2])}</div>" for start in range(0, len(parts), 2))
+        # Where nothing ends the article, nameless remarks after it could not be told from it by anyone.
+        comments = draw("comments", 0, 1, unmarked if layout in BOXED_LAYOUTS else 0)
+        bottom = "".join(comments + draw("after", 0, 2, unmarked) + draw("footer", 0, 1, unmarked))
+        name = random.choice(MISLEADING_NAMES) if random.random() < 0.3 else ""
+        slots = dict(top="".join(top), title=title, body="".join(parts), sections=sections, bottom=bottom, name=name)
+        markup = random.choice(PAGE_WRAPPERS).format(layout.format(**slots))
+        return {"html": re.sub(r"(</?)p\b", r"\1div", markup) if random.random() < 0.08 else markup, "content": content}
+
+
+def example_pages(spark: SparkSession, count: int = PAGES, seed: int = 0) -> DataFrame:
+    """``html`` and the block texts of its ``content``, for pages made from ``data/labelled_fragments.txt``."""
+    maker = _PageMaker(seed)
+    return small_table(spark, [maker.page() for _ in range(count)], "html string, content array<string>").coalesce(1)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +23,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog".split())
-CONTAINERS = FURNITURE_TAGS | set("div section article main center td".split())
+ARTICLE_TAGS = frozenset(["article", "main"])
+CONTAINERS = FURNITURE_TAGS | ARTICLE_TAGS | set("div section center td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_LEVEL = frozenset("p li dt dd pre blockquote address figcaption caption summary legend th".split())
 BLOCK_TAGS = CONTAINERS | HEADINGS | TEXT_LEVEL | set("ul ol dl table tr figure details fieldset hgroup hr".split())
@@ -39,27 +41,39 @@ FURNITURE_NAMES = frozenset(
     related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar
     topbar widget""".split()
 )
-# How much more a container's words count, in the search for the body, if it has the title or is marked as main.
-BODY_BONUS = 4
-LINK_LIST_DENSITY = 0.7
-
-BLOCK_MEASURES = "words link_density ends_sentence heading furniture in_body boxed unmarked_links".split()
+# A name that also has one of these words, as ``article-body no-ads`` does, says nothing either way.
+ARTICLE_NAMES = frozenset("article body content entry main story".split())
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# What an element's own markup suggests. Neither decides anything: the tree weighs it with all else.
+NAMED_FURNITURE, TAGGED_FURNITURE = 1, 2
+# Running text has this many words outside links, and a link density of at most this.
+PROSE_WORDS = 10
+PROSE_LINK_DENSITY = 0.5
+# A title is followed by running text within this many blocks.
+TITLE_REACH = 4
+
+BLOCK_MEASURES = [
+    *["words", "link_density", "ends_sentence", "kind"],
+    *["sibling_link_density", "words_since_title"],
+    *["remoteness", "nested", "mark"],
+]
+# From text that stands bare in a container, over items and cells, to paragraphs and headings.
+KINDS = dict.fromkeys(TEXT_LEVEL | {"td"}, 1) | {"p": 2} | dict.fromkeys(HEADINGS, 3)
 
 
 @dataclass(eq=False)
 class _Element:
-    """An element. ``furniture`` and ``main`` at first describe its own markup, and later include its ancestors'."""
+    """An element, the number of ``marks`` on it and its ancestors, and the size of all that it holds."""
 
     tag: str
     parent: _Element | None = None
-    css_class: str = ""
     hidden: bool = False
     link: bool = False
-    furniture: bool = False
-    main: bool = False
-    has_title: bool = False
-    in_body: bool = False
+    in_article: bool = False
+    mark: int = 0
+    marks: int = 0
     blocks: int = 0
+    words: int = 0
     plain_words: float = 0.0
 
 
@@ -69,17 +83,37 @@ class _Block(NamedTuple):
     link_density: float
     element: _Element
 
+    @property
+    def plain_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
+
+class _Place(NamedTuple):
+    """The way from the title up to the ancestor that it shares with an element, and down that one's ``branch``.
+
+    ``remoteness`` is 0 if that ancestor is the title's smallest group and starts with it, 1 if it starts earlier, and 2
+    if it is a larger group. A *group* is an element with several blocks, and a ``nested`` element lies in another on
+    the way down. ``mark`` is the strongest one on that way.
+    """
+
+    remoteness: int
+    nested: bool = False
+    branch: _Element | None = None
+    mark: int = 0
+
 
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
-    values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    element = _Element(tag, parent, values.get("class", ""))
-    unseen = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    element = _Element(tag, parent, in_article=parent.in_article or tag == "article")
+    unseen = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     element.hidden = parent.hidden or unseen or tag in UNSEEN_TAGS
     element.link = parent.link or (tag == "a" and "href" in values)
-    if tag in BLOCK_TAGS:
-        names = re.findall("[a-z]+", f"{element.css_class} {values.get('id', '')} {values.get('role', '')}")
-        element.main = tag in ("article", "main") or values.get("role") == "main"
-        element.furniture = tag in FURNITURE_TAGS or (tag not in HEADINGS and not FURNITURE_NAMES.isdisjoint(names))
+    if tag in FURNITURE_TAGS:
+        element.mark = 0 if tag == "header" and parent.in_article else TAGGED_FURNITURE
+    elif values and tag in BLOCK_TAGS and tag not in HEADINGS and tag not in ARTICLE_TAGS:
+        names = {word.lower() for key in ("class", "id", "role") for word in NAME_WORD.findall(values.get(key, ""))}
+        element.mark = NAMED_FURNITURE if names & FURNITURE_NAMES and not names & ARTICLE_NAMES else 0
+    element.marks = parent.marks + bool(element.mark)
     return element
 
 
@@ -128,74 +162,87 @@ def _segment(page: str) -> tuple[list[_Block], list[_Element]]:
     return blocks, elements
 
 
-def _mark_furniture(blocks: list[_Block], elements: list[_Element]) -> None:
-    """Add up sizes towards the root, and hand marks down. A wrapper around the title and most text is no furniture."""
+def _add_up_sizes(blocks: list[_Block], elements: list[_Element]) -> None:
     for block in blocks:
         block.element.blocks += 1
-        block.element.plain_words += block.words * (1 - block.link_density)
-        block.element.has_title = block.element.tag == "h1"
-    page, *inner = elements
-    for element in reversed(inner):
+        block.element.words += block.words
+        block.element.plain_words += block.plain_words
+    for element in reversed(elements[1:]):
         element.parent.blocks += element.blocks
+        element.parent.words += element.words
         element.parent.plain_words += element.plain_words
-        element.parent.has_title |= element.has_title
-    for element in inner:
-        wraps_article = element.has_title and element.tag != "header" and 2 * element.plain_words > page.plain_words
-        is_nested = element.parent.main or element.parent.blocks < page.blocks
-        heads_article = (element.has_title and is_nested) or (element.tag == "header" and element.parent.main)
-        element.furniture = element.parent.furniture or (element.furniture and not (wraps_article or heads_article))
-        element.main |= element.parent.main
-
-
-def _mark_body(blocks: list[_Block], elements: list[_Element]) -> _Element:
-    """Mark and return the container with the most running text, or the article around it."""
-    page, *inner = elements
-    containers, articles, credit = {page: page}, {page: None}, Counter()
-    for element in inner:
-        holds_blocks = element.tag in CONTAINERS and (element.blocks > 1 or element.tag in ("article", "main"))
-        containers[element] = element if holds_blocks else containers[element.parent]
-        articles[element] = articles[element.parent] or (element if element.tag == "article" else None)
-    running = [(containers[block.element], block) for block in blocks if not block.element.furniture]
-    titled = {holder for holder, block in running if block.element.tag == "h1" and holder.blocks < page.blocks}
-    for holder, block in running:
-        credit[holder] += BODY_BONUS ** (holder.main + (holder in titled)) * block.words * (1 - block.link_density)
-    best = max(credit, key=credit.get, default=page)
-    # Text under a title, or cut into sections, continues in what shares that title or is a sibling of its kind.
-    around = containers[best.parent or page]
-    body = articles[best] or (around if around in titled and not best.has_title else best)
-    continues = not body.has_title and bool(body.css_class or body.tag == "section")
-    for element in inner:
-        alike = (element.parent, element.tag, element.css_class) == (body.parent, body.tag, body.css_class)
-        element.in_body = element is body or element.parent.in_body or (continues and alike)
-    return body
+
+
+def _title_number(blocks: list[_Block]) -> int:
+    """The block that places are measured from: the first top heading that leads to running text, or else that text."""
+
+    def rank(number: int) -> tuple:
+        block, following = blocks[number], blocks[number + 1 : number + 1 + TITLE_REACH]
+        element, is_title = block.element, False
+        if element.tag in HEADINGS:
+            prose = [other.plain_words for other in following if other.link_density <= PROSE_LINK_DENSITY]
+            heads_links = len(following) - len(prose) > 1 and not element.in_article
+            is_title = sum(prose) >= PROSE_WORDS * (1 + heads_links) or (element.tag == "h1" and not heads_links)
+        opens_text = is_title or block.plain_words >= PROSE_WORDS
+        return not opens_text, element.marks, element.tag if is_title else "text", not element.in_article
+
+    return min(range(len(blocks)), key=rank)
+
+
+def _places(blocks: list[_Block], title: int, elements: list[_Element]) -> dict[_Element, _Place]:
+    """The way to every element. Wrappers that add no block are no step.
+
+    Nothing around the title counts as a mark, nor does the name of what follows it with most of the page's words.
+    """
+
+    def ancestors(element: _Element | None) -> Iterator[_Element]:
+        while element:
+            yield element
+            element = element.parent
+
+    around_title = list(ancestors(blocks[title].element))
+    earlier = set(ancestors(blocks[title - 1].element if title else None))
+    later = {element for block in blocks[title + 1 : title + 2] for element in ancestors(block.element)}
+    half_the_words = elements[0].plain_words / 2
+    smallest = next((element.blocks for element in around_title if element.blocks > 1), 1)
+    places = {
+        element: _Place(0 if element.in_article else 2 if element.blocks > smallest else int(element in earlier))
+        for element in around_title
+    }
+    for element in elements:
+        if element not in places:
+            remoteness, nested, branch, mark = places[element.parent]
+            nested |= element.tag in CONTAINERS and element.blocks > 1
+            misnamed = element.mark == NAMED_FURNITURE and element in later and element.plain_words > half_the_words
+            places[element] = _Place(remoteness, nested, branch or element, max(mark, 0 if misnamed else element.mark))
+    return places
 
 
 def read_blocks(page: str) -> list[tuple]:
     """Each block's text, followed by its ``BLOCK_MEASURES``.
 
-    ``link_density`` is the share of characters inside links. ``heading`` is 2 for what may be the article's title and
-    1 for any other. ``in_body`` is 1 inside the page's body of text, -1 outside it, and 0 if the page has no container
-    for it. ``boxed`` text stands bare in a container of its own on a page that otherwise uses paragraphs.
-    ``unmarked_links`` says that the page has link lists which its markup does not call furniture.
+    ``link_density`` is the share of characters inside links, and *siblings* are the other blocks of its smallest group.
+    ``words_since_title`` are the unlinked, unmarked words from the title to the start of its branch, or -1 before the
+    title. The rest is its :class:`_Place`.
     """
     blocks, elements = _segment(page.removeprefix("\ufeff"))
-    _mark_furniture(blocks, elements)
-    body = _mark_body(blocks, elements)
-    has_body = body.main or body.blocks < len(blocks)
-    unmarked_links = any(block.link_density > LINK_LIST_DENSITY and not block.element.furniture for block in blocks)
-    uses_paragraphs = any(element.tag == "p" and (element.in_body or not has_body) for *_, element in blocks)
-    lacks_title = not (has_body and body.has_title)
-    return [
-        (
-            text,
-            words,
-            link_density,
-            int(text.endswith((".", "?", "!", "。"))),
-            (element.tag in HEADINGS) + (element.tag == "h1" and (element.in_body or lacks_title)),
-            int(element.furniture),
-            has_body * (1 if element.in_body else -1),
-            int(uses_paragraphs and element.tag == "div" and element is not body),
-            int(unmarked_links),
-        )
-        for text, words, link_density, element in blocks
-    ]
+    if not blocks:
+        return []
+    _add_up_sizes(blocks, elements)
+    title, whole, groups = _title_number(blocks), elements[0], {}
+    places = _places(blocks, title, elements)
+    for element in elements:
+        groups[element] = element if element.blocks > 1 or element is whole else groups[element.parent]
+
+    measured, words_so_far, words_at_branch = [], 0.0, {}
+    for number, block in enumerate(blocks):
+        text, words, link_density, element = block
+        (remoteness, nested, branch, mark), group = places[element], groups[element]
+        linked = (group.words - group.plain_words - words * link_density) / max(group.words - words, 1)
+        own = words, link_density, text.endswith((".", "?", "!", "。")), KINDS.get(element.tag, 0)
+        since_title = words_at_branch.setdefault(branch, words_so_far) if number >= title else -1
+        place = remoteness, nested, mark
+        measured.append((text, *map(float, (*own, round(linked, 6), since_title, *place))))
+        if number > title and not mark:
+            words_so_far += block.plain_words
+    return measured

@@ -1,14 +1,15 @@
 """The main text of web pages, by classifying flat text blocks on shallow features (Kohlschütter et al., 2010).
 
-A block is described by its own word count and link density, by those of the blocks before and after it, and by what
-the markup says about its place. A decision tree is trained on a small table of labelled pages and applied as a
-SQL expression, so pages are neither exploded nor shuffled.
+A block is described by its own word count and link density, by those of its neighbours, by where it stands from the
+title, and by a hint from its markup. None of these is a rule: a decision tree is trained on a small table of labelled
+pages, in many of which the markup is silent or misleading. It is applied as a SQL expression, so pages are neither
+exploded nor shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
@@ -21,12 +22,12 @@ from tillcast.llm.texts import map_texts
 
 BLOCKS = f"array<struct<text: string, {', '.join(f'{name}: double' for name in BLOCK_MEASURES)}>>"
 # SQL for the features of the ``block`` at a ``place`` of ``blocks``. A missing neighbour counts as empty.
-FEATURES = [
+FEATURES = (
     *(f"block.{name}" for name in BLOCK_MEASURES),
     *(f"coalesce(get(blocks, place + {step}).{name}, 0)" for step in (-1, 1) for name in ("words", "link_density")),
-]
-MAX_DEPTH = 9
-MIN_LEAF_BLOCKS = 10
+)
+MAX_DEPTH = 12
+MIN_LEAF_BLOCKS = 20
 
 
 def _with_blocks(pages: DataFrame, *kept: str) -> DataFrame:
@@ -37,25 +38,26 @@ def _with_blocks(pages: DataFrame, *kept: str) -> DataFrame:
     return pages.select(*kept, map_texts(segment, BLOCKS, "html").alias("blocks"))
 
 
-def labelled_blocks(examples: DataFrame) -> DataFrame:
+def labelled_blocks(examples: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """``features`` and ``label`` of every block of pages that have ``html`` and the texts of their ``content``."""
-    described = f"""named_struct('features', array({", ".join(FEATURES)}),
+    described = f"""named_struct('features', array({", ".join(features)}),
                                  'label', double(array_contains(content, block.text) <=> true))"""
     with_blocks = _with_blocks(examples, "content")
     rows = with_blocks.selectExpr(f"inline_outer(transform(blocks, (block, place) -> {described}))")
     return rows.where("label IS NOT NULL").withColumn("features", array_to_vector("features"))
 
 
-def fit_block_tree(examples: DataFrame) -> DecisionTreeClassificationModel:
+def fit_block_tree(examples: DataFrame, features: Sequence[str] = FEATURES) -> DecisionTreeClassificationModel:
     """A tree that tells content from boilerplate, from the pages of :func:`labelled_blocks`."""
-    blocks = labelled_blocks(examples).persist()
+    blocks = labelled_blocks(examples, features).persist()
     try:
-        return DecisionTreeClassifier(maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_LEAF_BLOCKS, seed=0).fit(blocks)
+        shape = {"maxDepth": MAX_DEPTH, "minInstancesPerNode": MIN_LEAF_BLOCKS}
+        return DecisionTreeClassifier(**shape, impurity="entropy", seed=0).fit(blocks)
     finally:
         blocks.unpersist()
 
 
-def tree_condition(tree: DecisionTreeClassificationModel, features: list[str]) -> str:
+def tree_condition(tree: DecisionTreeClassificationModel, features: Sequence[str]) -> str:
     """SQL that is true where the tree predicts 1, given SQL for each of its continuous features."""
     lines = iter(tree.toDebugString.splitlines()[1:])
 
@@ -75,7 +77,7 @@ def extract_main_text(pages: DataFrame, tree: DecisionTreeClassificationModel) -
 
     Character references are decoded, and white space within a block, line breaks and no-break spaces included,
     becomes one space. Null or empty ``html`` and a page without content give empty text. Pages are read whole, and
-    repeated rows each get their row.
+    repeated rows each get their row. Other columns are ignored, and an empty table gives no rows.
     """
     content = F.expr(f"filter(blocks, (block, place) -> {tree_condition(tree, FEATURES)}).text")
     return _with_blocks(pages, "page_id", "url").select("page_id", "url", F.array_join(content, "\n\n").alias("text"))

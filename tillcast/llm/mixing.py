@@ -31,8 +31,8 @@ class MixSettings:
     """``weights`` are the sources' shares of the documents, on any scale; a source without one is left out.
 
     By default a source weighs its size to the power ``1 / temperature``, which lifts small sources. That is divided by
-    its rank to the power ``rank_decay``, the largest source being first and ties going by name. No source gets more than
-    about ``max_boost`` times its natural share this way. The mixture has ``scale`` times as many documents as its
+    its rank to the power ``rank_decay``, the largest source being first and ties going by name. No source gets more
+    than about ``max_boost`` times its natural share this way. The mixture has ``scale`` times as many documents as its
     sources, in whole blocks of ``block_docs``. More than ``max_sources`` sources are an error.
     """
 
@@ -57,7 +57,7 @@ def source_shares(sizes: Mapping[str | None, int], settings: MixSettings) -> dic
     sources = sorted(sizes, key=lambda source: (source is not None, source))
     if settings.weights is None:
         ranked = enumerate(sorted(sources, key=sizes.get, reverse=True), start=1)
-        tempered = {name: sizes[name] ** (1 / settings.temperature) / rank**settings.rank_decay for rank, name in ranked}
+        tempered = {name: sizes[name] ** (1 / settings.temperature) / no**settings.rank_decay for no, name in ranked}
         most_per_document = settings.max_boost * sum(tempered.values()) / max(sum(sizes.values()), 1)
         weights = {source: min(tempered[source], most_per_document * sizes[source]) for source in sources}
     else:
