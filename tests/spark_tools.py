@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 
@@ -22,6 +23,18 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
             spark.conf.set(name, value)
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that after the block holds the ids of the jobs which this thread started in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield jobs
+    finally:
+        context.setJobGroup("", "")
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan; after ``collect``, the one that adaptive execution settled on."""
     with redirect_stdout(io.StringIO()) as text:

@@ -32,6 +32,7 @@ def result(reports):
         forecasts.backtest_forecast_daily_grain,
         forecasts.backtest_known_covariates,
         forecasts.compare_forecasters,
+        forecasts.feature_importance,
         profit.optimise_prices,
         profit.optimise_prices_by_region,
         profit.optimise_prices_same_price,
@@ -78,10 +79,12 @@ def test_each_variant_changes_the_forecasts(result, variant):
 
 
 def test_a_limited_run_skips_later_subgroups_and_changes_no_forecast(spark, data_dir, result, requests):
-    runs = forecasts.forecast_sales_limited(spark, data_dir, 6).toPandas(), result(forecasts.forecast_sales)
+    limit = sorted(requests.subgroup.dropna().unique()).index("Basketball")
+    runs = forecasts.forecast_sales_limited(spark, data_dir, limit).toPandas(), result(forecasts.forecast_sales)
     limited, whole = (answers.set_index("request_no").loc[requests.index] for answers in runs)
     np.testing.assert_array_equal(limited.subgroup_no, requests.subgroup.rank(method="dense"))
-    skipped = (limited.subgroup_no > 6) & ~whole.status.isin(["zero", "bad_id"])
+    skipped = limited.subgroup_no > limit
+    assert {"zero", "bad_id", "ok"} <= set(whole.status[skipped])
     assert list(limited.status) == list(whole.status.mask(skipped, "skipped")) and "ok" in set(limited.status)
     np.testing.assert_allclose(limited.total_sales, whole.total_sales.mask(skipped))
 
@@ -107,6 +110,14 @@ def test_stored_models_cover_every_subgroup_and_beat_its_mean(result, defined, t
     assert models.query("training_rows >= 200").train_r2.min() > 0.2
 
 
+def test_quantity_is_among_the_most_important_inputs(result, training):
+    importance, revenue = result(forecasts.feature_importance), training.groupby("subgroup").total_sales
+    assert importance.groupby("subgroup").size().to_dict() == dict.fromkeys(revenue.groups, 19)
+    quantity = importance.query("feature == 'quantity' and training_rows >= 200").set_index("subgroup")
+    assert (quantity.base_rmse < 0.9 * revenue.std(ddof=0)[quantity.index]).all()
+    assert (quantity.importance_rank <= 3).all() and (quantity.importance > 0.05 * quantity.base_rmse).all()
+
+
 def test_validation_curves_show_why_boosting_ended(result, training):
     sizes = training.groupby("subgroup").size()
     curves = result(forecasts.boosting_validation_curve).sort_values("trees").groupby("subgroup")

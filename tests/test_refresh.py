@@ -19,7 +19,7 @@ def test_only_touched_months_are_rewritten_and_the_table_equals_a_full_build(spa
     inputs, sales, output = tmp_path / "inputs", tmp_path / "sales [100%]", tmp_path / "features"
     inputs.mkdir()
     (sales / "late").mkdir(parents=True)
-    for name in LOOKUPS:
+    for name in [*LOOKUPS, "forecast_requests"]:
         pq.write_table(pq.read_table(Path(data_dir, f"{name}.parquet")), inputs / f"{name}.parquet")
     lines = pq.read_table(Path(data_dir, "transactions.parquet"))
 

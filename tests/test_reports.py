@@ -33,6 +33,7 @@ DEFINITIONS = {
     "sku_price_outliers": outliers.sku_price_outliers,
     "store_quartiles": outliers.store_quartiles,
     "outlier_report": outliers.outlier_report,
+    "screening_totals": outliers.screening_totals,
     "clean_daily_markup": outliers.clean_daily_markup,
     "weekday_price": prices.weekday_price,
     "imputed_covariates": prices.impute_covariates,
@@ -59,6 +60,10 @@ def test_report_matches_its_definition(reports, defined, definition):
     assert_same_rows(reports[DEFINITIONS[definition]], expected)
 
 
+def test_the_bucketed_daily_panel_matches_the_same_definition(reports, defined):
+    assert_same_rows(reports[panels.bucketed_daily_panel], defined("daily_panel"))
+
+
 def test_daily_series_comes_in_date_order(reports):
     series = reports[panels.daily_series].to_pandas()
     assert series.groupby("subgroup")["sale_date"].is_monotonic_increasing.all()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.planted import LIST_PRICES, planted_history, planted_requests
 from tillcast.models.importance import permutation_importance
-from tillcast.models.learners import TrainingMatrix
 from tillcast.models.revenue import RevenueModel
 from tillcast.models.training_data import TrainingData
 from tillcast.operators import pricing
@@ -57,12 +56,10 @@ def test_forecasts_follow_store_and_subgroup(answers):
 
 
 def test_a_stopped_run_resumes_to_the_same_model(spark, features_dir, requests, answers, tmp_path):
-    stopped = train_models(spark, features_dir, str(tmp_path), wave_segments=1, max_waves=1)
+    stopped = train_models(spark, features_dir, str(tmp_path), max_segments=1)
     assert sorted(row.status for row in stopped.report().collect()) == ["ok", "untrained", "untrained"]
-    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
-    half_written = Path(tmp_path, "regressors", "wave-00001")
-    half_written.mkdir()
-    (half_written / "part-0.parquet").write_text("cut off")
+    written = {path: path.stat().st_mtime_ns for kind in ("parquet", "json") for path in tmp_path.rglob(f"*.{kind}")}
+    Path(tmp_path, "regressors", "segments", ".half-written.json.draft").write_text('{"subgroup": "cut off')
 
     train_models(spark, features_dir, str(tmp_path))
     assert written == {path: path.stat().st_mtime_ns for path in written}
@@ -102,17 +99,6 @@ def test_validation_curves_end_at_the_errors_of_the_stored_models(spark, history
         assert errors[row.subgroup] == pytest.approx(reported)
 
 
-def test_a_large_segment_is_trained_by_several_tasks(spark):
-    rows = spark.range(90_000).selectExpr("'all' AS pool", "array(1D) AS features", "1D AS label", "false AS held_back")
-    matrix = TrainingMatrix(rows.withColumn("draw", F.monotonically_increasing_id()), ["pool"])
-
-    def task_sizes(segment, part):
-        return [row["count"] for row in part.groupBy(F.spark_partition_id()).count().collect()]
-
-    (sizes,) = matrix.for_each([{"pool": "all", "training_rows": 90_000}], task_sizes)
-    assert sizes == pytest.approx([30_000] * 3, rel=0.05)
-
-
 def test_searches_equal_trying_each_offset_as_a_plain_forecast(frame, model, history, requests):
     def assert_best(model, priced, found):
         bounds = pricing.price_bounds(priced, ["subgroup"]).where("status = 'ok'").collect()

@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.spark_tools import configured, plan_of
+from tests.comparison import assert_same_rows
+from tests.spark_tools import configured, counted_jobs, plan_of
 from tillcast.operators.features import wide_table
 from tillcast.operators.outliers import iqr_filter
-from tillcast.operators.panels import time_split
+from tillcast.operators.panels import daily_panel, time_split, training_panel
 from tillcast.plans.prepare import FeatureTables
 from tillcast.plans.tables import RetailTables
 from tillcast.queries import baselines, panels, profit
@@ -61,6 +62,28 @@ def test_a_holdout_is_read_from_its_own_months(spark, frame, tmp_path):
     assert [[row.sale_date for row in rows.collect()] for rows in (earlier, held_out)] == [days[1:2], days[2:3]]
 
 
+def test_panels_of_a_bucketed_history_need_no_shuffle_and_spread_a_hot_store(spark, tables, tmp_path):
+    wide = tables.wide().withColumn("store_id", F.expr("IF(hash(price) % 3 = 0, 'hot', store_id)"))
+    FeatureTables(spark, folder := str(tmp_path / "a store's history")).write_wide(wide, buckets=8)
+    stored = FeatureTables(spark.newSession(), folder).wide()
+    assert not any("Exchange" in plan_of(panel(stored)) for panel in (training_panel, daily_panel))
+    assert_same_rows(training_panel(stored), training_panel(wide))
+    shares = stored.where("store_id = 'hot'").groupBy(F.input_file_name()).count().toPandas()["count"]
+    assert list(shares / shares.sum()) == pytest.approx([1 / 8] * 8, rel=0.3)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_screening_totals_cost_no_job_of_their_own(spark, tables, defined):
+    plain, counting = tables.training_data(), tables.training_data()
+    with counted_jobs(spark) as just_writing:
+        materialize(plain.screen(), "screened")
+    with counted_jobs(spark) as also_counting:
+        totals = counting.screening_totals()
+        assert counting.screening_totals() == totals
+    assert len(also_counting) == len(just_writing)
+    assert totals == defined("outlier_report").to_pandas()[list(totals)].sum().to_dict()
+
+
 def test_the_dense_panel_is_built_by_equi_joins(spark, data_dir):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(panels.zero_filled_panel(spark, data_dir)))
 

@@ -46,3 +46,8 @@ def r_squared(actual: str, predicted: str) -> Column:
     error = f"sum(pow({actual} - {predicted}, 2))"
     deviation = f"var_pop({actual}) * count({actual})"
     return F.expr(f"CASE WHEN max({actual}) > min({actual}) THEN 1 - try_divide({error}, {deviation}) END")
+
+
+def without_noise(value: str) -> Column:
+    """A value cut to eleven digits, so that two which differ only by the order of their sums tie."""
+    return F.expr(f"nvl2({value}, double(format_string('%.11g', {value})), NULL)")

@@ -1,66 +1,66 @@
-"""The default regressor, MLlib's gradient-boosted trees, and the trace of its early stopping."""
+"""The default regressor, MLlib's gradient-boosted trees, and the errors of any forest tree by tree."""
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
-
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from tillcast.functions.aggregates import without_noise
+from tillcast.models.regressors import BASE, SegmentRegressors
+from tillcast.models.trees import running_sums
 from tillcast.settings import BoostingSettings
+from tillcast.sources.workspace import materialize
 
 # Boosting ends with the first tree that lowers the validation error by no more than rounding noise.
 STALL_TOLERANCE = 1e-12
-CURVE_SCHEMA = "trees int, validation_rows bigint, fit_rmse double, validation_rmse double, is_best boolean"
-
-
-def _tree_shape(settings: BoostingSettings) -> dict:
-    return {
-        "maxDepth": settings.max_depth,
-        "minInstancesPerNode": settings.min_leaf_rows,
-        "maxBins": settings.max_bins,
-        "seed": settings.seed,
-    }
+GROWN_TREES = "nvl2(discarded, forest || discarded, forest)"
 
 
-def boosted_trees(settings: BoostingSettings = BoostingSettings()) -> GBTRegressor:
-    """Trees that stop early on the ``held_back`` rows. MLlib shrinks every tree but the first."""
+def fixed_trees(settings: BoostingSettings, trees: int) -> GBTRegressor:
+    """Exactly that many trees. MLlib shrinks every tree but the first."""
     return GBTRegressor(
-        **_tree_shape(settings),
-        maxIter=settings.max_trees,
+        maxIter=trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=settings.max_bins,
         # MLlib fits each tree to twice the error, so half the rate takes the same step.
         stepSize=settings.learning_rate / 2,
-        validationIndicatorCol="held_back",
-        validationTol=STALL_TOLERANCE,
+        seed=settings.seed,
     )
 
 
-def validation_curve(model: GBTRegressionModel, rows: DataFrame, settings: BoostingSettings) -> list[dict]:
-    """The errors on a model's own training ``rows`` from no tree to the last one grown; none without validation rows.
+def boosted_trees(settings: BoostingSettings = BoostingSettings()) -> GBTRegressor:
+    """Trees that stop early on the ``held_back`` rows."""
+    stopping = {"validationIndicatorCol": "held_back", "validationTol": STALL_TOLERANCE}
+    return fixed_trees(settings, settings.max_trees).setParams(**stopping)
+
+
+def _rmse(rows: str) -> Column:
+    return without_noise(f"sqrt(avg(error * error) FILTER (WHERE {rows}))")
 
-    MLlib discards the tree that ended the boosting, so that one is grown again on what the model leaves.
-    """
-    mean, validation_rows = rows.selectExpr("avg(IF(held_back, NULL, label))", "count_if(held_back)").first()
-    if not validation_rows:
-        return []
-    left_over = model.transform(rows).selectExpr("features", "held_back", "label - prediction AS label")
-    rejected = None
-    if model.getNumTrees < settings.max_trees:
-        rejected = DecisionTreeRegressor(**_tree_shape(settings)).fit(left_over.where("NOT held_back"))
 
-    def errors(part: str) -> list[float]:
-        squared = [rows.where(part).selectExpr(f"avg(pow(label - {mean}D, 2))").first()[0]]
-        squared += model.evaluateEachIteration(rows.where(part), "squared")
-        if rejected:
-            extended = rejected.transform(left_over.where(part))
-            squared += extended.selectExpr(f"avg(pow(label - {settings.learning_rate}D * prediction, 2))").first()
-        # Errors that differ only by the order of their sums must tie.
-        return [float(f"{math.sqrt(error):.11g}") for error in squared]
+def staged_errors(training: DataFrame, regressors: SegmentRegressors) -> DataFrame:
+    """Per regressor and number of ``trees``, up to all that were grown: its errors on its own training rows.
 
-    fit, validation = accumulate(errors("NOT held_back"), min), errors("held_back")
-    best = validation.index(min(validation))
-    return [
-        dict(trees=trees, validation_rows=validation_rows, fit_rmse=own, validation_rmse=held, is_best=trees == best)
-        for trees, (own, held) in enumerate(zip(fit, validation))
-    ]
+    ``training`` has ``features``, ``label`` and ``held_back``. With no tree, the prediction is the fitting rows' mean.
+    ``is_best`` marks the least ``validation_rmse``, ties to fewer trees. A segment that holds nothing back has no rows.
+    """
+    keys = regressors.keys
+    summary = map(F.expr, ["avg(label) FILTER (WHERE NOT held_back) AS mean", "bool_or(held_back) AS validates"])
+    means = training.groupBy(*keys).agg(*summary)
+    traced = means.where("validates").join(regressors.trained, keys, "left_semi").select(*keys, "mean")
+    rows = training.join(materialize(traced, "fitting-means"), keys)
+    staged = regressors.evaluate(rows, start="coalesce(base, mean)", stages=running_sums(BASE, GROWN_TREES))
+    errors = (
+        staged.selectExpr(*keys, "label", "held_back", "start", "posexplode_outer(stages) AS (trees, prediction)")
+        .withColumn("error", F.expr("label - IF(trees = 0, start, prediction)"))
+        .groupBy(*keys, "trees")
+        .agg(
+            *map(F.expr, ["count(*) AS training_rows", "count_if(held_back) AS validation_rows"]),
+            _rmse("NOT held_back").alias("fit_rmse"),
+            _rmse("held_back").alias("validation_rmse"),
+        )
+    )
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("validation_rmse", "trees"))
+    return errors.withColumn("is_best", rank == 1)

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.calendar import CYCLIC_FEATURES, season_code
+from tillcast.functions.calendar import CYCLIC_FEATURES, SEASON_STARTS, season_code
 from tillcast.operators.ranking import running_total
+from tillcast.sources.workspace import materialize
 
 LABEL = "total_sales"
 RESIDUAL = "residuos_precio"
@@ -23,11 +24,10 @@ SCALED = [
 ]
 # A deviation this small, relative to the mean, is rounding noise on a constant feature.
 CONSTANT_TOLERANCE = 1e-9
-# A store's mean revenue is pulled toward its segment's as if by this many rows, so thin stores say little.
-STORE_PRIOR_ROWS = 20
-# A row sees its store's revenue only on the days of other folds, or trees would read its own label from it.
-STORE_FOLDS = 5
-DAY_FOLD = f"pmod(unix_date(sale_date), {STORE_FOLDS})"
+# A store has a revenue level of its own only with this many rows, and only as far as its mean lies more than this many
+# standard errors from its segment's. Otherwise trees would read a row's own label from the level.
+STORE_MIN_ROWS = 20
+STORE_MARGIN = 2.0
 
 
 def category_levels() -> list[Column]:
@@ -67,10 +67,10 @@ def feature_array() -> Column:
     )
 
 
-def feature_names() -> str:
-    """SQL for the input behind each place of :func:`feature_array`, on a row of the encoding."""
+def input_names(identities: Sequence[str] = ("store_id",)) -> str:
+    """SQL for the input behind each place of :func:`feature_array`, the ``identities`` and the residual, in turn."""
     indicators = (f"array_repeat('{name}', size({name}_levels))" for name in CATEGORIES)
-    return f"concat({', '.join(indicators)}, array{('estacion', *SCALED, *CYCLIC_FEATURES)})"
+    return f"concat({', '.join(indicators)}, array{('estacion', *SCALED, *CYCLIC_FEATURES, *identities, RESIDUAL)})"
 
 
 def encode_categories(rows: DataFrame, encoding: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,34 +116,68 @@ def held_back() -> Column:
 
 
 def fit_revenue_levels(fitting: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """Revenue and rows, in all and by fold of days: per segment and store, and per segment under a null store."""
+    """The ``revenue_level`` of each store that stands out in a segment, and the segment's own under a null store."""
+    groups = fitting.groupingSets([[*segment, "store_id"], list(segment)], *segment, "store_id")
+    statistics = map(F.expr, ["count(*) AS rows", f"avg({LABEL}) AS mean", f"stddev_pop({LABEL}) AS spread"])
+    measured = materialize(groups.agg(*statistics), "store-revenue")
+    segments = measured.where("store_id IS NULL").selectExpr(*segment, "mean AS usual", "spread")
+    return (
+        measured.drop("spread")
+        .join(segments, list(segment))
+        .withColumn("excess", F.expr(f"greatest(0, abs(mean - usual) - {STORE_MARGIN}D * spread / sqrt(rows))"))
+        .where(f"store_id IS NULL OR rows >= {STORE_MIN_ROWS} AND excess > 0")
+        .selectExpr(*segment, "store_id", "usual + sign(mean - usual) * excess AS revenue_level")
+    )
 
-    def by_fold(value: str) -> Column:
-        folds = (f"sum(IF({DAY_FOLD} = {fold}, {value}, 0))" for fold in range(STORE_FOLDS))
-        return F.array(*map(F.expr, folds))
 
-    return fitting.groupingSets([[*segment, "store_id"], list(segment)], *segment, "store_id").agg(
-        F.expr(f"sum({LABEL}) AS revenue"),
-        F.expr("count(*) AS rows"),
-        by_fold(LABEL).alias("fold_revenue"),
-        by_fold("1").alias("fold_rows"),
-    )
+def _segment_levels(levels: DataFrame, segment: Sequence[str]) -> DataFrame:
+    return levels.where("store_id IS NULL").selectExpr(*segment, "revenue_level AS segment_level")
 
 
 def with_revenue_levels(rows: DataFrame, levels: DataFrame, segment: Sequence[str]) -> DataFrame:
     """Rows with ``segment_level`` and ``store_level``: typical revenue, standing in for the two identities.
 
     One number serves any number of stores, where indicators would not. An unseen store gets its segment's.
-    The fold of the row's own day is left out, in training and in scoring alike.
     """
-    segments = levels.where("store_id IS NULL").selectExpr(*segment, "revenue / rows AS segment_level")
-    sums = ["revenue AS store_revenue", "rows AS store_rows", "fold_revenue", "fold_rows"]
-    stores = levels.selectExpr(*segment, "store_id", *sums)
-    revenue, count = (f"store_{name} - coalesce(get(fold_{name}, {DAY_FOLD}), 0)" for name in ("revenue", "rows"))
-    shrunk = f"({revenue} + {STORE_PRIOR_ROWS} * segment_level) / ({count} + {STORE_PRIOR_ROWS})"
     return (
-        rows.join(segments, list(segment), "left")
-        .join(stores, [*segment, "store_id"], "left")
-        .withColumn("store_level", F.expr(f"coalesce({shrunk}, segment_level)"))
-        .drop("store_revenue", "store_rows", "fold_revenue", "fold_rows")
+        rows.join(_segment_levels(levels, segment), list(segment), "left")
+        .join(levels, [*segment, "store_id"], "left")
+        .withColumn("store_level", F.coalesce("revenue_level", "segment_level"))
+        .drop("revenue_level")
+    )
+
+
+def input_places(encoding: DataFrame, levels: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """Per segment and ``place`` of its model's inputs: the ``feature``, and its code when it is ``absent`` or unseen.
+
+    A number also has the ``centre`` and ``scale`` that lead back from its code; a text has :func:`text_codes`.
+    """
+
+    def by_feature(scaled: str, cyclic: str) -> str:
+        branches = " ".join(f"WHEN feature = '{name}' THEN {name}_{scaled}" for name in [RESIDUAL, *SCALED])
+        return f"CASE {branches} WHEN feature IN {tuple(CYCLIC_FEATURES)} THEN {cyclic} END"
+
+    known = encoding.join(_segment_levels(levels, segment), list(segment))
+    return known.selectExpr("*", f"posexplode({input_names()}) AS (place, feature)").selectExpr(
+        *segment,
+        "place",
+        "feature",
+        "CASE feature WHEN 'store_id' THEN segment_level WHEN 'estacion' THEN NULL ELSE 0D END AS absent",
+        f"{by_feature('mean', '0D')} AS centre",
+        f"{by_feature('scale', '1D')} AS scale",
+    )
+
+
+def text_codes(encoding: DataFrame, levels: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """Per segment and ``place`` of a text input, the ``code`` of each ``value`` that is not coded as an unseen one."""
+
+    def place_of(feature: str) -> str:
+        return f"int(array_position({input_names()}, '{feature}')) - 1 AS place"
+
+    known = f"posexplode(concat({', '.join(f'{name}_levels' for name in CATEGORIES)})) AS (place, value)"
+    indicators = encoding.selectExpr(*segment, known, "1D AS code")
+    seasons = f"posexplode(array{tuple(SEASON_STARTS)}) AS (code, value)"
+    stores = levels.where("store_id IS NOT NULL").selectExpr(*segment, "store_id AS value", "revenue_level AS code")
+    return indicators.unionByName(encoding.selectExpr(*segment, place_of("estacion"), seasons)).unionByName(
+        stores.join(encoding.selectExpr(*segment, place_of("store_id")), list(segment))
     )

@@ -1,39 +1,40 @@
-"""One ``pyspark.ml`` regressor per segment: trained across the cluster, stored, and applied in the JVM.
+"""Fitting one ``pyspark.ml`` regressor per segment, each across the cluster.
 
 Rows are written once, in a folder per segment. Each segment then has Spark jobs of its own that read only that
-folder, and a bounded number of segments run side by side. No plan or task ever holds more than one model.
+folder, and segments run side by side as far as the cluster has room.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import cached_property, partial, reduce
-from itertools import batched, islice
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.models.fit_queue import run_rolling
+from tillcast.models.regressors import SegmentRegressors
 from tillcast.operators.filters import matching
-from tillcast.sources.filesystem import is_complete, list_names, literal_path
-from tillcast.sources.literals import keyed_schema, small_table
-from tillcast.sources.workspace import concurrently, scratch_folder, write_table
+from tillcast.sources.workspace import scratch_folder, write_table
 
 logger = logging.getLogger(__name__)
 
-# A wave's models are recorded together, which bounds the work that a stop can lose.
-WAVE_SEGMENTS = 100
-CONCURRENT_SEGMENTS = 10
 # Tree learners merge a histogram per task at every level. Scanning and merging balance when the number of tasks
 # grows as the square root of the rows, counted in these units.
 ROWS_PER_UNIT = 20_000
+# A task's rows are cached at a few hundred bytes each, so it gets no more than about this many.
+MAX_TASK_ROWS = 500_000
+
+
+def training_tasks(rows: int) -> int:
+    """Among how many tasks a segment of that many rows is shared. It does not depend on the cluster, nor do models."""
+    return max(math.ceil(math.sqrt(rows / ROWS_PER_UNIT)), math.ceil(rows / MAX_TASK_ROWS))
 
 
 class TrainingMatrix:
@@ -44,142 +45,59 @@ class TrainingMatrix:
         self._rows = rows.withColumn("segment_hash", F.xxhash64(*keys))
 
     @cached_property
-    def _stored(self) -> DataFrame:
+    def stored(self) -> DataFrame:
+        """All rows, written when first asked for."""
         return write_table(self._rows, f"{scratch_folder(self._rows.sparkSession, 'matrix')}/rows", ["segment_hash"])
 
-    def for_each(self, segments: Sequence[Mapping], work: Callable[[Mapping, DataFrame], object]) -> list:
-        """The results of ``work(segment, rows)``, for segments given by their keys and ``training_rows``."""
-        if not segments:
-            return []
-
-        def run(stored: DataFrame, segment: Mapping) -> object:
-            with self._segment_rows(stored, segment) as rows:
-                return work(segment, rows)
-
-        runs = (partial(run, self._stored, segment) for segment in segments)
-        return concurrently(self._rows.sparkSession, *runs, workers=CONCURRENT_SEGMENTS)
-
-    @contextmanager
-    def _segment_rows(self, stored: DataFrame, segment: Mapping) -> Iterator[DataFrame]:
-        """Partitioned and ordered by the rows' own ``draw``, so that a model depends on nothing but its rows."""
-        folder = stored.where(F.col("segment_hash") == F.xxhash64(*(F.lit(segment[key]) for key in self.keys)))
-        tasks = math.ceil(math.sqrt(segment["training_rows"] / ROWS_PER_UNIT))
-        ordered = matching(folder, segment, self.keys).repartition(tasks, "draw").sortWithinPartitions("draw")
-        rows = ordered.select(array_to_vector("features").alias("features"), "label", "held_back").persist()
-        try:
-            yield rows
-        finally:
-            rows.unpersist()
+    def folders_of(self, segments: Sequence[Mapping]) -> DataFrame:
+        """The rows in the folders of these segments."""
+        hashes = [F.xxhash64(*(F.lit(segment[key]) for key in self.keys)) for segment in segments]
+        return self.stored.where(F.col("segment_hash").isin(hashes))
+
+    def segment_rows(self, segment: Mapping) -> DataFrame:
+        """One segment, given by its keys and ``training_rows``, as an estimator reads it.
+
+        The rows are partitioned and ordered by their own ``draw``, so that a model depends on nothing but them.
+        """
+        own = matching(self.folders_of([segment]), segment, self.keys)
+        ordered = own.repartition(training_tasks(segment["training_rows"]), "draw").sortWithinPartitions("draw")
+        return ordered.select(array_to_vector("features").alias("features"), "label", "held_back")
 
 
-def _with_validation_rows(estimator: Estimator, rows: DataFrame) -> DataFrame:
+def _with_validation_rows(estimator: Estimator, segment: Mapping, rows: DataFrame) -> DataFrame:
     """An estimator that validates on a segment too small to hold any row back watches its fitting rows instead."""
     validates = estimator.hasParam("validationIndicatorCol") and estimator.isDefined("validationIndicatorCol")
-    if validates and rows.where("held_back").isEmpty():
+    if validates and segment["validation_cutoff"] is None:
         return rows.union(rows.withColumn("held_back", F.lit(True)))
     return rows
 
 
-class SegmentRegressors:
-    """The regressors stored in a folder, and the table of ``keys``, ``error`` and ``model`` that lists them."""
+def fit_segments(
+    matrix: TrainingMatrix,
+    segments: Iterable[Mapping],
+    estimator_for: Callable[[Mapping], Estimator],
+    regressors: SegmentRegressors,
+    condition: str = "true",
+) -> None:
+    """Fit and commit a regressor for each of the ``segments`` (keys, ``training_rows``, ``validation_cutoff``).
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.keys = list(keys)
-
-    def _stored_table(self) -> DataFrame | None:
-        waves = (f"{self.folder}/{name}" for name in list_names(self.spark, self.folder) if name.startswith("wave-"))
-        complete = [literal_path(wave) for wave in waves if is_complete(self.spark, wave)]
-        return self.spark.read.parquet(*complete) if complete else None
+    An estimator sees the rows that meet the SQL ``condition``. It reads ``features`` and ``label``, writes
+    ``prediction``, and may name ``held_back`` as its validation indicator. A fit that fails is committed as an error
+    and stops no other.
+    """
 
-    @cached_property
-    def table(self) -> DataFrame:
-        """A row per trained segment, and per failed attempt one with an ``error``."""
-        stored = self._stored_table()
-        if stored is None:
-            raise FileNotFoundError(f"training into {self.folder} has not finished")
-        return stored
-
-    @property
-    def trained(self) -> DataFrame:
-        """The rows of :attr:`table` that have a model."""
-        return self.table.where("error IS NULL")
-
-    def load(self, model: str) -> Transformer:
-        """The fitted regressor of that name."""
-        return PipelineModel.load(f"{self.folder}/models/{model}").stages[0]
-
-    def train(
-        self,
-        estimator: Estimator,
-        matrix: TrainingMatrix,
-        segments: DataFrame,
-        wave_segments: int = WAVE_SEGMENTS,
-        max_waves: int | None = None,
-    ) -> None:
-        """Fit ``estimator`` to the ``segments`` (keys, ``training_rows``, ``error``) that have no model, largest first.
-
-        The estimator reads ``features`` and ``label``, writes ``prediction``, and may name ``held_back`` as its
-        validation indicator. A stop loses at most the wave under way, and ``max_waves`` makes such a stop on
-        purpose. A segment that comes with an error or fails is recorded, and tried again by the next run.
-        """
-        earlier = self._stored_table()
-        tables = [] if earlier is None else [earlier.where("error IS NULL")]
-        pending = segments.join(tables[0], self.keys, "left_anti") if tables else segments
-        waves = batched(pending.orderBy(F.desc("training_rows"), *self.keys).toLocalIterator(), wave_segments)
-        schema = keyed_schema(segments, self.keys, "error string, model string, trees int")
-
-        def record(outcomes: list[dict]) -> DataFrame:
-            number = sum(name.startswith("wave-") for name in list_names(self.spark, self.folder))
-            one_file = small_table(self.spark, outcomes, schema).coalesce(1)
-            return write_table(one_file, f"{self.folder}/wave-{number:05d}")
-
-        for wave in islice(waves, max_waves):
-            logger.info("training %d segments", len(wave))
-            tables.append(record(matrix.for_each([row.asDict() for row in wave], partial(self._fit, estimator))))
-        self.table = reduce(DataFrame.unionByName, tables or [record([])])
-
-    def _fit(self, estimator: Estimator, segment: dict, rows: DataFrame) -> dict:
-        if segment["error"]:
-            return segment
+    def fit(segment: Mapping, rows: DataFrame) -> None:
+        estimator = estimator_for(segment)
         try:
-            fitted = estimator.copy().fit(_with_validation_rows(estimator, rows))
+            fitted = estimator.fit(_with_validation_rows(estimator, segment, rows.persist().where(condition)))
         except (PySparkException, Py4JJavaError) as error:
             logger.warning("could not train %s", segment, exc_info=error)
             cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-            return segment | {"error": cause.splitlines()[0]}
-        name = uuid.uuid4().hex
-        PipelineModel([fitted]).save(f"{self.folder}/models/{name}")
-        return segment | {"model": name, "trees": getattr(fitted, "getNumTrees", None)}
-
-    def predict(
-        self,
-        rows: DataFrame,
-        expand: Callable[[DataFrame], DataFrame],
-        finish: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Give rows the ``prediction`` of their segment's regressor, or null without one.
-
-        Within each segment's job, ``expand`` turns its rows into those to score, which have a ``features`` array,
-        and ``finish`` makes the result of the scored ones. So rows can be tried in many variants and added up again
-        without the variants ever being stored or shuffled.
-        """
-        folder = scratch_folder(self.spark, "scoring")
-        named = rows.join(self.trained.select(*self.keys, "model"), self.keys, "left").fillna({"model": "none"})
-        stored = write_table(named, f"{folder}/rows", ["model"])
-
-        def unscored(part: DataFrame) -> DataFrame:
-            return part.withColumn("prediction", F.lit(None).cast("double"))
-
-        def score(model: str) -> str:
-            part = expand(stored.where(F.col("model") == model)).withColumn("features", array_to_vector("features"))
-            scored = unscored(part) if model == "none" else self.load(model).transform(part)
-            write_table(finish(scored), path := f"{folder}/{model}")
-            return literal_path(path)
-
-        folders = list_names(self.spark, f"{folder}/rows")
-        runs = (partial(score, name.removeprefix("model=")) for name in folders if name.startswith("model="))
-        paths = concurrently(self.spark, *runs, workers=CONCURRENT_SEGMENTS)
-        empty = finish(unscored(expand(stored.limit(0))))
-        return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+            regressors.commit(segment, error=cause.splitlines()[0])
+        else:
+            regressors.commit_model(segment, fitted)
+        finally:
+            rows.unpersist()
+
+    fits = ((training_tasks(own["training_rows"]), partial(fit, own, matrix.segment_rows(own))) for own in segments)
+    run_rolling(regressors.spark, fits)

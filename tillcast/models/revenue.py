@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.prices import average_ratios
-from tillcast.models.boosting import CURVE_SCHEMA, boosted_trees, validation_curve
+from tillcast.models.boosting import boosted_trees, fixed_trees, staged_errors
 from tillcast.models.encoding import (
     LABEL,
     RESIDUAL,
     feature_array,
-    feature_names,
     fit_encoding,
     fit_revenue_levels,
     held_back,
+    input_names,
     row_draw,
     validation_cutoffs,
     with_revenue_levels,
     z_score,
 )
-from tillcast.models.learners import WAVE_SEGMENTS, SegmentRegressors, TrainingMatrix
+from tillcast.models.learners import TrainingMatrix, fit_segments
+from tillcast.models.patient_boosting import boost_patiently
+from tillcast.models.regressors import SegmentRegressors
 from tillcast.models.training_data import TrainingData, training_fault
 from tillcast.operators.outliers import kept_rows, outlier_report
 from tillcast.operators.panels import GRAIN_KEYS
 from tillcast.operators.pricing import MIN_PRICE, RevenueScorer, Step
-from tillcast.settings import ForecastSettings
+from tillcast.settings import BoostingSettings, ForecastSettings
 from tillcast.sources.filesystem import claim, read_text
-from tillcast.sources.literals import keyed_schema, small_table
+from tillcast.sources.workspace import concurrently, scratch_folder
 
+IS_PATIENT = "get_json_object(boosting, '$.patience') IS NOT NULL"
 RESIDUAL_SCALE = [f"{RESIDUAL}_mean", f"{RESIDUAL}_scale"]
 
 
@@ -41,6 +45,11 @@ def _with_residual_input(rows: DataFrame, residual: str = RESIDUAL) -> DataFrame
     return rows.withColumn("features", F.expr(f"features || array(float(coalesce({z_score(RESIDUAL, residual)}, 0)))"))
 
 
+def _largest_first(segments: DataFrame) -> Iterator[dict]:
+    """The segments one by one. The longest fits start first, so that none is left to run alone at the end."""
+    return (row.asDict() for row in segments.orderBy(F.desc("training_rows")).toLocalIterator())
+
+
 class RevenueModel:
     """Price curves, imputation means, encodings and a regressor for every segment.
 
@@ -52,7 +61,8 @@ class RevenueModel:
         self.data = data
         self.settings = data.settings
         self.segment = data.segment
-        self.learner = learner or boosted_trees(self.settings.boosting)
+        self.learner = learner
+        self.boosting = self.settings.boosting
         # A pooled model is that of a single stand-in segment that holds all rows.
         self.keys = ["pool"] if self.settings.pooled else self.segment
         self._identities = {"store_id": "store_level"} | ({"subgroup": "segment_level"} if self.settings.pooled else {})
@@ -65,29 +75,65 @@ class RevenueModel:
         settings = ForecastSettings.from_json(read_text(spark, f"{folder}/settings.json"))
         return cls(TrainingData(spark, None, settings, folder))
 
-    def train(self, wave_segments: int = WAVE_SEGMENTS, max_waves: int | None = None) -> RevenueModel:
-        """Build whatever the folder still lacks."""
+    def prepare(self) -> RevenueModel:
+        """Store whatever the folder lacks of all that comes before the regressors."""
         if not claim(self.data.spark, f"{self.data.folder}/settings.json", self.settings.to_json()):
             raise ValueError(f"{self.data.folder} holds a model with other settings")
         self.data.build()
-        segments = self.encoding.selectExpr(*self.keys, "training_rows", "fault AS error")
-        self.regressors.train(self.learner, self._matrix, segments, wave_segments, max_waves)
+        concurrently(self.data.spark, lambda: self.levels, lambda: self._screening)
+        return self
+
+    def train(self, max_segments: int | None = None, tuned: DataFrame | None = None) -> RevenueModel:
+        """Build whatever the folder still lacks. Each segment is stored as soon as it is fitted.
+
+        A segment that fails is recorded, and tried again by the next run. ``max_segments`` makes a stop on purpose,
+        after the largest ones. ``tuned`` has the ``boosting`` settings, as JSON, of segments that have their own.
+        """
+        self.prepare()
+        segments = self.encoding.select(*self.keys, "training_rows", "validation_cutoff", "fault")
+        boosting = F.lit(None if self.learner else self.boosting.to_json()).cast("string")
+        if tuned is not None and not self.learner:
+            segments = segments.join(tuned.select(*self.keys, "boosting"), self.keys, "left")
+            boosting = F.coalesce("boosting", boosting)
+        pending = self.regressors.untrained(segments.withColumn("boosting", boosting))
+        if max_segments is not None:
+            pending = pending.orderBy(F.desc("training_rows"), *self.keys).limit(max_segments)
+
+        for segment in _largest_first(pending.where("fault IS NOT NULL")):
+            self.regressors.commit(segment, error=segment["fault"])
+        sound = pending.where("fault IS NULL")
+        fit_segments(self.matrix, _largest_first(sound.where(f"NOT {IS_PATIENT}")), self._estimator, self.regressors)
+        boost_patiently(self.matrix, _largest_first(sound.where(IS_PATIENT)), self.regressors)
         return self
 
+    def _estimator(self, segment: Mapping) -> Estimator:
+        return self.learner.copy() if self.learner else boosted_trees(BoostingSettings.from_json(segment["boosting"]))
+
+    def variant(self, name: str, boosting: BoostingSettings) -> RevenueModel:
+        """A model that shares this one's folder and prepared rows, but has trees of its own under that ``name``."""
+        if (boosting.seed, boosting.validation_fraction) != (self.boosting.seed, self.boosting.validation_fraction):
+            raise ValueError("a variant holds back the same rows, so it needs the same seed and validation_fraction")
+        other = copy(self.prepare())
+        other.boosting, other.matrix = boosting, self.matrix
+        other.regressors = SegmentRegressors(self.data.spark, f"{self.data.folder}/regressors-{name}", self.keys)
+        return other
+
     def training_rows(self) -> DataFrame:
-        """Each training row's regressor keys, ``features``, revenue, ``draw``, and whether it is ``held_back``."""
+        """Each training row's key and regressor keys, ``features``, revenue, ``draw``, and if it is ``held_back``."""
         complete = _with_residual_input(self._with_features(self._split_rows))
-        return complete.select(*self.keys, "features", LABEL, "draw", "held_back")
+        identity = dict.fromkeys([*self.keys, *GRAIN_KEYS[self.settings.grain]])
+        return complete.select(*identity, "features", LABEL, "draw", "held_back")
 
     @cached_property
-    def _matrix(self) -> TrainingMatrix:
+    def matrix(self) -> TrainingMatrix:
+        """The :meth:`training_rows` with the ``label`` that MLlib learns."""
         # Single precision hides the last bits of a sum, which depend on its order and could tip a tie between splits.
         return TrainingMatrix(self.training_rows().withColumn("label", F.expr(f"double(float({LABEL}))")), self.keys)
 
     @property
     def input_names(self) -> str:
         """SQL for the input behind each place of ``features``, on a row of the encoding."""
-        return f"concat({feature_names()}, array{(*self._identities, RESIDUAL)})"
+        return input_names(list(self._identities))
 
     def keyed(self, rows: DataFrame) -> DataFrame:
         """Rows with the columns that name their regressor."""
@@ -110,7 +156,8 @@ class RevenueModel:
         return encoded.withColumn("draw", self._draw).withColumn("held_back", held_back())
 
     @cached_property
-    def _levels(self) -> DataFrame:
+    def levels(self) -> DataFrame:
+        """The typical revenue of each segment, and of the stores that stand out in it."""
         return self.data.stored(
             "revenue_levels", lambda: fit_revenue_levels(self._split_rows.where("NOT held_back"), self.segment)
         )
@@ -129,15 +176,24 @@ class RevenueModel:
         return self.regressors.trained
 
     def validation_curves(self) -> DataFrame:
-        """Per boosted regressor and number of trees, its errors on the fitting and on the validation rows."""
+        """Per boosted regressor and number of trees, its measured errors on the fitting and on the validation rows.
+
+        MLlib discards the tree that ended its boosting. Its fits depend only on their rows, so that very tree is
+        regained by growing the forest once more, one tree longer.
+        """
+        segments = self.trained.select(*self.keys, "boosting", "trees").where("boosting IS NOT NULL")
+        sizes = self.encoding.where("validation_cutoff IS NOT NULL").select(*self.keys, "training_rows")
+        regrown = SegmentRegressors(self.data.spark, scratch_folder(self.data.spark, "regrown"), self.keys)
 
-        def trace(segment: Row, rows: DataFrame) -> list[dict]:
-            steps = validation_curve(self.regressors.load(segment.model), rows, self.settings.boosting)
-            return [segment.asDict() | step for step in steps]
+        def one_tree_longer(segment: Mapping) -> Estimator:
+            settings = BoostingSettings.from_json(segment["boosting"])
+            return fixed_trees(settings, min(segment["trees"] + 1, settings.max_trees))
 
-        segments = self.trained.join(self.encoding.select(*self.keys, "training_rows"), self.keys)
-        steps = [step for curve in self._matrix.for_each(segments.collect(), trace) for step in curve]
-        return small_table(self.data.spark, steps, keyed_schema(segments, [*self.keys, "training_rows"], CURVE_SCHEMA))
+        stopped = _largest_first(regrown.untrained(segments.where(f"NOT {IS_PATIENT}").join(sizes, self.keys)))
+        fit_segments(self.matrix, stopped, one_tree_longer, regrown, "NOT held_back")
+        patient = self.matrix.stored.join(segments.where(IS_PATIENT), self.keys, "left_semi")
+        patient_errors = staged_errors(patient.withColumn("label", F.col(LABEL)), self.regressors)
+        return staged_errors(self.matrix.stored, regrown).union(patient_errors)
 
     def report(self) -> DataFrame:
         """Per segment: rows screened out and kept, the curve's fit, any training ``error``, and a ``status``.
@@ -158,7 +214,7 @@ class RevenueModel:
     def _with_features(self, encoded: DataFrame) -> DataFrame:
         """Rows joined to the encoding, with every model input but the residual in ``features``."""
         features = F.concat(feature_array(), F.array(*self._identities.values())).cast("array<float>")
-        return with_revenue_levels(encoded, self._levels, self.segment).withColumn("features", features)
+        return with_revenue_levels(encoded, self.levels, self.segment).withColumn("features", features)
 
     def _encoded(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of rows to score, with all that :func:`_with_residual_input` needs but the residual."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -13,10 +14,11 @@ from tillcast.functions.prices import average_ratios, floored
 from tillcast.models.price_curve import fit_price_curves, with_curve, with_residual
 from tillcast.operators.filters import not_null
 from tillcast.operators.imputation import covariate_means, daily_totals, impute_covariates, weekday_price
-from tillcast.operators.outliers import kept_rows, screen_panel
+from tillcast.operators.outliers import kept_rows, screen_panel, screening_counts
 from tillcast.operators.panels import RATIOS, aggregate_lines, with_panel_features
 from tillcast.settings import ForecastSettings
-from tillcast.sources.workspace import concurrently, materialize, scratch_folder, write_once
+from tillcast.sources.filesystem import create_text, exists, read_text
+from tillcast.sources.workspace import concurrently, materialize, read_table, scratch_folder, write_measured, write_once
 
 logger = logging.getLogger(__name__)
 
@@ -85,7 +87,17 @@ class TrainingData:
     @cached_property
     def screened(self) -> DataFrame:
         """The stored result of :meth:`screen`."""
-        return self.stored("screened_panel", self.screen)
+        self.screening_totals()
+        return read_table(self.spark, f"{self.folder}/screened_panel")
+
+    def screening_totals(self) -> dict[str, int]:
+        """The ``screening_counts`` over all segments. They are taken as the panel is written, and kept with it."""
+        table = f"{self.folder}/screened_panel"
+        if not exists(self.spark, totals := f"{table}/_TOTALS"):
+            _, counts = write_measured(self.screen(), table, *screening_counts())
+            logger.info("screened the panel: %s", counts)
+            create_text(self.spark, totals, json.dumps(counts))
+        return json.loads(read_text(self.spark, totals))
 
     def build(self) -> TrainingData:
         """Store all tables now, running the two passes over the history side by side."""
@@ -102,6 +114,11 @@ class TrainingData:
         screened, curves = concurrently(self.spark, lambda: self.screened, lambda: self.curves)
         return with_residual(with_curve(with_panel_features(kept_rows(screened)), curves, self.segment))
 
+    def as_known(self, history: DataFrame) -> DataFrame:
+        """The complete panel rows of other days of the history, outliers too, with their real prices and residuals."""
+        panel = with_panel_features(aggregate_lines(history, self.settings.grain, self._stores))
+        return with_residual(with_curve(not_null(panel, panel.columns), self.curves, self.segment))
+
     def priced(self, rows: DataFrame) -> DataFrame:
         """Rows to be forecast, with estimated covariates, their curve and their residual.
 
@@ -123,7 +140,14 @@ def training_fault() -> Column:
 
 
 def sound_rows(training: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """The training rows of the segments without a :func:`training_fault`. The others are logged and stop nothing."""
+    """The stored training rows of the segments without a :func:`training_fault`. The others are logged.
+
+    Faults are looked for as the rows are written, so only a table that has one is read again to find its segments.
+    """
+    path = f"{scratch_folder(training.sparkSession, 'training-rows')}/rows"
+    training, found = write_measured(training, path, training_fault())
+    if found["fault"] is None:
+        return training
     faults = materialize(training.groupBy(*segment).agg(training_fault()).where("fault IS NOT NULL"), "faults")
     for faulty in faults.toLocalIterator():
         logger.warning("left out %s", faulty.asDict())

@@ -82,12 +82,17 @@ def kept_rows(screened: DataFrame) -> DataFrame:
     return screened.where("verdict = 'kept'").drop("verdict")
 
 
-def outlier_report(screened: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """Per segment, how many rows :func:`screen_panel` removed for each reason and how many it kept."""
-    counts = screened.groupBy(*segment).agg(
+def screening_counts() -> list[Column]:
+    """Aggregates for how many rows :func:`screen_panel` saw, removed for each reason, and kept."""
+    return [
         F.expr("count(*) AS rows_before"),
         F.expr("count_if(verdict = 'outlier') AS rows_removed"),
         F.expr("count_if(verdict = 'incomplete') AS rows_incomplete"),
         F.expr("count_if(verdict = 'kept') AS training_rows"),
-    )
+    ]
+
+
+def outlier_report(screened: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """Per segment, the :func:`screening_counts` and the percentage of outliers."""
+    counts = screened.groupBy(*segment).agg(*screening_counts())
     return counts.withColumn("removed_pct", F.expr("100D * rows_removed / rows_before"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import r_squared, rmse
 from tillcast.models.baseline import fit_baseline
-from tillcast.models.price_curve import forecast_price, with_curve, with_residual
+from tillcast.models.price_curve import forecast_price
 from tillcast.models.revenue import RevenueModel
 from tillcast.models.training_data import TrainingData
 from tillcast.operators.features import STORE_DAY, split_requests
@@ -26,7 +26,6 @@ from tillcast.operators.panels import (
     daily_series,
     sales_by_keys,
     time_split,
-    training_panel,
     with_split,
 )
 from tillcast.operators.segments import SegmentScope
@@ -89,7 +88,7 @@ class Backtest:
         """
         forecasts = self.model.predict(self.priced, [*self.row_key, "total_sales", "quantity", "mean_label"])
         status = "nvl2(region, status, 'no_region')" if self.model.settings.by_region else "status"
-        return self.scope.mark_skipped(forecasts).selectExpr(
+        return self.scope.mark_skipped(forecasts, "forecast").selectExpr(
             *self.row_key,
             f"{status} AS status",
             "total_sales AS actual",
@@ -156,14 +155,9 @@ def backtest_known_covariates(
     Nothing is imputed, so the error that remains is the model's own.
     """
     earlier, held_out = time_split(history, holdout)
-    model, panel = concurrently(
-        history.sparkSession,
-        RevenueModel(TrainingData(history.sparkSession, earlier, stores=stores)).train,
-        lambda: materialize(training_panel(held_out, stores), "holdout"),
-    )
-    known = with_residual(with_curve(not_null(panel, panel.columns), model.data.curves, model.segment))
+    model = RevenueModel(TrainingData(history.sparkSession, earlier, stores=stores)).train()
     return (
-        model.predict(known, [*TRAINING_KEY, "total_sales"])
+        model.predict(model.data.as_known(held_out), [*TRAINING_KEY, "total_sales"])
         .where("forecast IS NOT NULL")
         .join(model.encoding, model.segment)
         .selectExpr(*TRAINING_KEY, "total_sales AS actual", "mean_label AS train_mean", "forecast")

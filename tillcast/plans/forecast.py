@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import r_squared
 from tillcast.functions.identifiers import REQUEST_ID
-from tillcast.models.learners import WAVE_SEGMENTS
+from tillcast.models.drift import input_drift
+from tillcast.models.regressors import BASE
 from tillcast.models.revenue import RevenueModel
-from tillcast.models.training_data import TrainingData
+from tillcast.models.training_data import TrainingData, sound_rows
+from tillcast.models.trees import forest_sum
 from tillcast.operators.segments import SegmentScope
 from tillcast.plans.prepare import FeatureTables
 from tillcast.settings import ForecastSettings
 from tillcast.sources.filesystem import claim, fingerprint
 from tillcast.sources.submission import write_submission
-from tillcast.sources.workspace import concurrently, materialize, write_table
+from tillcast.sources.workspace import concurrently, materialize, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
+# The table of a tuning folder that holds each segment's best settings.
+CHOSEN_SETTINGS = "chosen_settings.parquet"
+
 
 def answer_requests(model: RevenueModel, requests: DataFrame) -> DataFrame:
     """Every expanded request with a ``status`` and its forecast ``total_sales``.
@@ -45,6 +50,12 @@ def answer_requests(model: RevenueModel, requests: DataFrame) -> DataFrame:
     return forecasts.unionByName(settled.where("status IS NOT NULL")).withColumnRenamed("forecast", "total_sales")
 
 
+def request_drift(data: TrainingData, requests: DataFrame) -> DataFrame:
+    """The ``input_drift`` of the expanded requests that a model of this data would answer. None is trained."""
+    dated = requests.where("sale_date IS NOT NULL").where(~F.col("subgroup").isin(*data.settings.zero_subgroups))
+    return input_drift(sound_rows(data.build().rows, data.segment), data.priced(dated), data.segment)
+
+
 def unanswerable_requests(requests: DataFrame, training: DataFrame, zero_subgroups: tuple[str, ...]) -> DataFrame:
     """The split requests that a forecast would leave empty, with the ``reason``; found without training a model."""
     trained = training.select("subgroup").distinct().withColumn("trained", F.lit(True))
@@ -74,20 +85,31 @@ def submit(answers: DataFrame, output_dir: str) -> tuple[str, DataFrame]:
     return path, missing
 
 
-def _require_same_inputs(spark: SparkSession, model_dir: str, *inputs: str) -> None:
-    """Resuming on other inputs would mix what was learned from the old ones with the new."""
+def require_same_inputs(spark: SparkSession, model_dir: str, *inputs: str) -> None:
+    """Tie a folder to its inputs: resuming on others would mix what was learned from the old ones with the new."""
     if not claim(spark, f"{model_dir}/inputs.txt", fingerprint(spark, inputs)):
         raise ValueError(f"{model_dir} holds a model of other feature tables; train into a new folder")
 
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """What :func:`run_forecast` stored."""
+    """What :func:`run_forecast` stored, and how many panel rows it screened out and kept in all."""
 
     answers: DataFrame
     segment_report: DataFrame
     submission_path: str
     missing: DataFrame
+    screening_totals: dict[str, int]
+
+
+def _trained(
+    model: RevenueModel, inputs: list[str] | None, tuning_dir: str | None, max_segments: int | None = None
+) -> RevenueModel:
+    """Train with the settings chosen in ``tuning_dir``, if any. A kept model is tied to them and to its ``inputs``."""
+    spark, choices = model.data.spark, [f"{tuning_dir}/{CHOSEN_SETTINGS}"] if tuning_dir else []
+    if inputs:
+        require_same_inputs(spark, model.data.folder, *inputs, *choices)
+    return model.train(max_segments, read_table(spark, *choices) if choices else None)
 
 
 def run_forecast(
@@ -97,11 +119,13 @@ def run_forecast(
     settings: ForecastSettings = ForecastSettings(),
     model_dir: str | None = None,
     learner: Estimator | None = None,
+    tuning_dir: str | None = None,
 ) -> ForecastRun:
     """Train on the stored wide table, answer the stored requests and write the submission.
 
     With a ``model_dir``, the model is kept there, and whatever an earlier run or :func:`train_models` finished is
-    not trained again. In a limited run, requests beyond the limit have the status ``skipped``.
+    not trained again. With a ``tuning_dir``, segments get the settings that were chosen for them there. In a limited
+    run, requests beyond the limit have the status ``skipped``.
     """
     features = FeatureTables(spark, features_dir)
     history, requests, inputs = features.wide(), features.requests(), [features.wide_path]
@@ -109,15 +133,14 @@ def run_forecast(
     # A pooled model learns from all segments, and a kept one may be asked about any.
     if scope.limited or not (settings.pooled or model_dir):
         history, inputs = scope.modelled(history), [*inputs, features.requests_path]
-    if model_dir:
-        _require_same_inputs(spark, model_dir, *inputs)
-    model = RevenueModel(TrainingData(spark, history, settings, model_dir), learner).train()
+    model = RevenueModel(TrainingData(spark, history, settings, model_dir), learner)
+    _trained(model, inputs if model_dir else None, tuning_dir)
     answers, report = concurrently(
         spark,
         lambda: write_table(scope.mark_skipped(answer_requests(model, requests)), f"{output_dir}/forecasts.parquet"),
         partial(write_table, model.report(), f"{output_dir}/segment_report.parquet"),
     )
-    return ForecastRun(answers, report, *submit(answers, output_dir))
+    return ForecastRun(answers, report, *submit(answers, output_dir), model.data.screening_totals())
 
 
 def train_models(
@@ -125,13 +148,38 @@ def train_models(
     features_dir: str,
     model_dir: str,
     settings: ForecastSettings = ForecastSettings(),
-    wave_segments: int = WAVE_SEGMENTS,
-    max_waves: int | None = None,
+    max_segments: int | None = None,
+    tuning_dir: str | None = None,
 ) -> RevenueModel:
     """Train and store a model for every segment of the stored wide table that does not have one yet."""
     features = FeatureTables(spark, features_dir)
-    _require_same_inputs(spark, model_dir, features.wide_path)
-    return RevenueModel(TrainingData(spark, features.wide(), settings, model_dir)).train(wave_segments, max_waves)
+    model = RevenueModel(TrainingData(spark, features.wide(), settings, model_dir))
+    return _trained(model, [features.wide_path], tuning_dir, max_segments)
+
+
+def write_training_reports(model: RevenueModel, output_dir: str) -> list[DataFrame]:
+    """Store and return each segment's status, and its measured errors after every tree."""
+    return concurrently(
+        model.data.spark,
+        lambda: write_table(model.report(), f"{output_dir}/segment_report.parquet"),
+        lambda: write_table(model.validation_curves(), f"{output_dir}/validation_curves.parquet"),
+    )
+
+
+def boosting_trace(model: RevenueModel) -> DataFrame:
+    """Each training row of a patient model with its predictions after the first tree and after all that were kept.
+
+    Segments too small to hold a row back are left out, as nothing measured how many trees they should keep.
+    """
+    validated = model.encoding.where("validation_cutoff IS NOT NULL").join(model.trained, model.keys, "left_semi")
+    traced = model.regressors.evaluate(
+        model.matrix.stored.join(validated, model.keys, "left_semi"),
+        trees_grown="trees + size(discarded)",
+        trees_kept="trees",
+        first_prediction=forest_sum(BASE, "slice(IF(trees > 0, forest, discarded), 1, 1)"),
+        prediction=forest_sum(BASE),
+    )
+    return traced.drop("features", "draw", "label", "segment_hash")
 
 
 def training_summary(model: RevenueModel) -> DataFrame:

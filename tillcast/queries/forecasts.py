@@ -10,10 +10,20 @@ from tillcast.models.revenue import RevenueModel
 from tillcast.operators.outliers import kept_rows
 from tillcast.operators.segments import with_level_number
 from tillcast.plans import backtest
-from tillcast.plans.forecast import answer_requests, run_forecast, training_summary, unanswerable_requests
+from tillcast.plans.export import export_trees
+from tillcast.plans.forecast import (
+    answer_requests,
+    boosting_trace,
+    request_drift,
+    run_forecast,
+    training_summary,
+    unanswerable_requests,
+    write_training_reports,
+)
 from tillcast.plans.prepare import build_feature_tables
 from tillcast.plans.tables import RetailTables
-from tillcast.settings import ZERO_SUBGROUPS, ForecastSettings
+from tillcast.plans.tuning import tune
+from tillcast.settings import ZERO_SUBGROUPS, BoostingSettings, ForecastSettings
 from tillcast.sources.workspace import scratch_folder
 
 ANSWER_COLUMNS = ["request_no", REQUEST_ID, "status", "total_sales"]
@@ -79,16 +89,42 @@ def train_segment_models(spark: SparkSession, data_dir: str, first_sitting: int
     works on this storage.
     """
     tables, folder = RetailTables(spark, data_dir), scratch_folder(spark, "models")
-    RevenueModel(tables.training_data(folder=folder)).train(first_sitting, max_waves=1)
+    RevenueModel(tables.training_data(folder=folder)).train(first_sitting)
     RevenueModel(tables.training_data(folder=folder)).train()
     return training_summary(RevenueModel.load(spark, folder))
 
 
 def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subgroup's training and validation error, tree by tree."""
+    return RevenueModel(RetailTables(spark, data_dir).training_data()).train().validation_curves()
+
+
+def train_patient_models(spark: SparkSession, data_dir: str, patience: int = 10) -> DataFrame:
+    """Every training row's prediction by a stored model that shrinks all its trees and is cut to its best length."""
+    settings, folder = ForecastSettings(boosting=BoostingSettings(patience=patience)), scratch_folder(spark, "models")
+    model = RevenueModel(RetailTables(spark, data_dir).training_data(settings, folder)).train()
+    write_training_reports(model, folder)
+    return boosting_trace(model)
+
+
+def export_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of all subgroups' tree nodes, in the inputs' own names and units."""
     model = RevenueModel(RetailTables(spark, data_dir).training_data()).train()
-    columns = ["subgroup", "trees", "training_rows", "validation_rows", "fit_rmse", "validation_rmse", "is_best"]
-    return model.validation_curves().select(*columns)
+    return export_trees(model, f"{scratch_folder(spark, 'export')}/nodes").nodes
+
+
+def tune_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subgroup's errors with shallow and with deep trees in two half-years, and the depth that it should use."""
+    tables = RetailTables(spark, data_dir)
+    scores = tune(tables.lines(), scratch_folder(spark, "tuning"), stores=tables.stores).scores
+    errors = ["rmse", "mae", "mean_mae", "cv_rmse"]
+    return scores.select("subgroup", "cutoff", "max_depth", "training_rows", "scored_rows", *errors, "is_chosen")
+
+
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subgroup and model input, how far the requests lie from the rows that the model learns from."""
+    tables = RetailTables(spark, data_dir)
+    return request_drift(tables.training_data(), tables.expanded_requests())
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

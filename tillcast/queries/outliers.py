@@ -11,6 +11,7 @@ from tillcast.operators.filters import not_null
 from tillcast.operators.panels import DAILY_KEY, RATIOS, aggregate_lines
 from tillcast.plans.tables import RetailTables
 from tillcast.settings import TRAINING_FENCE
+from tillcast.sources.literals import small_table
 from tillcast.sources.workspace import materialize
 
 LINE_IDENTITY = ["transaction_id", "sale_date", "store_id", "sku"]
@@ -40,6 +41,12 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.outlier_report(RetailTables(spark, data_dir).training_data().screen(), ["subgroup"])
 
 
+def screening_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many panel rows a run screens out and keeps in all, counted while it stores them."""
+    totals = RetailTables(spark, data_dir).training_data().screening_totals()
+    return small_table(spark, [totals], ", ".join(f"{name} bigint" for name in totals))
+
+
 def clean_daily_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store sold per subgroup and day, and at what markup, without its outlying days."""
     days = materialize(aggregate_lines(not_null(RetailTables(spark, data_dir).lines(), STORE_DAY), "daily"), "panel")

@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     # One store can hold a third of the sales: split its join partition even at the cost of a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Segments are fitted side by side, each in a pool of its own.
+    "spark.scheduler.mode": "FAIR",
     # Recording the Python call site of every column expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
