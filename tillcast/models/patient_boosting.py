@@ -39,7 +39,7 @@ from tillcast.sources.workspace import Iteration
 # Tasks receive their code with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(histograms)
 
-# This many segments share their passes, which bounds what is broadcast and collected in each.
+# This many segments share their passes, which bounds what is sent out and collected in each.
 COHORT_SEGMENTS = 128
 BLOCK_ROWS = 16_384
 BLOCKS = "segment bigint, fitting bigint, bins binary, errors binary"
@@ -177,15 +177,15 @@ def _blocks(rows: DataFrame, growths: Mapping[int, Growth], block_rows: int) ->
 
 def _one_pass(blocks: DataFrame, orders: Mapping[int, Orders]) -> dict[int, dict[int, np.ndarray]]:
     """By segment and place, the best splits of all growing nodes; and the squared errors of the finished trees."""
-    context = blocks.sparkSession.sparkContext
-    shared, cores = context.broadcast(orders), context.defaultParallelism
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    limits = {segment: (own.widths, own.min_leaf_rows) for segment, own in orders.items()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_blocks = (Block(**row) for batch in batches for row in batch.to_pylist())
         for segment, run in groupby(own_blocks, attrgetter("segment")):
             sums = defaultdict(int)
             for block in run:
-                for place, cells in tally(block, shared.value[segment]):
+                for place, cells in tally(block, orders[segment]):
                     sums[place] += cells
             cells = [part.tobytes() for part in sums.values()]
             yield pa.record_batch({"segment": [segment] * len(sums), "place": list(sums), "cells": cells})
@@ -193,8 +193,8 @@ def _one_pass(blocks: DataFrame, orders: Mapping[int, Orders]) -> dict[int, dict
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, found = (row for batch in batches for row in batch.to_pylist()), []
         for (segment, place), run in groupby(parts, itemgetter("segment", "place")):
-            total, own = sum(np.frombuffer(part["cells"], np.int64) for part in run), shared.value[segment]
-            cells = total if place == SQUARED_ERRORS else best_splits(total, own.widths[place], own.min_leaf_rows)
+            total, (widths, min_rows) = sum(np.frombuffer(part["cells"], np.int64) for part in run), limits[segment]
+            cells = total if place == SQUARED_ERRORS else best_splits(total, widths[place], min_rows)
             found.append({"segment": segment, "place": place, "cells": cells.astype(np.float64).tobytes()})
         yield from pa.Table.from_pylist(found).to_batches()
 
@@ -205,7 +205,6 @@ def _one_pass(blocks: DataFrame, orders: Mapping[int, Orders]) -> dict[int, dict
     by_segment = defaultdict(dict)
     for segment, place, cells in gathered.mapInArrow(choose, schema).collect():
         by_segment[segment][place] = np.frombuffer(cells)
-    shared.destroy()
     return by_segment
 
 
