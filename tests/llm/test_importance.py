@@ -1,4 +1,6 @@
 import math
+import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,14 @@ def test_ngrams_are_tokens_and_their_pairs_whatever_the_neighbouring_texts():
     assert buckets("a a")[1] == buckets("b b")[1]
 
 
+def test_buckets_stand_one_to_one_for_ngrams_split_by_hand():
+    text = "the cat, the the Cat sat!! on 12 mats, and the cat sat"
+    words = re.findall(r"[^\W_]+|[^\w\s]+", text)
+    tokens = [word if word != before else "ditto" for before, word in pairwise([None, *words])]
+    ngrams, found = [*tokens, *pairwise(tokens)], buckets(text)
+    assert len(set(zip(ngrams, found, strict=True))) == len(set(ngrams)) == len(set(found))
+
+
 def test_weights_and_top_k_equal_a_brute_force_count(docs, frame):
     texts = ["good clean text", "clean text here", "$$$ buy $$$", "buy buy buy", None, "", "text " * 20_000]
     target = ["good clean text", "more clean text"]

@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import pytest
@@ -8,6 +9,18 @@ from tillcast.llm import queries
 from tillcast.llm.sharding import TABLE_SIZE, assign_shards, fill_slots, write_shards
 
 
+def claimed_by_hand(shards, size):
+    """Turn by turn, a shard walks on from its last claim by its own step until it finds a free slot."""
+    digests = [hashlib.sha256(b"%d" % shard).hexdigest() for shard in shards]
+    places, owners = [int(digest[:16], 16) % size for digest in digests], [None] * size
+    for turn in range(size):
+        own = turn % len(shards)
+        while owners[places[own]] is not None:
+            places[own] = (places[own] + int(digests[own][16:32], 16) % (size - 1) + 1) % size
+        owners[places[own]] = shards[own]
+    return owners
+
+
 @pytest.mark.parametrize(("shards", "size"), [(1, 2), (7, 7), (64, TABLE_SIZE)])
 def test_shards_own_equally_many_slots(shards, size):
     owned = Counter(fill_slots(range(shards), size))
@@ -26,7 +39,7 @@ def test_impossible_tables_are_refused(shards, size):
 
 
 def test_stored_documents_lie_where_the_table_says(spark, corpus_dir, corpus):
-    owners, expected = fill_slots(queries.SHARDS), []
+    owners, expected = claimed_by_hand(queries.SHARDS, TABLE_SIZE), []
     for number, doc in corpus.items():
         slot = int.from_bytes(xxhash.xxh64_digest(number.to_bytes(8, "little"), 42), signed=True) % TABLE_SIZE
         expected.append((number, owners[slot], slot, len((doc["text"] or "").encode())))

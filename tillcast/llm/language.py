@@ -6,7 +6,6 @@ log frequency of its longest character n-grams that any language knows. A text's
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
