@@ -1,6 +1,5 @@
 """Training rows, scaling and the feature matrix against pandas."""
 
-import numpy as np
 import pyarrow as pa
 import pytest
 

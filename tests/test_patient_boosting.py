@@ -5,6 +5,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.planted import planted_history, planted_requests
+from tillcast.cli import main
 from tillcast.models.learners import TrainingMatrix
 from tillcast.models.patient_boosting import REWRITE_PASSES, boost_patiently
 from tillcast.models.regressors import SegmentRegressors
@@ -107,3 +108,13 @@ def test_a_reloaded_patient_model_forecasts_prices_and_exports(spark, model, tmp
     table = export_trees(reloaded, str(tmp_path))
     assert not table.nodes.where("feature = 'store_id'").isEmpty()
     require_agreement(reloaded, table, reloaded.data.priced(requests))
+
+
+def test_the_command_line_traces_exports_and_scores_a_stored_model(spark, model, tmp_path):
+    output, nodes, rows = (str(tmp_path / name) for name in ("output", "nodes", "rows"))
+    model.data.priced(planted_requests(spark)).write.parquet(rows)
+    for job in (["curves", model.data.folder, output], ["export", model.data.folder, nodes]):
+        main(job)
+    main(["predict", nodes, rows, output])
+    assert spark.read.parquet(f"{output}/validation_curves.parquet").where("is_best").count() == 3
+    assert spark.read.parquet(f"{output}/predictions.parquet").where("prediction > 0").count() == 12

@@ -98,3 +98,12 @@ def test_the_command_line_converts_and_ingests(spark, tmp_path, capsys):
     (exports / "till.csv").write_text("a,b\n1,x\n2,y\n")
     main(["convert", str(exports)])
     assert spark.read.parquet(f"{exports}/till.parquet").count() == 2
+
+
+def test_the_command_line_buckets_the_history_and_finds_cycles_and_effects(spark, data_dir, tmp_path):
+    main(["prepare", data_dir, output := str(tmp_path), "--tasks", "wide", "--buckets", "3"])
+    assert len(FeatureTables(spark, output).wide().inputFiles()) == 3
+    main(["cycles", output, output])
+    assert spark.read.parquet(f"{output}/price_cycles.parquet").where("subgroup = 'Candles'").count() == 5
+    main(["effects", data_dir, output, "--keys", "subgroup", "--days", "2023-01-02", "2023-01-03"])
+    assert spark.read.parquet(f"{output}/effects.parquet").where("factor = 'weekday'").count() == 2

@@ -176,7 +176,7 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Build the wide history and the expanded requests, skipping what is up to date."""
-    ran = prepare.prepare(spark, args.input_dir, args.features_dir, args.tasks, _naming(args))
+    ran = prepare.prepare(spark, args.input_dir, args.features_dir, args.tasks, _naming(args), args.buckets)
     print(f"ran: {', '.join(ran)}" if ran else "everything is up to date")
 
 
