@@ -1,13 +1,15 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.graphs import brute_force_roots
 from tests.spark_tools import configured
 from tillcast.llm import queries
-from tillcast.llm.cells import CellSettings
-from tillcast.llm.embedding_dedup import embedding_groups
+from tillcast.llm.cells import CellSettings, place_in_cells
+from tillcast.llm.embedding_dedup import contested_members, embedding_groups
+from tillcast.llm.vector_sketches import Sketches, sketch
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -30,16 +32,47 @@ def found_and_true(frame, vectors, **options):
     return rows, linked
 
 
-def test_recall_of_pairs_at_the_threshold_without_false_links(frame):
+@pytest.mark.parametrize("pairs, length", [(3000, 64), (1000, 768)])
+def test_recall_of_pairs_at_the_threshold_without_false_links(frame, pairs, length):
     random = np.random.default_rng(0)
-    originals = unit(random.normal(size=(3000, 64)))
-    vectors = np.vstack([originals, turned(originals, random.uniform(0.89, 0.91, 3000), random)])
+    originals = unit(random.normal(size=(pairs, length)))
+    vectors = np.vstack([originals, turned(originals, random.uniform(0.89, 0.91, pairs), random)])
     rows, linked = found_and_true(frame, vectors)
     links = np.array([row.n_links for row in rows])
     assert (links <= linked.sum(axis=1)).all()
     assert links.sum() / linked.sum() >= 0.98
 
 
+@pytest.mark.parametrize("bits", [1, 4, 5, 8])
+@pytest.mark.parametrize("length", [2, 7, 768])
+def test_sketches_never_rule_out_a_pair_at_the_threshold(bits, length):
+    random = np.random.default_rng(length)
+    originals = unit(np.vstack([random.standard_cauchy(size=(198, length)), np.eye(2, length)]))
+    for threshold in (0.01, 0.9, 1.0):
+        vectors = np.vstack([originals, turned(originals, np.full(200, threshold), random)])
+        sketches = Sketches.read(sketch(vectors, bits), length, bits)
+        for row in range(200):
+            assert sketches.may_link(np.array([row]), np.array([row + 200]), threshold).all()
+
+
+def test_only_vectors_with_a_near_copy_travel_in_full_and_each_to_one_cell(frame):
+    random = np.random.default_rng(3)
+    originals, centroids = (unit(random.normal(size=(count, 64))) for count in (1000, 50))
+    vectors = np.vstack([originals, turned(originals[:100], np.full(100, 0.97), random)])
+    rows = frame(VECTORS, *enumerate(vectors.tolist()))
+    named = rows.selectExpr("vec_id AS id", "struct(vec_id AS low) AS digest", "embedding")
+    members = contested_members(place_in_cells(named, centroids, 0.9, CellSettings()), 64, 4, 0.9, 100)
+    assert sorted(row.id for row in members.select("id").collect()) == [*range(100), *range(1000, 1100)]
+
+
+def test_different_vectors_under_one_id_keep_their_own_links(frame):
+    vectors = np.random.default_rng(4).normal(size=(300, 6))
+    rows = frame(VECTORS, *((number % 7, vector) for number, vector in enumerate(vectors.tolist())))
+    found = embedding_groups(rows, settings=CellSettings(exact=True, sketch_bits=2)).collect()
+    links = (unit(vectors) @ unit(vectors).T >= 0.9).sum(axis=1) - 1
+    assert sorted(row[:2] for row in found) == sorted((number % 7, own) for number, own in enumerate(links))
+
+
 def test_exact_mode_finds_every_link_where_one_probe_would_not(frame):
     vectors = np.random.default_rng(2).normal(size=(1500, 8))
     rows, linked = found_and_true(frame, vectors, settings=CellSettings(probes=1, exact=True))

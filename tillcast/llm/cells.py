@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.vector_sketches import sketch
 from tillcast.sources.literals import keyed_schema
 from tillcast.sources.workspace import materialize
 
@@ -19,6 +20,7 @@ from tillcast.sources.workspace import materialize
 BLOCK_COSINES = 1 << 21
 # Rounding must not let a vector into a core whose other members it could miss.
 CORE_MARGIN = 1e-9
+CELL_SUMS = "cell int, total array<float>"
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,9 @@ class CellSettings:
     ``sample_per_cell`` vectors each, drawn by hash. Every vector then joins up to ``probes`` cells, so that a pair
     astride a border still meets. With ``exact`` it joins every cell whose border is near enough for a link to cross,
     however many those are, and no link is missed. That costs little on clustered data and much on even noise.
+
+    A vector visits its cells as a sketch of ``sketch_bits`` per component. More bits make those larger but spare more
+    vectors the comparison in full; the result is the same.
     """
 
     cells_per_root: float = 4.0
@@ -37,6 +42,11 @@ class CellSettings:
     iterations: int = 4
     probes: int = 8
     exact: bool = False
+    sketch_bits: int = 4
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.sketch_bits <= 8:
+            raise ValueError("sketch_bits must be from 1 to 8")
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -61,22 +71,37 @@ def _kept_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
     return centroids[~np.concatenate(near_earlier)]
 
 
+def _as_rows(sums: np.ndarray) -> pa.RecordBatch:
+    """The ``CELL_SUMS`` of the cells that have any."""
+    cells = np.flatnonzero(sums.any(axis=1)).astype(np.int32)
+    return pa.record_batch({"cell": cells, "total": pa.array(list(np.float32(sums[cells])), pa.list_(pa.float32()))})
+
+
+def _merged(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
+    """Rows of ``CELL_SUMS`` added up by cell."""
+    sums = np.zeros(shape)
+    for batch in batches:
+        np.add.at(sums, batch["cell"].to_numpy(), pc.list_flatten(batch["total"]).to_numpy().reshape(-1, shape[1]))
+    return sums
+
+
 def _moved(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """One Lloyd step: each centroid turns to the sum of the unit vectors nearest to it, or stays if it has none."""
-    shared = sample.sparkSession.sparkContext.broadcast(centroids)
+    shared, shape = sample.sparkSession.sparkContext.broadcast(centroids), centroids.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(shared.value)
+        sums = np.zeros(shape)
         for block in _blocks(batches, len(sums)):
             vectors = unit_vectors(block["embedding"])
             np.add.at(sums, (vectors @ shared.value.T).argmax(axis=1), vectors)
-        yield pa.record_batch({"place": np.flatnonzero(sums), "part": sums[sums != 0]})
+        yield _as_rows(sums)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_rows(_merged(batches, shape))
 
-    parts = sample.mapInArrow(add_up, "place bigint, part double")
-    totals = parts.groupBy("place").agg(F.sum("part").alias("total")).toArrow()
+    totals = sample.mapInArrow(add_up, CELL_SUMS).repartition("cell").mapInArrow(merge, CELL_SUMS).toArrow()
     shared.destroy()
-    directions = np.zeros_like(centroids)
-    directions.flat[totals["place"].to_numpy()] = totals["total"].to_numpy()
+    directions = _merged(totals.to_batches(), shape)
     norms = np.linalg.norm(directions, axis=1, keepdims=True)
     return np.divide(directions, norms, out=centroids.copy(), where=norms > 0)
 
@@ -102,7 +127,7 @@ def _within_reach(cosines: np.ndarray, centroids: np.ndarray, reach: float) -> n
 
 
 def place_in_cells(vectors: DataFrame, centroids: np.ndarray, threshold: float, settings: CellSettings) -> DataFrame:
-    """Every row with its ``cells``, and its ``core``.
+    """Every row with its ``cells``, its ``core`` and its ``sketch``.
 
     The core of a cell is within half the linking angle of its centroid, so that all its members link with each
     other; ``core`` is that cell, or -1. Of two linked vectors in different cells, one is at most half a link's length
@@ -113,13 +138,16 @@ def place_in_cells(vectors: DataFrame, centroids: np.ndarray, threshold: float,
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, len(shared.value)):
-            cosines = unit_vectors(block["embedding"]) @ shared.value.T
+            directions = unit_vectors(block["embedding"])
+            cosines = directions @ shared.value.T
             joins = _within_reach(cosines, shared.value, math.sin(angle / 2))
             if not exact:
                 np.put_along_axis(joins, np.argpartition(cosines, -probes, axis=1)[:, :-probes], False, axis=1)
             in_core = cosines.max(axis=1) >= math.cos(angle / 2) + CORE_MARGIN
             core = pa.array(np.where(in_core, cosines.argmax(axis=1), -1), pa.int32())
             cells = pa.ListArray.from_arrays(np.r_[0, joins.sum(axis=1).cumsum()], joins.nonzero()[1].astype(np.int32))
-            yield block.append_column("cells", cells).append_column("core", core)
+            placed = block.append_column("cells", cells).append_column("core", core)
+            yield placed.append_column("sketch", sketch(directions, settings.sketch_bits))
 
-    return vectors.mapInArrow(place, keyed_schema(vectors, vectors.columns, "cells array<int>, core int"))
+    schema = keyed_schema(vectors, vectors.columns, "cells array<int>, core int, sketch binary")
+    return vectors.mapInArrow(place, schema)

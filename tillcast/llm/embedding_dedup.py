@@ -3,18 +3,24 @@
 Equal vectors are compared once. A cell is cut into blocks, and each pair of blocks, a *tile*, is one matrix
 product that returns a row per linked vector, never the pairs. The members of a cell's core are known to link with
 each other, so even a third of all rows in one tight group costs no more than linear work.
+
+A vector is in several cells, so it first visits them as a small sketch. It travels in full only to those where the
+sketches cannot rule out a partner: to none if it has no near copy, and mostly to one if it has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillcast.llm.cells import CellSettings, fit_centroids, place_in_cells, unit_vectors
 from tillcast.llm.components import connected_components, lowest_linked
+from tillcast.llm.vector_sketches import Sketches
 from tillcast.sources.workspace import materialize
 
 MIN_COSINE = 0.9
@@ -28,15 +34,36 @@ DIGEST = "named_struct('high', xxhash64(embedding), 'low', xxhash64(1, embedding
 FINDINGS = "digest struct<high: bigint, low: bigint>, id bigint, links bigint, partner bigint"
 
 
-def _compare_tile(tile: pa.Table, cell: int, first: int, second: int, threshold: float) -> pa.Table:
-    """The findings for the links between two blocks of a cell, or within one."""
-    vectors, block = unit_vectors(tile["embedding"]), tile["block"].to_numpy()
+def _tiles(members: DataFrame, columns: list[str], block_rows: int) -> GroupedData:
+    """The members of each ``cell`` by tile. Blocks outside the core come first; two core blocks make no tile."""
+    sizes = members.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(core != cell) / {block_rows}) AS rim_blocks"),
+        F.expr(f"ceil(count_if(core = cell) / {block_rows}) AS core_blocks"),
+    )
+    block = "IF(core = cell, rim_blocks + pmod(digest.low, core_blocks), pmod(digest.low, rim_blocks)) AS block"
+    facing = "explode(sequence(0, rim_blocks + IF(core = cell, 0, core_blocks) - 1)) AS facing"
+    # One row per centroid, and those are bounded.
+    sized = members.join(F.broadcast(sizes.where("rim_blocks > 0")), "cell")
+    return (
+        sized.selectExpr(*columns, "cells", "core", "cell", block, facing)
+        .selectExpr("* EXCEPT (facing)", "least(block, facing) AS first", "greatest(block, facing) AS second")
+        .groupBy("cell", "first", "second")
+    )
+
+
+def _own_pairs(
+    key: tuple[pa.Scalar, ...], tile: pa.Table, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two rows of each pair that is ``alike`` across the tile's blocks, and that is this tile's to count.
+
+    A pair is counted once: by the core that it shares, or else in the lowest cell that it shares.
+    """
+    (cell, first, second), block = (part.as_py() for part in key), tile["block"].to_numpy()
     rows, columns = np.flatnonzero(block == first), np.flatnonzero(block == second)
-    linked = vectors[rows] @ vectors[columns].T >= threshold
+    linked = alike(rows, columns)
     row, column = np.nonzero(np.triu(linked, 1) if first == second else linked)
     left, right = rows[row], columns[column]
 
-    # A pair is counted once: by the core that it shares, or else in the lowest cell that it shares.
     core, joined = tile["core"].to_numpy(), pc.list_value_length(tile["cells"]).to_numpy()
     cells = np.full((len(tile), joined.max()), -1, np.int32)
     cells[np.arange(joined.max()) < joined[:, None]] = pc.list_flatten(tile["cells"]).to_numpy()
@@ -45,38 +72,46 @@ def _compare_tile(tile: pa.Table, cell: int, first: int, second: int, threshold:
     for lower_cell in np.where((cells >= 0) & (cells < cell), cells, -2).T:
         here = (cells[right] != lower_cell[left, None]).all(axis=1)
         left, right = left[here], right[here]
+    return left, right
 
-    copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(links, np.r_[left, right], copies[np.r_[right, left]])
-    partner = tile["id"].take(lowest_linked(len(tile), left, right))
-    return pa.table({"digest": tile["digest"], "id": tile["id"], "links": links, "partner": partner}).filter(links > 0)
 
+def contested_members(placed: DataFrame, length: int, bits: int, threshold: float, block_rows: int) -> DataFrame:
+    """The placed vectors of one ``length``, once for each ``cell`` in which their sketches allow a link."""
 
-def _compare_within_cells(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """The findings of all cores and tiles. Blocks outside the core come first; two core blocks make no tile."""
-    members = placed.selectExpr("*", "explode(cells) AS cell").where("cell >= 0")
-    sizes = members.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(core != cell) / {block_rows}) AS rim_blocks"),
-        F.expr(f"ceil(count_if(core = cell) / {block_rows}) AS core_blocks"),
-        F.expr("sum(copies) FILTER (WHERE core = cell) AS core_copies"),
-        F.expr("min(id) FILTER (WHERE core = cell) AS core_id"),
-    )
-    # One row per centroid, and those are bounded.
-    members = members.join(F.broadcast(materialize(sizes, "cell-sizes")), "cell")
-    cores = members.where("core = cell").selectExpr("digest", "id", "core_copies - copies", "core_id")
+    def screen(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        sketches = Sketches.read(tile["sketch"], length, bits)
+        left, right = _own_pairs(key, tile, lambda rows, columns: sketches.may_link(rows, columns, threshold))
+        return tile.select(["id", "cell"]).filter(np.bincount(np.r_[left, right], minlength=len(tile)) > 0)
+
+    tiles = _tiles(placed.selectExpr("*", "explode(cells) AS cell"), ["id", "sketch"], block_rows)
+    found = tiles.applyInArrow(screen, "id bigint, cell int")
+    contested = materialize(found.groupBy("id").agg(F.expr("collect_set(cell) AS contested")), "contested-cells")
+    suspects = materialize(placed.drop("sketch").join(contested, "id"), "contested-vectors")
+    # Different vectors may share an id, and then each keeps only cells of its own.
+    return suspects.selectExpr("* EXCEPT (contested)", "explode(array_intersect(cells, contested)) AS cell")
 
-    block = "IF(core = cell, rim_blocks + pmod(digest.low, core_blocks), pmod(digest.low, rim_blocks)) AS block"
-    facing = "explode(sequence(0, rim_blocks + IF(core = cell, 0, core_blocks) - 1)) AS facing"
-    tiled = (
-        members.where("rim_blocks > 0")
-        .selectExpr(*placed.columns, "cell", block, facing)
-        .selectExpr("* EXCEPT (facing)", "least(block, facing) AS first", "greatest(block, facing) AS second")
-    )
+
+def _tile_findings(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """The findings for the links between the members of each cell, by their exact cosines."""
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, *(part.as_py() for part in key), threshold)
+        vectors = unit_vectors(tile["embedding"])
+        left, right = _own_pairs(key, tile, lambda rows, columns: vectors[rows] @ vectors[columns].T >= threshold)
+        copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        np.add.at(links, np.r_[left, right], copies[np.r_[right, left]])
+        partner = tile["id"].take(lowest_linked(len(tile), left, right))
+        found = pa.table({"digest": tile["digest"], "id": tile["id"], "links": links, "partner": partner})
+        return found.filter(links > 0)
+
+    return _tiles(members, ["digest", "id", "copies", "embedding"], block_rows).applyInArrow(compare, FINDINGS)
+
 
-    return tiled.groupBy("cell", "first", "second").applyInArrow(compare, FINDINGS).union(cores)
+def _core_findings(placed: DataFrame) -> DataFrame:
+    """The findings for the links within each core, which need no comparison."""
+    members = placed.where("core >= 0")
+    cores = members.groupBy("core").agg(F.expr("sum(copies) AS core_copies"), F.expr("min(id) AS core_id"))
+    # At most one row per centroid.
+    return members.join(F.broadcast(cores), "core").selectExpr("digest", "id", "core_copies - copies", "core_id")
 
 
 def embedding_groups(
@@ -109,7 +144,8 @@ def embedding_groups(
         alike = vectors.where(F.size("embedding") == length)
         centroids = fit_centroids(alike, count, length, threshold, settings)
         placed = materialize(place_in_cells(alike, centroids, threshold, settings), "placed-vectors")
-        findings = findings.union(_compare_within_cells(placed, threshold, block_rows))
+        members = contested_members(placed, length, settings.sketch_bits, threshold, block_rows)
+        findings = findings.union(_core_findings(placed)).union(_tile_findings(members, threshold, block_rows))
     findings = materialize(findings, "findings")
 
     roots = connected_components(findings.where("id != partner").select("id", "partner"))
