@@ -71,15 +71,15 @@ def test_scoring_takes_the_same_jobs_for_any_number_of_segments(spark, tmp_path,
 
 def test_the_regrown_tree_is_the_one_that_ended_a_large_fit(spark, tmp_path):
     # Above 65,025 rows MLlib takes its split points from a sample.
-    matrix = TrainingMatrix(noisy_rows(spark, 90_000).withColumn("held_back", F.expr("draw % 5 = 0")), ["pool"])
-    segment = {"pool": "a", "training_rows": 90_000, "validation_cutoff": 0}
+    matrix = TrainingMatrix(noisy_rows(spark, 270_000).withColumn("held_back", F.expr("draw % 5 = 0")), ["pool"])
+    segment = {"pool": "a", "training_rows": 270_000, "validation_cutoff": 0}
     settings = BoostingSettings(max_trees=2, max_depth=3)
     stopped, regrown = (SegmentRegressors(spark, str(tmp_path / name), ["pool"]) for name in ("stopped", "regrown"))
     fit_segments(matrix, [segment], lambda _: boosted_trees(settings), stopped)
     fit_segments(matrix, [segment], lambda _: fixed_trees(settings, 3), regrown, "NOT held_back")
     assert regrown.table.first().forest[:2] == stopped.table.first().forest
     sizes = matrix.segment_rows(segment).groupBy(F.spark_partition_id()).count().collect()
-    assert [row["count"] for row in sizes] == pytest.approx([30_000] * 3, rel=0.05)
+    assert [row["count"] for row in sizes] == pytest.approx([90_000] * 3, rel=0.05)
 
 
 def test_rows_per_task_are_bounded():

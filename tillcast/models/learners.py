@@ -26,8 +26,9 @@ from tillcast.sources.workspace import scratch_folder, write_table
 logger = logging.getLogger(__name__)
 
 # Tree learners merge a histogram per task at every level. Scanning and merging balance when the number of tasks
-# grows as the square root of the rows, counted in these units.
-ROWS_PER_UNIT = 20_000
+# grows as the square root of the rows, counted in these units. Below one unit, a second task spends more on unpacking
+# its trees and shuffling its histograms than it saves in scanning.
+ROWS_PER_UNIT = 60_000
 # A task's rows are cached at a few hundred bytes each, so it gets no more than about this many.
 MAX_TASK_ROWS = 500_000
 
