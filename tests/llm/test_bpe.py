@@ -1,8 +1,11 @@
 import os
+import tracemalloc
 from hashlib import sha256
 from itertools import batched
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given, settings
@@ -12,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import ODD_TEXTS
 from tillcast.llm import queries
 from tillcast.llm.bpe import DEFAULT_VOCABULARY, PIECE_PATTERN, Vocabulary, decode, encode, encode_and_decode
-from tillcast.llm.merge_trees import PairMerger
+from tillcast.llm.merge_trees import WAVE_HEIGHT, PairMerger
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +41,37 @@ def test_merging_equals_the_library_with_ties_going_left(merger, library, words)
     assert merger.merge_in_lockstep(pieces, (max(2, *map(len, pieces)) - 1).bit_length()).to_pylist() == expected
 
 
+@settings(max_examples=200, deadline=None)
+@given(word=st.text("aaaabeinstéß語", max_size=70), wave_pairs=st.sampled_from([1, 2, 3, 100]))
+def test_waves_of_any_size_equal_the_library(merger, library, word, wave_pairs):
+    assert merger.merge_in_waves(word.encode(), wave_pairs).tolist() == library.encode(word).ids
+
+
+def test_a_merged_symbol_may_overtake_the_pairs_of_its_own_rank():
+    # A made-up vocabulary that ranks "ab" + "a" before "a" + "b".
+    a, b, ab, aba = *b"ab", 256, 257
+    merger = PairMerger(range(256), np.int64([(ab, a, aba), (a, b, ab)]))
+    assert merger.merge_in_waves(b"ababab").tolist() == merger.merge_one(b"ababab") == [aba, b, ab]
+
+
+@pytest.mark.parametrize("letters", ["a", "aab", "etaoinshré"])
+def test_a_very_long_piece_among_short_ones_equals_the_library(merger, library, letters):
+    words = ["first", "".join(np.random.default_rng(0).choice(list(letters), (1 << WAVE_HEIGHT) + 1)), "last"]
+    assert merger.merge(pa.array(words, pa.binary())).to_pylist() == [library.encode(word).ids for word in words]
+
+
+def test_megabytes_without_a_space_merge_in_bounded_memory(merger, library):
+    pieces = pa.array([b"a" * 4_000_000])
+    tracemalloc.start()
+    try:
+        ids = merger.merge(pieces).flatten()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (len(ids), ids.unique().to_pylist()) == (1_000_000, library.encode("aaaa").ids)
+    assert peak < 25 * 4_000_000
+
+
 def test_report_equals_the_library(spark, corpus_dir, corpus, library):
     expected = []
     for number, doc in corpus.items():

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,47 @@ import pyarrow.compute as pc
 # A leaf is ``rank << PLACE_BITS | place``, so that the minimum prefers low ranks and then the left.
 PLACE_BITS = 32
 NO_MERGE = 1 << 59
+NO_RANK = NO_MERGE >> PLACE_BITS
 # A pair of ids is ``left << ID_BITS | right``. The gap stands for no symbol, and is in no pair.
 ID_BITS = 24
 GAP = (1 << ID_BITS) - 1
 # Fewer pieces than this do not pay for array operations, and more leaves than this outgrow the processor's cache.
 LOCKSTEP_PIECES = 32
 LOCKSTEP_LEAVES = 1 << 15
+# In a tree higher than this, enough pairs tie with the root to pay for array operations. They merge this many at a time.
+WAVE_HEIGHT = 17
+WAVE_PAIRS = 1 << 16
+
+
+class RankTree:
+    """A segment tree of minima over ``count`` ranks, whose leaves are found and changed many at a time."""
+
+    def __init__(self, count: int) -> None:
+        heights = range(max(count - 1, 0).bit_length() + 1)
+        # Spare nodes give the last one of each level a sibling.
+        self._levels = [np.full((count >> height) + 2, NO_RANK, np.intc) for height in heights]
+
+    @property
+    def least(self) -> int:
+        """The rank at the root."""
+        return self._levels[-1][0]
+
+    def leftmost(self, limit: int) -> np.ndarray:
+        """The first ``limit`` places that hold the least rank."""
+        nodes, least = np.zeros(1, int), self.least
+        for level in reversed(self._levels[:-1]):
+            children = (2 * nodes).repeat(2)
+            children[1::2] += 1
+            nodes = children[level[children] == least][:limit]
+        return nodes
+
+    def update(self, places: np.ndarray, ranks: np.ndarray) -> None:
+        """Set the ranks at ascending ``places``, and mend their paths to the root."""
+        self._levels[0][places], nodes = ranks, places
+        for below, level in pairwise(self._levels):
+            nodes = nodes >> 1
+            nodes = nodes[np.concatenate(([True], nodes[1:] != nodes[:-1]))]
+            level[nodes] = np.minimum(below[2 * nodes], below[2 * nodes + 1])
 
 
 class PairMerger:
@@ -34,6 +69,16 @@ class PairMerger:
         self._byte_ids, self._merged = np.array(byte_ids, np.intc), merges[:, 2]
         self._ranks = {pair: rank << PLACE_BITS for rank, pair in enumerate(pairs.tolist())}
         self._sorted_pairs, self._sorted_ranks = np.array([*sorted(self._ranks.items()), (NO_MERGE, NO_MERGE)]).T.copy()
+        ranks, first_use = np.arange(len(merges)), np.full(merges.max(initial=0) + 1, NO_RANK)
+        np.minimum.at(first_use, merges[:, :2].ravel(), ranks.repeat(2))
+        # By rank: whether the merged symbol can form a pair that comes before the rank's own remaining pairs.
+        self._overtakes = first_use[self._merged] <= ranks
+
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Each pair's rank as a leaf holds it, or ``NO_MERGE``."""
+        pairs = left.astype(np.int64, copy=False) << ID_BITS | right
+        found = np.searchsorted(self._sorted_pairs, pairs)
+        return np.where(self._sorted_pairs[found] == pairs, self._sorted_ranks[found], NO_MERGE)
 
     def merge(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """The ids of each piece. Pieces whose trees have the same height take their steps together."""
@@ -41,17 +86,16 @@ class PairMerger:
         merged = [pa.array([], pa.list_(pa.int32()))]
         for height in np.unique(heights):
             for alike in batched(pieces.filter(heights == height).to_pylist(), max(1, LOCKSTEP_LEAVES >> height)):
-                if len(alike) < LOCKSTEP_PIECES:
+                if height > WAVE_HEIGHT:
+                    merged.append(pa.array(map(self.merge_in_waves, alike), pa.list_(pa.int32())))
+                elif len(alike) < LOCKSTEP_PIECES:
                     merged.append(pa.array(map(self.merge_one, alike), pa.list_(pa.int32())))
                 else:
                     merged.append(self.merge_in_lockstep(alike, height))
         return pa.concat_arrays(merged).take(np.argsort(np.argsort(heights, stable=True)))
 
     def merge_one(self, piece: bytes) -> list[int]:
-        """The ids of one piece: merge the pair at the root until no pair has a rank.
-
-        Packed arrays keep this at 28 bytes for each of the piece's, which matters for megabytes without a space.
-        """
+        """The ids of one piece: merge the pair at the root until no pair has a rank."""
         count, symbols = len(piece), array("i", self._byte_ids[np.frombuffer(piece, np.uint8)].tobytes())
         symbols.append(GAP)
 
@@ -79,6 +123,33 @@ class PairMerger:
             update(place, leaf(place, right))
         return [symbol for symbol in symbols if symbol != GAP]
 
+    def merge_in_waves(self, piece: bytes, wave_pairs: int = WAVE_PAIRS) -> np.ndarray:
+        """:meth:`merge_one` for megabytes without a space, in about 20 bytes for each of the piece's.
+
+        The root would yield the pairs of its rank one after another from the left, so they merge in one step. Only
+        where the merged symbol could form a pair that overtakes them does the leftmost go alone.
+        """
+        count, tree = len(piece), RankTree(len(piece))
+        symbols = np.append(self._byte_ids[np.frombuffer(piece, np.uint8)], np.intc(GAP))
+        before, after = np.arange(-1, count, dtype=np.intc), np.arange(1, count + 1, dtype=np.intc)
+
+        def rank_anew(places: np.ndarray) -> None:
+            tree.update(places, self._pair_ranks(symbols[places], symbols[after[places]]) >> PLACE_BITS)
+
+        for start in range(0, count, wave_pairs):
+            rank_anew(np.arange(start, min(start + wave_pairs, count)))
+        while (rank := tree.least) < NO_RANK:
+            tied = tree.leftmost(1 if self._overtakes[rank] else wave_pairs)
+            # In a run of one symbol the pairs overlap, and every second one is used up by the one before it.
+            order, starts_run = np.arange(len(tied)), np.concatenate(([True], after[tied[:-1]] != tied[1:]))
+            place = tied[(order - np.maximum.accumulate(order * starts_run)) % 2 == 0]
+            absorbed = after[place]
+            right = after[place] = after[absorbed]
+            before[right], symbols[place], symbols[absorbed] = place, self._merged[rank], GAP
+            left = before[place]
+            rank_anew(np.sort(np.concatenate((left[left >= 0], place, absorbed))))
+        return symbols[symbols != GAP]
+
     def merge_in_lockstep(self, pieces: Sequence[bytes], height: int) -> pa.ListArray:
         """:meth:`merge_one` for pieces of at most ``2 ** height`` bytes, with one tree each in a shared array."""
         width, lengths = 1 << height, np.fromiter(map(len, pieces), int)
@@ -88,9 +159,7 @@ class PairMerger:
         symbols, places = grid.ravel(), np.arange(grid.size).reshape(grid.shape)[:, :-1]
 
         def leaf(place: np.ndarray, right: np.ndarray) -> np.ndarray:
-            pairs = symbols[place] << ID_BITS | symbols[right]
-            found = np.searchsorted(self._sorted_pairs, pairs)
-            return np.where(self._sorted_pairs[found] == pairs, self._sorted_ranks[found], NO_MERGE) | place
+            return self._pair_ranks(symbols[place], symbols[right]) | place
 
         def update(place: np.ndarray, least: np.ndarray | int) -> None:
             row, column = np.divmod(place, width + 1)
