@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -19,6 +20,7 @@ from tillcast.models.price_cycles import find_price_cycles
 from tillcast.models.revenue import RevenueModel
 from tillcast.operators.imputation import daily_totals
 from tillcast.plans import backtest, baseline, export, forecast, ingest, optimise, prepare, refresh, tuning
+from tillcast.plans.challenge import ChallengeSettings, run_challenge
 from tillcast.plans.forecast_log import ForecastLog
 from tillcast.plans.tables import RetailTables
 from tillcast.session import build_session
@@ -94,8 +96,14 @@ def _tuning_options(parser: ArgumentParser) -> None:
     parser.add_argument("--months", type=int, default=usual.months, help="calendar months to score from each cutoff")
 
 
+def _challenge_options(parser: ArgumentParser) -> None:
+    changes = "how the challenger's boosting differs, such as patience=10 max_depth=8"
+    parser.add_argument("--challenger", nargs="+", type=_pair, required=True, metavar="SETTING=VALUE", help=changes)
+    parser.add_argument("--significance", type=float, default=ChallengeSettings.significance)
+
+
 def _tuned_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--tuning-dir", help="give each segment the settings that the job tune chose there")
+    parser.add_argument("--tuning-dir", help="give each segment the settings that tune or challenge chose there")
 
 
 def _publish_options(parser: ArgumentParser) -> None:
@@ -273,6 +281,14 @@ def _effects(spark: SparkSession, args: Namespace) -> None:
     _preview(fitted.effects, "factor", "level")
 
 
+def _challenge(spark: SparkSession, args: Namespace) -> None:
+    """Score other boosting settings beside the usual ones, and choose them where they win by more than chance."""
+    settings = _forecast_settings(args)
+    challenger = replace(settings.boosting, **{name: json.loads(value) for name, value in args.challenger})
+    contest = ChallengeSettings(challenger, DateRange(*args.holdout), args.significance)
+    _preview(run_challenge(spark, args.features_dir, args.tuning_dir, contest, settings).scores, *settings.segment)
+
+
 def _backtest(spark: SparkSession, args: Namespace) -> None:
     """Train on the days before a holdout and score each segment on it."""
     settings, holdout = _forecast_settings(args), DateRange(*args.holdout)
@@ -346,6 +362,7 @@ def build_parser() -> ArgumentParser:
     add("forecast", _forecast, ["features", "output"], _model_options, _resume_options, _tuned_options)
     add("train", _train, ["features", "model"], _model_options, _tuned_options)
     add("tune", _tune, ["features", "tuning"], _model_options, _tuning_options)
+    add("challenge", _challenge, ["features", "tuning"], _model_options, _holdout_options, _challenge_options)
     add("curves", _curves, ["model", "output"])
     add("export", _export, ["model", "nodes"])
     add("predict", _predict, ["nodes", "rows", "output"])

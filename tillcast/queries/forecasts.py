@@ -10,6 +10,7 @@ from tillcast.models.revenue import RevenueModel
 from tillcast.operators.outliers import kept_rows
 from tillcast.operators.segments import with_level_number
 from tillcast.plans import backtest
+from tillcast.plans.challenge import challenge
 from tillcast.plans.export import export_trees
 from tillcast.plans.forecast import (
     answer_requests,
@@ -160,6 +161,12 @@ def backtest_known_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_known_covariates(tables.lines(), stores=tables.stores)
 
 
+def backtest_patient_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subgroup, whether patient boosting (the challenger) forecasts the holdout better than the default."""
+    tables = RetailTables(spark, data_dir)
+    return challenge(tables.lines(), scratch_folder(spark, "challenge"), stores=tables.stores).scores
+
+
 def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subgroup, whether the boosted model, the baseline or a plain mean forecast the holdout best."""
     tables = RetailTables(spark, data_dir)

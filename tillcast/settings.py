@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
@@ -81,6 +82,11 @@ class BoostingSettings:
         if min(self.max_trees, self.min_leaf_rows, 1 if self.patience is None else self.patience) < 1:
             raise ValueError("max_trees, min_leaf_rows and patience must be positive")
 
+    @property
+    def digest(self) -> str:
+        """A short name that only equal settings share."""
+        return hashlib.sha256(self.to_json().encode()).hexdigest()[:16]
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
