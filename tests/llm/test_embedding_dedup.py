@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.graphs import brute_force_roots
 from tests.spark_tools import configured
 from tillcast.llm import queries
+from tillcast.llm.cell_parts import divide_crowded_cells
 from tillcast.llm.cells import CellSettings, place_in_cells
 from tillcast.llm.embedding_dedup import contested_members, embedding_groups
 from tillcast.llm.vector_sketches import Sketches, sketch
@@ -61,7 +62,7 @@ def test_only_vectors_with_a_near_copy_travel_in_full_and_each_to_one_cell(frame
     vectors = np.vstack([originals, turned(originals[:100], np.full(100, 0.97), random)])
     rows = frame(VECTORS, *enumerate(vectors.tolist()))
     named = rows.selectExpr("vec_id AS id", "struct(vec_id AS low) AS digest", "embedding")
-    members = contested_members(place_in_cells(named, centroids, 0.9, CellSettings()), 64, 4, 0.9, 100)
+    members = contested_members(place_in_cells(named, centroids, 0.9, CellSettings()), 64, CellSettings(), 0.9, 100)
     assert sorted(row.id for row in members.select("id").collect()) == [*range(100), *range(1000, 1100)]
 
 
@@ -80,6 +81,41 @@ def test_exact_mode_finds_every_link_where_one_probe_would_not(frame):
     assert [row[1:3] for row in rows] == [(links, roots.get(n, n)) for n, links in enumerate(linked.sum(axis=1))]
 
 
+@pytest.mark.parametrize("pairs, length", [(2000, 64), (600, 768)])
+def test_recall_holds_when_the_centroids_are_at_their_bound_and_cells_are_divided(frame, pairs, length):
+    random = np.random.default_rng(5)
+    originals = unit(random.normal(size=(pairs, length)))
+    vectors = np.vstack([originals, turned(originals, random.uniform(0.89, 0.91, pairs), random)])
+    settings = CellSettings(max_centroid_values=2 * length, max_cell_rows=100)
+    rows, linked = found_and_true(frame, vectors, settings=settings)
+    links = np.array([row.n_links for row in rows])
+    assert (links <= linked.sum(axis=1)).all()
+    assert links.sum() / linked.sum() >= 0.98
+
+
+def test_exact_mode_counts_every_link_once_in_divided_cells_with_a_hot_group_and_shared_ids(frame):
+    random = np.random.default_rng(6)
+    others = unit(random.normal(size=(900, 8)))
+    vectors = np.vstack([others, turned(others[[0] * 450], random.uniform(0.95, 1.0, 450), random)])
+    rows = frame(VECTORS, *((number % 500, vector) for number, vector in enumerate(vectors.tolist())))
+    settings = CellSettings(max_centroid_values=32, max_cell_rows=100, part_probes=1, exact=True, sketch_bits=2)
+    found = embedding_groups(rows, settings=settings, block_rows=200).collect()
+    links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert sorted(row[:2] for row in found) == sorted((number % 500, own) for number, own in enumerate(links))
+
+
+def test_parts_grow_with_the_root_of_their_cell_and_small_cells_stay_whole(frame):
+    cells = np.repeat([0, 1, 2], [100, 900, 3600]).tolist()
+    sketches = sketch(unit(np.random.default_rng(7).normal(size=(len(cells), 64))), 4).to_pylist()
+    members = frame("cell int, sketch binary", *zip(cells, sketches))
+    members = members.selectExpr("*", "-1 AS core", "struct(xxhash64(sketch) AS high) AS digest")
+    divided = divide_crowded_cells(members, 64, 0.9, CellSettings(max_cell_rows=100), chunk_rows=500).toPandas()
+    sizes = divided.explode("parts").groupby(["cell", "parts"]).size()
+    assert sorted(divided.cell) == cells
+    assert sizes.groupby("cell").size().tolist() == [1, 30, 60]
+    assert sizes.max() < 3600 / 8
+
+
 def test_a_cosine_right_at_the_threshold_links(frame):
     rows = frame(VECTORS, (0, [1.0, 0.0, 0.0, 0.0]), (1, [1.0, 1.0, 1.0, 1.0]), (2, [1.0, -1.0, -1.0, -1.000001]))
     assert [row.n_links for row in sorted(embedding_groups(rows, threshold=0.5).collect())] == [1, 1, 0]

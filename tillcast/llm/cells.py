@@ -32,6 +32,9 @@ class CellSettings:
     astride a border still meets. With ``exact`` it joins every cell whose border is near enough for a link to cross,
     however many those are, and no link is missed. That costs little on clustered data and much on even noise.
 
+    A cell with over ``max_cell_rows`` vectors outside its core is divided into parts by centroids of its own, which are
+    never broadcast. Its vectors join up to ``part_probes`` of those, or with ``exact`` all that a link can reach.
+
     A vector visits its cells as a sketch of ``sketch_bits`` per component. More bits make those larger but spare more
     vectors the comparison in full; the result is the same.
     """
@@ -43,6 +46,8 @@ class CellSettings:
     probes: int = 8
     exact: bool = False
     sketch_bits: int = 4
+    max_cell_rows: int = 1 << 14
+    part_probes: int = 4
 
     def __post_init__(self) -> None:
         if not 1 <= self.sketch_bits <= 8:
@@ -56,12 +61,13 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
-    rows = max(1, BLOCK_COSINES // cells)
+def in_blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks that are small enough to hold ``width`` numbers for each."""
+    rows = max(1, BLOCK_COSINES // width)
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
-def _kept_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
+def kept_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
     """Drop centroids that are near copies of an earlier one, as they would cut a large group of copies in pieces."""
     rows = max(1, BLOCK_COSINES // len(centroids))
     near_earlier = [
@@ -71,6 +77,20 @@ def _kept_apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
     return centroids[~np.concatenate(near_earlier)]
 
 
+def nearest_sums(blocks: Iterable[np.ndarray], centroids: np.ndarray) -> np.ndarray:
+    """By centroid, the sum of the unit vectors that are nearest to it."""
+    sums = np.zeros(centroids.shape)
+    for vectors in blocks:
+        np.add.at(sums, (vectors @ centroids.T).argmax(axis=1), vectors)
+    return sums
+
+
+def turned_to(sums: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Each centroid turned in the direction of its sum, or left as it is without one."""
+    norms = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.divide(sums, norms, out=centroids.copy(), where=norms > 0)
+
+
 def _as_rows(sums: np.ndarray) -> pa.RecordBatch:
     """The ``CELL_SUMS`` of the cells that have any."""
     cells = np.flatnonzero(sums.any(axis=1)).astype(np.int32)
@@ -90,20 +110,15 @@ def _moved(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     shared, shape = sample.sparkSession.sparkContext.broadcast(centroids), centroids.shape
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for block in _blocks(batches, len(sums)):
-            vectors = unit_vectors(block["embedding"])
-            np.add.at(sums, (vectors @ shared.value.T).argmax(axis=1), vectors)
-        yield _as_rows(sums)
+        blocks = (unit_vectors(block["embedding"]) for block in in_blocks(batches, len(shared.value)))
+        yield _as_rows(nearest_sums(blocks, shared.value))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _as_rows(_merged(batches, shape))
 
     totals = sample.mapInArrow(add_up, CELL_SUMS).repartition("cell").mapInArrow(merge, CELL_SUMS).toArrow()
     shared.destroy()
-    directions = _merged(totals.to_batches(), shape)
-    norms = np.linalg.norm(directions, axis=1, keepdims=True)
-    return np.divide(directions, norms, out=centroids.copy(), where=norms > 0)
+    return turned_to(_merged(totals.to_batches(), shape), centroids)
 
 
 def fit_centroids(vectors: DataFrame, count: int, length: int, threshold: float, settings: CellSettings) -> np.ndarray:
@@ -114,16 +129,19 @@ def fit_centroids(vectors: DataFrame, count: int, length: int, threshold: float,
     drawn = vectors.select("embedding").where(draw < cells * settings.sample_per_cell / count)
     sample = materialize(drawn, "centroid-sample")
     seeds = vectors.select("embedding").orderBy(draw).limit(cells).toArrow()
-    centroids = _kept_apart(unit_vectors(seeds["embedding"]), threshold)
+    centroids = kept_apart(unit_vectors(seeds["embedding"]), threshold)
     for _ in range(settings.iterations):
-        centroids = _kept_apart(_moved(sample, centroids), threshold)
+        centroids = kept_apart(_moved(sample, centroids), threshold)
     return centroids
 
 
-def _within_reach(cosines: np.ndarray, centroids: np.ndarray, reach: float) -> np.ndarray:
-    """By vector and cell, whether the plane between that cell and the vector's own is at most ``reach`` away."""
+def within_reach(cosines: np.ndarray, centroids: np.ndarray, reach: float | np.ndarray, probes: int | None) -> pa.Array:
+    """By vector, the cells whose plane with its own is at most ``reach`` away, among its nearest ``probes`` or all."""
     apart = np.sqrt((2 - 2 * centroids[cosines.argmax(axis=1)] @ centroids.T).clip(0))
-    return cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + CORE_MARGIN
+    joins = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + CORE_MARGIN
+    if probes is not None and probes < len(centroids):
+        np.put_along_axis(joins, np.argpartition(cosines, -probes, axis=1)[:, :-probes], False, axis=1)
+    return pa.ListArray.from_arrays(np.r_[0, joins.sum(axis=1).cumsum()], joins.nonzero()[1].astype(np.int32))
 
 
 def place_in_cells(vectors: DataFrame, centroids: np.ndarray, threshold: float, settings: CellSettings) -> DataFrame:
@@ -134,18 +152,15 @@ def place_in_cells(vectors: DataFrame, centroids: np.ndarray, threshold: float,
     from the plane between those cells; so in exact mode it joins the other's cell.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-    angle, probes, exact = math.acos(threshold), min(settings.probes, len(centroids)), settings.exact
+    angle, probes = math.acos(threshold), None if settings.exact else settings.probes
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, len(shared.value)):
+        for block in in_blocks(batches, len(shared.value)):
             directions = unit_vectors(block["embedding"])
             cosines = directions @ shared.value.T
-            joins = _within_reach(cosines, shared.value, math.sin(angle / 2))
-            if not exact:
-                np.put_along_axis(joins, np.argpartition(cosines, -probes, axis=1)[:, :-probes], False, axis=1)
+            cells = within_reach(cosines, shared.value, math.sin(angle / 2), probes)
             in_core = cosines.max(axis=1) >= math.cos(angle / 2) + CORE_MARGIN
             core = pa.array(np.where(in_core, cosines.argmax(axis=1), -1), pa.int32())
-            cells = pa.ListArray.from_arrays(np.r_[0, joins.sum(axis=1).cumsum()], joins.nonzero()[1].astype(np.int32))
             placed = block.append_column("cells", cells).append_column("core", core)
             yield placed.append_column("sketch", sketch(directions, settings.sketch_bits))
 

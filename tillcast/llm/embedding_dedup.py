@@ -5,7 +5,8 @@ product that returns a row per linked vector, never the pairs. The members of a
 each other, so even a third of all rows in one tight group costs no more than linear work.
 
 A vector is in several cells, so it first visits them as a small sketch. It travels in full only to those where the
-sketches cannot rule out a partner: to none if it has no near copy, and mostly to one if it has.
+sketches cannot rule out a partner: to none if it has no near copy, and mostly to one if it has. Crowded cells are
+divided into parts first, and tiles are formed within each part.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillcast.llm.cell_parts import divide_crowded_cells
 from tillcast.llm.cells import CellSettings, fit_centroids, place_in_cells, unit_vectors
 from tillcast.llm.components import connected_components, lowest_linked
 from tillcast.llm.vector_sketches import Sketches
@@ -35,60 +37,76 @@ FINDINGS = "digest struct<high: bigint, low: bigint>, id bigint, links bigint, p
 
 
 def _tiles(members: DataFrame, columns: list[str], block_rows: int) -> GroupedData:
-    """The members of each ``cell`` by tile. Blocks outside the core come first; two core blocks make no tile."""
-    sizes = members.groupBy("cell").agg(
+    """The members of each ``cell`` and ``part`` by tile. Core blocks come last, and two of them make no tile."""
+    sizes = members.groupBy("cell", "part").agg(
         F.expr(f"ceil(count_if(core != cell) / {block_rows}) AS rim_blocks"),
         F.expr(f"ceil(count_if(core = cell) / {block_rows}) AS core_blocks"),
     )
     block = "IF(core = cell, rim_blocks + pmod(digest.low, core_blocks), pmod(digest.low, rim_blocks)) AS block"
     facing = "explode(sequence(0, rim_blocks + IF(core = cell, 0, core_blocks) - 1)) AS facing"
-    # One row per centroid, and those are bounded.
-    sized = members.join(F.broadcast(sizes.where("rim_blocks > 0")), "cell")
+    sized = members.join(materialize(sizes.where("rim_blocks > 0"), "part-sizes"), ["cell", "part"])
     return (
-        sized.selectExpr(*columns, "cells", "core", "cell", block, facing)
+        sized.selectExpr(*columns, "core", "cells", "cell", "parts", "part", block, facing)
         .selectExpr("* EXCEPT (facing)", "least(block, facing) AS first", "greatest(block, facing) AS second")
-        .groupBy("cell", "first", "second")
+        .groupBy("cell", "part", "first", "second")
     )
 
 
+def _first_meeting(
+    lists: pa.ChunkedArray, here: int, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows whose ``lists`` have no number in common that is lower than ``here``."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    numbers = np.full((len(lists), lengths.max()), -1, np.int32)
+    numbers[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
+    for lower in np.where((numbers >= 0) & (numbers < here), numbers, -2).T:
+        apart = (numbers[right] != lower[left, None]).all(axis=1)
+        left, right = left[apart], right[apart]
+    return left, right
+
+
 def _own_pairs(
     key: tuple[pa.Scalar, ...], tile: pa.Table, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The two rows of each pair that is ``alike`` across the tile's blocks, and that is this tile's to count.
 
-    A pair is counted once: by the core that it shares, or else in the lowest cell that it shares.
+    A pair is counted once: by the core that it shares, or else in the lowest cell that it shares, and there in the
+    lowest part.
     """
-    (cell, first, second), block = (part.as_py() for part in key), tile["block"].to_numpy()
+    (cell, part, first, second), block = (number.as_py() for number in key), tile["block"].to_numpy()
     rows, columns = np.flatnonzero(block == first), np.flatnonzero(block == second)
     linked = alike(rows, columns)
     row, column = np.nonzero(np.triu(linked, 1) if first == second else linked)
     left, right = rows[row], columns[column]
 
-    core, joined = tile["core"].to_numpy(), pc.list_value_length(tile["cells"]).to_numpy()
-    cells = np.full((len(tile), joined.max()), -1, np.int32)
-    cells[np.arange(joined.max()) < joined[:, None]] = pc.list_flatten(tile["cells"]).to_numpy()
+    core = tile["core"].to_numpy()
     here = (core[left] < 0) | (core[left] != core[right])
-    left, right = left[here], right[here]
-    for lower_cell in np.where((cells >= 0) & (cells < cell), cells, -2).T:
-        here = (cells[right] != lower_cell[left, None]).all(axis=1)
-        left, right = left[here], right[here]
-    return left, right
+    pairs = _first_meeting(tile["cells"], cell, left[here], right[here])
+    return _first_meeting(tile["parts"], part, *pairs) if part else pairs
 
 
-def contested_members(placed: DataFrame, length: int, bits: int, threshold: float, block_rows: int) -> DataFrame:
-    """The placed vectors of one ``length``, once for each ``cell`` in which their sketches allow a link."""
+def contested_members(
+    placed: DataFrame, length: int, settings: CellSettings, threshold: float, block_rows: int
+) -> DataFrame:
+    """The placed vectors of one ``length``, once for each ``cell`` and ``part`` where their sketches allow a link."""
 
     def screen(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        sketches = Sketches.read(tile["sketch"], length, bits)
+        sketches = Sketches.read(tile["sketch"], length, settings.sketch_bits)
         left, right = _own_pairs(key, tile, lambda rows, columns: sketches.may_link(rows, columns, threshold))
-        return tile.select(["id", "cell"]).filter(np.bincount(np.r_[left, right], minlength=len(tile)) > 0)
-
-    tiles = _tiles(placed.selectExpr("*", "explode(cells) AS cell"), ["id", "sketch"], block_rows)
-    found = tiles.applyInArrow(screen, "id bigint, cell int")
-    contested = materialize(found.groupBy("id").agg(F.expr("collect_set(cell) AS contested")), "contested-cells")
-    suspects = materialize(placed.drop("sketch").join(contested, "id"), "contested-vectors")
-    # Different vectors may share an id, and then each keeps only cells of its own.
-    return suspects.selectExpr("* EXCEPT (contested)", "explode(array_intersect(cells, contested)) AS cell")
+        paired = tile.filter(np.bincount(np.r_[left, right], minlength=len(tile)) > 0)
+        parts = paired["parts"].cast(pa.list_(pa.int32()))
+        return paired.select(["id", "sketch", "cell", "part"]).append_column("parts", parts)
+
+    visits = placed.selectExpr("id", "digest", "sketch", "core", "cells", "explode(cells) AS cell")
+    members = divide_crowded_cells(visits, length, threshold, settings).selectExpr("*", "explode(parts) AS part")
+    tiles = _tiles(members, ["id", "sketch"], block_rows)
+    found = tiles.applyInArrow(screen, "id bigint, sketch binary, cell int, part int, parts array<int>")
+    # Different vectors may share an id. Parts follow from the sketch, and each vector keeps only cells of its own.
+    owner = F.xxhash64("id", "sketch").alias("owner")
+    places = found.groupBy(owner).agg(F.expr("collect_set(struct(cell, parts, part)) AS contested"))
+    suspects = placed.select("*", owner).join(materialize(places, "contested-cells"), "owner").drop("owner", "sketch")
+    contested = materialize(suspects, "contested-vectors").selectExpr("* EXCEPT (contested)", "inline(contested)")
+    return contested.where("array_contains(cells, cell)")
 
 
 def _tile_findings(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
@@ -144,7 +162,7 @@ def embedding_groups(
         alike = vectors.where(F.size("embedding") == length)
         centroids = fit_centroids(alike, count, length, threshold, settings)
         placed = materialize(place_in_cells(alike, centroids, threshold, settings), "placed-vectors")
-        members = contested_members(placed, length, settings.sketch_bits, threshold, block_rows)
+        members = contested_members(placed, length, settings, threshold, block_rows)
         findings = findings.union(_core_findings(placed)).union(_tile_findings(members, threshold, block_rows))
     findings = materialize(findings, "findings")
 
