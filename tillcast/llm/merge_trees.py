@@ -25,7 +25,7 @@ GAP = (1 << ID_BITS) - 1
 # Fewer pieces than this do not pay for array operations, and more leaves than this outgrow the processor's cache.
 LOCKSTEP_PIECES = 32
 LOCKSTEP_LEAVES = 1 << 15
-# In a tree higher than this, enough pairs tie with the root to pay for array operations. They merge this many at a time.
+# In a higher tree than this, enough pairs tie with the root to pay for array operations, on this many at a time.
 WAVE_HEIGHT = 17
 WAVE_PAIRS = 1 << 16
 
