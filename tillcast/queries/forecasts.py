@@ -10,7 +10,7 @@ from tillcast.models.revenue import RevenueModel
 from tillcast.operators.outliers import kept_rows
 from tillcast.operators.segments import with_level_number
 from tillcast.plans import backtest
-from tillcast.plans.challenge import challenge
+from tillcast.plans.challenge import ChallengeSettings, challenge
 from tillcast.plans.export import export_trees
 from tillcast.plans.forecast import (
     answer_requests,
@@ -23,8 +23,8 @@ from tillcast.plans.forecast import (
 )
 from tillcast.plans.prepare import build_feature_tables
 from tillcast.plans.tables import RetailTables
-from tillcast.plans.tuning import tune
-from tillcast.settings import ZERO_SUBGROUPS, BoostingSettings, ForecastSettings
+from tillcast.plans.tuning import TuningSettings, tune
+from tillcast.settings import HOLDOUT, ZERO_SUBGROUPS, BoostingSettings, ForecastSettings
 from tillcast.sources.workspace import scratch_folder
 
 ANSWER_COLUMNS = ["request_no", REQUEST_ID, "status", "total_sales"]
@@ -162,9 +162,13 @@ def backtest_known_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_patient_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per subgroup, whether patient boosting (the challenger) forecasts the holdout better than the default."""
+    """Per subgroup, whether patient boosting (the challenger) forecasts better than the default.
+
+    Both are scored on half a year, as few stores sell a given subgroup within one week.
+    """
     tables = RetailTables(spark, data_dir)
-    return challenge(tables.lines(), scratch_folder(spark, "challenge"), stores=tables.stores).scores
+    contest = ChallengeSettings(holdout=TuningSettings(months=6).scored_days(HOLDOUT.first))
+    return challenge(tables.lines(), scratch_folder(spark, "challenge"), contest, stores=tables.stores).scores
 
 
 def compare_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
