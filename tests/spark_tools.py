@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,15 @@ def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def shuffled(spark: SparkSession, jobs: Iterable[int]) -> tuple[int, int]:
+    """The rows and the bytes that these finished jobs wrote to shuffles."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    numbers = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan; after ``collect``, the one that adaptive execution settled on."""
     with redirect_stdout(io.StringIO()) as text:

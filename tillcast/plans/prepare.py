@@ -37,6 +37,9 @@ PARTITIONS = [SALE_MONTH, BUCKET]
 BUCKET_KEY = ["sale_date", "store_id"]
 # A table that is refreshed instead of built whole notes which run wrote each row.
 LAST_RUN = "last_run"
+# A product's columns and margins repeat from row to row in this order, so that they take little room.
+PRODUCT_ORDER = ["subgroup", "sku", "product_name", "price"]
+WIDE_COMPRESSION = "zstd"
 
 
 def _bucket_of(subgroup: Column) -> Column:
@@ -52,6 +55,22 @@ def with_partitions(wide: DataFrame) -> DataFrame:
     return wide.withColumns({SALE_MONTH: month_number(F.col("sale_date")), BUCKET: _bucket_of(F.col("subgroup"))})
 
 
+def in_stored_order(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Each task's sale lines or wide rows by partition and product, so that the writer need not sort them again."""
+    ordered = rows.sortWithinPartitions(*partitions, *(column for column in PRODUCT_ORDER if column in rows.columns))
+    # Spark drops a sort that leads straight into a join, but not one whose rows are observed.
+    return ordered.observe("ordered_rows", F.count("*").alias("rows"))
+
+
+def _in_partitions(rows: DataFrame) -> DataFrame:
+    # Rebalancing keeps every task from writing a file to every partition, and still splits large partitions.
+    return in_stored_order(with_partitions(rows).hint("rebalance", *PARTITIONS), PARTITIONS)
+
+
+def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    return with_partitions(rows.repartition(buckets, *BUCKET_KEY))
+
+
 class FeatureTables:
     """The stored wide table and expanded requests of one folder."""
 
@@ -60,17 +79,17 @@ class FeatureTables:
         self.wide_path = f"{folder}/{WIDE_TABLE}"
         self.requests_path = f"{folder}/{REQUESTS_TABLE}"
 
-    def write_wide(self, wide: DataFrame, buckets: int | None = None) -> DataFrame:
-        """Replace the stored history, and return the stored rows.
+    def write_wide(self, source: RetailTables | DataFrame, buckets: int | None = None) -> DataFrame:
+        """Replace the stored history by that of the input tables, or by given wide rows, and return the stored rows.
 
         With ``buckets`` it is stored by store-day instead of by month, so that every later panel is aggregated without
         a shuffle. A task then reads one bucket, so choose about one for each 200 MB.
         """
+        arrange = partial(_in_buckets, buckets=buckets) if buckets else _in_partitions
+        wide = source.arranged_wide(arrange) if isinstance(source, RetailTables) else arrange(source)
         if buckets:
-            return write_bucketed(with_partitions(wide), self.wide_path, BUCKET_KEY, buckets).drop(*PARTITIONS)
-        # Rebalancing keeps every task from writing a file to every partition, and still splits large partitions.
-        gathered = with_partitions(wide).hint("rebalance", *PARTITIONS)
-        return write_table(gathered, self.wide_path, PARTITIONS).drop(*PARTITIONS)
+            return write_bucketed(wide, self.wide_path, BUCKET_KEY, buckets, WIDE_COMPRESSION).drop(*PARTITIONS)
+        return write_table(wide, self.wide_path, PARTITIONS, WIDE_COMPRESSION).drop(*PARTITIONS)
 
     def write_requests(self, requests: DataFrame) -> DataFrame:
         """Replace the stored requests, and return the stored rows."""
@@ -98,7 +117,7 @@ class FeatureTables:
 
 def build_wide(spark: SparkSession, input_dir: str, output_dir: str, naming: FileNaming = FileNaming()) -> DataFrame:
     """Store the wide history table, replacing an earlier one, and return the stored rows."""
-    return FeatureTables(spark, output_dir).write_wide(RetailTables(spark, input_dir, naming).wide())
+    return FeatureTables(spark, output_dir).write_wide(RetailTables(spark, input_dir, naming))
 
 
 def build_requests(
@@ -111,9 +130,7 @@ def build_requests(
 def build_feature_tables(spark: SparkSession, input_dir: str, output_dir: str) -> FeatureTables:
     """Store both feature tables from one store dimension."""
     tables, stored = RetailTables(spark, input_dir), FeatureTables(spark, output_dir)
-    concurrently(
-        spark, partial(stored.write_wide, tables.wide()), partial(stored.write_requests, tables.expanded_requests())
-    )
+    concurrently(spark, partial(stored.write_wide, tables), partial(stored.write_requests, tables.expanded_requests()))
     return stored
 
 
@@ -169,7 +186,7 @@ def prepare(
 
     def wide() -> bool:
         inputs, output = [tables.path(name) for name in WIDE_INPUTS], stored.wide_path
-        return _run_if_stale(spark, inputs, output, lambda: stored.write_wide(tables.wide(), buckets), buckets)
+        return _run_if_stale(spark, inputs, output, lambda: stored.write_wide(tables, buckets), buckets)
 
     def requests() -> bool:
         inputs, output = [tables.path(name) for name in REQUEST_INPUTS], stored.requests_path

@@ -33,13 +33,19 @@ def is_bucketed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{LAYOUT_FILE}")
 
 
-def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Store rows as one file per bucket, sorted by ``keys``, replacing an earlier table. Returns the stored rows."""
+def write_bucketed(
+    rows: DataFrame, path: str, keys: Sequence[str], buckets: int, compression: str | None = None
+) -> DataFrame:
+    """Store rows as one file per bucket, sorted by ``keys``, replacing an earlier table. Returns the stored rows.
+
+    Rows that are already partitioned into these buckets are not shuffled again.
+    """
     spark = rows.sparkSession
     require_replaceable(spark, path)
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).options(**WHOLE_TABLE)
     with _catalog_entry(spark) as name:
-        writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, path))
+        codec = {"compression": compression} if compression else {}
+        writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, path), **codec)
     layout = {"columns": rows.schema.toNullable().toDDL(), "keys": list(keys), "buckets": buckets}
     create_text(spark, f"{path}/{LAYOUT_FILE}", json.dumps(layout))
     return read_bucketed(spark, path)
