@@ -5,6 +5,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.spark_tools import counted_jobs, plan_of, shuffled
 from tillcast.plans.prepare import PARTITIONS, FeatureTables, build_wide, in_stored_order, with_partitions
+from tillcast.plans.refresh import SPLIT_SETTING, refresh_wide
 from tillcast.plans.tables import RetailTables
 from tillcast.sources import workspace
 
@@ -36,3 +37,11 @@ def test_a_build_shuffles_and_sorts_lines_before_they_are_widened(spark, data_di
 def test_lookups_too_large_to_broadcast_give_the_same_table(spark, tables, defined, tmp_path, monkeypatch, buckets):
     monkeypatch.setattr(workspace, "BROADCAST_ROWS", 5)
     assert_same_rows(FeatureTables(spark, str(tmp_path)).write_wide(tables, buckets), defined("wide_table"))
+
+
+def test_a_refresh_shuffles_no_sale_line(spark, data_dir, tables, tmp_path):
+    splits = spark.conf.get(SPLIT_SETTING)
+    with counted_jobs(spark) as jobs:
+        refresh_wide(spark, data_dir, str(tmp_path))
+    assert shuffled(spark, jobs)[0] < tables["transactions"].count() / 10
+    assert spark.conf.get(SPLIT_SETTING) == splits

@@ -24,10 +24,14 @@ CHANGED = "_changed"
 
 
 class Change(NamedTuple):
-    """New ``rows``, and the parts whose stored rows they were computed from and replace; ``None`` for all, unread."""
+    """New ``rows``, and the parts whose stored rows they were computed from and replace; ``None`` for all, unread.
+
+    Rows that are ``arranged`` are written by the tasks that hold them, without a shuffle.
+    """
 
     rows: DataFrame
     replaces: set[str] | None
+    arranged: bool = False
 
 
 class UpsertTable:
@@ -41,9 +45,10 @@ class UpsertTable:
     the parts that it read are still the same, and else after computing them again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, compression: str | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        self.compression = compression
         self.log = CommitLog(spark, f"{folder}/_commits")
         self._written: dict[str, OwnFolder] = {}
 
@@ -116,9 +121,11 @@ class UpsertTable:
 
         return self._commit(label, added, part)
 
-    def replace(self, label: str, rows: DataFrame, part: Column, parts: Iterable[int], notes: Mapping) -> bool:
+    def replace(
+        self, label: str, rows: DataFrame, part: Column, parts: Iterable[int], notes: Mapping, arranged: bool = False
+    ) -> bool:
         """Make ``rows`` the whole content of these ``parts``, so that one without rows is gone; False if applied."""
-        return self._commit(label, lambda _: Change(rows, set(map(str, parts))), part, notes=notes)
+        return self._commit(label, lambda _: Change(rows, set(map(str, parts)), arranged), part, notes=notes)
 
     def publish(self, label: str, rows: DataFrame) -> bool:
         """Replace the whole content; False if ``label`` was applied."""
@@ -136,10 +143,12 @@ class UpsertTable:
         seen, version = seen or self.log.newest(), None
         while not self.log.has(label, seen):
             if version is None:
-                rows, replaces = change_at(seen)
+                rows, replaces, arranged = change_at(seen)
                 version = OwnFolder(self.spark, f"{self.folder}/data", f"{seen.number + 1:08d}")
+                parted = rows.withColumn("part", piece)
                 # Rebalancing gathers a part's rows into few files, and splits a part too large for one task.
-                rows.withColumn("part", piece).hint("rebalance", "part").write.parquet(version.path, "append", "part")
+                gathered = parted if arranged else parted.hint("rebalance", "part")
+                gathered.write.parquet(version.path, "append", "part", self.compression)
             kept = () if replaces is None else sorted(seen.parts.keys() - replaces)
             parts = {name: seen.parts[name] for name in kept}
             for folder in list_names(self.spark, version.path):
