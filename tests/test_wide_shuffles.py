@@ -8,6 +8,8 @@ from tillcast.plans.prepare import PARTITIONS, FeatureTables, build_wide, in_sto
 from tillcast.plans.refresh import SPLIT_SETTING, refresh_wide
 from tillcast.plans.tables import RetailTables
 from tillcast.sources import workspace
+from tillcast.streaming.ingest import stream_wide
+from tillcast.streaming.landing import Landing
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +47,11 @@ def test_a_refresh_shuffles_no_sale_line(spark, data_dir, tables, tmp_path):
         refresh_wide(spark, data_dir, str(tmp_path))
     assert shuffled(spark, jobs)[0] < tables["transactions"].count() / 10
     assert spark.conf.get(SPLIT_SETTING) == splits
+
+
+def test_a_stream_shuffles_lines_before_they_are_widened(spark, tables, wide_bytes, tmp_path):
+    tables["transactions"].write.parquet(landed := str(tmp_path / "landed"))
+    stream = stream_wide(Landing(spark, landed), tables, str(tmp_path / "output"))
+    stream.awaitTermination()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(stream.runId)
+    assert 0 < shuffled(spark, jobs)[1] < 0.7 * wide_bytes

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.operators.features import wide_table
 from tillcast.plans.ingest import ingest_exports
-from tillcast.plans.prepare import PARTITIONS, WIDE_TABLE, with_partitions
+from tillcast.plans.prepare import PARTITIONS, WIDE_COMPRESSION, WIDE_TABLE, with_partitions
 from tillcast.plans.tables import RetailTables
 from tillcast.sources.filesystem import exists, is_complete
 from tillcast.sources.literals import small_table
@@ -39,6 +39,12 @@ def read_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
     return small_table(spark, [], LEDGER_SCHEMA)
 
 
+def _in_partition_thirds(rows: DataFrame) -> DataFrame:
+    """The sink sorts a task's wide rows, so a backlog's month is shared among three tasks, and none are merged."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_partitions(rows).repartition(tasks, *PARTITIONS, F.expr("day(sale_date) DIV 11"))
+
+
 def stream_wide(landing: Landing, tables: RetailTables, output_dir: str) -> StreamingQuery:
     """Append arriving transactions to a wide table with the features and layout of the batch job's.
 
@@ -46,5 +52,5 @@ def stream_wide(landing: Landing, tables: RetailTables, output_dir: str) -> Stre
     """
     if is_complete(landing.spark, f"{output_dir}/{WIDE_TABLE}"):
         raise FileExistsError(f"streaming into {output_dir} would hide the wide table that a batch job stored there")
-    wide = wide_table(landing.rows(TRANSACTIONS), tables.stores, *tables.open("product_master", "product_groups"))
-    return landing.append(with_partitions(wide).repartition(*PARTITIONS), output_dir, WIDE_TABLE, PARTITIONS)
+    wide = tables.arranged_wide(_in_partition_thirds, landing.rows(TRANSACTIONS))
+    return landing.append(wide, output_dir, WIDE_TABLE, PARTITIONS, compression=WIDE_COMPRESSION)
