@@ -7,6 +7,7 @@ from tests.spark_tools import counted_jobs, plan_of, shuffled
 from tillcast.plans.prepare import PARTITIONS, FeatureTables, build_wide, in_stored_order, with_partitions
 from tillcast.plans.refresh import SPLIT_SETTING, refresh_wide
 from tillcast.plans.tables import RetailTables
+from tillcast.queries.panels import bucketed_daily_panel
 from tillcast.sources import workspace
 from tillcast.streaming.ingest import stream_wide
 from tillcast.streaming.landing import Landing
@@ -55,3 +56,9 @@ def test_a_stream_shuffles_lines_before_they_are_widened(spark, tables, wide_byt
     stream.awaitTermination()
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(stream.runId)
     assert 0 < shuffled(spark, jobs)[1] < 0.7 * wide_bytes
+
+
+def test_buckets_are_filled_by_one_shuffle_of_the_lines(spark, data_dir, wide_bytes):
+    with counted_jobs(spark) as jobs:
+        bucketed_daily_panel(spark, data_dir).collect()
+    assert 0 < shuffled(spark, jobs)[1] < 0.7 * wide_bytes

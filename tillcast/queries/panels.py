@@ -37,7 +37,7 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucketed_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily panel, aggregated without a shuffle from a wide table that is stored in buckets of store-days."""
     stored = FeatureTables(spark, scratch_folder(spark, "features"))
-    stored.write_wide(RetailTables(spark, data_dir).wide(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    stored.write_wide(RetailTables(spark, data_dir), int(spark.conf.get("spark.sql.shuffle.partitions")))
     return panels.daily_panel(stored.wide())
 
 
