@@ -3,6 +3,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from tests.spark_tools import configured, counted_jobs, shuffled
 from tillcast.models.baseline import LinearBaseline
 from tillcast.models.joint_effects import ConvergenceError, fit_joint_effects
 from tillcast.plans.baseline import run_joint_effects
@@ -54,3 +55,12 @@ def test_stored_effects_predict_what_dense_least_squares_does_on_separate_island
     with pytest.raises(ConvergenceError, match="allowed"):
         run_joint_effects(lines, str(tmp_path), max_steps=1)
     assert run_joint_effects(frame(SALES), str(tmp_path)).effects.collect() == [("intercept", "all", 0, None, None)]
+
+
+def test_no_step_shuffles_the_matrix(spark):
+    grid = ["id % 7 + 1 AS weekday", "id DIV 200 AS store_id", "id % 200 AS sku", "sin(id) + sku AS total_sales"]
+    cells = spark.range(0, 40_000, numPartitions=1).selectExpr(*grid)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), counted_jobs(spark) as jobs:
+        effects = fit_joint_effects(cells, FACTORS[1:]).effects.toPandas()
+    assert shuffled(spark, jobs)[0] < 2 * 40_000
+    assert_normal_equations(effects, cells.toPandas())

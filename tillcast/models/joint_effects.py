@@ -3,11 +3,14 @@
 The normal equations are sparse: two levels meet only if some cell has both. They are solved by conjugate gradients in
 which the matrix and every vector are tables. A step is one join and one aggregate, and only three sums leave the
 cluster. Those are taken while the step is written, by the recurrence of Chronopoulos and Gear (1989).
+
+Levels are known by a number, and while a vector is short enough to be broadcast, no step shuffles the matrix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models.baseline import INTERCEPT, LinearBaseline, factor_levels, stacked
 from tillcast.sources.literals import small_table
-from tillcast.sources.workspace import Iteration, concurrently, materialize
+from tillcast.sources.workspace import Iteration, can_broadcast, concurrently, materialize
 
 TOLERANCE = 1e-6
 MAX_STEPS = 500
@@ -23,6 +26,9 @@ MAX_STEPS = 500
 SAFETY = 0.01
 EFFECTS = "factor string, level string, cells bigint, mean_sales double, effect double"
 
+# Marks a table of levels with the way in which it is to be joined to a large one.
+JoinHint = Callable[[DataFrame], DataFrame]
+
 
 class ConvergenceError(ArithmeticError):
     """The effects did not reach the accuracy that was asked for."""
@@ -34,30 +40,34 @@ def _levels(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return listed.groupBy("factor", "level").agg(F.expr("count(*) AS cells"), F.expr("avg(total_sales) AS mean_sales"))
 
 
-def _meetings(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+def _meetings(cells: DataFrame, levels: DataFrame, factors: Sequence[str], hint: JoinHint) -> DataFrame:
     """The matrix without its diagonal: how many cells are ``shared`` by each two levels that have any, both ways."""
-    pairs = [f"'{one}', string({one}), '{other}', string({other})" for one, other in combinations(factors, 2)]
-    names = ["factor, level, met_factor, met_level", "met_factor, met_level, factor, level"]
-    listed = cells.selectExpr(stacked(pairs, names[0]))
+    numbered = cells.selectExpr(*(f"string({factor}) AS {factor}" for factor in factors))
+    for factor in factors:
+        own = levels.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", "number")
+        numbered = numbered.join(hint(own), factor).drop(factor).withColumnRenamed("number", factor)
+    names = ["number, met", "met, number"]
+    listed = numbered.selectExpr(stacked([f"{one}, {other}" for one, other in combinations(factors, 2)], names[0]))
     return listed.groupBy(*listed.columns).count().selectExpr(stacked(names, names[0]), "count AS shared")
 
 
-def _with_product(levels: DataFrame, meetings: DataFrame, vector: str) -> DataFrame:
+def _with_product(meetings: DataFrame, hint: JoinHint, levels: DataFrame, vector: str) -> DataFrame:
     """The levels with the ``product`` of the matrix and a ``vector``: the sum of its predictions over their cells."""
-    values = levels.selectExpr("factor AS met_factor", "level AS met_level", f"{vector} AS value")
-    met = meetings.join(values, ["met_factor", "met_level"]).groupBy("factor", "level")
-    summed = levels.join(met.agg(F.expr("sum(shared * value) AS others")), ["factor", "level"])
+    met = meetings.join(hint(levels.selectExpr("number AS met", f"{vector} AS value")), "met").groupBy("number")
+    summed = levels.join(met.agg(F.expr("sum(shared * value) AS others")), "number")
     return summed.withColumn("product", F.expr(f"others + cells * ({vector})")).drop("others")
 
 
-def _solve(start: DataFrame, meetings: DataFrame, allowed_gap: float, max_steps: int) -> DataFrame:
+def _solve(
+    start: DataFrame, with_product: Callable[[DataFrame, str], DataFrame], allowed_gap: float, max_steps: int
+) -> DataFrame:
     """The levels with effects that close their ``gap``, the mean error of their cells, or as far as the steps go."""
     sums = ["sum(cells * gap * gap) AS size", "sum(gap * product) AS curvature", "max(abs(gap)) AS largest"]
     levels = start.withColumns(dict.fromkeys(["effect", "direction", "response"], F.lit(0.0)))
     last_size = stride = None
     with Iteration(start.sparkSession, "effects") as steps:
         for _ in range(max_steps):
-            levels, found = steps.store_measured(_with_product(levels, meetings, "gap"), *map(F.expr, sums))
+            levels, found = steps.store_measured(with_product(levels, "gap"), *map(F.expr, sums))
             if not (found["largest"] > allowed_gap and found["curvature"] > 0):
                 break
             carried = found["size"] / last_size if last_size else 0.0
@@ -72,7 +82,7 @@ def _solve(start: DataFrame, meetings: DataFrame, allowed_gap: float, max_steps:
                 "gap": F.col("gap") - stride * F.col("response"),
             }
             levels = levels.withColumns(turned).withColumns(moved)
-        return materialize(levels.select("factor", "level", "cells", "mean_sales", "effect"), "effects")
+        return materialize(levels.select("number", "factor", "level", "cells", "mean_sales", "effect"), "effects")
 
 
 def fit_joint_effects(
@@ -86,24 +96,26 @@ def fit_joint_effects(
     long chain of stores that each share products only with the next needs about one per link.
     """
     spark, factors = cells.sparkSession, ["weekday", *keys]
-    (count, mean, scale), levels, meetings = concurrently(
+    (count, mean, scale), levels = concurrently(
         spark,
         cells.selectExpr("count(*)", "avg(total_sales)", "sqrt(avg(total_sales * total_sales))").first,
-        lambda: materialize(_levels(cells, keys), "levels"),
-        lambda: materialize(_meetings(cells, factors), "meetings"),
+        lambda: materialize(_levels(cells, keys).withColumn("number", F.monotonically_increasing_id()), "levels"),
     )
     overall = {"factor": INTERCEPT, "level": "all", "cells": count, "mean_sales": mean, "effect": mean}
     intercept = small_table(spark, [overall], EFFECTS)
     if not count:
         return LinearBaseline(keys, intercept)
 
-    solved = _solve(levels.withColumn("gap", levels.mean_sales - mean), meetings, SAFETY * tolerance * scale, max_steps)
+    hint = F.broadcast if can_broadcast(levels) else lambda lookup: lookup
+    meetings = materialize(_meetings(cells, levels, factors, hint), "meetings")
+    with_product, start = partial(_with_product, meetings, hint), levels.withColumn("gap", levels.mean_sales - mean)
+    solved = _solve(start, with_product, SAFETY * tolerance * scale, max_steps)
     centres = solved.groupBy("factor").agg(F.expr("sum(cells * effect) / sum(cells) AS centre"))
     # One row per factor.
     centred = solved.join(F.broadcast(centres), "factor").withColumn("effect", F.expr("effect - centre"))
     effects = materialize(centred.drop("centre"), "effects")
     largest_gap = F.max(F.abs(mean + F.expr("product / cells - mean_sales")))
-    gap = _with_product(effects, meetings, "effect").select(largest_gap).first()[0]
+    gap = with_product(effects, "effect").select(largest_gap).first()[0]
     if not gap <= tolerance * scale < float("inf"):
         raise ConvergenceError(f"a level's mean is off by {gap:.3g}, over the {tolerance * scale:.3g} allowed")
-    return LinearBaseline(keys, intercept.unionByName(effects))
+    return LinearBaseline(keys, intercept.unionByName(effects.drop("number")))
