@@ -2,8 +2,12 @@
 
 import pickle
 
+import numpy as np
+import pyarrow as pa
+
 from tests.spark_tools import plan_of
 from tillcast.models import regressors
+from tillcast.models.packed_forests import SIFTED_ROWS, PackedForest, pack
 from tillcast.models.regressors import SegmentRegressors
 
 STUMP = [{"place": 0, "threshold": 0.5, "left": 1, "right": 2}, {"value": 0.1}, {"value": 1e9}]
@@ -35,3 +39,15 @@ def test_forests_are_not_joined_to_the_rows_and_give_the_very_same_sums(spark, f
     monkeypatch.setattr(regressors, "BROADCAST_BYTES", 0)
     assert "Join" in plan_of(scored())
     assert walked == sorted(scored().collect())
+
+
+def test_many_rows_are_sifted_to_the_leaves_that_each_would_walk_to():
+    node = pa.struct({"place": "int32", "threshold": "double", "left": "int32", "right": "int32", "value": "double"})
+    trees = pa.array([STUMP, LOPSIDED, [{"value": 0.2}], LOPSIDED], pa.list_(node))
+    forest, rows = PackedForest(*pack(trees, 0.0, 4, 2)), 2 * SIFTED_ROWS + 5
+    inputs = np.random.default_rng(0).choice([-1.0, 0.5, 2.0, 2.5, np.nan], 2 * rows)
+    # Without children, a forest can only be sifted.
+    sifting, walking = forest._replace(children=None), forest._replace(sieve=None)
+    for first_trees in (0, 2, 9):
+        sums = (own.running_sums(inputs, 2 * np.arange(rows), first_trees) for own in (sifting, walking))
+        np.testing.assert_array_equal(*sums, strict=True)
