@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Beyond this many stages Spark forgets skipped ones first, even those of the job that a test inspects.
+            "spark.ui.retainedStages": "100000",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
