@@ -2,28 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.models.encoding import LABEL
+from tillcast.models.packed_forests import EXACT_SUM, swapped_squares
 from tillcast.models.revenue import RevenueModel
-from tillcast.operators.ranking import running_total
 from tillcast.sources.workspace import materialize
 
+# Decimals add up alike in any order, so an input that changes no prediction has an importance of exactly 0.
+SQUARES = f"decimal({EXACT_SUM.precision}, {EXACT_SUM.scale})"
+# A ring of rows is cut into 2 ** ARC_BITS arcs, which tasks sort side by side.
+ARC_BITS = 8
+
 
 def _with_donors(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each row with the ``donated`` features of the next one of its key, in a ring ordered by the rows' ``draw``."""
-    ring = materialize(running_total(rows.withColumn("turn", F.xxhash64("draw")), keys, "turn", "1"), "ring")
-    donors = ring.selectExpr(*keys, "running % total + 1 AS running", "features AS donated")
-    return ring.join(donors, [*keys, "running"]).select(*keys, LABEL, "features", "donated")
+    """Each row with the ``donated`` features of the one before it, in its key's ring by a hash of their ``draw``.
 
+    The last row of each arc is also lent to the next arc, so that one shuffle brings every row to its donor.
+    """
+    turned = rows.selectExpr(*keys, LABEL, "features", "xxhash64(draw) AS turn")
+    placed = turned.withColumn("arc", F.shiftright("turn", 64 - ARC_BITS))
+    in_ring = Window.partitionBy(*keys).orderBy("arc")
+    next_arc = F.coalesce(F.lead("arc").over(in_ring), F.first("arc").over(in_ring)).alias("next_arc")
+    ends = placed.groupBy(*keys, "arc").agg(F.max("turn").alias("turn")).select(*keys, "turn", next_arc)
+    dealt = placed.join(materialize(ends, "arc-ends"), [*keys, "turn"], "left").selectExpr(
+        *turned.columns, "posexplode(nvl2(next_arc, array(arc, next_arc), array(arc))) AS (lent, arc)"
+    )
+    donated = F.lag("features").over(Window.partitionBy(*keys, "arc").orderBy(F.desc("lent"), "turn"))
+    return dealt.withColumn("donated", donated).where("lent = 0").select(*keys, LABEL, "features", "donated")
 
-def permutation_importance(model: RevenueModel) -> DataFrame:
-    """Per regressor and input: the error on all its training rows as they are, and with that input permuted.
 
-    A category's indicators move together. The permutation follows from the rows' keys, so a rerun repeats it.
-    ``importance_rank`` counts from the largest rise in error, ties by name.
-    """
+def _swapped_in_tasks(model: RevenueModel, rows: DataFrame, forests: Broadcast) -> DataFrame:
+    """Partial sums of ``rows`` and ``squares`` per regressor and ``feature``. A row reaches its forest only once."""
+    key = F.struct(*(F.col(name).cast("string").alias(name) for name in model.keys)).alias("key")
+    listed = model.encoding.select(key, F.expr(model.input_names)).collect()
+    names = rows.sparkSession.sparkContext.broadcast({tuple(own): inputs for own, inputs in listed})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from swapped_squares(forests.value, names.value, batch)
+
+    keyed = rows.select(key, "features", "donated", F.col(LABEL).alias("label"))
+    schema = f"key {dict(keyed.dtypes)['key']}, feature string, rows bigint, squares {SQUARES}"
+    return keyed.mapInArrow(add_up, schema).select("key.*", "feature", "rows", "squares")
+
+
+def _swapped_in_rows(model: RevenueModel, rows: DataFrame) -> DataFrame:
+    """As :func:`_swapped_in_tasks`, for regressors of any kind and number. A row is repeated for every input."""
     keys = model.keys
     places = model.encoding.selectExpr(*keys, f"posexplode({model.input_names}) AS (place, feature)")
     spans = places.groupBy(*keys, "feature").agg(F.min("place").alias("start"), F.expr("int(count(*)) AS width"))
@@ -31,17 +61,27 @@ def permutation_importance(model: RevenueModel) -> DataFrame:
     trials = materialize(spans.union(unshuffled), "inputs")
     swapped = """concat(slice(features, 1, start), slice(donated, start + 1, width),
                         slice(features, start + width + 1, size(features)))"""
-    # Decimals add up alike in any order, so an input that changes no prediction has an importance of exactly 0.
-    rmse = f"sqrt(double(try_sum(try_cast(pow({LABEL} - prediction, 2) AS decimal(38, 10)))) / count(*))"
+    sums = ["count(*) AS rows", f"try_sum(try_cast(pow({LABEL} - prediction, 2) AS {SQUARES})) AS squares"]
+    return model.regressors.predict(
+        rows,
+        lambda own: own.join(trials, keys).withColumn("features", F.expr(swapped)),
+        lambda scored: scored.groupBy(*keys, "feature").agg(*map(F.expr, sums)),
+    )
 
-    def shuffle_each(rows: DataFrame) -> DataFrame:
-        return rows.join(trials, keys).withColumn("features", F.expr(swapped))
 
-    def errors(scored: DataFrame) -> DataFrame:
-        return scored.groupBy(*keys, "feature").agg(F.expr("count(*) AS training_rows"), F.expr(f"{rmse} AS rmse"))
+def permutation_importance(model: RevenueModel) -> DataFrame:
+    """Per regressor and input: the error on all its training rows as they are, and with that input permuted.
 
-    trained = model.training_rows().join(model.trained, keys, "left_semi")
-    measured = model.regressors.predict(_with_donors(trained, keys), shuffle_each, errors)
+    A category's indicators move together. The permutation follows from the rows' keys, so a rerun repeats it.
+    ``importance_rank`` counts from the largest rise in error, ties by name.
+    """
+    keys, forests = model.keys, model.regressors.all_packed()
+    trained = materialize(model.trained.select(*keys), "trained-segments")
+    rows = _with_donors(model.training_rows().join(trained, keys, "left_semi"), keys)
+    sums = _swapped_in_tasks(model, rows, forests) if forests else _swapped_in_rows(model, rows)
+    measured = sums.groupBy(*keys, "feature").agg(
+        F.expr("sum(rows) AS training_rows"), F.expr("sqrt(double(try_sum(squares)) / sum(rows)) AS rmse")
+    )
     of_model = Window.partitionBy(*keys)
     return (
         measured.withColumn("base_rmse", F.max(F.when(F.isnull("feature"), F.col("rmse"))).over(of_model))
